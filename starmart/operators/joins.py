@@ -128,3 +128,9 @@ def key_membership(
     marked = known.toDF(column).distinct().withColumn(flag, F.lit(True))
     found = left_enrich(rows, marked, column, nulls_match=nulls_match)
     return found.withColumn(flag, F.col(flag).isNotNull())
+
+
+def rows_with_key(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is not null and is also in the other table."""
+    known = other.select(F.col(key).alias("_match")).where(F.col("_match").isNotNull()).distinct()
+    return rows.join(known, F.col(key).eqNullSafe(F.col("_match")), "left_semi")

@@ -53,7 +53,7 @@ def subscription_tables(extracts: Extracts) -> Tables:
         tables["dim_plan"] = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
     if SUBSCRIPTIONS in extracts:
         tables["fact_subscription"] = facts.fact_subscription(
-            extracts.dated(SUBSCRIPTIONS, "start_date"), tables.get("dim_plan")
+            extracts.subscriptions(), tables.get("dim_plan")
         )
     if PLANS in extracts and SUBSCRIPTIONS in extracts:
         tables["fact_payments"] = facts.fact_payments(

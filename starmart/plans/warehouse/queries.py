@@ -67,8 +67,7 @@ def fact_subscription(spark: SparkSession, folder: str) -> DataFrame:
 
 def _payments(extracts: Extracts, year: int | None, frequencies: DataFrame | None) -> DataFrame:
     plans = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
-    starting = None if year is None else DateRange.year(year)
-    subscriptions = extracts.dated(SUBSCRIPTIONS, "start_date", starting)
+    subscriptions = extracts.subscriptions(None if year is None else DateRange.year(year))
     return facts.fact_payments(facts.fact_subscription(subscriptions, plans), plans, frequencies)
 
 

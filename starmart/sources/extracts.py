@@ -19,7 +19,7 @@ from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together
 from starmart.sources.formats import number_lines, read_csv
-from starmart.sources.layouts import LAYOUTS, REGISTRATIONS, SESSIONS, Kind
+from starmart.sources.layouts import LAYOUTS, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS, Kind
 
 
 def land(name: str, table: DataFrame) -> DataFrame:
@@ -56,6 +56,11 @@ def clean_sessions(landed: DataFrame) -> DataFrame:
     return evaluate_once(cleaned, "start_datetime")
 
 
+def clean_subscriptions(landed: DataFrame) -> DataFrame:
+    """Clean subscription rows, batch or streaming, for jobs that filter on their start."""
+    return evaluate_once(clean(SUBSCRIPTIONS, landed), "start_date")
+
+
 def locate(spark: SparkSession, folder: str, name: str, extension: str) -> str | None:
     """The file or folder of an extract, under any of its names; None if it was not delivered."""
     names = (name, *LAYOUTS[name].other_names)
@@ -135,9 +140,9 @@ class Extracts:
         """The sessions after `clean_sessions`, optionally only those that start in a range."""
         return self._dated(SESSIONS, "start_datetime", starting, clean_sessions)
 
-    def dated(self, name: str, column: str, days: DateRange | None = None) -> DataFrame:
-        """A cleaned extract that is cheap to filter on a date column, optionally cut to a range."""
-        return self._dated(name, column, days, lambda raw: evaluate_once(clean(name, raw), column))
+    def subscriptions(self, starting: DateRange | None = None) -> DataFrame:
+        """The cleaned subscription rows, optionally only those that start in a range."""
+        return self._dated(SUBSCRIPTIONS, "start_date", starting, clean_subscriptions)
 
     def _dated(
         self,

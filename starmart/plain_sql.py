@@ -1,7 +1,8 @@
 """The queries' results stated in plain SQL (DuckDB dialect), which the tests compare them with.
 
 A query's statement is `sql/<function name>.sql` beside its module. It reads the landed extracts as
-views under their own names, directly or through the definitions in `sources/sql/`.
+views under their own names, directly or through the shared definitions in `sources/sql/` and
+`plans/sql/`.
 """
 
 import inspect
@@ -15,10 +16,13 @@ _DEFINITIONS = (
 )
 
 
+def with_definitions(query: str) -> str:
+    """A self-contained statement from a query that uses the shared definitions."""
+    definitions = ",\n".join(part.read_text(encoding="utf-8") for part in _DEFINITIONS)
+    return f"WITH\n{definitions}\nSELECT * FROM (\n{query}\n)"
+
+
 def plain_sql(query: Callable) -> str | None:
-    """One self-contained statement for a query function; None if SQL cannot state its result."""
+    """The statement for a query function; None if SQL cannot state its result."""
     path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    if not path.exists():
-        return None
-    definitions = ",\n".join(part.read_text(encoding="utf-8") for part in _DEFINITIONS)
-    return f"WITH\n{definitions}\nSELECT * FROM (\n{path.read_text(encoding='utf-8')})"
+    return with_definitions(path.read_text(encoding="utf-8")) if path.exists() else None

@@ -111,38 +111,37 @@ def audit_links(
     return reduce(DataFrame.union, map(audit, links)).withColumn("passed", passed)
 
 
-def _time_values(source: str, raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    values = [
-        F.struct(
-            F.lit(f"{source}.{column}").alias("column_name"),
-            null_if_missing(F.col(column).cast("string")).isNull().alias("is_missing"),
-            F.to_date(parse_any_wall_clock(F.col(column).cast("string"))).alias("written"),
-        )
-        for column in columns
-    ]
-    return raw.select(F.inline(F.array(*values)))
+def _date_counts(source: str, column: str, share: float) -> Column:
+    rows, filled = F.count("*"), F.count(null_if_missing(F.col(column)))
+    well_formed, usable = F.count(f"written_{column}"), F.count(f"kept_{column}")
+    return F.struct(
+        F.lit(f"{source}.{column}").alias("column_name"),
+        (rows - filled).alias("missing"),
+        (filled - well_formed).alias("malformed"),
+        (well_formed - usable).alias("out_of_range"),
+        usable.alias("usable"),
+        F.min(f"kept_{column}").alias("first_date"),
+        F.max(f"kept_{column}").alias("last_date"),
+        reaches_share(usable, rows, share).alias("passed"),
+    )
 
 
 def audit_dates(extracts: Extracts, share: float = REQUIRED_SHARE) -> DataFrame:
     """Per time column, how many values are missing, malformed, placeholders or usable."""
-    parts = [
-        _time_values(source, extracts.raw(source), columns)
+
+    def audit(source: str, columns: Sequence[str]) -> DataFrame:
+        texts = extracts.raw(source).select(*(F.col(name).cast("string") for name in columns))
+        written = {
+            f"written_{name}": F.to_date(parse_any_wall_clock(F.col(name))) for name in columns
+        }
+        kept = {f"kept_{name}": F.col(f"written_{name}") for name in columns}
+        dates = null_open_ended_dates(texts.withColumns(written).withColumns(kept), kept)
+        counts = F.array(*(_date_counts(source, name, share) for name in columns))
+        return dates.agg(counts.alias("counts")).select(F.inline("counts"))
+
+    audits = [
+        audit(source, columns)
         for source, layout in LAYOUTS.items()
         if (columns := layout.of_kind(Kind.TIME, Kind.DATE))
     ]
-    values = reduce(DataFrame.union, parts).withColumn("kept", F.col("written"))
-    rows, missing = F.count("*"), F.count_if("is_missing")
-    well_formed, usable = F.count("written"), F.count("kept")
-    return (
-        null_open_ended_dates(values, ["kept"])
-        .groupBy("column_name")
-        .agg(
-            missing.alias("missing"),
-            (rows - missing - well_formed).alias("malformed"),
-            (well_formed - usable).alias("out_of_range"),
-            usable.alias("usable"),
-            F.min("kept").alias("first_date"),
-            F.max("kept").alias("last_date"),
-            reaches_share(usable, rows, share).alias("passed"),
-        )
-    )
+    return reduce(DataFrame.union, audits)

@@ -63,8 +63,8 @@ def minutes_interval(minutes: Column | int) -> Column:
 
 
 def interval_minutes(elapsed: Column) -> Column:
-    """An interval in fractional minutes."""
-    return elapsed.cast("decimal(18,6)").cast("double") / 60
+    """An interval in fractional minutes, from its whole microseconds in one division."""
+    return F.rint(elapsed.cast("decimal(18,6)").cast("double") * 1e6) / 60e6
 
 
 def played_minutes(duration: str = "duration_minutes") -> Column:

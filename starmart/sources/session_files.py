@@ -26,7 +26,7 @@ _LAYOUT = LAYOUTS[SESSIONS]
 
 # Possessive quantifiers never backtrack, so matching needs no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A﻿){_FIELD}(?:,{_FIELD})*+"
+_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
 
 
 def _fields(record: Column) -> Column:

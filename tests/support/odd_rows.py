@@ -67,11 +67,11 @@ EXPIRIES = ["11/24", "12/24", "03/25", "04/25", " 10/98 ", "01/68", "01/69", "13
 CSV_TEXTS = [
     None,
     "",
-    "﻿\r\n\n",
+    "\ufeff\r\n\n",
     "play_session_id,user_id",
     'User Id,"Play Session Id",note\r\n1,2,"a,""b""\r\nc"\r\n\r\n3\r\n4,5,6,7\r\n',
     "user_id,USER_ID\n1,2\n",
-    '﻿"status_code",play_session_status_code,start_datetime\nA,B," 2024-05-01 "\n"",B,junk',
+    '\ufeff"status_code",play_session_status_code,start_datetime\nA,B," 2024-05-01 "\n"",B,junk',
     "\n play_session_status_code ,total_score,\nA\\,+5,\n,99999999999999999999\n \nNA,1.0,,\n",
     'channel_code,end_datetime\n" W,""E""\nB ",2024-05-01T10:00:00+02:00\n""\n"NA",\n',
 ]

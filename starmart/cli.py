@@ -10,7 +10,6 @@ from starmart.plans.warehouse.build import build_warehouse
 from starmart.plans.warehouse.receipts import control_totals
 from starmart.runtime.session import build_session
 from starmart.sources.extracts import Extracts
-from starmart.sources.formats import write_parquet
 
 _READERS = {"csv": Extracts.from_csv, "parquet": Extracts.from_parquet}
 
@@ -32,7 +31,7 @@ def _run(options: argparse.Namespace) -> None:
         raise SystemExit(f"{options.query} takes no --{name}")
     result = query(build_session(), options.input, **arguments)
     if options.save:
-        write_parquet(result, options.save)
+        result.write.mode("errorifexists").parquet(options.save)
     else:
         result.show(options.rows, truncate=False)
 
@@ -60,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="folder of Parquet extracts")
     run.add_argument("--year", type=int, help="for a query about one year")
     run.add_argument("--output", help="for a query that keeps tables or a checkpoint")
-    run.add_argument("--save", help="replace this folder with the result as Parquet")
+    run.add_argument("--save", help="new folder for the result, as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show if not saved")
     run.set_defaults(command=_run)
 

@@ -27,6 +27,10 @@ class DateRange(NamedTuple):
         """The same range with some days added before it."""
         return DateRange(self.first - timedelta(days=days), self.until)
 
+    def from_month_start(self) -> "DateRange":
+        """The same range, reaching back to the first of its first month."""
+        return DateRange(self.first.replace(day=1), self.until)
+
     def holds(self, moment: Column) -> Column:
         """Whether a date or wall clock is in the range, as comparisons that a scan can use."""
         return (moment >= F.lit(self.first)) & (moment < F.lit(self.until))

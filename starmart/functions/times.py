@@ -17,26 +17,38 @@ LATEST_DATE = date(2262, 4, 11)
 # Two-digit expiry years up to this one are in the 2000s, later ones in the 1900s.
 CENTURY_PIVOT = 68
 
-_CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_OFFSET = r"Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00)"
-_TIME_TEXT = rf"\A *((?!0000)\d{{4}}-\d\d-\d\d(?:{_CLOCK}|(?= *\z)))(?:{_OFFSET})? *\z"
+_DATE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d"
+_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+"
+_OFFSET = r"(?:[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00|Z)?+"
+# Checks the whole text, and matches it up to the offset.
+_WALL_CLOCK = rf"{_DATE}(?:{_CLOCK}(?={_OFFSET} *+\z)|(?= *+\z))"
 _EXPIRY_TEXT = r"\A *(0[1-9]|1[0-2])/(\d\d) *\z"
 
 
-def parse_any_wall_clock(text: Column) -> Column:
-    """The wall clock of well-formed time text, placeholder dates included; else null."""
-    return F.regexp_extract(text, _TIME_TEXT, 1).try_cast("timestamp_ntz")
+def text_dated_within(text: Column, first: date, until: date) -> Column:
+    """Whether time text is dated from `first` up to `until`. ISO dates sort as text does."""
+    return (text >= first.isoformat()) & (text < until.isoformat())
 
 
-def parse_wall_clock(text: Column) -> Column:
-    """The wall clock of time text; null if it is malformed, impossible or a placeholder."""
-    in_range = text_dated_within(F.ltrim(text), EARLIEST_DATE, LATEST_DATE + timedelta(days=1))
-    return F.when(in_range, parse_any_wall_clock(text))
+def is_dated_in_range(text: Column) -> Column:
+    """Whether well-formed time text has a real date and not a placeholder."""
+    return text_dated_within(F.ltrim(text), EARLIEST_DATE, LATEST_DATE + timedelta(days=1))
 
 
-def text_dated_within(text: Column, first: date, until: date) -> Column:
-    """Whether time text is dated from `first` up to `until`. ISO dates sort as text does."""
-    return (text >= first.isoformat()) & (text < until.isoformat())
+def parse_any_date(text: Column) -> Column:
+    """The date of well-formed time text, placeholders included; else null."""
+    return F.when(text.rlike(_WALL_CLOCK), text.try_cast("date"))
+
+
+def parse_date(text: Column) -> Column:
+    """The date of `parse_wall_clock`, at about half the cost."""
+    return F.when(is_dated_in_range(text), parse_any_date(text))
+
+
+def parse_wall_clock(text: Column) -> Column:
+    """The wall clock of time text; null if it is malformed, impossible or a placeholder."""
+    in_range = F.when(is_dated_in_range(text), text)
+    return F.regexp_substr(in_range, F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
 def offset_minutes(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """Data-quality checks: named conditions that are reported and never raise."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -23,23 +23,24 @@ class Check:
     """A condition on a whole table.
 
     `passed` and `applies` are aggregates over `table`. By default a check on an empty table is
-    left out of the report.
+    left out of the report. `reads_values` is off if all that matters is whether there is a row.
     """
 
     name: str
     table: DataFrame
     passed: Column
     applies: Column = field(default_factory=_has_rows)
+    reads_values: bool = True
 
 
 def check_not_empty(name: str, table: DataFrame) -> Check:
     """The table has rows."""
-    return Check(name, table, _has_rows(), applies=F.lit(True))
+    return Check(name, table, _has_rows(), applies=F.lit(True), reads_values=False)
 
 
 def check_column_present(name: str, table: DataFrame, column: str) -> Check:
     """The table has the column."""
-    return Check(name, table, F.lit(column in table.columns))
+    return Check(name, table, F.lit(column in table.columns), reads_values=False)
 
 
 def check_unique(name: str, table: DataFrame, column: str) -> Check:
@@ -66,35 +67,42 @@ def check_foreign_key(
     The fact is counted per key before the join. The check is left out if either table is empty.
     """
     if key not in fact.columns or key not in dim.columns:
-        return Check(name, fact, F.lit(False))
+        return Check(name, fact, F.lit(False), reads_values=False)
     uses = fact.groupBy(key).agg(F.count("*").alias("rows"))
     marked = key_membership(uses, key, dim.select(key), "found", nulls_match=False)
     found = F.sum(F.col("rows") * F.col("found").cast("int"))
-    applies = _has_rows() & (dim.agg(F.count("*")).scalar() > 0)
+    applies = _has_rows() & dim.exists()
     return Check(name, marked, reaches_share(found, F.sum("rows"), share), applies)
 
 
+def _outcomes(table: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """One row for each of a table's checks, which are given by position."""
+    outcomes = [
+        F.struct(
+            F.lit(position).alias("position"),
+            F.lit(check.name).alias("check"),
+            F.coalesce(check.passed, F.lit(False)).alias("passed"),
+            check.applies.alias("applies"),
+        )
+        for position, check in checks.items()
+    ]
+    needed = table if any(check.reads_values for check in checks.values()) else table.limit(1)
+    return needed.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+
+
 def run_checks(checks: Sequence[Check | None]) -> DataFrame:
     """Report `position`, `check` and `passed`; a condition that comes out null has failed.
 
     Checks on the same DataFrame share one scan. `None` stands for a check whose table is absent
     and keeps the positions of the others.
     """
-    by_table: dict[DataFrame, list[Column]] = defaultdict(list)
+    by_table: dict[DataFrame, dict[int, Check]] = defaultdict(dict)
     for position, check in enumerate(checks, start=1):
         if check is not None:
-            by_table[check.table].append(
-                F.struct(
-                    F.lit(position).alias("position"),
-                    F.lit(check.name).alias("check"),
-                    F.coalesce(check.passed, F.lit(False)).alias("passed"),
-                    check.applies.alias("applies"),
-                )
-            )
+            by_table[check.table][position] = check
     if not by_table:
         raise ValueError("there are no checks to run")
-    results = [table.agg(F.array(*rows).alias("rows")) for table, rows in by_table.items()]
-    report = reduce(DataFrame.union, results).select(F.inline("rows"))
+    report = reduce(DataFrame.union, map(_outcomes, by_table, by_table.values()))
     return report.where("applies").drop("applies").orderBy("position")
 
 

@@ -36,19 +36,23 @@ def null_open_ended_dates(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return _convert(table, names, lambda day: F.when(F.to_date(day).between(first, last), day))
 
 
+def _coerce_times(
+    table: DataFrame, names: Sequence[str], data_type: str, parse: Callable[[Column], Column]
+) -> DataFrame:
+    texts = [name for name in names if name in text_columns(table)]
+    typed = [name for name in names if name not in texts]
+    table = _convert(table, typed, lambda moment: moment.try_cast(data_type))
+    return _convert(null_open_ended_dates(table, typed), texts, parse)
+
+
 def coerce_timestamps(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """Turn time text, or columns that are typed already, into wall clocks without placeholders."""
-    texts = set(text_columns(table))
-    typed = [name for name in present(table, names) if name not in texts]
-    if typed:
-        table = _convert(table, typed, lambda moment: moment.try_cast("timestamp_ntz"))
-        table = null_open_ended_dates(table, typed)
-    return _convert(table, [name for name in names if name in texts], times.parse_wall_clock)
+    return _coerce_times(table, names, "timestamp_ntz", times.parse_wall_clock)
 
 
 def coerce_dates(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """As `coerce_timestamps`, keeping only the wall-clock date."""
-    return _convert(coerce_timestamps(table, names), names, F.to_date)
+    return _coerce_times(table, names, "date", times.parse_date)
 
 
 def coerce_expiry(

@@ -11,14 +11,6 @@ from starmart.operators.joins import left_enrich
 from starmart.runtime.workspace import stage_as_table
 
 
-def link_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFrame:
-    """Edges from every holder of a value to its lowest holder: a star, never all pairs."""
-    lowest = holdings.groupBy(value).agg(F.min(node).alias("low"), F.max(node).alias("_highest"))
-    shared = lowest.where(F.col("low") < F.col("_highest"))
-    linked = left_enrich(holdings, shared, value, nulls_match=False)
-    return linked.where(F.col(node) > F.col("low")).select(F.col(node).alias("high"), "low")
-
-
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
     """Add `least`: the lowest node below one end of each edge that it has an edge to, if any."""
     least = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("least"))
@@ -27,34 +19,55 @@ def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its least neighbour."""
-    return _with_least_neighbour(edges, "low").select(
-        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
-    )
+    handed_over = _with_least_neighbour(edges, "low")
+    return handed_over.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lower neighbours over to the least of them."""
-    moves = F.col("low") != F.col("least")
-    return (
-        _with_least_neighbour(edges, "high")
-        .groupBy(
-            F.when(moves, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("least").alias("low"),
-        )
-        .agg(F.bool_or(F.col("moved") | moves).alias("moved"))
-    )
+    mover = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+    return _with_least_neighbour(edges, "high").select(mover, "least").toDF("high", "low")
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node that has an edge to a lower one has no other edge."""
+    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+    unsettled = (F.count("*") > 1) & (F.max("is_high") == 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of a two-column edge list to `component`, the lowest node it is connected to.
 
-    Those lowest nodes themselves have no row. Passes repeat until no edge moves, and each is
-    written to the shared folder, so a lost executor costs at most one.
+    Those lowest nodes themselves have no row. Passes repeat until every component is a star, and
+    each is written to the shared folder, so a lost executor costs at most one.
     """
     ends = edges.columns
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     edges = stage_as_table(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
-    while True:
-        edges = stage_as_table(_small_star(_large_star(edges)), "edges")
-        if edges.where("moved").isEmpty():
-            return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
+    while not _are_stars(edges):
+        edges = stage_as_table(_small_star(_large_star(edges)).distinct(), "edges")
+    return edges.toDF("node", "component")
+
+
+def components_by_shared_value(holdings: DataFrame, node: str, value: str) -> DataFrame:
+    """Map each node that shares a value to `component`, the lowest node that sharing chains it to.
+
+    A value's lowest holder is its hub, so holders are never paired with each other. A node follows
+    its lowest hub, and only nodes with several hubs give edges, between those hubs. A value with
+    millions of holders is therefore a single node to `connected_components`.
+    """
+    holdings = stage_as_table(holdings, "holdings")
+    shared = (
+        holdings.groupBy(value)
+        .agg(F.min(node).alias("hub"), F.max(node).alias("_highest"))
+        .where(F.col("hub") < F.col("_highest"))
+    )
+    linked = left_enrich(holdings, shared, value, nulls_match=False).select(node, "hub").dropna()
+    hubs = stage_as_table(linked.distinct(), "hubs")
+
+    anchors = hubs.groupBy(node).agg(F.min("hub").alias("anchor"), F.count("*").alias("_hubs"))
+    bridges = left_enrich(hubs, anchors.where(F.col("_hubs") > 1), node).select("hub", "anchor")
+    merged = connected_components(bridges.dropna()).withColumnRenamed("node", "anchor")
+    component = F.coalesce("component", "anchor").alias("component")
+    return left_enrich(anchors, merged, "anchor").select(node, component)

@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A bucket spans about 0.4% of its values' magnitude.
-_BUCKETS_PER_LOG_UNIT = 256
+from starmart.runtime.workspace import stage_as_table
+
+# A bucket spans about 1.6% of its values' magnitude.
+_BUCKETS_PER_LOG_UNIT = 64
 
 
 def _holds_middle(before: Column, rows: Column, total: Column) -> Column:
@@ -37,33 +39,34 @@ def exact_median(table: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Per group, its `rows` and the `median` of its non-null values, null if it has none.
 
     A first pass counts rows per logarithmic bucket of the value and finds the one or two buckets
-    that hold the middle. A second pass ranks only the distinct values inside those.
+    that hold the middle. A second pass ranks only the distinct values inside those. Both read a
+    narrow staged copy, so the table itself is computed once.
     """
     number = F.col(value)
     bucket = F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BUCKETS_PER_LOG_UNIT)
-    placed = table.select(F.struct(*by).alias("_group"), bucket.alias("_bucket"), value)
+    placed = stage_as_table(table.select(*by, value), "values").withColumn("_bucket", bucket)
+    place = [*by, "_bucket"]
 
-    whole_group = Window.partitionBy("_group")
+    whole_group = Window.partitionBy(*by)
     middle_buckets = (
-        placed.groupBy("_group", "_bucket")
+        placed.groupBy(*place)
         .agg(F.count("*").alias("_rows"), F.count(value).alias("_values"))
         .select(
-            F.struct("_group", "_bucket").alias("_place"),
+            F.struct(*place).alias("_place"),
             "_values",
-            _rows_before(["_group"], "_bucket", "_values").alias("_below"),
+            _rows_before(by, "_bucket", "_values").alias("_below"),
             F.sum("_values").over(whole_group).alias("_total"),
             F.sum("_rows").over(whole_group).alias("rows"),
         )
         .where(_holds_middle(F.col("_below"), F.col("_values"), F.col("_total")))
     )
-    before = F.col("_below") + _rows_before(["_group", "_bucket"], value, "_repeats")
+    before = F.col("_below") + _rows_before(place, value, "_repeats")
     return (
-        placed.withColumn("_place", F.struct("_group", "_bucket"))
-        .join(middle_buckets, "_place")
-        .groupBy("_group", "_bucket", "_below", "_total", "rows", value)
+        placed.withColumn("_place", F.struct(*place))
+        .join(stage_as_table(middle_buckets, "middle-buckets"), "_place")
+        .groupBy(*place, "_below", "_total", "rows", value)
         .agg(F.count(value).alias("_repeats"))
         .withColumn("_middle", _holds_middle(before, F.col("_repeats"), F.col("_total")))
-        .groupBy("_group", "rows")
+        .groupBy(*by, "rows")
         .agg(F.avg(F.when(F.col("_middle"), number)).alias("median"))
-        .select("_group.*", "rows", "median")
     )

@@ -33,27 +33,27 @@ def daily_volume_anomalies(
 ) -> DataFrame:
     """Each channel's daily sessions, flagged on outages, bad releases and surges."""
     extracts = Extracts.from_parquet(spark, folder)
-    sessions = extracts.sessions(DateRange.year(year).reaching_back(usage.BASELINE_DAYS))
+    sessions = extracts.session_dates(DateRange.year(year).reaching_back(usage.BASELINE_DAYS))
     return usage.daily_volume_anomalies(sessions, extracts.cleaned(CHANNELS), year)
 
 
 def rolling_active_users(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """Exact daily, weekly and thirty-day active players for every day of the year."""
-    sessions = Extracts.from_parquet(spark, folder).sessions(players.activity_range(year))
+    sessions = Extracts.from_parquet(spark, folder).session_dates(players.activity_range(year))
     return players.rolling_active_users(sessions, year)
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """The retention matrix of players by month of first play."""
-    return players.cohort_retention(Extracts.from_parquet(spark, folder).sessions())
+    return players.cohort_retention(Extracts.from_parquet(spark, folder).session_dates())
 
 
 def play_streaks(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's longest run of consecutive days with play."""
-    return players.play_streaks(Extracts.from_parquet(spark, folder).sessions())
+    return players.play_streaks(Extracts.from_parquet(spark, folder).session_dates())
 
 
 def monthly_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best players per month and channel."""
     extracts = Extracts.from_parquet(spark, folder)
-    return players.monthly_leaderboard(extracts.sessions(), extracts.cleaned(CHANNELS))
+    return players.monthly_leaderboard(extracts.session_dates(), extracts.cleaned(CHANNELS))

@@ -24,23 +24,29 @@ def session_cube(sessions: DataFrame, channels: DataFrame, statuses: DataFrame)
     """Sessions, exact players and minutes by month, channel and status, with every subtotal.
 
     `level` adds 4, 2 and 1 where month, channel and status are totalled over. Rows are reduced to
-    one per cell and player before the cube copies them eight times.
+    one per cell and player and then kept together by player. Their eight copies, one per level,
+    are counted where they are made; `cube` would shuffle them all for the distinct count.
     """
-    cell = ("month", "channel_name", "status_name")
+    level_bits = {"month": 4, "channel_name": 2, "status_name": 1}
+    totalled = {
+        name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name))
+        for name, bit in level_bits.items()
+    }
     named = with_status_names(with_channel_names(counted_sessions(sessions), channels), statuses)
     return (
         named.withColumn("month", month_start("start_datetime"))
-        .groupBy(*cell, "user_id")
+        .groupBy(*level_bits, "user_id")
         .agg(F.count("*").alias("sessions"), sum_played_minutes().alias("minutes"))
-        .cube(*cell)
+        .repartition("user_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(level_bits.values())))))
+        .withColumns(totalled)
+        .groupBy("level", *level_bits)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
             F.sum("sessions").alias("sessions"),
             F.count_distinct("user_id").alias("players"),
             F.sum("minutes").alias("minutes"),
         )
         .withColumn("month", month_label("month"))
-        .select("level", *cell, "sessions", "players", "minutes")
     )
 
 

@@ -1,11 +1,12 @@
 """Next year's plan mix of today's subscribers, as a Markov chain over plan types."""
 
-from datetime import date
+from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import covers, month_label, months_from
+from starmart.functions.dates import covers, month_label, months_from, shift_month
 from starmart.functions.plan_types import NO_PLAN
 from starmart.plans.conformed import current_periods, with_plan_types
 
@@ -19,18 +20,20 @@ def month_end_moves(
     next state. From its first start on, a registration's state is the type of its latest covering
     period, or "No plan".
     """
-    month_end = F.col("month_end")
-    month_ends = F.transform(months_from(date(year, 1, 1), 13), lambda day: F.date_sub(day, 1))
-    holder = F.max(F.when(covers(month_end), F.struct("start_date", "plan_id", "plan_type")))
-    in_order = Window.partitionBy("user_registration_id").orderBy("month_end")
+    period = F.struct("start_date", "plan_id", "plan_type")
+
+    def state_on(month_end: Column) -> Column:
+        held = F.max(F.when(covers(month_end), period))["plan_type"]
+        return F.when(F.min("start_date") <= month_end, F.coalesce(held, F.lit(NO_PLAN)))
+
+    month_ends = [shift_month(date(year, 1, 1), step) - timedelta(days=1) for step in range(13)]
     return (
         with_plan_types(current_periods(subscriptions), plans, frequencies)
-        .withColumn("month_end", F.explode(month_ends))
-        .where(F.col("start_date") <= month_end)
-        .groupBy("user_registration_id", "month_end")
-        .agg(F.coalesce(holder["plan_type"], F.lit(NO_PLAN)).alias("state"))
-        .withColumn("next_state", F.lead("state").over(in_order))
-        .groupBy("state", "next_state")
+        .groupBy("user_registration_id")
+        .agg(F.array(*(state_on(F.lit(day)) for day in month_ends)).alias("states"))
+        .select("states", F.posexplode("states").alias("step", "state"))
+        .where(F.col("state").isNotNull())
+        .groupBy("state", F.get("states", F.col("step") + 1).alias("next_state"))
         .agg(F.count("*").alias("registrations"))
     )
 
@@ -50,7 +53,7 @@ def project_mix(moves: DataFrame, first_month: date, months: int = 12) -> DataFr
         (F.col("registrations") - moved).alias("at_start"),
     ).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("moves"))
 
-    def mix_of(flow) -> Column:
+    def mix_of(flow: Callable[[Column], Column]) -> Column:
         """A map from each state to the sum of `flow` over the moves that lead to it."""
 
         def inflow(state: Column) -> Column:

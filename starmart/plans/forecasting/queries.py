@@ -13,7 +13,7 @@ from starmart.sources.layouts import CHANNELS, FREQUENCIES, PLANS
 
 def user_session_trends(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """Every player's monthly session trend, to see who plays more and who fades."""
-    sessions = Extracts.from_parquet(spark, folder).sessions(DateRange.year(year))
+    sessions = Extracts.from_parquet(spark, folder).session_dates(DateRange.year(year))
     return monthly.user_session_trends(sessions, year)
 
 
@@ -31,14 +31,14 @@ def sessions_forecast_backtest(
 ) -> DataFrame:
     """How well the straight line would have predicted each channel's months."""
     extracts = Extracts.from_parquet(spark, folder)
-    sessions = extracts.sessions(DateRange.year(year))
+    sessions = extracts.session_dates(DateRange.year(year))
     return monthly.sessions_forecast_backtest(sessions, extracts.cleaned(CHANNELS), year)
 
 
 def robust_session_trend(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """Each channel's daily session trend, untilted by surges and outages."""
     extracts = Extracts.from_parquet(spark, folder)
-    sessions = extracts.sessions(DateRange.year(year))
+    sessions = extracts.session_dates(DateRange.year(year))
     return daily.robust_session_trend(sessions, extracts.cleaned(CHANNELS), year)
 
 
@@ -47,7 +47,7 @@ def seasonal_sessions_forecast(
 ) -> DataFrame:
     """Each channel's daily sessions for next January, from its growth and weekly rhythm."""
     extracts = Extracts.from_parquet(spark, folder)
-    sessions = extracts.sessions(DateRange(date(year, 1, 1), date(year + 1, 2, 1)))
+    sessions = extracts.session_dates(DateRange(date(year, 1, 1), date(year + 1, 2, 1)))
     return daily.seasonal_sessions_forecast(sessions, extracts.cleaned(CHANNELS), year)
 
 

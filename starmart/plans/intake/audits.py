@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import reaches_share
 from starmart.functions.text import null_if_missing
-from starmart.functions.times import parse_any_wall_clock
+from starmart.functions.times import is_dated_in_range, parse_any_date
 from starmart.operators.checks import REQUIRED_SHARE
-from starmart.operators.cleaning import null_open_ended_dates
 from starmart.operators.joins import key_membership
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import (
     ACCOUNTS,
     CHANNELS,
+    CODE_LISTS,
     FREQUENCIES,
     LAYOUTS,
     PAYMENT_DETAILS,
@@ -39,9 +39,6 @@ NATURAL_KEYS = {
     STATUSES: "play_session_status_code",
 }
 
-# The lists in which a line with a null key is a real entry that null values point at.
-LISTS_WITH_NULL_ENTRY = (PLANS, FREQUENCIES, CHANNELS, STATUSES)
-
 
 class Link(NamedTuple):
     """A column that points at the natural key of another extract."""
@@ -63,8 +60,8 @@ LINKS = (
 )
 
 
-def _rows_per_value(table: DataFrame, column: str) -> DataFrame:
-    return table.groupBy(column).agg(F.count("*").alias("rows"))
+def _rows_per_value(values: DataFrame) -> DataFrame:
+    return values.groupBy(*values.columns).agg(F.count("*").alias("rows"))
 
 
 def _rows(condition: Column | None = None) -> Column:
@@ -76,7 +73,7 @@ def audit_keys(extracts: Extracts, keys: Mapping[str, str] = NATURAL_KEYS) -> Da
     """Per key, whether it is unique and how badly it repeats. Null counts as one value."""
 
     def audit(source: str, key: str) -> DataFrame:
-        return _rows_per_value(extracts.cleaned(source), key).agg(
+        return _rows_per_value(extracts.values(source, key)).agg(
             F.lit(f"{source}.{key}").alias("key_name"),
             _rows().alias("row_count"),
             F.count("*").alias("distinct_values"),
@@ -97,9 +94,9 @@ def audit_links(
     """
 
     def audit(link: Link) -> DataFrame:
-        uses = _rows_per_value(extracts.cleaned(link.source), link.column)
-        known = extracts.cleaned(link.target).select(NATURAL_KEYS[link.target])
-        nulls_match = link.target in LISTS_WITH_NULL_ENTRY
+        uses = _rows_per_value(extracts.values(link.source, link.column))
+        known = extracts.values(link.target, NATURAL_KEYS[link.target])
+        nulls_match = link.target in CODE_LISTS
         return key_membership(uses, link.column, known, "found", nulls_match=nulls_match).agg(
             F.lit(f"{link.source}.{link.column}").alias("link"),
             _rows().alias("row_count"),
@@ -112,16 +109,17 @@ def audit_links(
 
 
 def _date_counts(source: str, column: str, share: float) -> Column:
-    rows, filled = F.count("*"), F.count(null_if_missing(F.col(column)))
-    well_formed, usable = F.count(f"written_{column}"), F.count(f"kept_{column}")
+    text, written = F.col(column), F.col(f"written_{column}")
+    kept = F.when(is_dated_in_range(text), written)
+    rows, filled, well_formed, usable = map(F.count, ("*", null_if_missing(text), written, kept))
     return F.struct(
         F.lit(f"{source}.{column}").alias("column_name"),
         (rows - filled).alias("missing"),
         (filled - well_formed).alias("malformed"),
         (well_formed - usable).alias("out_of_range"),
         usable.alias("usable"),
-        F.min(f"kept_{column}").alias("first_date"),
-        F.max(f"kept_{column}").alias("last_date"),
+        F.min(kept).alias("first_date"),
+        F.max(kept).alias("last_date"),
         reaches_share(usable, rows, share).alias("passed"),
     )
 
@@ -131,13 +129,9 @@ def audit_dates(extracts: Extracts, share: float = REQUIRED_SHARE) -> DataFrame:
 
     def audit(source: str, columns: Sequence[str]) -> DataFrame:
         texts = extracts.raw(source).select(*(F.col(name).cast("string") for name in columns))
-        written = {
-            f"written_{name}": F.to_date(parse_any_wall_clock(F.col(name))) for name in columns
-        }
-        kept = {f"kept_{name}": F.col(f"written_{name}") for name in columns}
-        dates = null_open_ended_dates(texts.withColumns(written).withColumns(kept), kept)
+        written = {f"written_{name}": parse_any_date(F.col(name)) for name in columns}
         counts = F.array(*(_date_counts(source, name, share) for name in columns))
-        return dates.agg(counts.alias("counts")).select(F.inline("counts"))
+        return texts.withColumns(written).agg(counts.alias("counts")).select(F.inline("counts"))
 
     audits = [
         audit(source, columns)

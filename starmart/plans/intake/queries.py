@@ -12,6 +12,7 @@ from starmart.sources.formats import write_screened
 from starmart.sources.layouts import (
     ACCOUNTS,
     CHANNELS,
+    LAYOUTS,
     PAYMENT_DETAILS,
     SESSION_FILES,
     SESSIONS,
@@ -21,12 +22,12 @@ from starmart.sources.layouts import (
 
 def key_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each extract's natural key is unique, and how badly it repeats."""
-    return audits.audit_keys(Extracts.from_parquet(spark, folder))
+    return audits.audit_keys(Extracts.from_parquet(spark, folder).open(audits.NATURAL_KEYS))
 
 
 def foreign_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether at least 95% of each link between the extracts points at something that exists."""
-    return audits.audit_links(Extracts.from_parquet(spark, folder))
+    return audits.audit_links(Extracts.from_parquet(spark, folder).open(LAYOUTS))
 
 
 def date_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +50,12 @@ def session_quarantine(spark: SparkSession, folder: str, output: str | None = No
 
     Both folders keep the raw values, so that repaired rows can be loaded like any delivery.
     """
-    extracts = Extracts.from_parquet(spark, folder)
-    flagged = screening.flag_sessions(
-        extracts.raw(SESSIONS), *map(extracts.cleaned, (CHANNELS, STATUSES, ACCOUNTS))
-    )
-    output = output or fresh_folder(spark, "screened-sessions")
-    return null_missing_markers(write_screened(flagged, F.col("accepted"), output)).select(
+    targets = (CHANNELS, STATUSES, ACCOUNTS)
+    extracts = Extracts.from_parquet(spark, folder).open([SESSIONS, *targets])
+    flagged = screening.flag_sessions(extracts.raw(SESSIONS), *map(extracts.cleaned, targets))
+    output = output or fresh_folder(spark, "screening")
+    written = write_screened(flagged, F.col("accepted"), f"{output}/screened_sessions")
+    return null_missing_markers(written).select(
         "play_session_id",
         "user_id",
         "channel_code",
@@ -79,4 +80,4 @@ def session_files_header_audit(spark: SparkSession, folder: str) -> DataFrame:
 def session_files_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The sessions in all delivered files as one typed table; the unreadable go to quarantine."""
     output = output or fresh_folder(spark, "session-files")
-    return session_files.load_session_files(_session_files(spark, folder), output)
+    return session_files.load_session_files(_session_files(spark, folder), f"{output}/records")

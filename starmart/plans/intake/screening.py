@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import null_if_missing
+from starmart.functions.text import named, null_if_missing
 from starmart.operators.joins import key_membership
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.versions import distinct_rows
 from starmart.runtime.sizing import broadcast_if_small
+from starmart.runtime.workspace import stage_as_table
 from starmart.sources.layouts import SESSION_CONTENT
 
 
@@ -18,14 +19,25 @@ def flag_code(rows: DataFrame, subject: str, code_list: DataFrame) -> DataFrame:
     return key_membership(coded, "_code", known, f"{subject}_found").drop("_code")
 
 
+def flag_user(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Add `user_found`: whether the row has a user, and that user an account.
+
+    The ids without an account are found first, from the id columns alone. They are usually few
+    enough to broadcast, and the rows themselves are then never shuffled.
+    """
+    players, holders = (table.select("user_id").dropna().distinct() for table in (rows, accounts))
+    strangers = stage_as_table(players.join(holders, "user_id", "left_anti"), "unknown-users")
+    marked = rows.join(strangers.withColumn("_stranger", F.lit(True)), "user_id", "left")
+    found = F.col("user_id").isNotNull() & F.col("_stranger").isNull()
+    return marked.select(*map(named, rows.columns), found.alias("user_found"))
+
+
 def flag_sessions(
     raw_sessions: DataFrame, channels: DataFrame, statuses: DataFrame, accounts: DataFrame
 ) -> DataFrame:
-    """Add whether each session's channel, status and user exist, and `accepted` if all do."""
-    flagged = flag_code(flag_code(raw_sessions, "channel", channels), "status", statuses)
-    flagged = key_membership(
-        flagged, "user_id", accounts.select("user_id"), "user_found", nulls_match=False
-    )
+    """Add whether each session's user, channel and status exist, and `accepted` if all do."""
+    flagged = flag_user(raw_sessions, accounts)
+    flagged = flag_code(flag_code(flagged, "channel", channels), "status", statuses)
     accepted = F.col("channel_found") & F.col("status_found") & F.col("user_found")
     return flagged.withColumn("accepted", accepted)
 

@@ -10,7 +10,6 @@ from starmart.functions.times import played_minutes
 from starmart.operators.calendars import filter_year
 from starmart.plans.conformed import player_sessions
 from starmart.runtime.parallel import map_together
-from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import materialize
 
 SEGMENTS = 5
@@ -19,6 +18,9 @@ EVENING_HOUR = 18
 
 # Coordinates are cut to this many decimals, below which sums differ from run to run.
 _DECIMALS = 6
+# In standard deviations. Segments are some ten cells wide.
+_GRID_STEP = 0.25
+_GRID_PARTITIONS = 2
 
 
 def play_habits(sessions: DataFrame, year: int) -> DataFrame:
@@ -54,26 +56,32 @@ def _nearest(coordinates: list[str], centres: list[list[float]]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def segment_players(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Add `segment`, from the best of a few k-means runs on the standardized habits.
+def _fit_centres(points: DataFrame, axes: list[str], segments: int) -> list[list[float]]:
+    """The sorted centres of the best of a few k-means runs.
 
-    K-means draws its first centres by position in the data, so the rows are put in a fixed
-    arrangement and the segments are numbered by their centres. Reruns then agree.
+    Points are counted per cell of a fine grid, and k-means iterates over the weighted cells, whose
+    number hardly grows with the players. It draws its first centres by position in the data, so the
+    cells are put in a fixed arrangement; reruns then agree, also on another cluster.
     """
-    spark = habits.sparkSession
-    arranged = habits.repartition(shuffle_partitions(spark), "user_id")
-    arranged = materialize(arranged.sortWithinPartitions("user_id"))
-    axes = {f"axis_{index}": axis for index, axis in enumerate(_standardized(arranged))}
-    if not axes:
-        return arranged.withColumn("segment", F.lit(0))
-
-    points = arranged.withColumns(axes)
-    vectors = VectorAssembler(inputCols=list(axes), outputCol="features").transform(points)
+    cell = [(F.rint(F.col(name) / _GRID_STEP) * _GRID_STEP).alias(name) for name in axes]
+    cells = points.groupBy(*cell).count().repartition(_GRID_PARTITIONS, *axes)
+    cells = materialize(cells.sortWithinPartitions(*axes))
+    vectors = VectorAssembler(inputCols=axes, outputCol="features").transform(cells)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=segments, seed=seed, maxIter=30, tol=0.01).fit(vectors)
+        return KMeans(k=segments, seed=seed, weightCol="count", maxIter=30, tol=0.01).fit(vectors)
+
+    models = map_together(points.sparkSession, fit, range(RESTARTS)).values()
+    best = min(models, key=lambda model: round(model.summary.trainingCost, 3))
+    return sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
 
-    models = map_together(spark, fit, range(RESTARTS)).values()
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    centres = sorted(centre.round(_DECIMALS).tolist() for centre in best.clusterCenters())
+
+def segment_players(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Add `segment`: the number of the k-means centre nearest to the standardized habits."""
+    habits = materialize(habits)
+    axes = {f"axis_{index}": axis for index, axis in enumerate(_standardized(habits))}
+    if not axes:
+        return habits.withColumn("segment", F.lit(0))
+    points = habits.withColumns(axes)
+    centres = _fit_centres(points, list(axes), segments)
     return points.withColumn("segment", _nearest(list(axes), centres)).drop(*axes)

@@ -12,7 +12,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import materialize, stage_as_table
 
 # Sums over partitions differ in their last digits from run to run; weights cut to this many
 # decimals do not.
@@ -22,17 +22,20 @@ _WEIGHT_DECIMALS = 6
 def fit_probability(training: DataFrame, features: Sequence[Column]) -> Column:
     """Fit a logistic regression of `outcome` and return it as an expression of the features.
 
-    Reweighted least squares needs only a handful of passes over the rows. With just one kind of
-    outcome there is nothing to tell apart, and the result is the smoothed share.
+    Features are functions of day counts, so most rows repeat. They are counted once, and the fit
+    iterates over the distinct rows with their counts as weights. With just one kind of outcome
+    there is nothing to tell apart, and the result is the smoothed share.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if("outcome")).first()
+    names = [f"feature_{index}" for index in range(len(features))]
+    table = training.select(F.col("outcome").cast("double"), *features).toDF("label", *names)
+    cases = materialize(table.groupBy(*table.columns).count())
+    totals = cases.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
+    rows, positives = (total or 0 for total in totals)
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    names = [f"feature_{index}" for index in range(len(features))]
-    table = training.select(F.col("outcome").cast("double"), *features).toDF("label", *names)
-    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / rows).fit(vectors)
+    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1 / rows)
+    model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(cases))
     weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     terms = (feature * weight for feature, weight in zip(features, weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, _WEIGHT_DECIMALS)))))
@@ -40,6 +43,6 @@ def fit_probability(training: DataFrame, features: Sequence[Column]) -> Column:
 
 def score_last_cutoff(snapshots: DataFrame, features: Sequence[Column], as_of: date) -> DataFrame:
     """The snapshots of `as_of`, with a `probability` of their outcome learned from earlier ones."""
-    snapshots = materialize(snapshots)
+    snapshots = stage_as_table(snapshots, "snapshots")
     probability = fit_probability(snapshots.where(F.col("cutoff") < F.lit(as_of)), features)
     return snapshots.where(F.col("cutoff") == F.lit(as_of)).withColumn("probability", probability)

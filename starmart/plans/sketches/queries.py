@@ -19,8 +19,9 @@ WATCHED_COLUMNS = (
 
 def approx_active_users(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store a small summary of each day's players; estimate days, months and years from those."""
-    sketches = estimates.daily_player_sketches(Extracts.from_parquet(spark, folder).sessions())
-    stored = write_parquet(sketches, output or fresh_folder(spark, "player-sketches"))
+    sessions = Extracts.from_parquet(spark, folder).session_dates()
+    output = output or fresh_folder(spark, "sketches")
+    stored = write_parquet(estimates.daily_player_sketches(sessions), f"{output}/daily_players")
     return estimates.active_users(stored)
 
 

@@ -91,12 +91,19 @@ def cohort_revenue(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
 def revenue_by_payment_method(
     subscriptions: DataFrame, plans: DataFrame, payment_details: DataFrame, year: int
 ) -> DataFrame:
-    """The year's monthly revenue proxy by payment method. Unknown methods share a null code."""
-    started = with_plan_terms(filter_year(subscriptions, "start_date", year), plans)
-    return (
-        with_payment_methods(started, payment_details, "payment_method_code")
-        .groupBy(month_start("start_date").alias("month"), "payment_method_code")
+    """The year's monthly revenue proxy by payment method. Unknown methods share a null code.
+
+    Rows are added up per payment detail and month first, so a shared card joins as twelve rows.
+    """
+    per_detail = (
+        with_plan_terms(filter_year(subscriptions, "start_date", year), plans)
+        .groupBy(month_start("start_date").alias("month"), "payment_detail_id")
         .agg(F.count("*").alias("subscriptions"), sum_money("cost_amount").alias("revenue"))
+    )
+    return (
+        with_payment_methods(per_detail, payment_details, "payment_method_code")
+        .groupBy("month", "payment_method_code")
+        .agg(F.sum("subscriptions").alias("subscriptions"), sum_money("revenue").alias("revenue"))
         .withColumn("month", month_label("month"))
     )
 

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import ascii_lower
-from starmart.operators.components import connected_components, link_by_shared_value
-from starmart.operators.joins import key_membership, left_enrich
+from starmart.operators.components import components_by_shared_value
+from starmart.operators.joins import left_enrich, rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
-from starmart.runtime.workspace import stage_as_table
 
 CARD = "CARD"
 
@@ -38,22 +37,13 @@ def linked_accounts(
     Links chain over any number of steps, but only through users who have an account. Emails are
     compared without outer spaces or ASCII case, and cards exactly.
     """
-    users = accounts.select("user_id").where(F.col("user_id").isNotNull()).distinct()
-    identifiers = (
-        _emails(accounts)
-        .union(_emails(registrations))
-        .union(_cards(registrations, subscriptions, payment_details))
-    )
-    held = key_membership(identifiers, "user_id", users, "has_account").where("has_account")
-    held = stage_as_table(held.drop("has_account"), "identifiers")
-    members = connected_components(link_by_shared_value(held, "user_id", "identifier")).toDF(
-        "user_id", "group_id"
-    )
-    others = members.groupBy("group_id").agg(F.count("*").alias("others"))
-    grouped = users.join(members, "user_id", "left").withColumn(
-        "group_id", F.coalesce("group_id", "user_id")
-    )
-    group_size = F.coalesce("others", F.lit(0)) + 1
-    return left_enrich(grouped, others, "group_id").select(
-        "user_id", "group_id", group_size.alias("group_size")
+    registered = _emails(registrations).union(_cards(registrations, subscriptions, payment_details))
+    held = _emails(accounts).union(rows_with_key(registered, accounts, "user_id"))
+    members = components_by_shared_value(held, "user_id", "identifier").toDF("user_id", "group_id")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    users = accounts.select("user_id").dropna().distinct()
+    return users.join(left_enrich(members, sizes, "group_id"), "user_id", "left").select(
+        "user_id",
+        F.coalesce("group_id", "user_id").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

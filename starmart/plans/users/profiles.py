@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import ascii_lower, local_part
-from starmart.operators.joins import left_enrich, suffix_clashes, tiled_left_join
+from starmart.operators.joins import left_enrich, suffix_clashes
 from starmart.operators.sequences import collapse_runs
+from starmart.operators.skew import per_key, tiled_left_join
 from starmart.operators.versions import LINE_NO, latest_versions
 from starmart.plans.conformed import registration_owners, with_plan_terms
 from starmart.plans.warehouse.dimensions import PROFILE_COLUMNS
@@ -38,11 +39,13 @@ def profile_history(registrations: DataFrame) -> DataFrame:
 
     Of the lines that arrive at the same moment, only the last counts.
     """
+
+    def versions(lines: DataFrame) -> DataFrame:
+        arrivals = latest_versions(lines, ["user_id", "received_at"], [LINE_NO])
+        return collapse_runs(arrivals, "user_id", "received_at", PROFILE_COLUMNS)
+
     lines = registrations.select("user_id", "received_at", LINE_NO, *PROFILE_COLUMNS)
-    arrivals = latest_versions(
-        lines.where(F.col("user_id").isNotNull()), ["user_id", "received_at"], [LINE_NO]
-    )
-    history = collapse_runs(arrivals, "user_id", "received_at", PROFILE_COLUMNS)
+    history = per_key(lines.where(F.col("user_id").isNotNull()), "user_id", versions)
     return history.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -69,7 +72,8 @@ def payments_with_user_key(
     """Each subscription row with its cost, its registration's owner and their highest user key."""
     user_keys = dim_user.groupBy("user_id").agg(F.max("user_key").alias("user_key"))
     owners = left_enrich(registration_owners(registrations), user_keys, "user_id")
-    return left_enrich(with_plan_terms(subscriptions, plans), owners, "user_registration_id").select(
+    priced = with_plan_terms(subscriptions, plans)
+    return left_enrich(priced, owners, "user_registration_id").select(
         F.col("user_registration_id").alias("user_registration_key"),
         "plan_id",
         "start_date",

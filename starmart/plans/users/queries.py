@@ -71,14 +71,14 @@ def signup_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Of each month's new players, how many register, how many subscribe, and how fast."""
     extracts = Extracts.from_parquet(spark, folder)
     return totals.signup_funnel(
-        extracts.sessions(), extracts.cleaned(REGISTRATIONS), extracts.subscriptions()
+        extracts.session_dates(), extracts.cleaned(REGISTRATIONS), extracts.subscriptions()
     )
 
 
 def linked_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts grouped through shared emails and cards: households and repeat sign-ups."""
-    extracts = Extracts.from_parquet(spark, folder)
     sources = (ACCOUNTS, REGISTRATIONS, SUBSCRIPTIONS, PAYMENT_DETAILS)
+    extracts = Extracts.from_parquet(spark, folder).open(sources)
     return linking.linked_accounts(*map(extracts.cleaned, sources))
 
 

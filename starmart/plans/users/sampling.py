@@ -1,13 +1,14 @@
 """A repeatable sample of users with all their rows, as small extracts for development."""
 
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import left_enrich, rows_with_key
 from starmart.plans.conformed import registration_owners, with_owners
-from starmart.runtime.parallel import map_together
+from starmart.runtime.parallel import run_together
 from starmart.sources.extracts import Extracts
 from starmart.sources.formats import write_parquet
 from starmart.sources.layouts import (
@@ -30,36 +31,42 @@ def is_picked(user_id: Column, share: float, seed: int) -> Column:
     return user_id.isNotNull() & (draw < share)
 
 
-def sample_users(extracts: Extracts, share: float, seed: int) -> dict[str, DataFrame]:
-    """The picked users' rows in the five extracts about users, unchanged, by extract name."""
+def write_user_sample(
+    extracts: Extracts, folder: str, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED
+) -> dict[str, DataFrame]:
+    """Write the picked users' rows, unchanged, as a landing folder; return reads of the files.
+
+    Each table is cut down by the written sample of the table that it hangs on.
+    """
     picked = is_picked(F.col("user_id"), share, seed)
-    accounts = extracts.raw(ACCOUNTS).where(picked)
+
+    def write(name: str, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: write_parquet(rows, f"{folder}/{name}.parquet")}
+
+    accounts = write(ACCOUNTS, extracts.raw(ACCOUNTS).where(picked))
 
     def of_picked_users(table: DataFrame) -> DataFrame:
         # The draw thins the table at the scan; the join then only drops ids without an account.
-        return rows_with_key(table.where(picked), accounts, "user_id")
-
-    registrations = extracts.raw(REGISTRATIONS)
-    owned = of_picked_users(registration_owners(registrations))
-    subscriptions = rows_with_key(extracts.raw(SUBSCRIPTIONS), owned, "user_registration_id")
-    details = rows_with_key(extracts.raw(PAYMENT_DETAILS), subscriptions, "payment_detail_id")
-    return {
-        ACCOUNTS: accounts,
-        REGISTRATIONS: of_picked_users(registrations),
-        SESSIONS: of_picked_users(extracts.raw(SESSIONS)),
-        SUBSCRIPTIONS: subscriptions,
-        PAYMENT_DETAILS: details,
-    }
+        return rows_with_key(table.where(picked), accounts[ACCOUNTS], "user_id")
 
+    def write_own_rows(name: str) -> dict[str, DataFrame]:
+        return write(name, of_picked_users(extracts.raw(name)))
 
-def write_user_sample(
-    extracts: Extracts, folder: str, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED
-) -> dict[str, DataFrame]:
-    """Write `sample_users` in the layout of a landing folder, and return reads of the files."""
-    sample = sample_users(extracts, share, seed)
-    return map_together(
-        extracts.spark, lambda name: write_parquet(sample[name], f"{folder}/{name}.parquet"), sample
+    def write_linked(name: str, parent: DataFrame, key: str) -> dict[str, DataFrame]:
+        return write(name, rows_with_key(extracts.raw(name), parent, key))
+
+    def write_purchases() -> dict[str, DataFrame]:
+        owned = of_picked_users(registration_owners(extracts.raw(REGISTRATIONS)))
+        periods = write_linked(SUBSCRIPTIONS, owned, "user_registration_id")
+        return periods | write_linked(PAYMENT_DETAILS, periods[SUBSCRIPTIONS], "payment_detail_id")
+
+    registrations, sessions, purchases = run_together(
+        extracts.spark,
+        partial(write_own_rows, REGISTRATIONS),
+        partial(write_own_rows, SESSIONS),
+        write_purchases,
     )
+    return accounts | registrations | sessions | purchases
 
 
 def rows_per_user(sample: Mapping[str, DataFrame]) -> DataFrame:
@@ -75,10 +82,6 @@ def rows_per_user(sample: Mapping[str, DataFrame]) -> DataFrame:
         "plan_rows": (subscriptions, one),
         "payment_rows": (left_enrich(methods, lines, "payment_detail_id"), F.col("lines")),
     }
-    rows = None
-    for name, (table, count) in counted.items():
-        part = table.select("user_id", count.alias(name))
-        rows = part if rows is None else rows.unionByName(part, allowMissingColumns=True)
-    return rows.groupBy("user_id").agg(
-        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counted)
-    )
+    parts = [table.select("user_id", count.alias(name)) for name, (table, count) in counted.items()]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy("user_id").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counted))

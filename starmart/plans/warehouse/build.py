@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.checks import Check
+from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import dimensions, facts, quality, reports
 from starmart.runtime import filesystem
@@ -31,7 +32,9 @@ MANIFEST = "_outputs.json"
 Tables = dict[str, DataFrame]
 
 
-def session_tables(extracts: Extracts) -> Tables:
+def session_tables(
+    extracts: Extracts, sessions: Callable[[Extracts], DataFrame] = Extracts.sessions
+) -> Tables:
     """The session fact and its two code dimensions, as far as their extracts are there."""
     tables = {}
     if CHANNELS in extracts:
@@ -40,7 +43,7 @@ def session_tables(extracts: Extracts) -> Tables:
         tables["dim_status"] = dimensions.dim_status(extracts.cleaned(STATUSES))
     if SESSIONS in extracts:
         tables["fact_play_session"] = facts.fact_play_session(
-            extracts.sessions(), tables.get("dim_channel"), tables.get("dim_status")
+            sessions(extracts), tables.get("dim_channel"), tables.get("dim_status")
         )
     return tables
 
@@ -106,7 +109,8 @@ def publish_star(extracts: Extracts, folder: str) -> tuple[Tables, dict[str, Pub
     for tables, written in run_together(spark, *(partial(publish, each) for each in _SUBJECTS)):
         star |= tables
         published |= written
-    calendar = {"dim_date": materialize(_calendar(extracts, star))}
+    dates = sort_chronological(_calendar(extracts, star), "full_date")
+    calendar = {"dim_date": materialize(dates)}
     return calendar | star, publish_tables(spark, calendar, folder) | published
 
 

@@ -8,9 +8,8 @@ from starmart.operators.calendars import calendar_attributes, union_observed_dat
 from starmart.operators.columns import conform_columns, present, select_available
 from starmart.operators.joins import left_join_suffixed
 from starmart.operators.keys import assign_surrogate_keys
-from starmart.operators.ordering import sort_chronological
 from starmart.operators.versions import LINE_NO, distinct_rows
-from starmart.runtime.sizing import is_small
+from starmart.runtime.sizing import broadcast_if_small, is_small
 
 CALENDAR_COLUMNS = ("start_datetime", "end_datetime", "start_date", "end_date", "registration_date")
 
@@ -26,7 +25,7 @@ def data_columns(lines: DataFrame) -> list[str]:
 def dim_date(spark: SparkSession, tables: Iterable[DataFrame]) -> DataFrame:
     """A calendar of the dates seen in the tables. Days that never occur are not filled in."""
     observed = union_observed_dates(spark, [(table, CALENDAR_COLUMNS) for table in tables])
-    return sort_chronological(calendar_attributes(observed, "full_date"), "full_date")
+    return calendar_attributes(observed, "full_date")
 
 
 def _code_dimension(lines: DataFrame, subject: str, fallbacks: dict[str, str]) -> DataFrame:
@@ -66,7 +65,7 @@ def dim_plan(plans: DataFrame, frequencies: DataFrame | None = None) -> DataFram
                 "french_description": "payment_frequency_desc_fr",
             }
         )
-        plans = left_join_suffixed(plans, labels, "payment_frequency_code")
+        plans = left_join_suffixed(plans, broadcast_if_small(labels), "payment_frequency_code")
     return assign_surrogate_keys(plans, "plan_key", order, small=is_small(plans)).drop(*order)
 
 

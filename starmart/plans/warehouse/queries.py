@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange
 from starmart.operators.checks import Check, quality_summary
+from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import build, dimensions, facts, quality, receipts, reports
 from starmart.runtime.workspace import fresh_folder, materialize
@@ -14,6 +15,7 @@ from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import (
     ACCOUNTS,
     CHANNELS,
+    CODE_LISTS,
     FREQUENCIES,
     PLANS,
     REGISTRATIONS,
@@ -28,7 +30,7 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """The calendar of all dates seen in sessions, subscriptions and registrations."""
     extracts = Extracts.from_parquet(spark, folder)
     dated = [name for name in (SESSIONS, SUBSCRIPTIONS, REGISTRATIONS) if name in extracts]
-    return dimensions.dim_date(spark, map(extracts.cleaned, dated))
+    return sort_chronological(dimensions.dim_date(spark, map(extracts.cleaned, dated)), "full_date")
 
 
 def dim_channel(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,14 +81,14 @@ def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def sessions_by_channel(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """The year's sessions per channel name, largest first."""
-    sessions = Extracts.from_parquet(spark, folder).sessions(DateRange.year(year))
+    sessions = Extracts.from_parquet(spark, folder).session_dates(DateRange.year(year))
     channels = dim_channel(spark, folder)
     return reports.sessions_by_channel(facts.fact_play_session(sessions, channels), channels, year)
 
 
 def monthly_sessions(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """The year's sessions per start month."""
-    sessions = Extracts.from_parquet(spark, folder).sessions(DateRange.year(year))
+    sessions = Extracts.from_parquet(spark, folder).session_dates(DateRange.year(year))
     return reports.monthly_sessions(facts.fact_play_session(sessions), year)
 
 
@@ -133,8 +135,9 @@ def insights(
     spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR, output: str | None = None
 ) -> DataFrame:
     """Write the year's reports and forecasts as CSV, and return all their rows as one table."""
-    extracts = Extracts.from_parquet(spark, folder)
-    star = build.session_tables(extracts) | build.subscription_tables(extracts)
+    extracts = Extracts.from_parquet(spark, folder).open([SESSIONS, SUBSCRIPTIONS, *CODE_LISTS])
+    star = build.session_tables(extracts, Extracts.session_dates)
+    star |= build.subscription_tables(extracts)
     output = output or fresh_folder(spark, "reports")
     written = publish_reports(spark, reports.insights(spark, star, year), output)
     return reports.stack_reports(spark, written)

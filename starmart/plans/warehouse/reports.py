@@ -22,11 +22,13 @@ from starmart.runtime.workspace import materialize
 
 
 def _session_tally(session_fact: DataFrame, year: int, *by: str) -> DataFrame:
+    """Goes by the date key: Parquet can skip rows by an integer, but not by a wall clock."""
+    start = F.col("start_datetime_date_key")
     return (
-        filter_year(session_fact, "start_datetime", year)
-        .groupBy(month_start("start_datetime").alias("month"), *by)
+        session_fact.where(start.between(year * 10_000 + 101, year * 10_000 + 1231))
+        .groupBy(F.floor(start % 10_000 / 100).alias("month"), *by)
         .agg(F.count("play_session_key").alias("sessions"))
-        .withColumn("month", month_label("month"))
+        .withColumn("month", F.format_string(f"{year}-%02d", "month"))
     )
 
 

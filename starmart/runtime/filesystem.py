@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -30,10 +30,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
-def file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of one file."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
     system, located = _resolve(spark, path)
-    return system.getFileStatus(located).getLen()
+    return system.getContentSummary(located).getLength()
+
+
+def largest_file_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest file in a folder. No content is read."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.agg({"length": "max"}).first()[0] or 0
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application created removed when the application ends."""
+    system, located = _resolve(spark, path)
+    system.deleteOnExit(located)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

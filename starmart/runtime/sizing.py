@@ -5,7 +5,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.runtime.filesystem import file_bytes
+from starmart.runtime.filesystem import total_bytes
 
 SMALL_FILE_COUNT = 32
 SMALL_BYTES = 1 << 20
@@ -20,7 +20,12 @@ def is_small(table: DataFrame) -> bool:
     files = table.inputFiles()
     if not 0 < len(files) <= SMALL_FILE_COUNT:
         return False
-    return sum(file_bytes(table.sparkSession, unquote(uri)) for uri in files) <= SMALL_BYTES
+    return sum(total_bytes(table.sparkSession, unquote(uri)) for uri in files) <= SMALL_BYTES
+
+
+def unsplit_if_small(table: DataFrame) -> DataFrame:
+    """Keep the table in one partition if `is_small` holds, so that grouping it needs no shuffle."""
+    return table.coalesce(1) if is_small(table) else table
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

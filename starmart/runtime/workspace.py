@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime import filesystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -26,7 +28,7 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and keep them in a reliable checkpoint."""
+    """Compute the rows once and keep them, in their partitions and order, as a checkpoint."""
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
@@ -34,11 +36,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def stage_as_table(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once and keep them as Parquet.
+    """Compute the rows once and keep them as Parquet until the application ends.
 
-    A checkpoint inherits the size estimate of the plan behind it, and in a loop of joins those
-    estimates multiply without end. A written table has its real size, so loops use this.
+    Unlike a checkpoint, a written table has a known size. Spark broadcasts it if it turned out
+    small, without first shuffling the other side of the join, and shuffles it otherwise.
     """
-    folder = fresh_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, label)
+    rows.write.mode("errorifexists").parquet(folder)
+    filesystem.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -1,6 +1,6 @@
 """The extracts of one delivery, as they landed and cleaned."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +18,18 @@ from starmart.operators.columns import (
 from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together
+from starmart.runtime.sizing import unsplit_if_small
 from starmart.sources.formats import number_lines, read_csv
-from starmart.sources.layouts import LAYOUTS, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS, Kind
+from starmart.sources.layouts import (
+    CODE_LISTS,
+    LAYOUTS,
+    REGISTRATIONS,
+    SESSIONS,
+    START_COLUMNS,
+    START_MONTH,
+    SUBSCRIPTIONS,
+    Kind,
+)
 
 
 def land(name: str, table: DataFrame) -> DataFrame:
@@ -32,11 +42,15 @@ def land(name: str, table: DataFrame) -> DataFrame:
     for arrival in present(table, layout.of_kind(Kind.ARRIVAL)):
         if dict(table.dtypes)[arrival] != "timestamp_ntz":
             table = table.withColumn(arrival, F.col(arrival).try_cast("timestamp_ntz"))
-    return cleaning.coerce_integers(table, layout.of_kind(Kind.INTEGER))
+    table = cleaning.coerce_integers(table, layout.of_kind(Kind.INTEGER))
+    return unsplit_if_small(table) if name in CODE_LISTS else table
 
 
 def clean(name: str, landed: DataFrame) -> DataFrame:
-    """Type a landed extract. Missing markers and unusable values become null; no row is lost."""
+    """Type a landed extract. Missing markers and unusable values become null; no row is lost.
+
+    Cleaning a cleaned extract changes nothing.
+    """
     layout = LAYOUTS[name]
     table = cleaning.coerce_timestamps(landed, layout.of_kind(Kind.TIME))
     table = cleaning.coerce_dates(table, layout.of_kind(Kind.DATE))
@@ -48,6 +62,8 @@ def clean(name: str, landed: DataFrame) -> DataFrame:
 
 def clean_sessions(landed: DataFrame) -> DataFrame:
     """Clean sessions, batch or streaming, adding the columns of `measure_durations`."""
+    if START_MONTH in landed.columns:
+        return landed.drop(START_MONTH)
     if "end_datetime" in landed.columns:
         timed = cleaning.measure_durations(landed, "start_datetime", "end_datetime")
         cleaned = cleaning.null_missing_markers(timed)
@@ -56,6 +72,15 @@ def clean_sessions(landed: DataFrame) -> DataFrame:
     return evaluate_once(cleaned, "start_datetime")
 
 
+def clean_session_dates(landed: DataFrame) -> DataFrame:
+    """Clean sessions, batch or streaming, for jobs that need no time of day, end or duration.
+
+    `start_datetime` holds only its date, which is much cheaper to read.
+    """
+    dated = cleaning.coerce_dates(landed.drop("end_datetime"), ["start_datetime"])
+    return evaluate_once(cleaning.null_missing_markers(dated), "start_datetime")
+
+
 def clean_subscriptions(landed: DataFrame) -> DataFrame:
     """Clean subscription rows, batch or streaming, for jobs that filter on their start."""
     return evaluate_once(clean(SUBSCRIPTIONS, landed), "start_date")
@@ -83,7 +108,10 @@ class Extracts:
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, folder: str) -> "Extracts":
-        """A folder with a Parquet file or folder per extract, such as `user_plan.parquet`."""
+        """A folder with a Parquet file or folder per extract, such as `user_plan.parquet`.
+
+        The extracts can be as they were delivered, or a copy made by `write_prepared`.
+        """
 
         def open_extract(name: str) -> DataFrame | None:
             path = locate(spark, folder, name, "parquet")
@@ -92,8 +120,10 @@ class Extracts:
         return cls(spark, open_extract)
 
     @classmethod
-    def from_csv(cls, spark: SparkSession, folder: str, *, multiline: bool = True) -> "Extracts":
-        """A folder with a CSV file or folder per extract, such as `user_plan.csv`.
+    def from_csv(
+        cls, spark: SparkSession, folder: str, *, multiline: bool | None = None
+    ) -> "Extracts":
+        """A folder with a CSV file or folder per extract, such as `user_plan.csv`; see `read_csv`.
 
         All headers are read and checked now, so a bad delivery fails before anything is written.
         """
@@ -103,16 +133,19 @@ class Extracts:
             return read_csv(spark, path, multiline=multiline) if path else None
 
         extracts = cls(spark, open_extract)
-        for name, landed in map_together(spark, extracts._find, LAYOUTS).items():
-            if landed is not None:
-                require_columns(landed, LAYOUTS[name].required, name)
+        for name in extracts.delivered():
+            require_columns(extracts.raw(name), LAYOUTS[name].required, name)
         return extracts
 
-    def _find(self, name: str) -> DataFrame | None:
-        if name not in self._landed:
-            opened = self._open_extract(name)
-            self._landed[name] = None if opened is None else land(name, opened)
-        return self._landed[name]
+    def open(self, names: Iterable[str]) -> "Extracts":
+        """Open several extracts side by side, for a job that is about to need them all."""
+        map_together(self.spark, self._find, [name for name in names if name not in self._landed])
+        return self
+
+    def delivered(self) -> list[str]:
+        """The names of the extracts that are there."""
+        self.open(LAYOUTS)
+        return [name for name in LAYOUTS if name in self]
 
     def __contains__(self, name: str) -> bool:
         return self._find(name) is not None
@@ -126,7 +159,11 @@ class Extracts:
 
     def cleaned(self, name: str) -> DataFrame:
         """An extract after `clean`."""
-        return clean(name, self.raw(name))
+        return clean(name, _without_month(self.raw(name)))
+
+    def values(self, name: str, column: str) -> DataFrame:
+        """One column of an extract after `clean`."""
+        return clean(name, self.raw(name).select(column))
 
     def optional(self, name: str) -> DataFrame | None:
         """An extract after `clean`, or None if it is absent."""
@@ -134,28 +171,46 @@ class Extracts:
 
     def all_cleaned(self) -> dict[str, DataFrame]:
         """Every delivered extract after `clean`, by name."""
-        return {name: self.cleaned(name) for name in LAYOUTS if name in self}
+        return map_together(self.spark, self.cleaned, self.delivered())
 
     def sessions(self, starting: DateRange | None = None) -> DataFrame:
         """The sessions after `clean_sessions`, optionally only those that start in a range."""
-        return self._dated(SESSIONS, "start_datetime", starting, clean_sessions)
+        return self._starting(SESSIONS, starting, clean_sessions)
+
+    def session_dates(self, starting: DateRange | None = None) -> DataFrame:
+        """As `sessions`, but after the cheaper `clean_session_dates`."""
+        return self._starting(SESSIONS, starting, clean_session_dates)
 
     def subscriptions(self, starting: DateRange | None = None) -> DataFrame:
         """The cleaned subscription rows, optionally only those that start in a range."""
-        return self._dated(SUBSCRIPTIONS, "start_date", starting, clean_subscriptions)
-
-    def _dated(
-        self,
-        name: str,
-        column: str,
-        days: DateRange | None,
-        prepare: Callable[[DataFrame], DataFrame],
+        return self._starting(SUBSCRIPTIONS, starting, clean_subscriptions)
+
+    def _find(self, name: str) -> DataFrame | None:
+        if name not in self._landed:
+            opened = self._open_extract(name)
+            self._landed[name] = None if opened is None else land(name, opened)
+        return self._landed[name]
+
+    def _starting(
+        self, name: str, days: DateRange | None, cleaner: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        landed, value = self.raw(name), F.col(column)
+        landed, column = self.raw(name), START_COLUMNS[name]
         if days is None:
-            return prepare(landed)
-        if column in cleaning.text_columns(landed):
-            # This rough cut reaches the scan and spares parsing the other rows. Padded text does
-            # not sort by its date, so it is left to the exact filter.
-            landed = landed.where(text_dated_within(value, *days) | value.startswith(" "))
-        return prepare(landed).where(days.holds(value))
+            return _without_month(cleaner(landed))
+        cleaned = _without_month(cleaner(_roughly_within(landed, column, days)))
+        return cleaned.where(days.holds(F.col(column)))
+
+
+def _without_month(table: DataFrame) -> DataFrame:
+    return table.drop(START_MONTH) if START_MONTH in table.columns else table
+
+
+def _roughly_within(landed: DataFrame, column: str, days: DateRange) -> DataFrame:
+    """A filter that reaches the scan and keeps at least the rows that start in the range."""
+    if START_MONTH in landed.columns:
+        return landed.where(days.from_month_start().holds(F.col(START_MONTH)))
+    if column in cleaning.text_columns(landed):
+        # Padded text does not sort by its date, so it is left to the exact filter.
+        text = F.col(column)
+        return landed.where(text_dated_within(text, *days) | text.startswith(" "))
+    return landed.where(days.holds(F.col(column)))

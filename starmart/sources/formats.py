@@ -8,10 +8,12 @@ from starmart.functions.text import named
 from starmart.operators.columns import normalize_names
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.versions import LINE_NO
+from starmart.runtime import filesystem
 from starmart.runtime.sizing import is_small
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
+LARGE_FILE_BYTES = 256 << 20
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
 _DIALECT = {
@@ -22,13 +24,27 @@ _DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+def _needs_whole_files(spark: SparkSession, path: str) -> bool:
+    """Whether each file should go to one task: none is large, or a record spans several lines."""
+    if filesystem.total_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return True
+    if filesystem.largest_file_bytes(spark, path) <= LARGE_FILE_BYTES:
+        return True
+    unclosed_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(path).where(unclosed_quote).isEmpty()
+
+
+def read_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, as text columns with normalized header names.
 
     Files in one folder must have the same header; one that differs fails the read, where Spark by
-    default would take its columns by position. A file that may hold line breaks inside quotes
-    cannot be split, so deliver large extracts as many files or turn `multiline` off.
+    default would take its columns by position.
+
+    A file with line breaks inside quotes cannot be split between tasks. Unless `multiline` says
+    whether there are any, large files are searched for them first and are split if they have none.
     """
+    if multiline is None:
+        multiline = _needs_whole_files(spark, path)
     options = {**_DIALECT, "multiLine": multiline}
     # Read as data, because Spark renames repeated header names and would hide a collision.
     header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]

@@ -16,6 +16,13 @@ STATUSES = "status_code"
 
 SESSION_FILES = "session_csv_file"
 
+# Short lists that are kept by hand. A line with a null key is the entry that null values point at.
+CODE_LISTS = (PLANS, FREQUENCIES, CHANNELS, STATUSES)
+
+# The extracts that jobs read by period. Their prepared copies are partitioned by `START_MONTH`.
+START_COLUMNS = {SESSIONS: "start_datetime", SUBSCRIPTIONS: "start_date"}
+START_MONTH = "cleaned_start_month"
+
 
 class Kind(Enum):
     """What a column holds. Integers and arrival times land typed; all others land as text."""

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from starmart.plans.warehouse.dimensions import dim_channel, dim_status
 from starmart.plans.warehouse.facts import fact_play_session
 from starmart.runtime.workspace import fresh_folder
-from starmart.sources.extracts import Extracts, clean, clean_sessions, clean_subscriptions
+from starmart.sources.extracts import (
+    Extracts,
+    clean,
+    clean_session_dates,
+    clean_sessions,
+    clean_subscriptions,
+)
 from starmart.sources.layouts import (
     CHANNELS,
     FREQUENCIES,
@@ -55,7 +61,8 @@ def stream_sessions_report(
 ) -> DataFrame:
     """Keep the sessions by month and channel current; a late row corrects its own month."""
     channels = Extracts.from_parquet(spark, folder).cleaned(CHANNELS)
-    report = sessions.monthly_channel_sessions(_sessions(spark, folder), channels)
+    arriving = clean_session_dates(stream_extract(spark, folder, SESSIONS))
+    report = sessions.monthly_channel_sessions(arriving, channels)
     return ReplacedReport(report, output or fresh_folder(spark, "live-sessions")).catch_up()
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.times import minutes_interval
-from starmart.operators.components import connected_components, link_by_shared_value
+from starmart.operators.components import components_by_shared_value, connected_components
 from starmart.operators.intervals import attach_covering, daily_peak_overlap, merge_spans
 from starmart.operators.medians import exact_median
 from starmart.operators.sequences import collapse_runs, with_previous
@@ -153,7 +153,14 @@ def test_components_of_long_chains_stars_and_loose_edges(spark, draw):
     assert sorted_rows(found) == sorted(expected)
 
 
-def test_a_shared_value_links_its_holders_without_pairing_them_all(spark):
-    holdings = [(node, "hub") for node in range(1, 50)] + [(60, "own"), (61, None), (62, None)]
-    edges = link_by_shared_value(frame(spark, "node int, value string", holdings), "node", "value")
-    assert sorted_rows(edges) == [(node, 1) for node in range(2, 50)]
+def test_components_of_shared_values(spark, draw):
+    holdings = [
+        *((node, -1) for node in range(100, 200)),
+        *((draw.randrange(130), draw.randrange(90)) for _ in range(160)),
+        *[(500, -2), (500, -2), (501, None), (502, None)],
+    ]
+    holders = by_first((value, node) for node, value in set(holdings) if value is not None)
+    shared = [[node for (node,) in nodes] for nodes in holders.values() if len(nodes) > 1]
+    table = frame(spark, "holder int, value int", holdings)
+    found = components_by_shared_value(table, "holder", "value")
+    assert sorted_rows(found) == sorted(lowest_connected(shared).items())

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
 
+def quoted(name: str) -> str:
+    """A column name as an identifier, so that dots and backticks in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, also if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
@@ -22,7 +27,7 @@ def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> C
 
 def header_name(text: Column) -> Column:
     """A header field trimmed and in lower case, with an underscore for each inner space."""
-    return F.translate(F.lower(F.trim(text)), " ", "_")
+    return F.translate(F.lower(F.trim(text, F.lit(string.whitespace))), " ", "_")
 
 
 def ascii_lower(text: Column) -> Column:

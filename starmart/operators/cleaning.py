@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions import times
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.plan_types import PLAN_TYPE_KEYWORDS, plan_type
-from starmart.functions.text import MISSING_MARKERS, mask_email, named, null_if_missing
+from starmart.functions.text import MISSING_MARKERS, mask_email, named, quoted
 from starmart.operators.columns import present
 
 
@@ -26,8 +26,8 @@ def null_missing_markers(
     table: DataFrame, names: Iterable[str] | None = None, markers: Sequence[str] = MISSING_MARKERS
 ) -> DataFrame:
     """Turn missing markers into null in the named columns, by default in all text columns."""
-    names = text_columns(table) if names is None else names
-    return _convert(table, names, lambda text: null_if_missing(text, markers))
+    names = text_columns(table) if names is None else present(table, names)
+    return table.replace(list(markers), None, list(map(quoted, names))) if names else table
 
 
 def null_open_ended_dates(table: DataFrame, names: Iterable[str]) -> DataFrame:

@@ -6,7 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import stage_as_table
+
+
+def _number_across_parts(rows: DataFrame, key: str, part: Sequence[str]) -> DataFrame:
+    """Put a key 1..N first, for rows that come in parts, each part in order and within one task.
+
+    Each task numbers its own rows, and only the sizes of the parts meet in one place. The numbered
+    rows are written down at once, so both uses see the same parts, also after an executor is lost.
+    """
+    staged = stage_as_table(rows.withColumn("_serial", F.monotonically_increasing_id()), "numbered")
+    rows_so_far = F.sum("_rows").over(Window.orderBy(*part))
+    shifts = (
+        staged.groupBy(*part)
+        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
+        .select(*part, (rows_so_far - F.col("_last_serial")).alias("_shift"))
+    )
+    # `shifts` has one row per shuffle partition or file split, however many rows those hold.
+    numbered = staged.join(F.broadcast(shifts), list(part))
+    columns = [named(name) for name in rows.columns if name not in part]
+    return numbered.select((F.col("_serial") + F.col("_shift")).alias(key), *columns)
 
 
 def assign_surrogate_keys(
@@ -14,29 +33,22 @@ def assign_surrogate_keys(
 ) -> DataFrame:
     """Put a key 1..N first, ascending by `order_by` with null last.
 
-    The order must tell all rows apart. The rows are sorted in ranges, each range numbers its own
-    rows, and only the range sizes meet in one task. Range bounds are sampled, so the sorted rows
-    are checkpointed at once: both uses then see the same ranges, also after an executor is lost.
-
-    `small` states that a size check has shown the table to fit one task. It stays lazy then.
+    The order must tell all rows apart. The rows are sorted in ranges, which are numbered side by
+    side. `small` states that a size check has shown the table to fit one task; it stays lazy then.
     """
     order = [named(name).asc_nulls_last() for name in order_by]
-    columns = [named(name) for name in table.columns]
     if small:
         position = F.row_number().over(Window.orderBy(*order))
-        return table.select(position.cast("bigint").alias(key), *columns)
-
-    ranges = materialize(
-        table.orderBy(*order).withColumns(
-            {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_range"))
-    shifts = (
-        ranges.groupBy("_range")
-        .agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
-        .select("_range", (rows_so_far - F.col("_last_serial")).alias("_shift"))
-    )
-    # `shifts` has one row per shuffle partition, whatever the size of the table.
-    numbered = ranges.join(F.broadcast(shifts), "_range")
-    return numbered.select((F.col("_serial") + F.col("_shift")).alias(key), *columns)
+        return table.select(position.cast("bigint").alias(key), "*")
+    ranges = table.orderBy(*order).withColumn("_range", F.spark_partition_id())
+    return _number_across_parts(ranges, key, ["_range"])
+
+
+def number_in_file_order(scan: DataFrame, key: str, *, small: bool = False) -> DataFrame:
+    """Put a key 1..N first: each row's place in the files of a scan, taken in order of name."""
+    split = {"_file": F.col("_metadata.file_path"), "_block": F.col("_metadata.file_block_start")}
+    placed = scan.withColumns(split)
+    if not small:
+        return _number_across_parts(placed, key, list(split))
+    placed = placed.withColumn("_row", F.monotonically_increasing_id())
+    return assign_surrogate_keys(placed, key, [*split, "_row"], small=True).drop(*split, "_row")

@@ -12,8 +12,9 @@ def add_delivery(sessions: DataFrame, folder: str, delivery: int) -> DataFrame:
     A delivery only ever overwrites its own subfolders. No stored file is read or touched, and
     running it again, also after a stop, adds no row twice.
     """
-    rows = sessions.withColumns({"month": month_label("start_datetime"), "delivery": F.lit(delivery)})
-    writer = rows.hint("rebalance", "month").write.partitionBy("month", "delivery")
+    place = {"month": month_label("start_datetime"), "delivery": F.lit(delivery)}
+    rows = sessions.withColumns(place)
+    writer = rows.hint("rebalance", "month").write.partitionBy(*place)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(folder)
     return sessions.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -1,10 +1,14 @@
-"""Audits and screening of a folder of landed extracts."""
+"""Audits, screening and preparation of a folder of landed extracts."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import null_missing_markers
-from starmart.plans.intake import audits, screening
+from starmart.plans import ANALYSIS_YEAR
+from starmart.plans.intake import audits, screening, timeliness
+from starmart.plans.warehouse.receipts import row_counts
 from starmart.runtime.workspace import fresh_folder
 from starmart.sources import session_files
 from starmart.sources.extracts import Extracts
@@ -14,10 +18,13 @@ from starmart.sources.layouts import (
     CHANNELS,
     LAYOUTS,
     PAYMENT_DETAILS,
+    REGISTRATIONS,
     SESSION_FILES,
     SESSIONS,
     STATUSES,
+    SUBSCRIPTIONS,
 )
+from starmart.sources.prepared import write_prepared
 
 
 def key_uniqueness_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,6 +42,32 @@ def date_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_dates(Extracts.from_parquet(spark, folder))
 
 
+def arrival_delay_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each month's sessions land, to decide when its figures are final."""
+    return timeliness.arrival_delays(Extracts.from_parquet(spark, folder).sessions())
+
+
+def session_overcount_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How much copies and corrections inflate each month's reported sessions."""
+    return timeliness.session_overcount(Extracts.from_parquet(spark, folder).sessions())
+
+
+def calendar_coverage_audit(
+    spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR
+) -> DataFrame:
+    """The rows whose dates are missing from the calendar as it was built at the end of the year."""
+    dated = (SESSIONS, SUBSCRIPTIONS, REGISTRATIONS)
+    extracts = Extracts.from_parquet(spark, folder).open(dated)
+    tables = {name: extracts.cleaned(name) for name in dated}
+    return timeliness.calendar_coverage(spark, tables, built_on=date(year + 1, 1, 1))
+
+
+def prepare_extracts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write a cleaned copy, divided by month, on which reports run faster; count its rows."""
+    extracts = Extracts.from_parquet(spark, folder)
+    return row_counts(spark, write_prepared(extracts, output or fresh_folder(spark, "prepared")))
+
+
 def clean_payment_details(spark: SparkSession, folder: str) -> DataFrame:
     """The payment methods with missing markers as null and expiries as dates."""
     return Extracts.from_parquet(spark, folder).cleaned(PAYMENT_DETAILS)

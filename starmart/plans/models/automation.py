@@ -15,9 +15,10 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import month_label, month_start
 from starmart.operators.joins import left_enrich
-from starmart.plans.conformed import player_sessions
-from starmart.runtime.workspace import materialize
+from starmart.plans.conformed import counted_sessions, player_sessions
+from starmart.runtime.workspace import stage_as_table
 
 SIGNAL_WEIGHTS = {"uniform_length": 0.6, "clock_spread": 0.25, "pace": 0.1, "address_sharing": 0.05}
 AUTOMATED_SCORE = 0.5
@@ -86,11 +87,8 @@ def automation_scores(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
     Deliveries with the same start count once, or a repeat would look like a script. The score
     shrinks towards 0 for accounts with few sessions.
     """
-    plays = materialize(
-        player_sessions(sessions)
-        .groupBy("user_id", "start_datetime")
-        .agg(F.max("duration_minutes").alias("duration_minutes"))
-    )
+    starts = player_sessions(sessions).groupBy("user_id", "start_datetime")
+    plays = stage_as_table(starts.agg(F.max("duration_minutes").alias("duration_minutes")), "plays")
     evidence = _saturating(F.pow("sessions", 2), _HALF_EVIDENCE_SESSIONS**2)
     score = evidence * sum(F.col(name) * weight for name, weight in SIGNAL_WEIGHTS.items())
     return (
@@ -101,3 +99,24 @@ def automation_scores(sessions: DataFrame, accounts: DataFrame) -> DataFrame:
         .select("user_id", "sessions", *SIGNAL_WEIGHTS, score.alias("score"))
         .withColumn("is_automated", F.col("score") >= AUTOMATED_SCORE)
     )
+
+
+def split_monthly_sessions(sessions: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each month's sessions, split between the accounts that `scores` flags and all others."""
+    automated = F.col("is_automated").eqNullSafe(True)
+    per_player = (
+        counted_sessions(sessions)
+        .groupBy(month_start("start_datetime").alias("month"), "user_id")
+        .agg(F.count("*").alias("sessions"))
+    )
+    return (
+        per_player.join(scores.select("user_id", "is_automated"), "user_id", "left")
+        .groupBy("month")
+        .agg(
+            F.sum("sessions").alias("sessions"),
+            F.sum(F.col("sessions") * (~automated).cast("int")).alias("human_sessions"),
+            F.sum(F.col("sessions") * automated.cast("int")).alias("automated_sessions"),
+            F.count_if(automated).alias("automated_players"),
+        )
+        .withColumn("month", month_label("month"))
+    )

@@ -47,3 +47,11 @@ def automated_play_detection(spark: SparkSession, folder: str) -> DataFrame:
     """Each player scored by how scripted their play looks, to keep scripts out of reports."""
     extracts = Extracts.from_parquet(spark, folder)
     return automation.automation_scores(extracts.sessions(), extracts.cleaned(ACCOUNTS))
+
+
+def sessions_without_automation(
+    spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR
+) -> DataFrame:
+    """The year's monthly sessions with those of scripted accounts set apart."""
+    sessions = Extracts.from_parquet(spark, folder).session_dates(DateRange.year(year))
+    return automation.split_monthly_sessions(sessions, automated_play_detection(spark, folder))

@@ -34,7 +34,9 @@ def fit_probability(training: DataFrame, features: Sequence[Column]) -> Column:
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
-    regression = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=1 / rows)
+    regression = GeneralizedLinearRegression(
+        family="binomial", weightCol="count", regParam=1 / rows
+    )
     model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(cases))
     weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()
     terms = (feature * weight for feature, weight in zip(features, weights))

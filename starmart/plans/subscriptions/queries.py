@@ -18,7 +18,9 @@ def classify_plans(spark: SparkSession, folder: str) -> DataFrame:
     typed = with_plan_types(
         extracts.subscriptions(), extracts.cleaned(PLANS), extracts.cleaned(FREQUENCIES)
     )
-    return typed.select(*PERIOD_KEY, "payment_frequency_code", "payment_frequency_desc", "plan_type")
+    return typed.select(
+        *PERIOD_KEY, "payment_frequency_code", "payment_frequency_desc", "plan_type"
+    )
 
 
 def recurring_revenue(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
@@ -29,6 +31,16 @@ def recurring_revenue(spark: SparkSession, folder: str, year: int = ANALYSIS_YEA
     )
 
 
+def recurring_revenue_bridge(
+    spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR
+) -> DataFrame:
+    """Each month's change in annual recurring revenue: gained, upgraded, downgraded and lost."""
+    extracts = Extracts.from_parquet(spark, folder)
+    return revenue.recurring_revenue_bridge(
+        extracts.subscriptions(), extracts.cleaned(PLANS), extracts.cleaned(FREQUENCIES), year
+    )
+
+
 def cohort_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Lifetime value curves by month of first subscription."""
     extracts = Extracts.from_parquet(spark, folder)

@@ -63,6 +63,38 @@ def recurring_revenue(
     )
 
 
+def recurring_revenue_bridge(
+    subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame, year: int
+) -> DataFrame:
+    """Why the annual recurring revenue changed from the first of each month to the next.
+
+    A registration's recurring revenue on a day is what its covering monthly and annual plans cost
+    in a year. `closing` is `opening` plus `gained` and `upgraded`, less `downgraded` and `lost`.
+    """
+    charges = F.when(F.col("plan_type") == MONTHLY, 12).when(F.col("plan_type") == ANNUAL, 1)
+    firsts = [shift_month(date(year, 1, 1), step) for step in range(13)]
+    levels = [F.sum(F.when(covers(F.lit(day)), F.col("yearly"))) for day in firsts]
+    before, after = (F.get("levels", F.col("step") + ahead) for ahead in (0, 1))
+    movements = {
+        "opening": before,
+        "gained": F.when(before.isNull(), after),
+        "upgraded": F.when(after > before, after - before),
+        "downgraded": F.when(after < before, before - after),
+        "lost": F.when(after.isNull(), before),
+        "closing": after,
+    }
+    return (
+        with_plan_types(current_periods(subscriptions), plans, frequencies)
+        .withColumn("yearly", charges * F.zeroifnull("cost_amount"))
+        .groupBy("user_registration_id")
+        .agg(F.array(*levels).alias("levels"))
+        .select("levels", F.posexplode(months_from(firsts[0], 12)).alias("step", "month"))
+        .groupBy("month")
+        .agg(*(sum_money(amount).alias(name) for name, amount in movements.items()))
+        .withColumn("month", month_label("month"))
+    )
+
+
 def cohort_revenue(subscriptions: DataFrame, plans: DataFrame) -> DataFrame:
     """The cumulative revenue proxy per registration, by month of first subscription."""
     cohort = Window.partitionBy("cohort")

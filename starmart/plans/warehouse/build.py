@@ -12,7 +12,7 @@ from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import dimensions, facts, quality, reports
 from starmart.runtime import filesystem
-from starmart.runtime.parallel import run_together
+from starmart.runtime.parallel import map_together, run_together
 from starmart.runtime.workspace import materialize
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import (
@@ -25,7 +25,13 @@ from starmart.sources.layouts import (
     STATUSES,
     SUBSCRIPTIONS,
 )
-from starmart.sources.publishing import Published, publish_reports, publish_tables
+from starmart.sources.publishing import (
+    Published,
+    add_csv_copies,
+    publish_csv,
+    publish_tables,
+    store_tables,
+)
 
 MANIFEST = "_outputs.json"
 
@@ -85,33 +91,42 @@ def _calendar(extracts: Extracts, star: Tables) -> DataFrame:
     return dimensions.dim_date(extracts.spark, [table for table in dated if table is not None])
 
 
+def _by_subject(extracts: Extracts, finish: Callable[[Tables], Tables] = dict) -> Tables:
+    """Build the subjects side by side, and pass the tables of each through `finish`."""
+    parts = map_together(extracts.spark, lambda subject: finish(subject(extracts)), _SUBJECTS)
+    return {name: table for part in parts.values() for name, table in part.items()}
+
+
 def build_star(extracts: Extracts) -> Tables:
     """Every dimension and fact that the extracts support, by name, without publishing any."""
-    parts = run_together(extracts.spark, *(partial(subject, extracts) for subject in _SUBJECTS))
-    star = {name: table for part in parts for name, table in part.items()}
+    star = _by_subject(extracts)
     return {"dim_date": _calendar(extracts, star), **star}
 
 
-def publish_star(extracts: Extracts, folder: str) -> tuple[Tables, dict[str, Published]]:
-    """Build and publish the star. Returns all its tables, and the copies of those with rows.
+def _store_subjects(extracts: Extracts, folder: str) -> Tables:
+    """Write all tables but the calendar as Parquet, and return reads of those that have rows.
 
-    Published tables are returned as reads of their Parquet files. The calendar is taken from
-    those too, so the large extracts are parsed once.
+    Everything else in a run starts from these files, so the large extracts are parsed once.
     """
+    return _by_subject(extracts, lambda built: store_tables(extracts.spark, built, folder))
+
+
+def _publish_rest(extracts: Extracts, stored: Tables, folder: str) -> dict[str, Published]:
+    """Add the calendar and the CSV copies, and return both copies of each table with rows."""
     spark = extracts.spark
 
-    def publish(subject: Callable[[Extracts], Tables]) -> tuple[Tables, dict[str, Published]]:
-        built = subject(extracts)
-        written = publish_tables(spark, built, folder)
-        return built | {name: copies.parquet for name, copies in written.items()}, written
+    def publish_calendar() -> dict[str, Published]:
+        dates = materialize(sort_chronological(_calendar(extracts, stored), "full_date"))
+        return publish_tables(spark, {"dim_date": dates}, folder)
+
+    copy_stored = partial(add_csv_copies, spark, stored, folder)
+    calendar, others = run_together(spark, publish_calendar, copy_stored)
+    return calendar | others
+
 
-    star, published = {}, {}
-    for tables, written in run_together(spark, *(partial(publish, each) for each in _SUBJECTS)):
-        star |= tables
-        published |= written
-    dates = sort_chronological(_calendar(extracts, star), "full_date")
-    calendar = {"dim_date": materialize(dates)}
-    return calendar | star, publish_tables(spark, calendar, folder) | published
+def publish_star(extracts: Extracts, folder: str) -> dict[str, Published]:
+    """Build and publish the star, and return both copies of each table with rows."""
+    return _publish_rest(extracts, _store_subjects(extracts, folder), folder)
 
 
 @dataclass(frozen=True)
@@ -145,19 +160,23 @@ def build_warehouse(
     spark = extracts.spark
     manifest = f"{output_folder}/{MANIFEST}"
     filesystem.write_text(spark, manifest, json.dumps({"complete": False}))
-    star, published = publish_star(extracts, output_folder)
+    stored = _store_subjects(extracts, output_folder)
 
-    def check() -> DataFrame | None:
+    def publish_and_check() -> tuple[Tables, DataFrame | None]:
+        published = _publish_rest(extracts, stored, output_folder)
+        tables = {name: copies.parquet for name, copies in published.items()}
         if not validate:
-            return None
-        report = quality.quality_report(star, extra_checks)
-        return quality.write_quality_report(report, output_folder)
+            return tables, None
+        # An empty calendar is not published, but it still has to fail its check.
+        star = {"dim_date": dimensions.dim_date(spark, [])} | tables
+        checks = quality.quality_report(star, extra_checks)
+        return tables, quality.write_quality_report(checks, output_folder)
 
     def report() -> Tables:
-        return publish_reports(spark, reports.insights(spark, star, year), output_folder)
+        return publish_csv(spark, reports.insights(spark, stored, year), output_folder)
 
-    tables = {name: copies.parquet for name, copies in published.items()}
-    warehouse = Warehouse(tables, *run_together(spark, check, report))
+    (tables, checks), written_reports = run_together(spark, publish_and_check, report)
+    warehouse = Warehouse(tables, checks, written_reports)
     outcome = {"complete": True, "year": year, "outputs": list(warehouse.outputs)}
     filesystem.write_text(spark, manifest, json.dumps(outcome, indent=2))
     return warehouse

@@ -23,7 +23,7 @@ from starmart.sources.layouts import (
     STATUSES,
     SUBSCRIPTIONS,
 )
-from starmart.sources.publishing import publish_reports
+from starmart.sources.publishing import publish_csv
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,7 +117,7 @@ def revenue_forecast(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR
 def publish_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the star as Parquet and CSV, and measure both copies as they read back."""
     output = output or fresh_folder(spark, "warehouse")
-    _, published = build.publish_star(Extracts.from_parquet(spark, folder), output)
+    published = build.publish_star(Extracts.from_parquet(spark, folder), output)
     return receipts.copy_totals(spark, published)
 
 
@@ -139,7 +139,7 @@ def insights(
     star = build.session_tables(extracts, Extracts.session_dates)
     star |= build.subscription_tables(extracts)
     output = output or fresh_folder(spark, "reports")
-    written = publish_reports(spark, reports.insights(spark, star, year), output)
+    written = publish_csv(spark, reports.insights(spark, star, year), output)
     return reports.stack_reports(spark, written)
 
 

@@ -35,6 +35,12 @@ def _grand_total(per_row: Iterable[Column]) -> Column:
     return F.coalesce(F.sum(sum(per_row, F.lit(0).cast("bigint"))), F.lit(0))
 
 
+def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of every table."""
+    counts = (table.agg(F.lit(name), F.count("*")) for name, table in tables.items())
+    return _stack(spark, counts, "source string, row_count bigint")
+
+
 def column_profile(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The type, rows and nulls of every column, from one scan per table."""
 

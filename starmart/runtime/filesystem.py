@@ -1,6 +1,8 @@
 """Listings and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +24,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.getFileStatus(located).isDirectory()
 
 
+def holds_any(spark: SparkSession, path: str, uris: Iterable[str]) -> bool:
+    """Whether any of the files, given as `DataFrame.inputFiles` does, is at or under a path."""
+
+    def as_prefix(uri: str) -> str:
+        parts = urlsplit(uri)
+        return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
+
+    system, located = _resolve(spark, path)
+    folder = as_prefix(system.makeQualified(located).toUri().toString())
+    return any(as_prefix(uri).startswith(folder) for uri in uris)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     system, located = _resolve(spark, folder)

@@ -1,12 +1,12 @@
 """CSV and Parquet files. A table written here reads back unchanged."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from starmart.functions.text import named
 from starmart.operators.columns import normalize_names
-from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.keys import number_in_file_order
 from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
 from starmart.runtime.sizing import is_small
@@ -56,30 +56,32 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -
 
 def number_lines(scan: DataFrame) -> DataFrame:
     """Put `line_no` first: each row's place in the files of a scan, taken in order of name."""
-    place = {
-        "_file": F.col("_metadata.file_path"),
-        "_block": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    placed = scan.withColumns(place)
-    return assign_surrogate_keys(placed, LINE_NO, list(place), small=is_small(scan)).drop(*place)
+    return number_in_file_order(scan, LINE_NO, small=is_small(scan))
+
+
+def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that overwrites. Spark would empty the folder first even if it holds the input."""
+    spark = table.sparkSession
+    if filesystem.exists(spark, path) and filesystem.holds_any(spark, path, table.inputFiles()):
+        raise ValueError(f"{path} holds the input of the table that would replace it")
+    return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Replace a folder with CSV files that have headers, and return a typed read of them."""
     # A plain cast keeps microseconds, which the writer's own timestamp format would cut off.
-    as_text = table.select(*(named(name).cast("string").alias(name) for name in table.columns))
-    as_text.write.mode("overwrite").options(**_DIALECT, header=True).csv(path)
+    times = {name: kind for name, kind in table.dtypes if kind.startswith("timestamp")}
+    as_text = table.withColumns({name: named(name).cast("string") for name in times})
+    _replacing(as_text, path).options(**_DIALECT, header=True).csv(path)
 
     reader = table.sparkSession.read.options(**_DIALECT, header=True, multiLine=True)
-    typed = [named(field.name).cast(field.dataType).alias(field.name) for field in table.schema]
-    return reader.schema(as_text.schema).csv(path).select(*typed)
+    written = reader.schema(as_text.schema).csv(path, mode="FAILFAST")
+    return written.withColumns({name: named(name).cast(kind) for name, kind in times.items()})
 
 
 def write_parquet(table: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Replace a folder with Parquet files, and return a read of them."""
-    writer = table.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    _replacing(table, path).partitionBy(*partition_by).parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 

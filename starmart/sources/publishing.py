@@ -16,29 +16,36 @@ class Published(NamedTuple):
     csv: DataFrame
 
 
-def publish_table(table: DataFrame, folder: str, name: str) -> Published | None:
-    """Replace `<name>.parquet` and `<name>.csv`. An empty table is skipped and gives None.
+def store_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace `<name>.parquet` for every table that has rows, and return reads of the files."""
 
-    The CSV copy is made from the Parquet one, so the table is computed once and both agree.
-    """
-    if table.isEmpty():
-        return None
-    stored = write_parquet(table, f"{folder}/{name}.parquet")
-    return Published(stored, write_csv(stored, f"{folder}/{name}.csv"))
+    def store(name: str) -> DataFrame | None:
+        table = tables[name]
+        return None if table.isEmpty() else write_parquet(table, f"{folder}/{name}.parquet")
 
+    stored = map_together(spark, store, tables)
+    return {name: table for name, table in stored.items() if table is not None}
 
-def publish_tables(
+
+def publish_csv(
     spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, DataFrame]:
+    """Replace `<name>.csv` for every table, empty ones too, and return reads of the files."""
+    return map_together(spark, lambda name: write_csv(tables[name], f"{folder}/{name}.csv"), tables)
+
+
+def add_csv_copies(
+    spark: SparkSession, stored: Mapping[str, DataFrame], folder: str
 ) -> dict[str, Published]:
-    """Publish tables side by side and return those that were written."""
-    copies = map_together(spark, lambda name: publish_table(tables[name], folder, name), tables)
-    return {name: published for name, published in copies.items() if published}
+    """Copy the result of `store_tables` to CSV. No table is computed again, so the copies agree."""
+    copies = publish_csv(spark, stored, folder)
+    return {name: Published(stored[name], copies[name]) for name in stored}
 
 
-def publish_reports(
-    spark: SparkSession, reports: Mapping[str, DataFrame], folder: str
-) -> dict[str, DataFrame]:
-    """Replace `<name>.csv` for every report, empty ones too, and return reads of the files."""
-    return map_together(
-        spark, lambda name: write_csv(reports[name], f"{folder}/{name}.csv"), reports
-    )
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+) -> dict[str, Published]:
+    """Write every table that has rows as Parquet and as CSV, replacing what is there."""
+    return add_csv_copies(spark, store_tables(spark, tables, folder), folder)

@@ -12,6 +12,7 @@ from starmart.runtime import filesystem
 from starmart.runtime.workspace import materialize
 
 _PART = "part"
+_BROADCAST_ROWS = 1_000_000
 
 
 class StoredTable:
@@ -103,12 +104,17 @@ class StoredTable:
             self.replace(changes, batch=batch)
             return
         changes = materialize(changes)
-        labels = changes.select(self._label)
+        arriving = self._rows_per_partition(changes)
+        if not arriving:
+            return
+        touched = set(arriving)
         if affected is not None:
-            labels = labels.union(affected(self.read(), changes).select(self._label))
-        touched = {row[_PART] for row in labels.distinct().collect()}
-        if touched:
-            self.replace(combine(self.read(touched), changes), touched, batch)
+            # Few changes are taken to the stored rows, which then need no shuffle.
+            few = sum(arriving.values()) <= _BROADCAST_ROWS
+            probe = F.broadcast(changes) if few else changes
+            elsewhere = self.read(self._version()["partitions"].keys() - touched)
+            touched |= set(self._rows_per_partition(affected(elsewhere, probe)))
+        self.replace(combine(self.read(touched), changes), touched, batch)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned partition folders, for a retention job to remove."""
@@ -120,6 +126,9 @@ class StoredTable:
             if path not in in_use
         ]
 
+    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(self._label).count().collect())
+
     def _partitions_in(self, data: str) -> dict[str, str]:
         prefix = f"{_PART}="
         return {

@@ -5,7 +5,6 @@ Each takes what has arrived, ends, and returns its stored result. Called again w
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.plans.warehouse.dimensions import dim_channel, dim_status
 from starmart.plans.warehouse.facts import fact_play_session
@@ -22,12 +21,15 @@ from starmart.sources.layouts import (
     FREQUENCIES,
     PLANS,
     REGISTRATIONS,
+    SESSION_CONTENT,
     SESSIONS,
     STATUSES,
     SUBSCRIPTIONS,
 )
 from starmart.streaming import sessions, subscriptions
-from starmart.streaming.sinks import AppendedRows, ReplacedReport, UpdatedReport
+from starmart.streaming.load import StoredLoad
+from starmart.streaming.repeats import first_arrivals
+from starmart.streaming.sinks import AppendedBatches, AppendedRows, ReplacedReport
 from starmart.streaming.sources import stream_extract
 from starmart.streaming.visits import StoredVisits
 
@@ -52,8 +54,9 @@ def stream_fact_play_session(
 
 def stream_session_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Append each distinct session version once, in the batch that first brings it."""
-    versions = sessions.distinct_versions(_sessions(spark, folder))
-    return AppendedRows(versions, output or fresh_folder(spark, "session-versions")).catch_up()
+    arriving = clean(SESSIONS, stream_extract(spark, folder, SESSIONS))
+    versions = first_arrivals(arriving.select(*SESSION_CONTENT))
+    return AppendedBatches(versions, output or fresh_folder(spark, "session-versions")).catch_up()
 
 
 def stream_sessions_report(
@@ -76,21 +79,9 @@ def stream_quality_monitor(
 
 
 def stream_hourly_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Keep the sliding-hour load current in `windows`; rows that don't count go to `set_aside`."""
+    """Keep the sliding-hour load current; rows that come over a day late go to `set_aside`."""
     output = output or fresh_folder(spark, "live-load")
-    arriving = _sessions(spark, folder)
-    set_aside = AppendedRows(arriving.where(~sessions.is_live()), f"{output}/set_aside")
-    windows = UpdatedReport(
-        sessions.hourly_load(arriving),
-        f"{output}/windows",
-        key=["window_start"],
-        partition=F.year("window_start"),
-    )
-    setting_aside = set_aside.start()
-    try:
-        return windows.catch_up()
-    finally:
-        setting_aside.awaitTermination()
+    return StoredLoad(stream_extract(spark, folder, SESSIONS), output).catch_up()
 
 
 def stream_play_visits(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -104,10 +95,10 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the revenue proxy by month and plan type current, counting each period once."""
     lists = Extracts.from_parquet(spark, folder)
-    report = subscriptions.period_revenue(
-        _subscriptions(spark, folder), lists.cleaned(PLANS), lists.cleaned(FREQUENCIES)
-    )
-    return ReplacedReport(report, output or fresh_folder(spark, "live-revenue")).catch_up()
+    output = output or fresh_folder(spark, "live-revenue")
+    return subscriptions.StoredRevenue(
+        _subscriptions(spark, folder), lists.cleaned(PLANS), lists.cleaned(FREQUENCIES), output
+    ).catch_up()
 
 
 def stream_signup_conversions(

@@ -5,12 +5,15 @@ Started again on the same folder, a sink goes on where it stopped. Without an `i
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from starmart.runtime import filesystem
+from starmart.sources.formats import write_parquet
 from starmart.sources.stored_table import StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -76,25 +79,55 @@ class AppendedRows(Sink):
         return reader.parquet(f"{self.folder}/rows")
 
 
+class AppendedBatches(Sink):
+    """The rows that each batch updates, appended as `rows/batch=<number>`.
+
+    A batch that comes again after a stop overwrites its own folder.
+    """
+
+    def _writer(self) -> DataStreamWriter:
+        return self.stream.writeStream.outputMode("update").foreachBatch(self._store)
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        write_parquet(rows, f"{self.folder}/rows/batch={batch}")
+
+    def read(self) -> DataFrame:
+        spark, path = self.stream.sparkSession, f"{self.folder}/rows"
+        if not filesystem.exists(spark, path):
+            return spark.createDataFrame([], self.stream.schema)
+        return spark.read.schema(self.stream.schema).parquet(path).drop("batch")
+
+
 class TableSink(Sink):
     """A `StoredTable` that gets a new version from every batch."""
 
-    output_mode: str
+    output_mode = "append"
 
-    def __init__(self, stream: DataFrame, folder: str, partition: Column | None = None):
+    def __init__(
+        self, stream: DataFrame, folder: str, schema: StructType, partition: Column | None = None
+    ):
+        """`schema` is that of the stored rows, and `partition` divides them."""
         super().__init__(stream, folder)
+        self.schema = schema
         self.table = StoredTable(stream.sparkSession, f"{folder}/table", partition)
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Apply one batch. After a stop, the last batch can come a second time."""
+        """Apply one batch, and have the table record its number together with its rows."""
+
+    def _store_once(self, rows: DataFrame, batch: int) -> None:
+        if self.table.has_batch(batch):
+            # The batch comes again after a stop. It is only run through, which saves its state.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.store(rows, batch)
 
     def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        return self.stream.writeStream.outputMode(self.output_mode).foreachBatch(self._store_once)
 
     def read(self) -> DataFrame:
         if not self.table.exists():
-            return self.stream.sparkSession.createDataFrame([], self.stream.schema)
+            return self.stream.sparkSession.createDataFrame([], self.schema)
         return self.table.read()
 
 
@@ -103,22 +136,8 @@ class ReplacedReport(TableSink):
 
     output_mode = "complete"
 
-    def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.replace(rows)
-
-
-class UpdatedReport(TableSink):
-    """A long aggregate, of which a batch rewrites only the partitions with changed rows."""
-
-    output_mode = "update"
-
-    def __init__(self, stream: DataFrame, folder: str, key: Sequence[str], partition: Column):
-        """`partition` must follow from the `key` columns."""
-        super().__init__(stream, folder, partition)
-        self.key = list(key)
+    def __init__(self, stream: DataFrame, folder: str):
+        super().__init__(stream, folder, stream.schema)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            return changes.unionByName(stored.join(changes, self.key, "left_anti"))
-
-        self.table.merge(rows, None, upsert)
+        self.table.replace(rows, batch=batch)

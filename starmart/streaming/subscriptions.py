@@ -1,23 +1,49 @@
-"""Live views of cleaned subscriptions. Each gives the same rows for a stream as for a batch."""
+"""Live views of cleaned subscriptions."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starmart.functions.dates import month_label, month_start
-from starmart.functions.numbers import sum_money
-from starmart.plans.conformed import PERIOD_KEY, distinct_periods, with_plan_types
+from starmart.functions.dates import month_label
+from starmart.functions.numbers import MONEY_TOTAL, sum_money
+from starmart.plans.conformed import PERIOD_KEY, with_plan_types
+from starmart.streaming.repeats import first_arrivals
+from starmart.streaming.sinks import TableSink
 
 CONVERSION_DAYS = 7
 
+_REVENUE = f"month string, plan_type string, periods bigint, revenue {MONEY_TOTAL}"
 
-def period_revenue(subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Periods and their revenue proxy by start month and plan type; a re-sent period counts once."""
-    return (
-        with_plan_types(distinct_periods(subscriptions), plans, frequencies)
-        .groupBy(month_start("start_date").alias("month"), "plan_type")
-        .agg(F.count("*").alias("periods"), sum_money("cost_amount").alias("revenue"))
-        .withColumn("month", month_label("month"))
-    )
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    totals = F.sum("periods").alias("periods"), sum_money("revenue").alias("revenue")
+    return parts.groupBy("month", "plan_type").agg(*totals)
+
+
+class StoredRevenue(TableSink):
+    """Periods and their revenue proxy by start month and plan type.
+
+    Each batch adds the periods that it is the first to bring, so a re-sent period counts once.
+    """
+
+    output_mode = "update"
+
+    def __init__(
+        self, subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame, folder: str
+    ):
+        periods = first_arrivals(subscriptions.select(*PERIOD_KEY).dropna())
+        super().__init__(periods, folder, StructType.fromDDL(_REVENUE))
+        self.plans = plans
+        self.frequencies = frequencies
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        charges = with_plan_types(rows, self.plans, self.frequencies).select(
+            month_label("start_date").alias("month"),
+            "plan_type",
+            F.lit(1).alias("periods"),
+            F.col("cost_amount").alias("revenue"),
+        )
+        self.table.merge(_add_up(charges), None, lambda old, new: _add_up(old.union(new)), batch)
 
 
 def signup_conversions(

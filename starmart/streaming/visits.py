@@ -45,20 +45,17 @@ class StoredVisits(TableSink):
     state, and a batch rewrites only the months that it reaches.
     """
 
-    output_mode = "append"
-
     def __init__(self, sessions: DataFrame, folder: str):
-        super().__init__(session_spans(sessions), folder, month_label("start"))
+        spans = session_spans(sessions)
+        super().__init__(spans, folder, spans.schema, month_label("start"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        # Row counts add up, so a batch that comes again must be skipped.
-        if not self.table.has_batch(batch):
-            self.table.merge(
-                _merge_visits(rows),
-                _within_reach,
-                lambda stored, arrived: _merge_visits(stored.unionByName(arrived)),
-                batch,
-            )
+        self.table.merge(
+            _merge_visits(rows),
+            _within_reach,
+            lambda stored, arrived: _merge_visits(stored.unionByName(arrived)),
+            batch,
+        )
 
     def read(self) -> DataFrame:
         return super().read().withColumnsRenamed({"start": "visit_start", "end": "visit_end"})

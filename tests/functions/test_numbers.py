@@ -26,7 +26,8 @@ def test_money_is_cut_to_cents_with_halves_away_from_zero(spark):
 
 def test_other_text_is_no_money(spark):
     # Corrupted amounts, made up for the test.
-    texts = ["", ".", "abc", "$4", "1,5", "1 2", "1d", "NaN", "Infinity", "5\n", "1e999999999", None]
+    texts = ["", ".", "abc", "$4", "1,5", "1 2", "1d", "5\n", None]
+    texts += ["NaN", "Infinity", "1e999999999"]
     too_large = ["1e16", "9999999999999999.995"]
     assert set(evaluate(spark, parse_money, texts + too_large).values()) == {None}
 

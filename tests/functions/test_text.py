@@ -57,4 +57,5 @@ def test_plan_types_can_follow_other_keywords(spark):
     def weekly(label):
         return plan_type(label, label, {"Weekly": ("week",)})
 
-    assert evaluate(spark, weekly, ["Each week", "Once"]) == {"Each week": "Weekly", "Once": UNKNOWN}
+    expected = {"Each week": "Weekly", "Once": UNKNOWN}
+    assert evaluate(spark, weekly, expected) == expected

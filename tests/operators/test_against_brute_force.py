@@ -62,7 +62,9 @@ def test_exact_median(spark, draw):
 
 
 def test_previous_values_cross_blocks(spark, draw):
-    data = [(key, at, draw.choice([None, 1, 2])) for key in "ab" for at in draw.sample(range(90), 40)]
+    data = [
+        (key, at, draw.choice([None, 1, 2])) for key in "ab" for at in draw.sample(range(90), 40)
+    ]
     expected = [
         (key, at, value, earlier[1])
         for key, items in by_first(data).items()

@@ -17,7 +17,8 @@ MONDAY, SUNDAY = date(2024, 1, 1), date(2024, 1, 7)
 def test_a_year_holds_its_first_and_last_moment_only(spark):
     inside = [(datetime(2024, 1, 1),), (datetime(2024, 12, 31, 23, 59, 59, 999999),)]
     outside = [(datetime(2023, 12, 31, 23, 59, 59, 999999),), (datetime(2025, 1, 1),), (None,)]
-    assert rows(filter_year(frame(spark, "at timestamp_ntz", inside + outside), "at", 2024)) == inside
+    table = frame(spark, "at timestamp_ntz", inside + outside)
+    assert rows(filter_year(table, "at", 2024)) == inside
 
 
 def test_observed_dates_are_distinct_and_leave_gaps(spark):

@@ -25,7 +25,8 @@ def test_a_falling_year_gives_a_falling_line(spark):
     first_half = [204.79, 156.82, 189.81, 102.88, 175.79, 138.83]
     second_half = [164.78, 87.86, 211.79, 178.85, 179.81, 138.84]
     months = forecast(spark, dict(enumerate(first_half + second_half, start=1)))
-    assert (months[0][1], months[11][1]) == pytest.approx((154.3462121212, 143.2481351981), abs=1e-9)
+    first_and_last = (months[0][1], months[11][1])
+    assert first_and_last == pytest.approx((154.3462121212, 143.2481351981), abs=1e-9)
 
 
 def test_gaps_close_up_and_a_partial_year_still_continues_in_january(spark):

@@ -24,7 +24,8 @@ PROSPECTS = """
     SELECT user_id, DATE '2025-01-01' - registered, coalesce(paid < '2025-03-01', false)
     FROM (SELECT user_id, min(registration_date) AS registered FROM registrations GROUP BY 1)
     LEFT JOIN (SELECT user_id, min(start_date) AS paid
-               FROM subscriptions JOIN owners USING (user_registration_id) GROUP BY 1) USING (user_id)
+               FROM subscriptions JOIN owners USING (user_registration_id)
+               GROUP BY 1) USING (user_id)
     WHERE user_id IS NOT NULL AND year(registered) < 2025 AND coalesce(year(paid) > 2024, true)
     ORDER BY user_id
 """
@@ -153,7 +154,8 @@ def test_fewer_distinct_players_than_segments(spark, tmp_path, hours):
 
 def recommended(spark, folder: str) -> dict[int, list[int]]:
     found = sorted_rows(queries.next_plan_recommendation(spark, folder))
-    expected = [(key, place, taken) for key, taken in select(folder, NEXT_PLANS) for place in (1, 2, 3)]
+    next_plans = select(folder, NEXT_PLANS)
+    expected = [(key, place, taken) for key, taken in next_plans for place in (1, 2, 3)]
     assert [(key, place, taken) for key, place, _, taken in found] == in_order(expected)
     offers = {}
     for key, _, plan, _ in found:
@@ -164,7 +166,7 @@ def recommended(spark, folder: str) -> dict[int, list[int]]:
 
 def test_recommendations_beat_the_most_popular_plans(spark, large_sample):
     offers = recommended(spark, large_sample)
-    history = select(large_sample, "SELECT plan_id FROM current_periods WHERE year(start_date) < 2025")
+    history = select(large_sample, "SELECT plan_id FROM current_periods WHERE month < '2025'")
     popular = [plan for (plan,), _ in Counter(history).most_common(3)]
     taken = [(key, plan) for key, plan in select(large_sample, NEXT_PLANS) if plan is not None]
     assert np.mean([(plan in offers[key]) - (plan in popular) for key, plan in taken]) >= 0.05
@@ -175,7 +177,8 @@ def test_every_odd_registration_gets_three_different_plans(spark, odd):
 
 
 def test_with_few_plans_and_no_moves_each_known_plan_is_offered(spark, tmp_path):
-    periods = [(1, 7, "2024-01-01"), (2, 8, "2024-01-01"), (3, 8, "2024-01-01"), (1, 9, "2025-01-01")]
+    past, later = "2024-01-01", "2025-01-01"
+    periods = [(1, 7, past), (2, 8, past), (3, 8, past), (1, 9, later)]
     rows = [dict(zip(("user_registration_id", "plan_id", "start_date"), row)) for row in periods]
     found = queries.next_plan_recommendation(spark, write_landing(tmp_path, {SUBSCRIPTIONS: rows}))
     assert sorted_rows(found)[:3] == [(1, 1, 8, 9), (1, 2, 7, 9), (2, 1, 8, None)]
@@ -233,7 +236,8 @@ def test_a_script_is_told_from_people_a_shared_account_and_repeats(spark, tmp_pa
     def varied() -> float:
         return draw.lognormvariate(3, 0.8)
 
-    scripts = plays(1, 60, any_hour, lambda: draw.gauss(1, 0.01)) + plays(2, 25, lambda: 4, lambda: 9)
+    scripts = plays(1, 60, any_hour, lambda: draw.gauss(1, 0.01))
+    scripts += plays(2, 25, lambda: 4, lambda: 9)
     shared = plays(3, 2000, any_hour, varied)
     repeats = plays(4, 1, evening, varied) * 50
     people = [row for user in range(10, 90) for row in plays(user, user - 9, evening, varied)]
@@ -248,3 +252,16 @@ def test_every_odd_player_gets_a_score(spark, odd):
     scores = sorted_rows(queries.automated_play_detection(spark, odd).select("user_id", "score"))
     assert [row[:1] for row in scores] == sorted(select(odd, players))
     assert all(0 <= score <= 1 for _, score in scores)
+
+
+def test_monthly_sessions_are_split_by_the_flagged_accounts(spark, sample):
+    scores = queries.automated_play_detection(spark, sample)
+    flagged = [row.user_id for row in scores.where("is_automated").collect()]
+    expected = f"""
+        SELECT month, count(*), count(*) FILTER (NOT script), count(*) FILTER (script),
+               count(DISTINCT user_id) FILTER (script)
+        FROM (SELECT *, coalesce(user_id IN {flagged}, false) AS script FROM sessions)
+        WHERE play_session_id IS NOT NULL AND year(day) = 2024 GROUP BY month ORDER BY month
+    """
+    found = sorted_rows(queries.sessions_without_automation(spark, sample))
+    assert flagged and found == select(sample, expected)

@@ -23,7 +23,8 @@ HOLDERS = """
         SELECT user_id, 'self' AS kind, user_id::TEXT AS value FROM accounts
         UNION ALL
         SELECT user_id, 'email',
-               translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               translate(trim(email, ' '),
+                         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
         FROM (FROM accounts UNION ALL BY NAME FROM registrations) WHERE email LIKE '%@%'
         UNION ALL
         SELECT user_id, 'card', payment_method_value FROM subscriptions
@@ -52,7 +53,9 @@ def test_links_chain_through_cards_but_not_through_users_without_an_account(spar
     cards = {2: "0001", 3: "0001", 4: "a@x"}
     extracts = {
         ACCOUNTS: [{"user_id": user, "email": email} for user, email in emails.items()],
-        REGISTRATIONS: [dict(zip(("user_registration_id", "user_id", "email"), row)) for row in lines],
+        REGISTRATIONS: [
+            dict(zip(("user_registration_id", "user_id", "email"), row)) for row in lines
+        ],
         SUBSCRIPTIONS: [{"user_registration_id": n, "payment_detail_id": n} for n in cards],
         PAYMENT_DETAILS: [
             {"payment_detail_id": n, "payment_method_code": "CARD", "payment_method_value": card}

@@ -75,7 +75,7 @@ def test_a_run_that_is_stopped_and_repeated_leaves_each_output_once(
 
     delivery = deliver(DELIVERY)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(build, "publish_reports", stop)
+        patch.setattr(build, "publish_csv", stop)
         build_warehouse_from_csv(spark, delivery, str(out), 2023)
     assert json.loads((out / "_outputs.json").read_text()) == {"complete": False}
 
@@ -110,7 +110,8 @@ def test_a_run_that_is_stopped_and_repeated_leaves_each_output_once(
 
 
 def test_without_sessions_the_rest_is_still_built(spark, deliver, out):
-    warehouse = build_warehouse_from_csv(spark, deliver(DELIVERY.keys() - {SESSIONS}), str(out), 2023)
+    delivery = deliver(DELIVERY.keys() - {SESSIONS})
+    warehouse = build_warehouse_from_csv(spark, delivery, str(out), 2023)
     assert len(warehouse.outputs) == 11 and warehouse.checks.count() == 8
     assert not SESSION_OUTPUTS & {path.stem for path in out.iterdir()}
 
@@ -130,7 +131,8 @@ def test_the_command_line_builds_without_validation(spark, deliver, out, capsys)
 
 def test_the_command_line_runs_a_query_for_a_year(spark, odd, out):
     main(["run", "monthly_sessions", odd, "--year", "2023", "--save", str(out)])
-    assert sorted_rows(spark.read.parquet(str(out))) == rows(queries.monthly_sessions(spark, odd, 2023))
+    saved = spark.read.parquet(str(out))
+    assert sorted_rows(saved) == rows(queries.monthly_sessions(spark, odd, 2023))
     with pytest.raises(SystemExit, match="takes no --year"):
         main(["run", "dim_date", odd, "--year", "2023"])
 
@@ -173,7 +175,11 @@ def test_a_calendar_without_date_columns_is_empty_but_has_its_columns(spark, odd
         (dimensions.dim_channel, ("title", "play_session_channel_code"), (1, "second", "first")),
         (dimensions.dim_channel, ("play_session_channel_code", "other"), (1, "first", "first")),
         (dimensions.dim_status, ("other", "status_code"), (1, "second", "second")),
-        (dimensions.dim_status, ("status_code", "play_session_status_code"), (1, "second", "second")),
+        (
+            dimensions.dim_status,
+            ("status_code", "play_session_status_code"),
+            (1, "second", "second"),
+        ),
         (dimensions.dim_status, ("ending", "english_description"), (1, "first", "second")),
         (dimensions.dim_status, ("ending", "other"), (1, "first", "first")),
     ],
@@ -184,7 +190,8 @@ def test_code_lists_come_in_several_shapes(spark, builder, columns, expected):
 
 
 def test_plans_keep_unknown_columns_and_need_no_frequency_list(spark):
-    plans = frame(spark, "line_no int, plan_id int, `promo.code` string", [(9, 1, "b"), (4, 1, "a")])
+    lines = [(9, 1, "b"), (4, 1, "a")]
+    plans = frame(spark, "line_no int, plan_id int, `promo.code` string", lines)
     assert sorted_rows(dimensions.dim_plan(plans)) == [(1, 1, "a"), (2, 1, "b")]
 
 

@@ -76,6 +76,7 @@ def test_an_unreadable_extract_is_not_taken_for_an_absent_one(spark, tmp_path):
 def test_a_date_range_keeps_padded_text_and_follows_the_wall_clock(spark):
     inside = [" 2024-06-01 ", "2024-01-01T00:00:00+14:00", "2024-12-31T23:30:00-06:00"]
     outside = [" 2023-06-01", "2025-01-01", "2024-02-30", None]
-    records = [{"play_session_id": n, "start_datetime": at} for n, at in enumerate(inside + outside)]
+    starts = inside + outside
+    records = [{"play_session_id": n, "start_datetime": at} for n, at in enumerate(starts)]
     sessions = extracts_of(spark, user_play_session=records).sessions(DateRange.year(2024))
     assert sorted_rows(sessions.select("play_session_id")) == [(0,), (1,), (2,)]

@@ -6,8 +6,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import SchemaError
+from starmart.sources import formats
 from starmart.sources.formats import number_lines, read_csv, write_screened
-from starmart.sources.publishing import publish_reports, publish_tables
+from starmart.sources.publishing import publish_csv, publish_tables
 from tests.support.compare import assert_same_table, rows, sorted_rows
 from tests.support.frames import frame, settings
 
@@ -79,10 +80,24 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, lines_p
         assert numbered.where(F.col("line_no") == F.col("place")).count() == 3 * lines_per_file
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a ""q"", b', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_records_span_lines(
+    spark, tmp_path, monkeypatch, note, is_split
+):
+    monkeypatch.setattr(formats, "LARGE_FILE_BYTES", 1000)
+    path = csv_file(tmp_path, "id,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = rows(read_csv(spark, path).withColumn("task", F.spark_partition_id()))
+    ids, notes, tasks = zip(*read)
+    assert sorted(map(int, ids)) == list(range(500))
+    assert set(notes) == {note.replace('""', '"')}
+    assert (len(set(tasks)) > 1) == is_split
+
+
 def test_both_published_copies_read_back_unchanged(spark, tmp_path):
     values = (datetime(1677, 9, 22, 2, 30, 0, 1), date(2024, 2, 29), Decimal("-0.10"), 1 / 3, True)
     data = [(text, *values, text) for text in AWKWARD_TEXTS] + [(None,) * 7]
-    schema = "a string, at timestamp_ntz, day date, cost decimal(18,2), x double, ok boolean, z string"
+    schema = "a string, b timestamp_ntz, c date, d decimal(18,2), e double, f boolean, z string"
     table = frame(spark, schema, data)
     for _ in range(2):
         published = publish_tables(spark, {"table": table}, str(tmp_path))["table"]
@@ -94,7 +109,7 @@ def test_both_published_copies_read_back_unchanged(spark, tmp_path):
 def test_empty_tables_are_skipped_but_empty_reports_are_written(spark, tmp_path):
     nothing = frame(spark, "label string, n int", [])
     assert publish_tables(spark, {"table": nothing}, str(tmp_path)) == {}
-    assert_same_table(publish_reports(spark, {"report": nothing}, str(tmp_path))["report"], nothing)
+    assert_same_table(publish_csv(spark, {"report": nothing}, str(tmp_path))["report"], nothing)
     assert [path.name for path in tmp_path.iterdir()] == ["report.csv"]
     assert [part.read_text() for part in tmp_path.glob("report.csv/part-*")] == ["label,n\n"]
 

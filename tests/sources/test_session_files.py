@@ -68,7 +68,7 @@ def test_records_are_read_or_quarantined(spark, folder, tmp_path):
 
     found = session_files_scan(spark, folder, output=str(tmp_path / "out"))
     assert sorted_rows(found) == in_order(place + row for place, row in zip(places, cleaned))
-    quarantine = spark.read.parquet(str(tmp_path / "out" / "outcome=quarantine"))
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "records" / "outcome=quarantine"))
     assert sorted_rows(quarantine.select("file_name", "record_no", "reason")) == in_order(rejected)
     assert quarantine.where("raw_text IS NULL").isEmpty()
 

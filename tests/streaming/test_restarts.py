@@ -61,7 +61,7 @@ def test_feeding_the_same_sessions_again_passes_nothing_on(spark, tmp_path):
 
 def test_every_session_is_counted_in_four_windows_or_set_aside(spark, odd, tmp_path):
     windows = queries.stream_hourly_load(spark, odd, str(tmp_path))
-    set_aside = spark.read.parquet(f"{tmp_path}/set_aside/rows").count()
+    set_aside = spark.read.parquet(f"{tmp_path}/set_aside").count()
     counted = sum(sessions for _, sessions, _ in sorted_rows(windows)) / 4
     assert [(counted + set_aside,)] == select(odd, "SELECT count(*) FROM sessions")
 
@@ -76,7 +76,8 @@ def test_a_late_session_joins_two_visits_across_a_month_end_in_a_running_stream(
         return str(tmp_path / "in")
 
     folder = arrive("early", "2024-01-31 23:30:00", "2024-02-01 00:30:00")
-    visits = StoredVisits(clean_sessions(stream_extract(spark, folder, SESSIONS)), f"{tmp_path}/out")
+    sessions = clean_sessions(stream_extract(spark, folder, SESSIONS))
+    visits = StoredVisits(sessions, f"{tmp_path}/out")
     running = visits.start("100 milliseconds")
     try:
         running.processAllAvailable()

@@ -62,7 +62,8 @@ CHANNEL_CODES = ["WEB", "PHONE", "TV", "web", " WEB", "", None, "N/A"]
 STATUS_CODES = ["DONE", "QUIT", "done", "NA", None]
 FREQUENCY_CODES = ["M", "Y", "ONCE", "ANNUAL", "WEEK", "m", "", None]
 LABELS = ["Monthly", "Annual subscription", "Yearly", "Once a year", "One time", "", None]
-COSTS = ["9.99", " 2.35 ", "11.125", "-0.005", "1e2", ".5", "7.", "+3", "$4", "1,5", "1e17", "", None]
+COSTS = ["9.99", " 2.35 ", "11.125", "-0.005", "1e2", ".5", "7.", "+3"]
+COSTS += ["$4", "1,5", "1e17", "", None]
 EXPIRIES = ["11/24", "12/24", "03/25", "04/25", " 10/98 ", "01/68", "01/69", "13/25", "4/25", None]
 CSV_TEXTS = [
     None,
@@ -168,7 +169,7 @@ def odd_extracts(seed: int) -> dict[str, list[dict]]:
         }
 
     def lines(make, count: int, *varying: str) -> list[dict]:
-        """Rows plus exact copies and other versions, with gaps in `line_no`, stored out of order."""
+        """Rows plus copies and other versions, with gaps in `line_no`, stored out of order."""
         made = [make() for _ in range(count)]
         made += draw.choices(made, k=count // 5)
         for row in draw.choices(made, k=count // 3):
@@ -186,7 +187,9 @@ def odd_extracts(seed: int) -> dict[str, list[dict]]:
         ),
         layouts.PAYMENT_DETAILS: lines(payment_detail, 30),
         layouts.PLANS: lines(plan, 25),
-        layouts.FREQUENCIES: lines(code_line("payment_frequency_code", FREQUENCY_CODES, LABELS), 10),
+        layouts.FREQUENCIES: lines(
+            code_line("payment_frequency_code", FREQUENCY_CODES, LABELS), 10
+        ),
         layouts.CHANNELS: lines(code_line("play_session_channel_code", CHANNEL_CODES, NAMES), 12),
         layouts.STATUSES: lines(code_line("play_session_status_code", STATUS_CODES, NAMES), 6),
         layouts.SESSION_FILES: [

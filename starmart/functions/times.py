@@ -22,7 +22,7 @@ _CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6}+)?+"
 _OFFSET = r"(?:[+-](?:0\d|1[0-7]):[0-5]\d|[+-]18:00|Z)?+"
 # Checks the whole text, and matches it up to the offset.
 _WALL_CLOCK = rf"{_DATE}(?:{_CLOCK}(?={_OFFSET} *+\z)|(?= *+\z))"
-_EXPIRY_TEXT = r"\A *(0[1-9]|1[0-2])/(\d\d) *\z"
+_EXPIRY_TEXT = r"\A *(?:0[1-9]|1[0-2])/\d\d *\z"
 
 
 def text_dated_within(text: Column, first: date, until: date) -> Column:
@@ -65,8 +65,9 @@ def offset_minutes(text: Column) -> Column:
 
 def parse_expiry(text: Column, pivot: int = CENTURY_PIVOT) -> Column:
     """The first day of an `MM/yy` month; null for any other text."""
-    month, year = (F.regexp_extract(text, _EXPIRY_TEXT, part).try_cast("int") for part in (1, 2))
-    return F.make_date(year + F.when(year <= pivot, 2000).otherwise(1900), month, F.lit(1))
+    month, year = (F.substring_index(text, "/", side).try_cast("int") for side in (1, -1))
+    century = F.when(year <= pivot, 2000).otherwise(1900)
+    return F.when(text.rlike(_EXPIRY_TEXT), F.make_date(century + year, month, F.lit(1)))
 
 
 def minutes_interval(minutes: Column | int) -> Column:

@@ -9,7 +9,7 @@ from starmart.functions import times
 from starmart.functions.numbers import parse_integer, parse_money
 from starmart.functions.plan_types import PLAN_TYPE_KEYWORDS, plan_type
 from starmart.functions.text import MISSING_MARKERS, mask_email, named, quoted
-from starmart.operators.columns import present
+from starmart.operators.columns import evaluate_once, present
 
 
 def _convert(table: DataFrame, names: Iterable[str], rule: Callable[[Column], Column]) -> DataFrame:
@@ -104,7 +104,7 @@ def measure_durations(table: DataFrame, start: str, end: str) -> DataFrame:
     clock_change = times.minutes_interval(F.coalesce(end_offset - start_offset, F.lit(0)))
     ahead_of_utc = times.minutes_interval(F.coalesce(start_offset, F.lit(0)))
     return (
-        coerce_timestamps(table.withColumns(offsets), [start, end])
+        evaluate_once(coerce_timestamps(table.withColumns(offsets), [start, end]), start)
         .withColumn("start_instant", named(start) - ahead_of_utc)
         .withColumn("elapsed", named(end) - named(start) - clock_change)
         .withColumn("duration_minutes", times.interval_minutes(F.col("elapsed")))

@@ -1,5 +1,6 @@
 """Stored facts with one row per session or subscription period, where corrections win."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from starmart.sources.formats import QUARANTINE, write_parquet
 from starmart.sources.stored_table import StoredTable
 
 
-class StoredFact:
+class StoredFact(ABC):
     """A fact under `<folder>/table`, divided by start month, that holds each key's latest version.
 
     Taking the greatest version is idempotent and commutative. So deliveries can be repeated, come
@@ -29,9 +30,9 @@ class StoredFact:
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/table", month_label(self.start))
 
+    @abstractmethod
     def prepare(self, landed: DataFrame) -> DataFrame:
         """Turn landed rows into fact rows, passing unknown columns through."""
-        raise NotImplementedError
 
     def apply(self, landed: DataFrame, delivery: int) -> None:
         """Merge a delivery. Rows without a whole key go to `<folder>/quarantine` as they came."""
@@ -39,10 +40,10 @@ class StoredFact:
         rows = self.prepare(landed.withColumn("_landed", F.struct("*")))
         changes = self._latest(rows.where(~keyless).drop("_landed"))
         # If the start is no part of the key, a correction can move a row to another month.
-        affected = None if self.start in self.key else self._earlier_versions
+        displaced = None if self.start in self.key else self._earlier_versions
         run_together(
             landed.sparkSession,
-            lambda: self.table.merge(changes, affected, self._combine),
+            lambda: self.table.merge(changes, self._combine, displaced=displaced),
             lambda: write_parquet(
                 rows.where(keyless).select("_landed.*"),
                 f"{self.folder}/{QUARANTINE}/delivery={delivery}",

@@ -35,7 +35,7 @@ class UserDimension:
         newcomers = self._key_newcomers(accounts).withColumn("first_delivery", F.lit(delivery))
         profile = F.struct("received_at", LINE_NO, *PROFILE_COLUMNS).alias("profile")
         changes = _one_row_per_user(newcomers, registrations.select("user_id", profile))
-        self.table.merge(changes, _same_users, _one_row_per_user)
+        self.table.merge(changes, _one_row_per_user, displaced=_same_users)
 
     def read(self) -> DataFrame:
         """The current dimension."""

@@ -23,6 +23,8 @@ CONTROL_COLUMNS = {
     "fact_payments": "cost_amount",
     QUALITY_REPORT: "passed",
 }
+# Billions of dense keys add up to more than 64 bits hold.
+_SUMMED_AS = {"boolean": "int", "bigint": "decimal(20,0)"}
 
 
 def _stack(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
@@ -88,7 +90,7 @@ def control_totals(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> Dat
     def totals(name: str, output: DataFrame) -> DataFrame:
         column = CONTROL_COLUMNS.get(name, output.columns[-1])
         amounts = [
-            F.col(column).cast("int") if kind == "boolean" else F.col(column)
+            named(column).cast(_SUMMED_AS.get(kind, kind))
             for found, kind in output.dtypes
             if found == column
         ]

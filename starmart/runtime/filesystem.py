@@ -56,10 +56,13 @@ def largest_file_bytes(spark: SparkSession, path: str) -> int:
     return files.agg({"length": "max"}).first()[0] or 0
 
 
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have a folder that this application created removed when the application ends."""
+def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a new folder with a unique name. It alone is removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
     system, located = _resolve(spark, path)
+    system.mkdirs(located)
     system.deleteOnExit(located)
+    return path
 
 
 def read_text(spark: SparkSession, path: str) -> str:

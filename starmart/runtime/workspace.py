@@ -42,7 +42,6 @@ def stage_as_table(rows: DataFrame, label: str) -> DataFrame:
     small, without first shuffling the other side of the join, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, label)
-    rows.write.mode("errorifexists").parquet(folder)
-    filesystem.remove_at_exit(spark, folder)
+    folder = filesystem.temporary_folder(spark, shared_folder(spark), label)
+    rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -64,12 +64,10 @@ def clean_sessions(landed: DataFrame) -> DataFrame:
     """Clean sessions, batch or streaming, adding the columns of `measure_durations`."""
     if START_MONTH in landed.columns:
         return landed.drop(START_MONTH)
-    if "end_datetime" in landed.columns:
-        timed = cleaning.measure_durations(landed, "start_datetime", "end_datetime")
-        cleaned = cleaning.null_missing_markers(timed)
-    else:
-        cleaned = clean(SESSIONS, landed)
-    return evaluate_once(cleaned, "start_datetime")
+    if "end_datetime" not in landed.columns:
+        return evaluate_once(clean(SESSIONS, landed), "start_datetime")
+    timed = cleaning.measure_durations(landed, "start_datetime", "end_datetime")
+    return cleaning.null_missing_markers(timed)
 
 
 def clean_session_dates(landed: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ _LAYOUT = LAYOUTS[SESSIONS]
 
 # Possessive quantifiers never backtrack, so matching needs no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z|\A\ufeff){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"(?!\r?\n|\z|\A\ufeff)(?:{_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 
 
 def _fields(record: Column) -> Column:
@@ -96,7 +97,8 @@ def parse_records(files: DataFrame) -> DataFrame:
             F.array(*map(_place, SESSION_CONTENT)).alias("places"),
             records.alias("records"),
         )
-        .select("*", F.posexplode("records").alias("record_no", "record"))
+        # A plain explode makes Spark test the array first, which cuts out all records twice more.
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where(collides | (F.col("record_no") > 0))
         .withColumn("fields", F.when(~collides, _fields(F.col("record"))))
         .withColumn("reason", F.when(collides, COLLIDING_NAMES).when(too_long, TOO_MANY_FIELDS))

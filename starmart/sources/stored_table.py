@@ -3,6 +3,7 @@
 import json
 import uuid
 from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,16 @@ _PART = "part"
 _BROADCAST_ROWS = 1_000_000
 
 
+@dataclass(frozen=True)
+class _Version:
+    """Which folder holds each partition. Version 0 is the table before anything is stored."""
+
+    number: int = 0
+    batch: int | None = None
+    partitions: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+
+
 class StoredTable:
     """Rows in a folder, divided by `partition`: a plain label with few values, such as a month.
 
@@ -30,41 +41,37 @@ class StoredTable:
         self.folder = folder
         label = F.lit("all") if partition is None else partition.cast("string")
         self._label = F.coalesce(label, F.lit("none")).alias(_PART)
-
-    def _version(self) -> dict | None:
-        names = filesystem.list_names(self.spark, f"{self.folder}/versions")
-        latest = max((name for name in names if name.endswith(".json")), default=None)
-        if latest is None:
-            return None
-        return json.loads(filesystem.read_text(self.spark, f"{self.folder}/versions/{latest}"))
+        names = filesystem.list_names(spark, f"{folder}/versions")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        self._last_seen = self._load(max(numbers)) if numbers else _Version()
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
-        return self._version() is not None
+        return self._current().number > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether this or a later numbered batch has been stored."""
-        stored = (self._version() or {}).get("batch")
+        stored = self._current().batch
         return stored is not None and stored >= batch
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or of some."""
-        version = self._version()
-        if version is None:
+        version = self._current()
+        if version.schema is None:
             raise FileNotFoundError(f"no table has been stored in {self.folder}")
         paths = [
             f"{self.folder}/{path}"
-            for label, path in version["partitions"].items()
+            for label, path in version.partitions.items()
             if partitions is None or label in partitions
         ]
-        return self.spark.read.schema(StructType.fromJson(version["schema"])).parquet(*paths)
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def replace(
         self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
     ) -> None:
         """Make `rows` the content of the whole table, or of the named partitions."""
-        previous = self._version() or {"number": 0, "partitions": {}, "batch": None}
-        number = previous["number"] + 1
+        previous = self._current()
+        number = previous.number + 1
         data = f"data/{number:08d}-{uuid.uuid4().hex}"
         # Rebalancing merges small partitions into few files and splits large ones over many tasks.
         labelled = rows.select("*", self._label).hint("rebalance", _PART)
@@ -72,33 +79,29 @@ class StoredTable:
 
         kept = {
             label: path
-            for label, path in previous["partitions"].items()
+            for label, path in previous.partitions.items()
             if partitions is not None and label not in partitions
         }
         written = self._partitions_in(data)
         if strays := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        version = {
-            "number": number,
-            "batch": previous["batch"] if batch is None else batch,
-            "partitions": kept | written,
-            "schema": rows.schema.jsonValue(),
-        }
-        path = f"{self.folder}/versions/{number:08d}.json"
-        filesystem.create_text(self.spark, path, json.dumps(version))
+        batch = previous.batch if batch is None else batch
+        version = _Version(number, batch, kept | written, rows.schema.jsonValue())
+        filesystem.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
 
     def merge(
         self,
         changes: DataFrame,
-        affected: Callable[[DataFrame, DataFrame], DataFrame] | None,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
+        *,
+        displaced: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
         batch: int | None = None,
     ) -> None:
         """Rewrite only the partitions that changes fall into or take rows from.
 
-        Both functions get the stored rows and the changes. `affected` gives the stored rows that
-        the changes replace; it is None if those are always in the changes' own partitions.
-        `combine` gives the new content of the partitions. The first changes are stored as they are.
+        Both functions get stored rows and the changes. `combine` gives the new content of the
+        partitions. `displaced` gives the stored rows that the changes replace, and is needed only
+        if those can lie in other partitions. The first changes are stored as they are.
         """
         if not self.exists():
             self.replace(changes, batch=batch)
@@ -107,18 +110,16 @@ class StoredTable:
         arriving = self._rows_per_partition(changes)
         if not arriving:
             return
-        touched = set(arriving)
-        if affected is not None:
+        touched, others = set(arriving), self._current().partitions.keys() - arriving.keys()
+        if displaced is not None and others:
             # Few changes are taken to the stored rows, which then need no shuffle.
-            few = sum(arriving.values()) <= _BROADCAST_ROWS
-            probe = F.broadcast(changes) if few else changes
-            elsewhere = self.read(self._version()["partitions"].keys() - touched)
-            touched |= set(self._rows_per_partition(affected(elsewhere, probe)))
+            probe = F.broadcast(changes) if sum(arriving.values()) <= _BROADCAST_ROWS else changes
+            touched.update(self._rows_per_partition(displaced(self.read(others), probe)))
         self.replace(combine(self.read(touched), changes), touched, batch)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned partition folders, for a retention job to remove."""
-        in_use = set((self._version() or {"partitions": {}})["partitions"].values())
+        in_use = set(self._current().partitions.values())
         return [
             f"{self.folder}/{path}"
             for name in filesystem.list_names(self.spark, f"{self.folder}/data")
@@ -126,6 +127,18 @@ class StoredTable:
             if path not in in_use
         ]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.folder}/versions/{number:08d}.json"
+
+    def _load(self, number: int) -> _Version:
+        return _Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
+
+    def _current(self) -> _Version:
+        """Looks only past the last version seen, so a long history slows nothing down."""
+        while filesystem.exists(self.spark, self._version_file(self._last_seen.number + 1)):
+            self._last_seen = self._load(self._last_seen.number + 1)
+        return self._last_seen
+
     def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
         return dict(rows.groupBy(self._label).count().collect())
 

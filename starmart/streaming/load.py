@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.dates import hour_number
 from starmart.functions.times import sum_played_minutes
 from starmart.runtime.parallel import run_together
 from starmart.runtime.workspace import materialize
@@ -28,15 +29,18 @@ def _add_up(parts: DataFrame, window_start: Column) -> DataFrame:
 def hourly_load(sessions: DataFrame) -> DataFrame:
     """The live sessions and their minutes per `window_start`.
 
-    Rows are counted per quarter hour first, so only those counts are copied to four windows.
+    All starts of a quarter hour lie in the same four windows, so they are counted before the copy.
     """
     quarters = (
         sessions.where(is_live())
-        .withColumn("quarter", F.window("start_instant", "15 minutes")["start"])
-        .groupBy("quarter")
-        .agg(F.count("*").alias("sessions"), sum_played_minutes().alias("minutes"))
+        .groupBy(hour_number("start_instant"), F.floor(F.minute("start_instant") / 15))
+        .agg(
+            F.min("start_instant").alias("first_start"),
+            F.count("*").alias("sessions"),
+            sum_played_minutes().alias("minutes"),
+        )
     )
-    return _add_up(quarters, F.window("quarter", "1 hour", "15 minutes")["start"])
+    return _add_up(quarters, F.window("first_start", "1 hour", "15 minutes")["start"])
 
 
 def _add_windows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -61,4 +65,4 @@ class StoredLoad(TableSink):
             lambda: materialize(hourly_load(sessions)),
             lambda: write_parquet(set_aside, f"{self.folder}/set_aside/batch={batch}"),
         )
-        self.table.merge(windows, None, _add_windows, batch)
+        self.table.merge(windows, _add_windows, batch=batch)

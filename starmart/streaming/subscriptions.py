@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.dates import month_label
 from starmart.functions.numbers import MONEY_TOTAL, sum_money
+from starmart.operators.columns import evaluate_once
 from starmart.plans.conformed import PERIOD_KEY, with_plan_types
 from starmart.streaming.repeats import first_arrivals
 from starmart.streaming.sinks import TableSink
@@ -43,7 +44,7 @@ class StoredRevenue(TableSink):
             F.lit(1).alias("periods"),
             F.col("cost_amount").alias("revenue"),
         )
-        self.table.merge(_add_up(charges), None, lambda old, new: _add_up(old.union(new)), batch)
+        self.table.merge(_add_up(charges), lambda old, new: _add_up(old.union(new)), batch=batch)
 
 
 def signup_conversions(
@@ -61,7 +62,7 @@ def signup_conversions(
 
     last_day = F.date_add("registration_date", within_days)
     signups = (
-        registrations.select(key, "registration_date")
+        evaluate_once(registrations.select(key, "registration_date"), "registration_date")
         .dropna()
         .dropDuplicates()
         .withColumn("block", F.explode(F.sequence(block("registration_date"), block(last_day))))

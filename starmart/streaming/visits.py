@@ -27,6 +27,10 @@ def _merge_visits(spans: DataFrame) -> DataFrame:
     return merge_spans(spans, "user_id", "row_count", minutes_interval(IDLE_MINUTES))
 
 
+def _join_visits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return _merge_visits(stored.unionByName(arrived))
+
+
 def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored visits that lie near or between a player's new ones."""
     idle = minutes_interval(IDLE_MINUTES)
@@ -50,12 +54,7 @@ class StoredVisits(TableSink):
         super().__init__(spans, folder, spans.schema, month_label("start"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(
-            _merge_visits(rows),
-            _within_reach,
-            lambda stored, arrived: _merge_visits(stored.unionByName(arrived)),
-            batch,
-        )
+        self.table.merge(_merge_visits(rows), _join_visits, displaced=_within_reach, batch=batch)
 
     def read(self) -> DataFrame:
         return super().read().withColumnsRenamed({"start": "visit_start", "end": "visit_end"})

@@ -15,11 +15,9 @@ def spark(tmp_path_factory):
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs: small memory pages and the quick compiler suit them best.
+            # Settings that suit thousands of tiny jobs.
             "spark.buffer.pageSize": "2m",
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving and a half-hour offset, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",

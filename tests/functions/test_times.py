@@ -3,7 +3,7 @@ from datetime import date, datetime
 import pytest
 
 from starmart.functions.dates import DateRange, date_key, hour_number, month_label, shift_month
-from starmart.functions.times import offset_minutes, parse_expiry, parse_wall_clock
+from starmart.functions.times import offset_minutes, parse_date, parse_expiry, parse_wall_clock
 from tests.support.frames import evaluate, settings
 
 
@@ -19,6 +19,8 @@ def test_time_text_is_read_as_the_wall_clock_in_any_time_zone(spark, zone):
     }
     with settings(spark, {"spark.sql.session.timeZone": zone}):
         assert evaluate(spark, parse_wall_clock, expected) == expected
+        dates = evaluate(spark, parse_date, expected)
+    assert dates == {text: moment.date() for text, moment in expected.items()}
 
 
 def test_malformed_impossible_and_placeholder_times_are_null(spark):
@@ -48,6 +50,7 @@ def test_malformed_impossible_and_placeholder_times_are_null(spark):
         ]
     )
     assert evaluate(spark, parse_wall_clock, expected) == expected
+    assert evaluate(spark, parse_date, expected) == expected
 
 
 def test_offsets_are_told_from_their_absence(spark):

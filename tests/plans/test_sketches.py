@@ -34,7 +34,8 @@ def test_active_users(spark, folder, tmp_path):
     assert found.keys() == exact.keys()
     for period, players in exact.items():
         assert found[period] == pytest.approx(players, rel=0.05, abs=2)
-    assert by_first_two(rows(estimates.active_users(spark.read.parquet(str(tmp_path))))) == found
+    stored = spark.read.parquet(f"{tmp_path}/daily_players")
+    assert by_first_two(rows(estimates.active_users(stored))) == found
 
 
 def test_duration_quantiles(spark, folder):

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 import re
 from datetime import datetime
 
@@ -20,7 +21,7 @@ def parsed_files(folder: str):
     for name, text in select(folder, f"SELECT file_name, csv_text FROM {SESSION_FILES}"):
         source = io.StringIO((text or "").removeprefix("\ufeff"), newline="")
         header, *records = [record for record in csv.reader(source) if record] or [[]]
-        yield name, [field.strip(" ").lower().replace(" ", "_") for field in header], records
+        yield name, [field.strip().lower().replace(" ", "_") for field in header], records
 
 
 def as_session(header: list[str], record: list[str]) -> dict:
@@ -33,7 +34,28 @@ def as_session(header: list[str], record: list[str]) -> dict:
     return {name: values.get(name) for name in SESSION_CONTENT}
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(scope="module")
+def generated(tmp_path_factory):
+    """Well-formed files with headers and fields drawn from awkward, made-up values."""
+    draw = random.Random(0)
+    names = [*SESSION_CONTENT, "Play Session Status Code", " USER ID\t", "note, free", "É", ""]
+    values = ["", " ", "7", " -8 ", "NA", '"', ",", "\r", "a\r\nb", "\n", "c:\\", "2024-05-01", "😀"]
+
+    def csv_text() -> str:
+        text, width = io.StringIO(newline=""), draw.randint(1, 5)
+        records = [draw.choices(values, k=draw.randint(0, width + 1)) for _ in range(6)]
+        for record in [draw.sample(names, width), *records]:
+            quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            csv.writer(text, quoting=quoting).writerow(record)
+            text.write(draw.choice(["", "", "\n"]))
+        written = text.getvalue().removesuffix(draw.choice(["", "\r\n"]))
+        return draw.choice(["", "\N{BYTE ORDER MARK}"]) + written
+
+    files = [{"file_name": f"{number}.csv", "csv_text": csv_text()} for number in range(300)]
+    return write_landing(tmp_path_factory.mktemp("generated"), {SESSION_FILES: files})
+
+
+@pytest.fixture(params=["sample", "odd", "generated"])
 def folder(request):
     return request.getfixturevalue(request.param)
 

@@ -9,7 +9,9 @@ from starmart.catalog import QUERIES
 from starmart.operators.joins import rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
 from starmart.plans.intake.screening import flag_user
+from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import SESSIONS, SUBSCRIPTIONS
+from starmart.streaming.load import hourly_load
 from tests.support.frames import settings
 from tests.support.plans import AS_IF_LARGE, physical_plan, scans_of
 
@@ -37,13 +39,25 @@ def test_facts_are_built_without_a_shuffle(spark, odd, name):
 
 @pytest.mark.parametrize(
     ("name", "time_columns"),
-    [("monthly_sessions", 1), ("rolling_active_users", 1), ("session_cube", 2)],
+    [
+        ("monthly_sessions", 1),
+        ("rolling_active_users", 1),
+        ("arrival_delay_profile", 1),
+        ("session_cube", 2),
+        ("peak_concurrent_sessions", 2),
+        ("approx_duration_quantiles", 2),
+    ],
 )
 def test_each_time_text_is_parsed_once(spark, odd, name, time_columns):
     plan = physical_plan(QUERIES[name](spark, odd))
     assert len(re.findall("RLIKE|regexp_extract", plan)) == time_columns
 
 
+def test_the_live_load_parses_each_time_text_once(spark, odd):
+    plan = physical_plan(hourly_load(Extracts.from_parquet(spark, odd).sessions()))
+    assert plan.count("regexp_extract") == 2
+
+
 def test_profile_history_shuffles_ordinary_users_once(spark, odd):
     assert physical_plan(QUERIES["dim_user_history"](spark, odd)).count("Exchange") == 1
 

@@ -8,6 +8,7 @@ from starmart.catalog import QUERIES
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse.build import build_warehouse
 from starmart.plans.warehouse.receipts import control_totals
+from starmart.plans.warehouse.reports import headline_figures
 from starmart.runtime.session import build_session
 from starmart.sources.extracts import Extracts
 
@@ -21,14 +22,15 @@ def _build(options: argparse.Namespace) -> None:
     control_totals(spark, warehouse.outputs).show(truncate=False)
     if warehouse.checks is not None:
         warehouse.checks.show(truncate=False)
+        headline_figures(warehouse.checks, warehouse.tables, options.year).show()
 
 
 def _run(options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
     chosen = {"year": options.year, "output": options.output}
     arguments = {name: value for name, value in chosen.items() if value is not None}
-    for name in arguments.keys() - inspect.signature(query).parameters.keys():
-        raise SystemExit(f"{options.query} takes no --{name}")
+    if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.query} takes no --{min(unknown)}")
     result = query(build_session(), options.input, **arguments)
     if options.save:
         result.write.mode("errorifexists").parquet(options.save)

@@ -3,10 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange
-from starmart.operators.checks import Check, quality_summary
+from starmart.operators.checks import Check
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import build, dimensions, facts, quality, receipts, reports
@@ -146,9 +145,4 @@ def insights(
 def run_summary(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """One row of headline figures: checks passed and run, the year's sessions and revenue."""
     star = build.build_star(Extracts.from_parquet(spark, folder))
-    monthly = reports.monthly_sessions(star["fact_play_session"], year)
-    sessions = monthly.agg(F.zeroifnull(F.sum("sessions")))
-    revenue = reports.gross_revenue(reports.monthly_revenue(star["fact_payments"], year))
-    return quality_summary(quality.quality_report(star)).withColumns(
-        {f"sessions_{year}": sessions.scalar(), "gross_revenue": revenue.scalar()}
-    )
+    return reports.headline_figures(quality.quality_report(star), star, year)

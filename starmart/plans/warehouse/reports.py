@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label, month_start
 from starmart.functions.numbers import sum_money
 from starmart.operators.calendars import filter_year
+from starmart.operators.checks import quality_summary
 from starmart.operators.cleaning import classify_plans
 from starmart.operators.joins import left_enrich
 from starmart.operators.ordering import largest_first, sort_by_measure, sort_chronological
@@ -87,7 +88,6 @@ def monthly_forecast(monthly: DataFrame, value: str, year: int) -> DataFrame:
 
 
 def _trend_reports(monthly: DataFrame, value: str, year: int) -> dict[str, DataFrame]:
-    monthly = materialize(monthly)
     if monthly.count() < MIN_POINTS:
         return {}
     return {
@@ -114,9 +114,10 @@ def _session_reports(star: Mapping[str, DataFrame], year: int) -> dict[str, Data
 def _payment_reports(star: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
     if not _filled(star, "dim_plan", "fact_payments"):
         return {}
+    monthly = materialize(revenue_per_month(star["fact_payments"], year))
     return {
         f"plan_mix_and_revenue_{year}": plan_mix(star["fact_payments"], year),
-        **_trend_reports(revenue_per_month(star["fact_payments"], year), "revenue", year),
+        **_trend_reports(monthly, "revenue", year),
     }
 
 
@@ -132,6 +133,18 @@ def insights(spark: SparkSession, star: Mapping[str, DataFrame], year: int) -> d
     return sessions | payments
 
 
+def headline_figures(checks: DataFrame, star: Mapping[str, DataFrame], year: int) -> DataFrame:
+    """One row: checks passed and run, and the year's sessions and revenue if their facts exist."""
+    parts = [quality_summary(checks)]
+    if "fact_play_session" in star:
+        total = F.zeroifnull(F.sum("sessions")).alias(f"sessions_{year}")
+        parts.append(_session_tally(star["fact_play_session"], year).agg(total))
+    if "fact_payments" in star:
+        parts.append(gross_revenue(revenue_per_month(star["fact_payments"], year)))
+    figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
+
+
 def stack_reports(spark: SparkSession, reports: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of the two-column reports as `report`, `position`, `label` and `value`."""
 

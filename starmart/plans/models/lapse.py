@@ -19,10 +19,14 @@ def session_range(as_of: date) -> DateRange:
 
 
 def _snapshots(sessions: DataFrame, as_of: date) -> DataFrame:
-    """Every recent player on the first of each month, and whether they then stayed away."""
+    """Every recent player on the first of each month, and whether they then stayed away.
+
+    A player's days are brought together before they are copied to their cutoffs, not after.
+    """
     ago = F.when(F.col("day") < F.col("cutoff"), F.datediff("cutoff", "day"))
     return (
         play_days(sessions)
+        .repartition("user_id")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(RECENT_MONTHS))))
         .withColumn("cutoff", F.add_months(month_start("day"), F.col("ahead")))
         .where(F.col("cutoff").between(shift_month(as_of, -TRAINING_CUTOFFS), as_of))

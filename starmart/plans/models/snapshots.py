@@ -23,7 +23,7 @@ def fit_probability(training: DataFrame, features: Sequence[Column]) -> Column:
     """Fit a logistic regression of `outcome` and return it as an expression of the features.
 
     Features are functions of day counts, so most rows repeat. They are counted once, and the fit
-    iterates over the distinct rows with their counts as weights. With just one kind of outcome
+    iterates over the distinct rows with their shares as weights. With just one kind of outcome
     there is nothing to tell apart, and the result is the smoothed share.
     """
     names = [f"feature_{index}" for index in range(len(features))]
@@ -34,8 +34,10 @@ def fit_probability(training: DataFrame, features: Sequence[Column]) -> Column:
     if positives in (0, rows):
         return F.lit((positives + 1) / (rows + 2))
 
+    # Spark derives its starting point from the weights, and from large ones the fit diverges.
+    cases = cases.withColumn("share", F.col("count") / rows)
     regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1 / rows
+        family="binomial", weightCol="share", regParam=1 / rows
     )
     model = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(cases))
     weights = model.coefficients.toArray().round(_WEIGHT_DECIMALS).tolist()

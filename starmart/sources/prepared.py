@@ -1,6 +1,6 @@
 """A prepared copy of the extracts: cleaned once, for all the reports that follow.
 
-Reading time text is most of what a report on raw extracts costs. A prepared folder has the layout
+Reading time text is much of what a report on raw extracts costs. A prepared folder has the layout
 of a landing folder, so every report and model runs on it unchanged, parses nothing and opens only
 the months it needs. Audits, incremental loads and streams are about the delivered text, and keep
 reading the landing folder.

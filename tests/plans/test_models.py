@@ -6,11 +6,14 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans.forecasting.queries import robust_session_trend, seasonal_sessions_forecast
 from starmart.plans.models import queries
+from starmart.plans.models.snapshots import fit_probability
 from starmart.sources.layouts import SESSIONS, SUBSCRIPTIONS
-from tests.support.compare import assert_same_rows, in_order, sorted_rows
+from tests.support.compare import assert_same_rows, in_order, rows, sorted_rows
+from tests.support.frames import frame
 from tests.support.landing import select, write_landing
 from tests.support.odd_rows import odd_extracts
 
@@ -95,6 +98,18 @@ def test_every_odd_user_gets_a_probability(spark, odd, query, facts):
     assert all(0 <= value <= 1 for value in chance)
 
 
+def test_the_fit_holds_when_each_case_repeats_thousands_of_times(spark):
+    draw = Random(0)
+    cases = [(x, draw.random() < x / 200) for x in range(200)]
+    copies = F.explode(F.sequence(F.lit(1), F.lit(10_000)))
+    table = frame(spark, "x int, outcome boolean", cases)
+    once, repeated = (
+        [chance for (chance,) in rows(table.select(fit_probability(training, [F.col("x")])))]
+        for training in (table, table.withColumn("copy", copies))
+    )
+    assert repeated == pytest.approx(once, abs=0.01)
+
+
 def test_without_a_past_to_learn_from_the_chance_is_even(spark, tmp_path):
     folder = write_landing(tmp_path, {SESSIONS: [{"user_id": 1, "start_datetime": "2024-12-30"}]})
     assert sorted_rows(queries.player_lapse_model(spark, folder)) == [(1, 2, 0.5, True)]
@@ -179,8 +194,8 @@ def test_every_odd_registration_gets_three_different_plans(spark, odd):
 def test_with_few_plans_and_no_moves_each_known_plan_is_offered(spark, tmp_path):
     past, later = "2024-01-01", "2025-01-01"
     periods = [(1, 7, past), (2, 8, past), (3, 8, past), (1, 9, later)]
-    rows = [dict(zip(("user_registration_id", "plan_id", "start_date"), row)) for row in periods]
-    found = queries.next_plan_recommendation(spark, write_landing(tmp_path, {SUBSCRIPTIONS: rows}))
+    held = [dict(zip(("user_registration_id", "plan_id", "start_date"), row)) for row in periods]
+    found = queries.next_plan_recommendation(spark, write_landing(tmp_path, {SUBSCRIPTIONS: held}))
     assert sorted_rows(found)[:3] == [(1, 1, 8, 9), (1, 2, 7, 9), (2, 1, 8, None)]
 
 

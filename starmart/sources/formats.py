@@ -9,11 +9,12 @@ from starmart.operators.columns import normalize_names
 from starmart.operators.keys import number_in_file_order
 from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
+from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.sizing import is_small
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
-LARGE_FILE_BYTES = 256 << 20
+LARGE_FILE_BYTES = 32 << 20
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
 _DIALECT = {
@@ -24,13 +25,16 @@ _DIALECT = {
 }
 
 
-def _needs_whole_files(spark: SparkSession, path: str) -> bool:
-    """Whether each file should go to one task: none is large, or a record spans several lines."""
-    if filesystem.total_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return True
-    if filesystem.largest_file_bytes(spark, path) <= LARGE_FILE_BYTES:
-        return True
-    unclosed_quote = F.regexp_count("value", F.lit('"')) % 2 == 1
+def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether one file is both large and more than a task's even share of all files."""
+    total = filesystem.total_bytes(spark, path)
+    limit = max(LARGE_FILE_BYTES, total / shuffle_partitions(spark))
+    return total > limit and filesystem.largest_file_bytes(spark, path) > limit
+
+
+def _has_records_across_lines(spark: SparkSession, path: str) -> bool:
+    line = F.col("value")
+    unclosed_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
     return not spark.read.text(path).where(unclosed_quote).isEmpty()
 
 
@@ -44,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -
     whether there are any, large files are searched for them first and are split if they have none.
     """
     if multiline is None:
-        multiline = _needs_whole_files(spark, path)
+        multiline = not _is_worth_splitting(spark, path) or _has_records_across_lines(spark, path)
     options = {**_DIALECT, "multiLine": multiline}
     # Read as data, because Spark renames repeated header names and would hide a collision.
     header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]

@@ -4,7 +4,7 @@ import pytest
 
 from starmart.runtime import filesystem, sizing
 from starmart.runtime.parallel import map_together, run_together
-from starmart.runtime.workspace import fresh_folder, shared_folder
+from starmart.runtime.workspace import fresh_folder, materialize, shared_folder, stage_as_table
 
 
 def test_working_folders_are_new_and_inside_the_configured_one(spark):
@@ -28,6 +28,23 @@ def test_a_created_file_is_never_replaced(spark, tmp_path):
     assert filesystem.read_text(spark, path) == "première"
 
 
+def test_a_folder_holds_its_own_files_but_not_those_of_a_longer_name(spark, tmp_path):
+    folder = str(tmp_path / "sales 100%")
+    spark.range(1).write.parquet(f"{folder}/part")
+    files = spark.read.parquet(f"{folder}/part").inputFiles()
+    assert filesystem.holds_any(spark, folder, files)
+    assert filesystem.holds_any(spark, f"file://{folder}/", files)
+    assert not filesystem.holds_any(spark, str(tmp_path / "sales"), files)
+
+
+def test_intermediate_results_are_kept_in_the_shared_folder(spark):
+    shared = spark.conf.get("spark.checkpoint.dir")
+    assert filesystem.holds_any(spark, shared, stage_as_table(spark.range(3), "job").inputFiles())
+    kept = materialize(spark.range(3))
+    assert b"ReliableCheckpointRDD" in kept.rdd.toDebugString()
+    assert shared in spark.sparkContext.getCheckpointDir()
+
+
 def test_only_tables_with_small_files_count_as_small(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "code list 100%")
     spark.range(100).write.parquet(folder)

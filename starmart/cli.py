@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
 from starmart.catalog import QUERIES
@@ -27,7 +28,7 @@ def _build(options: argparse.Namespace) -> None:
 
 def _run(options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
-    chosen = {"year": options.year, "output": options.output}
+    chosen = {name: getattr(options, name) for name in ("year", "output", "share", "seed")}
     arguments = {name: value for name, value in chosen.items() if value is not None}
     if unknown := arguments.keys() - inspect.signature(query).parameters.keys():
         raise SystemExit(f"{options.query} takes no --{min(unknown)}")
@@ -61,6 +62,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("input", help="folder of Parquet extracts")
     run.add_argument("--year", type=int, help="for a query about one year")
     run.add_argument("--output", help="for a query that keeps tables or a checkpoint")
+    run.add_argument("--share", type=float, help="of the users, for the sample")
+    run.add_argument("--seed", type=int, help="for the sample")
     run.add_argument("--save", help="new folder for the result, as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show if not saved")
     run.set_defaults(command=_run)
@@ -72,4 +75,6 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by the arguments, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     options.command(options)

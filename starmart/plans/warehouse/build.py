@@ -1,13 +1,13 @@
 """The whole run: build and publish the star schema, check it, and write the year's reports."""
 
 import json
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.checks import Check
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import dimensions, facts, quality, reports
@@ -19,6 +19,7 @@ from starmart.sources.layouts import (
     ACCOUNTS,
     CHANNELS,
     FREQUENCIES,
+    LAYOUTS,
     PLANS,
     REGISTRATIONS,
     SESSIONS,
@@ -33,6 +34,8 @@ from starmart.sources.publishing import (
     store_tables,
 )
 
+log = logging.getLogger(__name__)
+
 MANIFEST = "_outputs.json"
 
 Tables = dict[str, DataFrame]
@@ -41,7 +44,10 @@ Tables = dict[str, DataFrame]
 def session_tables(
     extracts: Extracts, sessions: Callable[[Extracts], DataFrame] = Extracts.sessions
 ) -> Tables:
-    """The session fact and its two code dimensions, as far as their extracts are there."""
+    """The session fact and its two code dimensions, as far as their extracts are there.
+
+    Reports that need no times or durations can pass a cheaper way to read the `sessions`.
+    """
     tables = {}
     if CHANNELS in extracts:
         tables["dim_channel"] = dimensions.dim_channel(extracts.cleaned(CHANNELS))
@@ -149,7 +155,7 @@ def build_warehouse(
     output_folder: str,
     year: int = ANALYSIS_YEAR,
     validate: bool = True,
-    extra_checks: Sequence[Check] = (),
+    extra_checks: quality.ExtraChecks | None = None,
 ) -> Warehouse:
     """Publish the star, then check it and report on it from the published files.
 
@@ -158,6 +164,8 @@ def build_warehouse(
     complete, which tells them from those that only an earlier run had.
     """
     spark = extracts.spark
+    if absent := sorted(LAYOUTS.keys() - extracts.delivered()):
+        log.warning("Building without %s: not delivered", ", ".join(absent))
     manifest = f"{output_folder}/{MANIFEST}"
     filesystem.write_text(spark, manifest, json.dumps({"complete": False}))
     stored = _store_subjects(extracts, output_folder)
@@ -179,6 +187,7 @@ def build_warehouse(
     warehouse = Warehouse(tables, checks, written_reports)
     outcome = {"complete": True, "year": year, "outputs": list(warehouse.outputs)}
     filesystem.write_text(spark, manifest, json.dumps(outcome, indent=2))
+    log.info("Wrote %d outputs to %s", len(warehouse.outputs), output_folder)
     return warehouse
 
 

@@ -17,6 +17,9 @@ from starmart.sources.formats import write_csv
 
 QUALITY_REPORT = "data_quality_checks"
 
+# Makes a caller's own checks from the star's tables by name.
+ExtraChecks = Callable[[Mapping[str, DataFrame]], Sequence[Check]]
+
 
 def standard_checks(star: Mapping[str, DataFrame]) -> list[Check | None]:
     """The eleven checks in report order, with None for each that needs an absent table."""
@@ -49,9 +52,12 @@ def standard_checks(star: Mapping[str, DataFrame]) -> list[Check | None]:
     ]
 
 
-def quality_report(star: Mapping[str, DataFrame], extra_checks: Sequence[Check] = ()) -> DataFrame:
+def quality_report(
+    star: Mapping[str, DataFrame], extra_checks: ExtraChecks | None = None
+) -> DataFrame:
     """Run the standard checks, then the caller's own."""
-    return run_checks([*standard_checks(star), *extra_checks])
+    own = extra_checks(star) if extra_checks else ()
+    return run_checks([*standard_checks(star), *own])
 
 
 def write_quality_report(report: DataFrame, folder: str) -> DataFrame:

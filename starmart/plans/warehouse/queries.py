@@ -1,11 +1,8 @@
 """The warehouse's tables and reports, each straight from a folder of landed extracts."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import DateRange
-from starmart.operators.checks import Check
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import build, dimensions, facts, quality, receipts, reports
@@ -121,7 +118,10 @@ def publish_tables(spark: SparkSession, folder: str, output: str | None = None)
 
 
 def quality_report(
-    spark: SparkSession, folder: str, output: str | None = None, extra_checks: Sequence[Check] = ()
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    extra_checks: quality.ExtraChecks | None = None,
 ) -> DataFrame:
     """Check the star, write the outcome as CSV and return it."""
     star = build.build_star(Extracts.from_parquet(spark, folder))

@@ -1,6 +1,7 @@
 """A Parquet table that is kept between runs and changed a few partitions at a time."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 from starmart.runtime import filesystem
 from starmart.runtime.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _PART = "part"
 _BROADCAST_ROWS = 1_000_000
 
@@ -88,6 +91,7 @@ class StoredTable:
         batch = previous.batch if batch is None else batch
         version = _Version(number, batch, kept | written, rows.schema.jsonValue())
         filesystem.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
+        log.info("Version %d of %s rewrote %s", number, self.folder, sorted(written))
 
     def merge(
         self,

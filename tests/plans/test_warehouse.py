@@ -139,11 +139,21 @@ def test_the_command_line_runs_a_query_for_a_year(spark, odd, out):
 
 def test_a_caller_can_add_checks(spark, empty, out):
     own = Check("scores are small", spark.range(5), F.max("id") < 3)
-    report = queries.quality_report(spark, empty, str(out), [own])
+    report = queries.quality_report(spark, empty, str(out), lambda _: [own])
     assert rows(report) == [(1, "dim_date not empty", False), (12, "scores are small", False)]
     assert csv_lines(out, "data_quality_checks")[-1] == "scores are small,false"
 
 
+def test_a_callers_checks_see_the_published_tables(spark, deliver, out, caplog):
+    def own_checks(star):
+        return [Check("two statuses", star["dim_status"], F.max("status_key") == 2)]
+
+    extracts = Extracts.from_csv(spark, deliver([STATUSES]))
+    warehouse = build.build_warehouse(extracts, str(out), extra_checks=own_checks)
+    assert rows(warehouse.checks)[-1] == ("two statuses", True)
+    assert SESSIONS in caplog.text
+
+
 def test_one_month_gives_neither_a_monthly_report_nor_a_forecast(spark):
     star = build_star(
         extracts_of(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import left_enrich
+from starmart.operators.skew import salted_lookup
 from starmart.runtime.workspace import stage_as_table
 
 
@@ -57,17 +58,17 @@ def components_by_shared_value(holdings: DataFrame, node: str, value: str) -> Da
     its lowest hub, and only nodes with several hubs give edges, between those hubs. A value with
     millions of holders is therefore a single node to `connected_components`.
     """
-    holdings = stage_as_table(holdings, "holdings")
+    holdings = stage_as_table(holdings.distinct(), "holdings")
     shared = (
         holdings.groupBy(value)
         .agg(F.min(node).alias("hub"), F.max(node).alias("_highest"))
         .where(F.col("hub") < F.col("_highest"))
     )
-    linked = left_enrich(holdings, shared, value, nulls_match=False).select(node, "hub").dropna()
+    linked = salted_lookup(holdings, shared, value, "inner").select(node, "hub")
     hubs = stage_as_table(linked.distinct(), "hubs")
 
     anchors = hubs.groupBy(node).agg(F.min("hub").alias("anchor"), F.count("*").alias("_hubs"))
-    bridges = left_enrich(hubs, anchors.where(F.col("_hubs") > 1), node).select("hub", "anchor")
-    merged = connected_components(bridges.dropna()).withColumnRenamed("node", "anchor")
+    bridges = salted_lookup(hubs, anchors.where(F.col("_hubs") > 1), node, "inner")
+    merged = connected_components(bridges.select("hub", "anchor")).toDF("anchor", "component")
     component = F.coalesce("component", "anchor").alias("component")
-    return left_enrich(anchors, merged, "anchor").select(node, component)
+    return salted_lookup(anchors, merged, "anchor").select(node, component)

@@ -73,7 +73,7 @@ def daily_peak_overlap(spans: DataFrame) -> DataFrame:
 
     A running count over all starts and ends would need them in one task. Instead each stretch of
     time is summarized by its net change and its peak above the level it begins with. Instants fold
-    into hours and hours into days, and only the days are added up in one place.
+    into minutes and minutes into days, and only the days are added up in one place.
     """
 
     def event(at: str, started: int, net: int) -> Column:
@@ -87,7 +87,8 @@ def daily_peak_overlap(spans: DataFrame) -> DataFrame:
         .agg(F.sum("started").alias("started"), F.sum("net").alias("net"))
         .withColumns({"peak": F.when(F.col("started") > 0, F.col("net")), "peak_at": F.col("at")})
     )
-    days = _fold(_fold(instants, hour_number("at")), F.to_date("at"))
+    minutes = _fold(instants, hour_number("at") * 60 + F.minute("at"))
+    days = _fold(minutes, F.to_date("at"))
     return (
         _add_carry(days)
         .where(F.col("started") > 0)

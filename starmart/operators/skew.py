@@ -1,24 +1,32 @@
 """Work on tables in which a few keys can hold a large share of the rows.
 
-Only as many keys as there are shuffle partitions are treated as hot. Every other key has less than
-one task's even share of the rows, and takes the ordinary way to the same exact result.
+Hot keys are counted exactly, and there are never more of them than shuffle partitions. They only
+take another way to the same result as all other keys.
 """
 
 from collections.abc import Callable
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import left_enrich
 from starmart.runtime.session import shuffle_partitions
+from starmart.runtime.sizing import is_small
 
-HOT_ROWS = 10_000
-TILE_ROWS = 1_000
+HOT_ROWS = 1_000
+BROADCAST_BYTES = 8 << 20
 
 
-def _heaviest(sizes: DataFrame, key: str, rows: Column, more_than: int) -> DataFrame:
-    heavy = sizes.where(rows > more_than).orderBy(rows.desc(), key)
-    return heavy.limit(shuffle_partitions(sizes.sparkSession))
+def _hot_key_test(table: DataFrame, key: str, hot_rows: int) -> Column | None:
+    """Whether a key has over `hot_rows` rows and over one task's even share; None if no key has."""
+    even_share = table.agg(F.count("*") / shuffle_partitions(table.sparkSession)).scalar()
+    sizes = table.groupBy(key).count()
+    hot = dict(sizes.where(F.col("count") > F.greatest(even_share, F.lit(hot_rows))).collect())
+    if not hot:
+        return None
+    values = [value for value in hot if value is not None]
+    return F.when(F.col(key).isNull(), None in hot).otherwise(F.col(key).isin(values))
 
 
 def per_key(
@@ -29,16 +37,40 @@ def per_key(
     Ordinary keys are brought together once, after which no step needs a shuffle. Hot keys go
     through the steps' own shuffles, which spread them by the finer columns.
     """
-    hot = _heaviest(table.groupBy(key).count(), key, F.col("count"), hot_rows).collect()
-    if not hot:
+    is_hot = _hot_key_test(table, key, hot_rows)
+    if is_hot is None:
         return steps(table.repartition(key))
-    values = [row[key] for row in hot if row[key] is not None]
-    is_hot = F.col(key).isNull() | F.col(key).isin(values)
     return steps(table.where(~is_hot).repartition(key)).union(steps(table.where(is_hot)))
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str,
+    how: Literal["left", "inner"] = "left",
+    hot_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Join rows with hot keys to a table with few rows per key. Null keys match nothing.
+
+    Adaptive execution measures skew in bytes, and so overlooks a flood of copies of one row, which
+    compress to almost nothing. Unless the table's files are small enough for a broadcast, the rows
+    of a hot key stay as spread out as they came, and its matches are copied to each of the parts.
+    """
+    matches = table.where(F.col(on).isNotNull())
+    same_key = F.col(on) == F.col("_match")
+    if is_small(table, BROADCAST_BYTES):
+        matches = F.broadcast(matches)
+    elif (is_hot := _hot_key_test(rows, on, hot_rows)) is not None:
+        salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        matches = matches.withColumn("_copy", F.explode(F.sequence(F.lit(0), salts - 1)))
+        same_key &= F.col("_salt") == F.col("_copy")
+    joined = rows.join(matches.withColumnRenamed(on, "_match"), same_key, how)
+    return joined.drop("_match", "_salt", "_copy")
+
+
 def tiled_left_join(
-    left: DataFrame, right: DataFrame, on: str, row_ids: tuple[str, str], tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, on: str, row_ids: tuple[str, str], tile_rows: int = HOT_ROWS
 ) -> DataFrame:
     """The result of `left_enrich`, for large tables in which a key can be hot on either side.
 
@@ -51,7 +83,9 @@ def tiled_left_join(
     sizes = sides.groupBy(on).agg(
         F.count_if("_left").alias("_down"), F.count_if(~F.col("_left")).alias("_across")
     )
-    hot_keys = _heaviest(sizes, on, F.greatest("_down", "_across"), tile_rows)
+    # A key outside the heaviest has less than one task's even share of the rows.
+    weight = F.greatest("_down", "_across")
+    hot_keys = sizes.where(weight > tile_rows).orderBy(weight.desc(), on).limit(partitions)
     hot_keys = F.broadcast(hot_keys.withColumn("_right_is_cut", F.col("_across") > tile_rows))
 
     def slices(axis: str) -> Column:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import named, null_if_missing
+from starmart.functions.text import null_if_missing
 from starmart.operators.joins import key_membership
 from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.skew import salted_lookup
 from starmart.operators.versions import distinct_rows
 from starmart.runtime.sizing import broadcast_if_small
 from starmart.runtime.workspace import stage_as_table
@@ -26,10 +27,11 @@ def flag_user(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     enough to broadcast, and the rows themselves are then never shuffled.
     """
     players, holders = (table.select("user_id").dropna().distinct() for table in (rows, accounts))
-    strangers = stage_as_table(players.join(holders, "user_id", "left_anti"), "unknown-users")
-    marked = rows.join(strangers.withColumn("_stranger", F.lit(True)), "user_id", "left")
+    unknown = players.join(holders, "user_id", "left_anti")
+    strangers = stage_as_table(unknown.hint("rebalance", "user_id"), "unknown-users")
+    marked = salted_lookup(rows, strangers.withColumn("_stranger", F.lit(True)), "user_id")
     found = F.col("user_id").isNotNull() & F.col("_stranger").isNull()
-    return marked.select(*map(named, rows.columns), found.alias("user_found"))
+    return marked.withColumn("user_found", found).drop("_stranger")
 
 
 def flag_sessions(

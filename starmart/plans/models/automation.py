@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label, month_start
-from starmart.operators.joins import left_enrich
+from starmart.operators.skew import salted_lookup
 from starmart.plans.conformed import counted_sessions, player_sessions
 from starmart.runtime.workspace import stage_as_table
 
@@ -75,7 +75,7 @@ def _address_signal(accounts: DataFrame) -> DataFrame:
     used = accounts.select("user_id", "ip_address").dropna().distinct()
     others = used.groupBy("ip_address").agg((F.count("*") - 1).alias("others"))
     return (
-        left_enrich(used, others, "ip_address")
+        salted_lookup(used, others, "ip_address")
         .groupBy("user_id")
         .agg(_saturating(F.max("others"), _HALF_SHARING_ACCOUNTS).alias("address_sharing"))
     )

@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import left_enrich
+from starmart.operators.skew import salted_lookup
 from starmart.plans.conformed import distinct_periods
 from starmart.plans.subscriptions.lifecycle import plan_moves
-from starmart.runtime.workspace import materialize
+from starmart.runtime.workspace import stage_as_table
 
 PLACES = 3
 
@@ -43,7 +43,7 @@ def likely_successors(history: DataFrame, places: int = PLACES) -> DataFrame:
 
 def next_plans(subscriptions: DataFrame, as_of: date, places: int = PLACES) -> DataFrame:
     """Recommend plans to each registration from its latest one, beside the plan it took next."""
-    periods = materialize(distinct_periods(subscriptions))
+    periods = stage_as_table(distinct_periods(subscriptions), "periods")
     past, period = F.col("start_date") < F.lit(as_of), F.struct("start_date", "plan_id")
     holders = (
         periods.groupBy("user_registration_id")
@@ -53,7 +53,7 @@ def next_plans(subscriptions: DataFrame, as_of: date, places: int = PLACES) -> D
         )
         .where(F.col("from_plan_id").isNotNull())
     )
-    successors = likely_successors(periods.where(past), places)
-    return left_enrich(holders, successors, "from_plan_id").select(
+    successors = stage_as_table(likely_successors(periods.where(past), places), "successors")
+    return salted_lookup(holders, successors, "from_plan_id").select(
         "user_registration_id", "place", F.col("to_plan_id").alias("plan_id"), "next_plan_id"
     )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import ascii_lower
 from starmart.operators.components import components_by_shared_value
-from starmart.operators.joins import left_enrich, rows_with_key
+from starmart.operators.joins import rows_with_key
+from starmart.operators.skew import salted_lookup
 from starmart.plans.conformed import with_owners, with_payment_methods
+from starmart.runtime.workspace import stage_as_table
 
 CARD = "CARD"
 
@@ -37,12 +39,14 @@ def linked_accounts(
     Links chain over any number of steps, but only through users who have an account. Emails are
     compared without outer spaces or ASCII case, and cards exactly.
     """
-    registered = _emails(registrations).union(_cards(registrations, subscriptions, payment_details))
-    held = _emails(accounts).union(rows_with_key(registered, accounts, "user_id"))
-    members = components_by_shared_value(held, "user_id", "identifier").toDF("user_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
     users = accounts.select("user_id").dropna().distinct()
-    return users.join(left_enrich(members, sizes, "group_id"), "user_id", "left").select(
+    registered_emails = salted_lookup(_emails(registrations), users, "user_id", "inner")
+    cards = rows_with_key(_cards(registrations, subscriptions, payment_details), users, "user_id")
+    held = _emails(accounts).union(registered_emails).union(cards)
+    components = components_by_shared_value(held, "user_id", "identifier")
+    members = stage_as_table(components.toDF("user_id", "group_id"), "members")
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    return users.join(salted_lookup(members, sizes, "group_id"), "user_id", "left").select(
         "user_id",
         F.coalesce("group_id", "user_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.text import ascii_lower, local_part
 from starmart.operators.joins import left_enrich, suffix_clashes
 from starmart.operators.sequences import collapse_runs
-from starmart.operators.skew import per_key, tiled_left_join
+from starmart.operators.skew import per_key, salted_lookup, tiled_left_join
 from starmart.operators.versions import LINE_NO, latest_versions
 from starmart.plans.conformed import registration_owners, with_plan_terms
 from starmart.plans.warehouse.dimensions import PROFILE_COLUMNS
@@ -72,8 +72,8 @@ def payments_with_user_key(
     """Each subscription row with its cost, its registration's owner and their highest user key."""
     user_keys = dim_user.groupBy("user_id").agg(F.max("user_key").alias("user_key"))
     owners = left_enrich(registration_owners(registrations), user_keys, "user_id")
-    priced = with_plan_terms(subscriptions, plans)
-    return left_enrich(priced, owners, "user_registration_id").select(
+    owned = salted_lookup(subscriptions, owners, "user_registration_id")
+    return with_plan_terms(owned, plans).select(
         F.col("user_registration_id").alias("user_registration_key"),
         "plan_id",
         "start_date",

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import left_enrich, rows_with_key
+from starmart.operators.joins import left_enrich
+from starmart.operators.skew import salted_lookup
 from starmart.plans.conformed import registration_owners, with_owners
 from starmart.runtime.parallel import run_together
 from starmart.sources.extracts import Extracts
@@ -31,6 +32,10 @@ def is_picked(user_id: Column, share: float, seed: int) -> Column:
     return user_id.isNotNull() & (draw < share)
 
 
+def _linked_to(parent: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    return salted_lookup(rows, parent.select(key).distinct(), key, "inner")
+
+
 def write_user_sample(
     extracts: Extracts, folder: str, share: float = SAMPLE_SHARE, seed: int = SAMPLE_SEED
 ) -> dict[str, DataFrame]:
@@ -47,13 +52,13 @@ def write_user_sample(
 
     def of_picked_users(table: DataFrame) -> DataFrame:
         # The draw thins the table at the scan; the join then only drops ids without an account.
-        return rows_with_key(table.where(picked), accounts[ACCOUNTS], "user_id")
+        return _linked_to(accounts[ACCOUNTS], table.where(picked), "user_id")
 
     def write_own_rows(name: str) -> dict[str, DataFrame]:
         return write(name, of_picked_users(extracts.raw(name)))
 
     def write_linked(name: str, parent: DataFrame, key: str) -> dict[str, DataFrame]:
-        return write(name, rows_with_key(extracts.raw(name), parent, key))
+        return write(name, _linked_to(parent, extracts.raw(name), key))
 
     def write_purchases() -> dict[str, DataFrame]:
         owned = of_picked_users(registration_owners(extracts.raw(REGISTRATIONS)))
@@ -71,7 +76,8 @@ def write_user_sample(
 
 def rows_per_user(sample: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each extract belong to each user. A shared payment line counts for each."""
-    subscriptions = with_owners(sample[SUBSCRIPTIONS], sample[REGISTRATIONS])
+    purchases = sample[SUBSCRIPTIONS].groupBy("user_registration_id", "payment_detail_id").count()
+    subscriptions = with_owners(purchases, sample[REGISTRATIONS])
     lines = sample[PAYMENT_DETAILS].groupBy("payment_detail_id").agg(F.count("*").alias("lines"))
     methods = subscriptions.select("user_id", "payment_detail_id").distinct()
     one = F.lit(1)
@@ -79,7 +85,7 @@ def rows_per_user(sample: Mapping[str, DataFrame]) -> DataFrame:
         "account_rows": (sample[ACCOUNTS], one),
         "registration_rows": (sample[REGISTRATIONS], one),
         "session_rows": (sample[SESSIONS], one),
-        "plan_rows": (subscriptions, one),
+        "plan_rows": (subscriptions, F.col("count")),
         "payment_rows": (left_enrich(methods, lines, "payment_detail_id"), F.col("lines")),
     }
     parts = [table.select("user_id", count.alias(name)) for name, (table, count) in counted.items()]

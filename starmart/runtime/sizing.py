@@ -1,4 +1,4 @@
-"""Size checks for code lists, which are tiny in practice but are never assumed to be."""
+"""Size checks for tables that are tiny in practice but are never assumed to be."""
 
 from urllib.parse import unquote
 
@@ -11,16 +11,17 @@ SMALL_FILE_COUNT = 32
 SMALL_BYTES = 1 << 20
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether the files behind a table add up to at most a mebibyte. No job runs.
+def is_small(table: DataFrame, limit: int | None = None) -> bool:
+    """Whether the files behind a table add up to at most `limit` bytes, by default a mebibyte.
 
-    Meant for tables computed from files alone. A table without files has no known size and does
-    not count as small.
+    No job runs. Meant for tables computed from files alone; a table without files has no known
+    size and does not count as small.
     """
     files = table.inputFiles()
     if not 0 < len(files) <= SMALL_FILE_COUNT:
         return False
-    return sum(total_bytes(table.sparkSession, unquote(uri)) for uri in files) <= SMALL_BYTES
+    size = sum(total_bytes(table.sparkSession, unquote(uri)) for uri in files)
+    return size <= (SMALL_BYTES if limit is None else limit)
 
 
 def unsplit_if_small(table: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import per_key, tiled_left_join
+from starmart.operators.skew import per_key, salted_lookup, tiled_left_join
 from tests.support.compare import in_order, rows, sorted_rows
 from tests.support.frames import frame, settings
+from tests.support.plans import AS_IF_LARGE
 
 
 @pytest.mark.parametrize(("tile_rows", "partitions"), [(1, 2), (1, 40), (4, 8), (1000, 8)])
@@ -35,6 +37,29 @@ def test_a_tiled_join_spreads_one_key_over_tasks(spark, left_rows, right_rows):
     assert max(loads) < sum(loads) / 5
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_a_salted_lookup_equals_a_dictionary(spark, how, hot_rows):
+    draw = random.Random(0)
+    keys = [draw.choice([None, 1, 99, draw.randrange(20)]) for _ in range(200)]
+    labels = {key: f"label {key}" for key in range(10)}
+    expected = [(key, labels.get(key)) for key in keys if how == "left" or key in labels]
+    table = frame(spark, "key int, label string", [*labels.items(), (None, "never found")])
+    found = salted_lookup(frame(spark, "key int", zip(keys)), table, "key", how, hot_rows)
+    assert sorted_rows(found) == in_order(expected)
+
+
+@pytest.mark.parametrize("copied_key", [7, None])
+def test_a_salted_lookup_spreads_copies_of_one_row_over_tasks(spark, copied_key):
+    key = F.when(F.col("id") % 3 == 0, copied_key).otherwise(F.col("id"))
+    delivered = spark.range(30_000, numPartitions=16).select(key.alias("key"))
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        found = salted_lookup(delivered, spark.range(99).withColumn("key", F.col("id")), "key")
+        tasks = [task for *_, task in rows(found.withColumn("task", F.spark_partition_id()))]
+    assert len(tasks) == 30_000
+    assert max(Counter(tasks).values()) < 30_000 / 8
+
+
 @pytest.mark.parametrize("hot_rows", [0, 30, 1000])
 def test_work_per_key_is_the_same_whichever_keys_are_hot(spark, hot_rows):
     def busiest_day(table):

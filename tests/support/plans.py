@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 
 from tests.support.frames import settings
 
-# Without these, Spark broadcasts tables of test size and sees no partition as skewed.
+# Without these, Spark broadcasts tables of test size, merges their partitions and sees no skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "32",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
 

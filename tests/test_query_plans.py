@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import QUERIES
+from starmart.operators import skew
 from starmart.operators.joins import rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
 from starmart.plans.intake.screening import flag_user
@@ -80,7 +81,6 @@ def lines(spark):
         ("user_registration_id", with_owners),
         ("payment_detail_id", lambda *tables: with_payment_methods(*tables, "payment_method_code")),
         ("user_id", lambda *tables: rows_with_key(*tables, "user_id")),
-        ("user_id", flag_user),
     ],
 )
 def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, lines, key, lookup):
@@ -92,6 +92,16 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, lines, key,
         assert "skew=true" in physical_plan(found)
 
 
+def test_screening_spreads_a_hot_user_when_many_users_are_unknown(spark, lines, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    user = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("user_id")
+    with settings(spark, AS_IF_LARGE):
+        flagged = flag_user(spark.range(60_000, numPartitions=16).select(user), lines)
+        found = flagged.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert found.user_found.sum() == 40_000
+    assert found.task.value_counts().max() < 60_000 / 5
+
+
 def test_sessions_are_screened_in_place_when_few_users_are_unknown(spark, lines):
     flagged = flag_user(spark.range(30_010).toDF("user_id"), lines)
     assert not re.search(r"\bExchange", physical_plan(flagged))

@@ -58,7 +58,7 @@ def components_by_shared_value(holdings: DataFrame, node: str, value: str) -> Da
     its lowest hub, and only nodes with several hubs give edges, between those hubs. A value with
     millions of holders is therefore a single node to `connected_components`.
     """
-    holdings = stage_as_table(holdings.distinct(), "holdings")
+    holdings = stage_as_table(holdings.dropna().distinct(), "holdings")
     shared = (
         holdings.groupBy(value)
         .agg(F.min(node).alias("hub"), F.max(node).alias("_highest"))

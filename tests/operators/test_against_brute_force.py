@@ -159,9 +159,9 @@ def test_components_of_shared_values(spark, draw):
     holdings = [
         *((node, -1) for node in range(100, 200)),
         *((draw.randrange(130), draw.randrange(90)) for _ in range(160)),
-        *[(500, -2), (500, -2), (501, None), (502, None)],
+        *[(500, -2), (500, -2), (501, None), (502, None), (None, -1), (None, -2)],
     ]
-    holders = by_first((value, node) for node, value in set(holdings) if value is not None)
+    holders = by_first(pair[::-1] for pair in set(holdings) if None not in pair)
     shared = [[node for (node,) in nodes] for nodes in holders.values() if len(nodes) > 1]
     table = frame(spark, "holder int, value int", holdings)
     found = components_by_shared_value(table, "holder", "value")

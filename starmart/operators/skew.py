@@ -20,8 +20,9 @@ BROADCAST_BYTES = 8 << 20
 
 def _hot_key_test(table: DataFrame, key: str, hot_rows: int) -> Column | None:
     """Whether a key has over `hot_rows` rows and over one task's even share; None if no key has."""
-    even_share = table.agg(F.count("*") / shuffle_partitions(table.sparkSession)).scalar()
     sizes = table.groupBy(key).count()
+    # The total comes from the same shuffled counts, so the table is computed once.
+    even_share = sizes.agg(F.sum("count") / shuffle_partitions(table.sparkSession)).scalar()
     hot = dict(sizes.where(F.col("count") > F.greatest(even_share, F.lit(hot_rows))).collect())
     if not hot:
         return None

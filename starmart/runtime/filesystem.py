@@ -56,6 +56,20 @@ def largest_file_bytes(spark: SparkSession, path: str) -> int:
     return files.agg({"length": "max"}).first()[0] or 0
 
 
+def unpacked_size(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Upper bounds on the rows and uncompressed bytes of a Parquet or plain CSV file, else None."""
+    if path.endswith(".csv"):
+        size = total_bytes(spark, path)
+        return size // len("x\n"), size
+    if not path.endswith(".parquet"):
+        return None
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, path)[1])
+    groups = footer.getBlocks()
+    groups = [groups.get(place) for place in range(groups.size())]
+    return sum(g.getRowCount() for g in groups), sum(g.getTotalByteSize() for g in groups)
+
+
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a new folder with a unique name. It alone is removed when the application ends."""
     path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

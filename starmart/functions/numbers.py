@@ -10,6 +10,7 @@ MONEY_TOTAL = "decimal(28,2)"
 NEGLIGIBLE = 1e-6
 
 _INTEGER_TEXT = r"\A *[+-]?\d+ *\z"
+_WHOLE_TEXT = r"\A *[+-]?\d+(?:\.0+)? *\z"
 _DECIMAL_TEXT = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 
 
@@ -18,12 +19,22 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """As `parse_integer`, also with zero decimals, as tools that hold ids as floats write them."""
+    return F.when(text.rlike(_WHOLE_TEXT), F.substring_index(text, ".", 1).try_cast("bigint"))
+
+
+def is_decimal(text: Column) -> Column:
+    """Whether text is a decimal number; sign, point and exponent are allowed."""
+    return text.rlike(_DECIMAL_TEXT)
+
+
 def parse_money(text: Column) -> Column:
     """A decimal number at two places, halves away from zero; null if it is none or too large."""
     # Vanishing amounts skip the decimal cast, whose cost grows with the exponent.
     vanishing = F.abs(text.try_cast("double")) < 0.001
     amount = F.when(vanishing, F.lit(0).cast(MONEY)).otherwise(text.try_cast(MONEY))
-    return F.when(text.rlike(_DECIMAL_TEXT), amount)
+    return F.when(is_decimal(text), amount)
 
 
 def sum_money(amount: Column | str) -> Column:

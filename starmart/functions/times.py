@@ -4,6 +4,7 @@ Time text is `yyyy-MM-dd`, alone or followed by `T` or a space, `HH:mm:ss`, up t
 an offset. It is read as the wall clock: 23:30 on 31 December stays in December at any offset.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -51,6 +52,15 @@ def parse_wall_clock(text: Column) -> Column:
     return F.regexp_substr(in_range, F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
+def restate_as_time_text(text: Column, formats: Sequence[str]) -> Column:
+    """Rewrite a wall clock in one of some Spark patterns as time text; leave other text alone."""
+    # Read as UTC, a wall clock is untouched by the session's time zone.
+    in_utc = F.concat(F.trim(text), F.lit(" Z"))
+    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form} X")) for form in formats))
+    since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.coalesce((F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).cast("string"), text)
+
+
 def offset_minutes(text: Column) -> Column:
     """The minutes by which well-formed time text is ahead of UTC; null if it has no offset."""
     tail = F.substring(F.rtrim(text), -6, 6)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import times
-from starmart.functions.numbers import parse_integer, parse_money
+from starmart.functions.numbers import parse_integer, parse_money, parse_whole_number
 from starmart.functions.plan_types import PLAN_TYPE_KEYWORDS, plan_type
 from starmart.functions.text import MISSING_MARKERS, mask_email, named, quoted
+from starmart.functions.value_types import fitting_types, narrowest_type
 from starmart.operators.columns import evaluate_once, present
 
 
@@ -55,6 +56,12 @@ def coerce_dates(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return _coerce_times(table, names, "date", times.parse_date)
 
 
+def restate_times(table: DataFrame, names: Iterable[str], formats: Sequence[str]) -> DataFrame:
+    """Rewrite wall clocks in further formats as the time text that all other steps read."""
+    texts = [name for name in names if formats and name in text_columns(table)]
+    return _convert(table, texts, lambda text: times.restate_as_time_text(text, formats))
+
+
 def coerce_expiry(
     table: DataFrame, names: Iterable[str], pivot: int = times.CENTURY_PIVOT
 ) -> DataFrame:
@@ -68,9 +75,34 @@ def coerce_numeric(table: DataFrame, names: Iterable[str]) -> DataFrame:
     return _convert(table, names, lambda amount: parse_money(amount.cast("string")))
 
 
-def coerce_integers(table: DataFrame, names: Iterable[str]) -> DataFrame:
+def coerce_integers(
+    table: DataFrame, names: Iterable[str], parse: Callable[[Column], Column] = parse_integer
+) -> DataFrame:
     """Turn ids and counts that came as text into 64-bit integers."""
-    return _convert(table, [name for name in names if name in text_columns(table)], parse_integer)
+    return _convert(table, [name for name in names if name in text_columns(table)], parse)
+
+
+def coerce_key(table: DataFrame, name: str, table_name: str) -> DataFrame:
+    """Turn an id that came as text into an integer, and fail on one that is not a number.
+
+    This is for ids on which null matches null, where an unreadable one would get a wrong match.
+    """
+    if name not in text_columns(table):
+        return table
+    text = named(name)
+    problem = F.format_string(f"{table_name}.{name} holds '%s'; declare it as a text id", text)
+    unreadable = F.when(~text.isin(*MISSING_MARKERS), F.raise_error(problem))
+    return table.withColumn(name, F.coalesce(parse_whole_number(text), unreadable))
+
+
+def infer_types(table: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Give text columns the narrowest type that fits all their values, found in one scan."""
+    texts = [name for name in names if name in text_columns(table)]
+    if not texts:
+        return table
+    table = null_missing_markers(table, texts)
+    types = table.agg(*(narrowest_type(F.bit_and(fitting_types(named(n)))) for n in texts)).first()
+    return table.withColumns({n: named(n).cast(kind or "string") for n, kind in zip(texts, types)})
 
 
 def mask_emails(table: DataFrame, email: str = "email", masked: str = "email_masked") -> DataFrame:

@@ -50,12 +50,6 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
-def largest_file_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of the largest file in a folder. No content is read."""
-    files = spark.read.format("binaryFile").load(path)
-    return files.agg({"length": "max"}).first()[0] or 0
-
-
 def unpacked_size(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """Upper bounds on the rows and uncompressed bytes of a Parquet or plain CSV file, else None."""
     if path.endswith(".csv"):
@@ -79,6 +73,14 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
     return path
 
 
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    system, located = _resolve(spark, target)
+    system.mkdirs(located.getParent())
+    if system.exists(located) or not system.rename(_resolve(spark, path)[1], located):
+        raise OSError(f"cannot move {path} to {target}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _resolve(spark, path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange
+from starmart.functions.numbers import parse_whole_number
 from starmart.functions.times import text_dated_within
 from starmart.operators import cleaning
 from starmart.operators.columns import (
@@ -19,7 +20,9 @@ from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together
 from starmart.runtime.sizing import unsplit_if_small
-from starmart.sources.formats import number_lines, read_csv
+from starmart.sources.conventions import USUAL, Conventions
+from starmart.sources.csv_files import read_csv
+from starmart.sources.formats import number_lines
 from starmart.sources.layouts import (
     CODE_LISTS,
     LAYOUTS,
@@ -32,17 +35,29 @@ from starmart.sources.layouts import (
 )
 
 
-def land(name: str, table: DataFrame) -> DataFrame:
-    """Give a fresh scan the standard column names, typed ids and, where it counts, file order."""
+def land(name: str, table: DataFrame, conventions: Conventions = USUAL) -> DataFrame:
+    """Give a fresh scan the standard column names, typed ids and, where it counts, file order.
+
+    What the conventions declare is rewritten in the usual way, so no later step needs to know them.
+    """
     layout = LAYOUTS[name]
     table = normalize_columns(table)
     if LINE_NO in layout.columns and LINE_NO not in table.columns:
         table = number_lines(table)
     table = conform_columns(table, {own: (own, other) for own, other in layout.aliases.items()})
+    if conventions.missing_markers:
+        table = cleaning.null_missing_markers(table, markers=conventions.missing_markers)
+    timed = layout.of_kind(Kind.TIME, Kind.DATE, Kind.ARRIVAL)
+    table = cleaning.restate_times(table, timed, conventions.time_formats)
     for arrival in present(table, layout.of_kind(Kind.ARRIVAL)):
         if dict(table.dtypes)[arrival] != "timestamp_ntz":
             table = table.withColumn(arrival, F.col(arrival).try_cast("timestamp_ntz"))
-    table = cleaning.coerce_integers(table, layout.of_kind(Kind.INTEGER))
+    integers = [c for c in layout.of_kind(Kind.INTEGER) if c not in conventions.text_ids]
+    if layout.matched_id in integers:
+        table = cleaning.coerce_key(table, layout.matched_id, name)
+    table = cleaning.coerce_integers(table, integers, parse_whole_number)
+    if conventions.infer_types:
+        table = cleaning.infer_types(table, [c for c in table.columns if c not in layout.columns])
     return unsplit_if_small(table) if name in CODE_LISTS else table
 
 
@@ -64,6 +79,8 @@ def clean_sessions(landed: DataFrame) -> DataFrame:
     """Clean sessions, batch or streaming, adding the columns of `measure_durations`."""
     if START_MONTH in landed.columns:
         return landed.drop(START_MONTH)
+    if "start_datetime" not in landed.columns:
+        return clean(SESSIONS, landed)
     if "end_datetime" not in landed.columns:
         return evaluate_once(clean(SESSIONS, landed), "start_datetime")
     timed = cleaning.measure_durations(landed, "start_datetime", "end_datetime")
@@ -94,18 +111,28 @@ def locate(spark: SparkSession, folder: str, name: str, extension: str) -> str |
 class Extracts:
     """The extracts by name. Any of them can be absent, and each is opened when first needed."""
 
-    def __init__(self, spark: SparkSession, open_extract: Callable[[str], DataFrame | None]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        open_extract: Callable[[str], DataFrame | None],
+        conventions: Conventions = USUAL,
+    ):
         self.spark = spark
+        self.conventions = conventions
         self._open_extract = open_extract
         self._landed: dict[str, DataFrame | None] = {}
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables: Mapping[str, DataFrame]) -> "Extracts":
+    def from_tables(
+        cls, spark: SparkSession, tables: Mapping[str, DataFrame], conventions: Conventions = USUAL
+    ) -> "Extracts":
         """Extracts that are DataFrames already."""
-        return cls(spark, tables.get)
+        return cls(spark, tables.get, conventions)
 
     @classmethod
-    def from_parquet(cls, spark: SparkSession, folder: str) -> "Extracts":
+    def from_parquet(
+        cls, spark: SparkSession, folder: str, conventions: Conventions = USUAL
+    ) -> "Extracts":
         """A folder with a Parquet file or folder per extract, such as `user_plan.parquet`.
 
         The extracts can be as they were delivered, or a copy made by `write_prepared`.
@@ -115,24 +142,27 @@ class Extracts:
             path = locate(spark, folder, name, "parquet")
             return spark.read.parquet(path) if path else None
 
-        return cls(spark, open_extract)
+        return cls(spark, open_extract, conventions)
 
     @classmethod
     def from_csv(
-        cls, spark: SparkSession, folder: str, *, multiline: bool | None = None
+        cls, spark: SparkSession, folder: str, conventions: Conventions = USUAL
     ) -> "Extracts":
         """A folder with a CSV file or folder per extract, such as `user_plan.csv`; see `read_csv`.
 
-        All headers are read and checked now, so a bad delivery fails before anything is written.
+        Headers and records are checked now, so a malformed file fails before anything is published.
         """
 
         def open_extract(name: str) -> DataFrame | None:
             path = locate(spark, folder, name, "csv")
-            return read_csv(spark, path, multiline=multiline) if path else None
+            numbered = LINE_NO in LAYOUTS[name].columns
+            return read_csv(spark, path, numbered=numbered) if path else None
 
-        extracts = cls(spark, open_extract)
+        extracts = cls(spark, open_extract, conventions)
+        waived = () if conventions.sessions_need_start else (START_COLUMNS[SESSIONS],)
         for name in extracts.delivered():
-            require_columns(extracts.raw(name), LAYOUTS[name].required, name)
+            required = [column for column in LAYOUTS[name].required if column not in waived]
+            require_columns(extracts.raw(name), required, name)
         return extracts
 
     def open(self, names: Iterable[str]) -> "Extracts":
@@ -186,7 +216,7 @@ class Extracts:
     def _find(self, name: str) -> DataFrame | None:
         if name not in self._landed:
             opened = self._open_extract(name)
-            self._landed[name] = None if opened is None else land(name, opened)
+            self._landed[name] = None if opened is None else land(name, opened, self.conventions)
         return self._landed[name]
 
     def _starting(

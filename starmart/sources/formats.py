@@ -2,19 +2,16 @@
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from starmart.functions.text import named
-from starmart.operators.columns import normalize_names
 from starmart.operators.keys import number_in_file_order
 from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
-from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.sizing import is_small
 
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
-LARGE_FILE_BYTES = 32 << 20
 
 # Quotes are doubled, a backslash is plain text, and outer spaces belong to the value.
 _DIALECT = {
@@ -25,39 +22,6 @@ _DIALECT = {
 }
 
 
-def _is_worth_splitting(spark: SparkSession, path: str) -> bool:
-    """Whether one file is both large and more than a task's even share of all files."""
-    total = filesystem.total_bytes(spark, path)
-    limit = max(LARGE_FILE_BYTES, total / shuffle_partitions(spark))
-    return total > limit and filesystem.largest_file_bytes(spark, path) > limit
-
-
-def _has_records_across_lines(spark: SparkSession, path: str) -> bool:
-    line = F.col("value")
-    unclosed_quote = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    return not spark.read.text(path).where(unclosed_quote).isEmpty()
-
-
-def read_csv(spark: SparkSession, path: str, *, multiline: bool | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of them, as text columns with normalized header names.
-
-    Files in one folder must have the same header; one that differs fails the read, where Spark by
-    default would take its columns by position.
-
-    A file with line breaks inside quotes cannot be split between tasks. Unless `multiline` says
-    whether there are any, large files are searched for them first and are split if they have none.
-    """
-    if multiline is None:
-        multiline = not _is_worth_splitting(spark, path) or _has_records_across_lines(spark, path)
-    options = {**_DIALECT, "multiLine": multiline}
-    # Read as data, because Spark renames repeated header names and would hide a collision.
-    header = [name or "" for name in spark.read.options(**options).csv(path).first() or ()]
-    names = normalize_names(name or f"unnamed_{place}" for place, name in enumerate(header))
-    schema = StructType([StructField(name, StringType()) for name in header])
-    reader = spark.read.options(**options, header=True, enforceSchema=not all(header))
-    return reader.schema(schema).csv(path).toDF(*names)
-
-
 def number_lines(scan: DataFrame) -> DataFrame:
     """Put `line_no` first: each row's place in the files of a scan, taken in order of name."""
     return number_in_file_order(scan, LINE_NO, small=is_small(scan))
@@ -71,6 +35,12 @@ def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a folder made by `write_csv`. It has one line ending, and a file per writing task."""
+    reader = spark.read.options(**_DIALECT, header=True, multiLine=True)
+    return reader.schema(schema).csv(path, mode="FAILFAST")
+
+
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Replace a folder with CSV files that have headers, and return a typed read of them."""
     # A plain cast keeps microseconds, which the writer's own timestamp format would cut off.
@@ -78,8 +48,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     as_text = table.withColumns({name: named(name).cast("string") for name in times})
     _replacing(as_text, path).options(**_DIALECT, header=True).csv(path)
 
-    reader = table.sparkSession.read.options(**_DIALECT, header=True, multiLine=True)
-    written = reader.schema(as_text.schema).csv(path, mode="FAILFAST")
+    written = read_written_csv(table.sparkSession, path, as_text.schema)
     return written.withColumns({name: named(name).cast(kind) for name, kind in times.items()})
 
 

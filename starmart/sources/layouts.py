@@ -44,23 +44,22 @@ class Layout:
     """One extract. Columns that are not `required` may be absent, and unknown ones pass through.
 
     `line_no` is a row's place in its file and `received_at` the time it landed, on the UTC clock.
+    `matched_id` is the id, if any, on which a null matches the null of another extract.
     """
 
     columns: Mapping[str, Kind]
     required: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)
     other_names: tuple[str, ...] = ()
+    matched_id: str | None = None
 
     def of_kind(self, *kinds: Kind) -> list[str]:
         """The names of the columns of these kinds."""
         return [name for name, kind in self.columns.items() if kind in kinds]
 
-    @property
-    def landed_schema(self) -> str:
-        """The schema before cleaning, as DDL."""
-        return ", ".join(
-            f"{name} {_LANDED_TYPES.get(kind, 'string')}" for name, kind in self.columns.items()
-        )
+    def landed_type(self, column: str) -> str:
+        """A column's type before cleaning."""
+        return _LANDED_TYPES.get(self.columns[column], "string")
 
 
 def _code_list(code: str) -> dict[str, Kind]:
@@ -97,6 +96,7 @@ LAYOUTS = {
             "received_at": Kind.ARRIVAL,
         },
         required=("user_id",),
+        matched_id="user_id",
         other_names=("user",),
     ),
     REGISTRATIONS: Layout(
@@ -112,6 +112,7 @@ LAYOUTS = {
             "received_at": Kind.ARRIVAL,
         },
         required=("user_id",),
+        matched_id="user_id",
     ),
     SUBSCRIPTIONS: Layout(
         {
@@ -123,6 +124,7 @@ LAYOUTS = {
             "received_at": Kind.ARRIVAL,
         },
         required=("user_registration_id", "plan_id", "start_date"),
+        matched_id="plan_id",
     ),
     PAYMENT_DETAILS: Layout(
         {
@@ -143,6 +145,7 @@ LAYOUTS = {
         required=("plan_id", "payment_frequency_code", "cost_amount"),
         aliases={"payment_frequency_code": "frequency_code"},
         other_names=("plan",),
+        matched_id="plan_id",
     ),
     FREQUENCIES: Layout(
         _code_list("payment_frequency_code"),

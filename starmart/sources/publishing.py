@@ -1,13 +1,23 @@
 """Publishing tables and reports to an output folder."""
 
-from collections.abc import Mapping
+import json
+import logging
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together
 from starmart.sources.formats import write_csv, write_parquet
 
+log = logging.getLogger(__name__)
+
+LEDGER = "_ledger"
+RETIRED = "_retired"
+
 
 class Published(NamedTuple):
     """The two written copies of a table, each as a typed read of its files."""
@@ -49,3 +59,46 @@ def publish_tables(
 ) -> dict[str, Published]:
     """Write every table that has rows as Parquet and as CSV, replacing what is there."""
     return add_csv_copies(spark, store_tables(spark, tables, folder), folder)
+
+
+def output_files(tables: Iterable[str] = (), reports: Iterable[str] = ()) -> set[str]:
+    """The names under which tables and reports stand in an output folder."""
+    of_tables = {f"{name}.{kind}" for name in tables for kind in Published._fields}
+    return of_tables | {f"{name}.csv" for name in reports}
+
+
+def _ledger_entries(spark: SparkSession, folder: str) -> list[str]:
+    names = filesystem.list_names(spark, f"{folder}/{LEDGER}")
+    return [f"{folder}/{LEDGER}/{name}" for name in names if name.endswith(".json")]
+
+
+def _enter_in_ledger(spark: SparkSession, folder: str, owned: set[str]) -> None:
+    path = f"{folder}/{LEDGER}/{len(_ledger_entries(spark, folder)):08d}.json"
+    filesystem.create_text(spark, path, json.dumps(sorted(owned)))
+
+
+@contextmanager
+def replacing_outputs(
+    spark: SparkSession, folder: str, possible: set[str], *, whole_folder: bool = False
+) -> Iterator[set[str]]:
+    """Enclose a run that writes some of the `possible` files, and adds their names to the set.
+
+    Afterwards, those that only an earlier run wrote are moved under `_retired/`, so nothing stale
+    stands beside the new outputs and nothing is destroyed. With `whole_folder`, so are an earlier
+    run's other outputs. A ledger is written ahead of the run, so this also holds after a stop, and
+    a file that no run wrote is never touched.
+    """
+    entries = _ledger_entries(spark, folder)
+    owned = set(json.loads(filesystem.read_text(spark, entries[-1]))) if entries else set()
+    owned |= possible.difference(filesystem.list_names(spark, folder))
+    _enter_in_ledger(spark, folder, owned)
+
+    written: set[str] = set()
+    yield written
+
+    superseded = (owned if whole_folder else owned & possible) - written
+    archive = f"{folder}/{RETIRED}/{uuid.uuid4().hex}"
+    for name in sorted(superseded.intersection(filesystem.list_names(spark, folder))):
+        log.warning("Moving %s, which only an earlier run wrote, to %s", name, archive)
+        filesystem.move(spark, f"{folder}/{name}", f"{archive}/{name}")
+    _enter_in_ledger(spark, folder, (owned - superseded) | written)

@@ -7,8 +7,12 @@ records and fields are cut out with regular expressions, and columns are found b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import header_name
+from starmart.functions.csv_text import split_fields, unquote
+from starmart.functions.text import header_name, null_if_missing
+from starmart.functions.value_types import fitting_types, narrowest_type
 from starmart.operators.cleaning import coerce_integers, coerce_timestamps, null_missing_markers
+from starmart.operators.skew import salted_lookup
+from starmart.runtime.workspace import stage_as_table
 from starmart.sources.formats import ACCEPTED, write_screened
 from starmart.sources.layouts import LAYOUTS, SESSION_CONTENT, SESSIONS, Kind
 
@@ -30,21 +34,11 @@ _PLAIN_LINE = r'[^"\r\n]++(?=\r?\n)'
 _RECORD = rf"(?!\r?\n|\z|\A\ufeff)(?:{_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)"
 
 
-def _fields(record: Column) -> Column:
-    """A record's fields, still in their quotes."""
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
-
-
 def _with_header(files: DataFrame) -> DataFrame:
     """Add each file's normalized header `names` and `has_collision`."""
     header, names = F.col("_header"), F.col("names")
-    parsed = F.when(header != "", F.transform(_fields(header), lambda f: header_name(_unquote(f))))
+    fields = split_fields(header)
+    parsed = F.when(header != "", F.transform(fields, lambda field: header_name(unquote(field))))
     return (
         files.withColumn("_header", F.regexp_extract("csv_text", _RECORD, 0))
         .withColumn("names", parsed.otherwise(F.array()))
@@ -100,13 +94,13 @@ def parse_records(files: DataFrame) -> DataFrame:
         # A plain explode makes Spark test the array first, which cuts out all records twice more.
         .select("*", F.posexplode_outer("records").alias("record_no", "record"))
         .where(collides | (F.col("record_no") > 0))
-        .withColumn("fields", F.when(~collides, _fields(F.col("record"))))
+        .withColumn("fields", F.when(~collides, split_fields(F.col("record"))))
         .withColumn("reason", F.when(collides, COLLIDING_NAMES).when(too_long, TOO_MANY_FIELDS))
         .withColumns(values)
         .select(
             "file_name",
             F.when(~collides, F.col("record_no").cast("bigint")).alias("record_no"),
-            *(_unquote(F.col(name)).alias(name) for name in SESSION_CONTENT),
+            *(unquote(F.col(name)).alias(name) for name in SESSION_CONTENT),
             "reason",
             F.when(reason.isNotNull(), F.col("record")).alias("raw_text"),
         )
@@ -121,3 +115,32 @@ def load_session_files(files: DataFrame, folder: str) -> DataFrame:
     written = write_screened(parse_records(files), F.col("reason").isNull(), folder)
     sessions = written.where(F.col("outcome") == ACCEPTED)
     return sessions.select("file_name", "record_no", *SESSION_CONTENT)
+
+
+def column_types(files: DataFrame) -> DataFrame:
+    """Per readable file and column: its values and nulls, its type, and its type over all files.
+
+    Records with too many fields do not count, and a column without values has no type.
+    """
+    is_record, value, fitting = F.col("record_no") > 0, F.col("value"), F.col("fitting")
+    records = F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)
+    # The header goes along as record 0, so that a file without records keeps its columns.
+    per_file = (
+        _with_header(files)
+        .where(~F.col("has_collision"))
+        .select("file_name", "names", F.posexplode(records).alias("record_no", "record"))
+        .withColumn("fields", split_fields(F.col("record")))
+        .where(F.size("fields") <= F.size("names"))
+        .select("*", F.inline(F.arrays_zip("names", "fields")).alias("column_name", "field"))
+        .withColumn("value", F.when(is_record, null_if_missing(unquote(F.col("field")))))
+        .groupBy("file_name", "column_name")
+        .agg(
+            F.count(value).alias("value_count"),
+            F.count_if(is_record & value.isNull()).alias("null_count"),
+            F.bit_and(fitting_types(value)).alias("fitting"),
+        )
+    )
+    per_file = stage_as_table(per_file, "column-types")
+    common = narrowest_type(F.bit_and(fitting)).alias("common_type")
+    typed = per_file.withColumn("data_type", narrowest_type(fitting)).drop("fitting")
+    return salted_lookup(typed, per_file.groupBy("column_name").agg(common), "column_name")

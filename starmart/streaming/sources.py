@@ -1,19 +1,44 @@
 """Landed extracts as streams."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starmart.functions.text import named, quoted
+from starmart.operators.columns import normalize_names
 from starmart.runtime import filesystem
 from starmart.sources.extracts import locate
-from starmart.sources.layouts import LAYOUTS
+from starmart.sources.layouts import LAYOUTS, Layout
 
 FILES_PER_BATCH = 10_000
 
 
+def _columns_so_far(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the files that have arrived; none before the first file."""
+    try:
+        return spark.read.parquet(path).columns
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return []
+
+
+def _source_columns(layout: Layout, delivered: list[str]) -> dict[str, list[str]]:
+    """The names under which files can hold each column. An alias counts only in its absence."""
+    spelling = dict(zip(normalize_names(delivered), delivered))
+    sources = {own: [spelling.get(own, own)] for own in layout.columns}
+    for own, alias in layout.aliases.items():
+        if not {own, alias} <= spelling.keys():
+            sources[own].append(spelling.get(alias, alias))
+    return sources
+
+
 def stream_extract(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The extract's Parquet files, present and future, under its declared schema.
 
+    Columns are found under the same names and aliases as in a batch job.
     A backlog is worked off in batches of limited size, so a stop loses little work.
     """
     path = locate(spark, folder, name, "parquet")
@@ -23,5 +48,9 @@ def stream_extract(
         # A file source takes a folder or a pattern, so a single file is named as a pattern.
         parent, _, file_name = path.rpartition("/")
         path = f"{parent}/{{{file_name}}}"
-    reader = spark.readStream.schema(LAYOUTS[name].landed_schema)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    layout = LAYOUTS[name]
+    sources = _source_columns(layout, _columns_so_far(spark, path))
+    fields = [f"{quoted(s)} {layout.landed_type(own)}" for own in sources for s in sources[own]]
+    reader = spark.readStream.schema(", ".join(fields))
+    stream = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return stream.select(*(F.coalesce(*map(named, sources[own])).alias(own) for own in sources))

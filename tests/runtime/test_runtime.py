@@ -70,3 +70,13 @@ def test_a_failed_action_is_raised_after_the_others_end(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(3).count()))
     assert finished == [3]
+
+
+def test_few_stored_bytes_do_not_make_many_rows_small(spark, tmp_path):
+    spark.range(20_000_000).selectExpr("0 AS id").write.parquet(f"{tmp_path}/many")
+    spark.range(3).write.parquet(f"{tmp_path}/few")
+    many, few = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("many", "few"))
+    assert filesystem.total_bytes(spark, f"{tmp_path}/many") < sizing.SMALL_BYTES
+    assert sizing.is_small(few) and not sizing.is_small(many)
+    assert not sizing.is_small(few.union(spark.range(10**10)))
+    assert not sizing.is_small(few.selectExpr("explode(sequence(1, 10000000))"))

@@ -36,7 +36,7 @@ def test_csv_and_parquet_deliveries_clean_to_the_same_tables(spark, odd, tmp_pat
 
 
 def test_short_names_and_aliases_are_accepted_and_lines_are_numbered(spark, tmp_path):
-    text = "plan_id,frequency_code,cost_amount,extra\n2,M,1.999,NA\nx,Y,free,kept\n"
+    text = "plan_id,frequency_code,cost_amount,extra\n2,M,1.999,NA\nNULL,Y,free,kept\n"
     plans = from_texts(spark, tmp_path, plan=text).cleaned(PLANS)
     assert plans.columns == ["line_no", "plan_id", "payment_frequency_code", "cost_amount", "extra"]
     assert sorted_rows(plans) == [(1, 2, "M", Decimal("2.00"), None), (2, None, "Y", None, "kept")]

@@ -5,12 +5,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from starmart.operators.columns import SchemaError
-from starmart.sources import formats
-from starmart.sources.formats import number_lines, read_csv, write_screened
-from starmart.sources.publishing import publish_csv, publish_tables
-from tests.support.compare import assert_same_table, rows, sorted_rows
-from tests.support.frames import frame, settings
+from starmart.sources.formats import write_screened
+from starmart.sources.publishing import publish_csv, publish_tables, replacing_outputs
+from tests.support.compare import assert_same_table, sorted_rows
+from tests.support.frames import frame
 
 # Text that is hard on CSV, made up for the tests.
 AWKWARD_TEXTS = [
@@ -38,62 +36,6 @@ AWKWARD_TEXTS = [
 ]
 
 
-def csv_file(tmp_path, text: str, name: str = "table.csv") -> str:
-    (tmp_path / name).write_bytes(text.encode())
-    return str(tmp_path / name)
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_is_read_by_header_with_quoted_fields(spark, tmp_path, line_end):
-    lines = ['\ufeff User Id ,"Note"', '1,"a ""q"", b"', '2,""', '3,"two\nlines"', "4, c:\\", "5"]
-    table = read_csv(spark, csv_file(tmp_path, line_end.join(lines)))
-    assert table.columns == ["user_id", "note"]
-    assert [note for _, note in rows(table)] == ['a "q", b', None, "two\nlines", " c:\\", None]
-
-
-@pytest.mark.parametrize("header", ["id,id", "ID,id", "a b,a_b"])
-def test_colliding_header_names_are_rejected(spark, tmp_path, header):
-    with pytest.raises(SchemaError, match="collide"):
-        read_csv(spark, csv_file(tmp_path, f"{header}\n1,2\n"))
-
-
-def test_a_nameless_index_column_is_given_a_name(spark, tmp_path):
-    table = read_csv(spark, csv_file(tmp_path, ",id\n0,7\n"))
-    assert (table.columns, rows(table)) == (["unnamed_0", "id"], [("0", "7")])
-
-
-def test_files_with_another_column_order_fail_instead_of_being_misread(spark, tmp_path):
-    csv_file(tmp_path, "a,b\n1,2\n", "first.csv")
-    csv_file(tmp_path, "b,a\n2,1\n", "second.csv")
-    with pytest.raises(Py4JJavaError, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
-
-
-@pytest.mark.parametrize("lines_per_file", [50, 40_000])
-def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, lines_per_file):
-    for part in range(3):
-        places = range(part * lines_per_file + 1, (part + 1) * lines_per_file + 1)
-        text = "place,filler\n" + "".join(f"{place},filler\n" for place in places)
-        csv_file(tmp_path, text, f"part-{part}.csv")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(3 * lines_per_file)}):
-        numbered = number_lines(read_csv(spark, str(tmp_path), multiline=False))
-        assert numbered.where(F.col("line_no") == F.col("place")).count() == 3 * lines_per_file
-
-
-@pytest.mark.parametrize(("note", "is_split"), [('a ""q"", b', True), ("two\nlines", False)])
-def test_a_large_file_is_split_unless_records_span_lines(
-    spark, tmp_path, monkeypatch, note, is_split
-):
-    monkeypatch.setattr(formats, "LARGE_FILE_BYTES", 1000)
-    path = csv_file(tmp_path, "id,note\n" + "".join(f'{n},"{note}"\n' for n in range(500)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        read = rows(read_csv(spark, path).withColumn("task", F.spark_partition_id()))
-    ids, notes, tasks = zip(*read)
-    assert sorted(map(int, ids)) == list(range(500))
-    assert set(notes) == {note.replace('""', '"')}
-    assert (len(set(tasks)) > 1) == is_split
-
-
 def test_both_published_copies_read_back_unchanged(spark, tmp_path):
     values = (datetime(1677, 9, 22, 2, 30, 0, 1), date(2024, 2, 29), Decimal("-0.10"), 1 / 3, True)
     data = [(text, *values, text) for text in AWKWARD_TEXTS] + [(None,) * 7]
@@ -115,9 +57,10 @@ def test_empty_tables_are_skipped_but_empty_reports_are_written(spark, tmp_path)
 
 
 def test_a_write_error_stops_publishing(spark, tmp_path):
-    not_a_folder = csv_file(tmp_path, "")
+    not_a_folder = tmp_path / "file"
+    not_a_folder.touch()
     with pytest.raises(Py4JJavaError):
-        publish_tables(spark, {"table": spark.range(1)}, not_a_folder)
+        publish_tables(spark, {"table": spark.range(1)}, str(not_a_folder))
 
 
 def test_screening_puts_each_row_in_exactly_one_folder(spark, tmp_path):
@@ -125,3 +68,21 @@ def test_screening_puts_each_row_in_exactly_one_folder(spark, tmp_path):
     write_screened(table, F.col("ok"), str(tmp_path))
     for outcome, ids in {"accepted": [(1,)], "quarantine": [(2,), (3,)]}.items():
         assert sorted_rows(spark.read.parquet(f"{tmp_path}/outcome={outcome}").select("id")) == ids
+
+
+def test_only_what_an_earlier_run_wrote_is_retired_and_nothing_is_destroyed(spark, tmp_path):
+    def run(possible: set[str], *names: str, stops: bool = False) -> None:
+        with replacing_outputs(spark, str(tmp_path), possible) as written:
+            for name in names:
+                (tmp_path / name).write_text("output")
+            if stops:
+                raise InterruptedError
+            written.update(names)
+
+    (tmp_path / "theirs").write_text("not ours")
+    run({"report"}, "report")
+    with pytest.raises(InterruptedError):
+        run({"a", "b", "theirs"}, "a", "b", stops=True)
+    run({"a", "b", "theirs"}, "a")
+    assert sorted(path.name for path in tmp_path.glob("[a-z]*")) == ["a", "report", "theirs"]
+    assert [path.name for path in tmp_path.glob("_retired/*/*")] == ["b"]

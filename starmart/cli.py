@@ -4,13 +4,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import fields
 
 from starmart.catalog import QUERIES
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse.build import build_warehouse
 from starmart.plans.warehouse.receipts import control_totals
 from starmart.plans.warehouse.reports import headline_figures
+from starmart.plans.warehouse.tally import stored_tally
 from starmart.runtime.session import build_session
+from starmart.sources.conventions import Conventions
 from starmart.sources.extracts import Extracts
 
 _READERS = {"csv": Extracts.from_csv, "parquet": Extracts.from_parquet}
@@ -18,12 +21,14 @@ _READERS = {"csv": Extracts.from_csv, "parquet": Extracts.from_parquet}
 
 def _build(options: argparse.Namespace) -> None:
     spark = build_session()
-    extracts = _READERS[options.format](spark, options.input)
+    conventions = Conventions(**{f.name: getattr(options, f.name) for f in fields(Conventions)})
+    extracts = _READERS[options.format](spark, options.input, conventions)
     warehouse = build_warehouse(extracts, options.output, options.year, options.validate)
     control_totals(spark, warehouse.outputs).show(truncate=False)
     if warehouse.checks is not None:
         warehouse.checks.show(truncate=False)
-        headline_figures(warehouse.checks, warehouse.tables, options.year).show()
+        tally, payments = stored_tally(warehouse.tables), warehouse.tables.get("fact_payments")
+        headline_figures(warehouse.checks, options.year, tally, payments).show()
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -45,6 +50,21 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
+def _add_conventions(parser: argparse.ArgumentParser) -> None:
+    group = parser.add_argument_group("another system's export")
+    for flag, meaning in (
+        ("text-id", "an id column that holds text, such as plan_id"),
+        ("time-format", "a further time format, such as 'dd/MM/yyyy HH:mm'"),
+        ("missing-marker", "a further text that means no value"),
+    ):
+        plural = f"{flag.replace('-', '_')}s"
+        group.add_argument(f"--{flag}", dest=plural, action="append", default=[], help=meaning)
+    group.add_argument("--infer-types", action="store_true", help="of unknown columns")
+    group.add_argument(
+        "--allow-sessions-without-start", dest="sessions_need_start", action="store_false"
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -55,6 +75,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--format", choices=_READERS, default="csv", help="of the extracts")
     build.add_argument("--year", type=int, default=ANALYSIS_YEAR, help="year to report on")
     build.add_argument("--validate", action=argparse.BooleanOptionalAction, default=True)
+    _add_conventions(build)
     build.set_defaults(command=_build)
 
     run = commands.add_parser("run", help="run one query")

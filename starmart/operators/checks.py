@@ -50,25 +50,40 @@ def check_unique(name: str, table: DataFrame, column: str) -> Check:
     return Check(name, table, F.count("*") == F.count_distinct(F.struct(column)))
 
 
+def _rows(weight: str | None) -> Column:
+    return F.lit(1) if weight is None else F.col(weight)
+
+
 def check_coverage(
-    name: str, table: DataFrame, column: str, share: float = REQUIRED_SHARE
+    name: str,
+    table: DataFrame,
+    column: str,
+    share: float = REQUIRED_SHARE,
+    weight: str | None = None,
 ) -> Check:
-    """The column is filled in at least a share of all rows."""
+    """The column is filled in at least a share of all rows, each standing for `weight` rows."""
     if column not in table.columns:
         return check_column_present(name, table, column)
-    return Check(name, table, reaches_share(F.count(column), F.count("*"), share))
+    filled = F.sum(F.when(F.col(column).isNotNull(), _rows(weight)).otherwise(0))
+    return Check(name, table, reaches_share(filled, F.sum(_rows(weight)), share))
 
 
 def check_foreign_key(
-    name: str, fact: DataFrame, dim: DataFrame, key: str, share: float = REQUIRED_SHARE
+    name: str,
+    fact: DataFrame,
+    dim: DataFrame,
+    key: str,
+    share: float = REQUIRED_SHARE,
+    weight: str | None = None,
 ) -> Check:
     """At least a share of all fact rows has a key that is in the dimension; null keys have not.
 
-    The fact is counted per key before the join. The check is left out if either table is empty.
+    The fact is counted per key before the join, each row as `weight` rows. The check is left out
+    if either table is empty.
     """
     if key not in fact.columns or key not in dim.columns:
         return Check(name, fact, F.lit(False), reads_values=False)
-    uses = fact.groupBy(key).agg(F.count("*").alias("rows"))
+    uses = fact.groupBy(key).agg(F.sum(_rows(weight)).alias("rows"))
     marked = key_membership(uses, key, dim.select(key), "found", nulls_match=False)
     found = F.sum(F.col("rows") * F.col("found").cast("int"))
     applies = _has_rows() & dim.exists()

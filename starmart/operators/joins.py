@@ -25,9 +25,15 @@ def left_enrich(
 ) -> DataFrame:
     """Add the right table's other columns; a left row repeats once for each match."""
     right = right.withColumnRenamed(on, "_match")
-    if not nulls_match:
-        right = right.where(F.col("_match").isNotNull())
-    return left.join(right, named(on).eqNullSafe(F.col("_match")), "left").drop("_match")
+    if nulls_match:
+        return left.join(right, named(on).eqNullSafe(F.col("_match")), "left").drop("_match")
+
+    # Rows without a key can match nothing, so they stay as spread out as they came.
+    left = left.withColumn("_part", F.when(named(on).isNull(), F.spark_partition_id()).otherwise(0))
+    left_key = F.struct(named(on).alias("key"), F.col("_part").alias("part"))
+    right_key = F.struct(F.col("_match").alias("key"), F.lit(0).alias("part"))
+    keyed = right.where(F.col("_match").isNotNull())
+    return left.join(keyed, left_key == right_key, "left").drop("_match", "_part")
 
 
 def suffix_clashes(

@@ -2,7 +2,7 @@
 
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import dimensions, facts, quality, reports
+from starmart.plans.warehouse.tally import stored_tally
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together, run_together
 from starmart.runtime.workspace import materialize
+from starmart.sources.conventions import USUAL, Conventions
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import (
     ACCOUNTS,
@@ -29,25 +31,34 @@ from starmart.sources.layouts import (
 from starmart.sources.publishing import (
     Published,
     add_csv_copies,
+    output_files,
     publish_csv,
     publish_tables,
+    replacing_outputs,
     store_tables,
 )
 
 log = logging.getLogger(__name__)
 
 MANIFEST = "_outputs.json"
+STAR_TABLES = (
+    "dim_date",
+    "dim_channel",
+    "dim_status",
+    "fact_play_session",
+    "dim_plan",
+    "fact_subscription",
+    "fact_payments",
+    "dim_user",
+)
 
 Tables = dict[str, DataFrame]
+# What becomes of built tables: by default nothing, or else they are written and read back.
+Finish = Callable[[Tables], Tables]
 
 
-def session_tables(
-    extracts: Extracts, sessions: Callable[[Extracts], DataFrame] = Extracts.sessions
-) -> Tables:
-    """The session fact and its two code dimensions, as far as their extracts are there.
-
-    Reports that need no times or durations can pass a cheaper way to read the `sessions`.
-    """
+def session_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
+    """The session fact and its two code dimensions, as far as their extracts are there."""
     tables = {}
     if CHANNELS in extracts:
         tables["dim_channel"] = dimensions.dim_channel(extracts.cleaned(CHANNELS))
@@ -55,66 +66,92 @@ def session_tables(
         tables["dim_status"] = dimensions.dim_status(extracts.cleaned(STATUSES))
     if SESSIONS in extracts:
         tables["fact_play_session"] = facts.fact_play_session(
-            sessions(extracts), tables.get("dim_channel"), tables.get("dim_status")
+            extracts.sessions(), tables.get("dim_channel"), tables.get("dim_status")
         )
-    return tables
+    return finish(tables)
 
 
-def subscription_tables(extracts: Extracts) -> Tables:
-    """The two subscription facts and the plan dimension, as far as their extracts are there."""
-    tables = {}
-    frequencies = extracts.optional(FREQUENCIES)
+def subscription_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
+    """The two subscription facts and the plan dimension, as far as their extracts are there.
+
+    The payments are built from the finished subscription fact, so the extract is parsed once.
+    """
+    built, frequencies = {}, extracts.optional(FREQUENCIES)
     if PLANS in extracts:
-        tables["dim_plan"] = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
+        built["dim_plan"] = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
     if SUBSCRIPTIONS in extracts:
-        tables["fact_subscription"] = facts.fact_subscription(
-            extracts.subscriptions(), tables.get("dim_plan")
-        )
-    if PLANS in extracts and SUBSCRIPTIONS in extracts:
-        tables["fact_payments"] = facts.fact_payments(
-            tables["fact_subscription"], tables["dim_plan"], frequencies
+        built["fact_subscription"] = facts.fact_subscription(
+            extracts.subscriptions(), built.get("dim_plan")
         )
+    tables = finish(built)
+    if "dim_plan" in built and "fact_subscription" in tables:
+        plans = tables.get("dim_plan", built["dim_plan"])
+        payments = facts.fact_payments(tables["fact_subscription"], plans, frequencies)
+        tables |= finish({"fact_payments": payments})
     return tables
 
 
-def user_tables(extracts: Extracts) -> Tables:
+def user_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
     """The user dimension, if both of its extracts are there."""
     if ACCOUNTS not in extracts or REGISTRATIONS not in extracts:
         return {}
     accounts, registrations = extracts.cleaned(ACCOUNTS), extracts.cleaned(REGISTRATIONS)
-    return {"dim_user": dimensions.dim_user(accounts, registrations)}
+    return finish({"dim_user": dimensions.dim_user(accounts, registrations)})
+
 
+_FACT_SUBJECTS = (session_tables, subscription_tables)
+_SUBJECTS = (*_FACT_SUBJECTS, user_tables)
 
-_SUBJECTS = (session_tables, subscription_tables, user_tables)
+
+def _dated_tables(extracts: Extracts, star: Tables) -> list[DataFrame]:
+    """The tables whose dates make up the calendar, the largest last."""
+    registrations = extracts.optional(REGISTRATIONS)
+    dated = [registrations, star.get("fact_subscription"), star.get("fact_play_session")]
+    return [table for table in dated if table is not None]
 
 
 def _calendar(extracts: Extracts, star: Tables) -> DataFrame:
-    dated = [
-        star.get("fact_play_session"),
-        star.get("fact_subscription"),
-        extracts.optional(REGISTRATIONS),
-    ]
-    return dimensions.dim_date(extracts.spark, [table for table in dated if table is not None])
+    return dimensions.dim_date(extracts.spark, _dated_tables(extracts, star))
 
 
-def _by_subject(extracts: Extracts, finish: Callable[[Tables], Tables] = dict) -> Tables:
-    """Build the subjects side by side, and pass the tables of each through `finish`."""
-    parts = map_together(extracts.spark, lambda subject: finish(subject(extracts)), _SUBJECTS)
+def _by_subject(extracts: Extracts, subjects: Sequence[Callable], finish: Finish = dict) -> Tables:
+    """Build the subjects side by side."""
+    parts = map_together(extracts.spark, lambda subject: subject(extracts, finish), subjects)
     return {name: table for part in parts.values() for name, table in part.items()}
 
 
+def build_facts(extracts: Extracts) -> Tables:
+    """The facts that the extracts support, with the dimensions of their codes and plans."""
+    return _by_subject(extracts, _FACT_SUBJECTS)
+
+
 def build_star(extracts: Extracts) -> Tables:
     """Every dimension and fact that the extracts support, by name, without publishing any."""
-    star = _by_subject(extracts)
+    star = _by_subject(extracts, _SUBJECTS)
     return {"dim_date": _calendar(extracts, star), **star}
 
 
+def outline_star(extracts: Extracts) -> Tables:
+    """As `build_star`, but with a mere specimen of the calendar and of the user dimension.
+
+    The standard checks ask only whether those two have a row and a key, so neither is built whole.
+    """
+    star = build_facts(extracts)
+    star["dim_date"] = dimensions.any_calendar_day(extracts.spark, _dated_tables(extracts, star))
+    if ACCOUNTS in extracts and REGISTRATIONS in extracts:
+        # Every account line gives a row, whether or not its user has registered.
+        accounts, registrations = extracts.cleaned(ACCOUNTS), extracts.cleaned(REGISTRATIONS)
+        specimens = accounts.limit(1), registrations.limit(0)
+        star["dim_user"] = dimensions.dim_user(*specimens, small=True)
+    return star
+
+
 def _store_subjects(extracts: Extracts, folder: str) -> Tables:
     """Write all tables but the calendar as Parquet, and return reads of those that have rows.
 
-    Everything else in a run starts from these files, so the large extracts are parsed once.
+    Everything else in a run starts from these files, so no time text is parsed twice.
     """
-    return _by_subject(extracts, lambda built: store_tables(extracts.spark, built, folder))
+    return _by_subject(extracts, _SUBJECTS, partial(store_tables, extracts.spark, folder=folder))
 
 
 def _publish_rest(extracts: Extracts, stored: Tables, folder: str) -> dict[str, Published]:
@@ -131,8 +168,20 @@ def _publish_rest(extracts: Extracts, stored: Tables, folder: str) -> dict[str,
 
 
 def publish_star(extracts: Extracts, folder: str) -> dict[str, Published]:
-    """Build and publish the star, and return both copies of each table with rows."""
-    return _publish_rest(extracts, _store_subjects(extracts, folder), folder)
+    """Publish the star in place of an earlier one; return both copies of each table with rows."""
+    with replacing_outputs(extracts.spark, folder, output_files(STAR_TABLES)) as written:
+        published = _publish_rest(extracts, _store_subjects(extracts, folder), folder)
+        written |= output_files(published)
+    return published
+
+
+def publish_reports(spark: SparkSession, found: Tables, year: int, folder: str) -> Tables:
+    """Write the result of `reports.insights` in place of the year's earlier reports."""
+    possible = output_files(reports=reports.report_names(year))
+    with replacing_outputs(spark, folder, possible) as written:
+        published = publish_csv(spark, found, folder)
+        written |= output_files(reports=published)
+    return published
 
 
 @dataclass(frozen=True)
@@ -150,6 +199,34 @@ class Warehouse:
         return self.tables | checks | self.reports
 
 
+def _write_warehouse(
+    extracts: Extracts,
+    folder: str,
+    year: int,
+    validate: bool,
+    extra_checks: quality.ExtraChecks | None,
+) -> Warehouse:
+    spark = extracts.spark
+    stored = _store_subjects(extracts, folder)
+    tally = stored_tally(stored)
+
+    def publish_and_check() -> tuple[Tables, DataFrame | None]:
+        published = _publish_rest(extracts, stored, folder)
+        tables = {name: copies.parquet for name, copies in published.items()}
+        if not validate:
+            return tables, None
+        # An empty calendar is not published, but it still has to fail its check.
+        star = {"dim_date": dimensions.dim_date(spark, [])} | tables
+        checks = quality.quality_report(star, extra_checks, tally)
+        return tables, quality.write_quality_report(checks, folder)
+
+    def report() -> Tables:
+        return publish_csv(spark, reports.insights(spark, stored, year, tally), folder)
+
+    (tables, checks), written_reports = run_together(spark, publish_and_check, report)
+    return Warehouse(tables, checks, written_reports)
+
+
 def build_warehouse(
     extracts: Extracts,
     output_folder: str,
@@ -160,31 +237,20 @@ def build_warehouse(
     """Publish the star, then check it and report on it from the published files.
 
     Absent extracts leave out what depends on them, and a failed check stops nothing. A rerun
-    replaces each output that it writes. `_outputs.json` lists the outputs of the run once it is
-    complete, which tells them from those that only an earlier run had.
+    replaces each output that it writes and retires the others; see `replacing_outputs`.
+    `_outputs.json` lists the outputs of the run once it is complete.
     """
     spark = extracts.spark
     if absent := sorted(LAYOUTS.keys() - extracts.delivered()):
         log.warning("Building without %s: not delivered", ", ".join(absent))
     manifest = f"{output_folder}/{MANIFEST}"
     filesystem.write_text(spark, manifest, json.dumps({"complete": False}))
-    stored = _store_subjects(extracts, output_folder)
-
-    def publish_and_check() -> tuple[Tables, DataFrame | None]:
-        published = _publish_rest(extracts, stored, output_folder)
-        tables = {name: copies.parquet for name, copies in published.items()}
-        if not validate:
-            return tables, None
-        # An empty calendar is not published, but it still has to fail its check.
-        star = {"dim_date": dimensions.dim_date(spark, [])} | tables
-        checks = quality.quality_report(star, extra_checks)
-        return tables, quality.write_quality_report(checks, output_folder)
 
-    def report() -> Tables:
-        return publish_csv(spark, reports.insights(spark, stored, year), output_folder)
+    possible = output_files(STAR_TABLES, [quality.QUALITY_REPORT, *reports.report_names(year)])
+    with replacing_outputs(spark, output_folder, possible, whole_folder=True) as written:
+        warehouse = _write_warehouse(extracts, output_folder, year, validate, extra_checks)
+        written |= output_files(warehouse.tables, warehouse.outputs)
 
-    (tables, checks), written_reports = run_together(spark, publish_and_check, report)
-    warehouse = Warehouse(tables, checks, written_reports)
     outcome = {"complete": True, "year": year, "outputs": list(warehouse.outputs)}
     filesystem.write_text(spark, manifest, json.dumps(outcome, indent=2))
     log.info("Wrote %d outputs to %s", len(warehouse.outputs), output_folder)
@@ -197,6 +263,8 @@ def build_warehouse_from_csv(
     output_folder: str,
     year: int = ANALYSIS_YEAR,
     validate: bool = True,
+    conventions: Conventions = USUAL,
 ) -> Warehouse:
     """Run `build_warehouse` on a folder of CSV extracts."""
-    return build_warehouse(Extracts.from_csv(spark, input_folder), output_folder, year, validate)
+    extracts = Extracts.from_csv(spark, input_folder, conventions)
+    return build_warehouse(extracts, output_folder, year, validate)

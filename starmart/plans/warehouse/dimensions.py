@@ -28,6 +28,15 @@ def dim_date(spark: SparkSession, tables: Iterable[DataFrame]) -> DataFrame:
     return calendar_attributes(observed, "full_date")
 
 
+def any_calendar_day(spark: SparkSession, tables: Iterable[DataFrame]) -> DataFrame:
+    """Some day of `dim_date`, if it has any. Reading stops at the first row with a date."""
+    for table in tables:
+        dates = select_available(table, CALENDAR_COLUMNS).dropna(how="all")
+        if dates.columns and not dates.isEmpty():
+            return dim_date(spark, [dates.limit(1)])
+    return dim_date(spark, [])
+
+
 def _code_dimension(lines: DataFrame, subject: str, fallbacks: dict[str, str]) -> DataFrame:
     code, name = f"{subject}_code", f"{subject}_name"
     aliases = {code: (f"play_session_{code}", code), name: ("english_description", name)}
@@ -69,12 +78,13 @@ def dim_plan(plans: DataFrame, frequencies: DataFrame | None = None) -> DataFram
     return assign_surrogate_keys(plans, "plan_key", order, small=is_small(plans)).drop(*order)
 
 
-def dim_user(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
+def dim_user(accounts: DataFrame, registrations: DataFrame, *, small: bool = False) -> DataFrame:
     """One row per distinct profile of a user with an account; unregistered users have a null one.
 
     Each side is reduced before the join, to one row per user and per profile, so repeated lines
     never multiply. The left join is written as an inner and an anti join because adaptive
-    execution can then split a user who has a large share of the profiles.
+    execution can then split a user who has a large share of the profiles. `small` states that the
+    result is known to fit one task.
     """
     own_details = present(accounts, PROFILE_COLUMNS)
     details = [name for name in present(registrations, PROFILE_COLUMNS) if name not in own_details]
@@ -87,5 +97,5 @@ def dim_user(accounts: DataFrame, registrations: DataFrame) -> DataFrame:
         users.join(profiles.select("_registered_user").distinct(), same_user, "left_anti"),
         allowMissingColumns=True,
     )
-    keyed = assign_surrogate_keys(rows, "user_key", [LINE_NO, "_registration_line"])
+    keyed = assign_surrogate_keys(rows, "user_key", [LINE_NO, "_registration_line"], small=small)
     return select_available(keyed, ["user_key", "user_id", *PROFILE_COLUMNS])

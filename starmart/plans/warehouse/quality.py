@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.checks import (
     Check,
@@ -13,6 +14,7 @@ from starmart.operators.checks import (
     check_unique,
     run_checks,
 )
+from starmart.plans.warehouse.tally import START_KEY, stored_tally
 from starmart.sources.formats import write_csv
 
 QUALITY_REPORT = "data_quality_checks"
@@ -21,24 +23,42 @@ QUALITY_REPORT = "data_quality_checks"
 ExtraChecks = Callable[[Mapping[str, DataFrame]], Sequence[Check]]
 
 
-def standard_checks(star: Mapping[str, DataFrame]) -> list[Check | None]:
-    """The eleven checks in report order, with None for each that needs an absent table."""
+def _session_checks(star: Mapping[str, DataFrame], tally: DataFrame | None) -> list[Check | None]:
+    name = "fact_play_session"
+    if name not in star:
+        return [None] * 3
+    tally, channels = stored_tally(star) if tally is None else tally, star.get("dim_channel")
+    validity = None
+    if channels is not None:
+        title = f"{name}.channel_key valid >=95%"
+        validity = check_foreign_key(title, tally, channels, "channel_key", weight="rows")
+    has_duration = F.lit("duration_minutes" in star[name].columns)
+    return [
+        check_coverage(f"{name}.start_date_key >=95% coverage", tally, START_KEY, weight="rows"),
+        validity,
+        Check(f"{name} has duration_minutes", tally, has_duration),
+    ]
+
+
+def standard_checks(
+    star: Mapping[str, DataFrame], tally: DataFrame | None = None
+) -> list[Check | None]:
+    """The eleven checks in report order, with None for each that needs an absent table.
+
+    The session fact is checked through its `stored_tally`, which is made here unless it is given.
+    """
 
-    def on(tables: list[str], kind: Callable[..., Check], name: str, *columns: str) -> Check | None:
-        if any(table not in star for table in tables):
-            return None
-        return kind(name, *(star[table] for table in tables), *columns)
+    def on(dim: str, kind: Callable[..., Check], name: str, *columns: str) -> Check | None:
+        return kind(name, star[dim], *columns) if dim in star else None
 
     def has_key(dim: str, key: str) -> Check | None:
-        return on([dim], check_column_present, f"{dim} surrogate key present", key)
+        return on(dim, check_column_present, f"{dim} surrogate key present", key)
 
     def unique(dim: str, column: str) -> Check | None:
-        return on([dim], check_unique, f"{dim}.{column} unique", column)
+        return on(dim, check_unique, f"{dim}.{column} unique", column)
 
-    fact, start_key = "fact_play_session", "start_datetime_date_key"
-    link = [fact, "dim_channel"]
     return [
-        on(["dim_date"], check_not_empty, "dim_date not empty"),
+        on("dim_date", check_not_empty, "dim_date not empty"),
         has_key("dim_channel", "channel_key"),
         unique("dim_channel", "channel_code"),
         has_key("dim_status", "status_key"),
@@ -46,18 +66,18 @@ def standard_checks(star: Mapping[str, DataFrame]) -> list[Check | None]:
         has_key("dim_plan", "plan_key"),
         unique("dim_plan", "plan_id"),
         has_key("dim_user", "user_key"),
-        on([fact], check_coverage, f"{fact}.start_date_key >=95% coverage", start_key),
-        on(link, check_foreign_key, f"{fact}.channel_key valid >=95%", "channel_key"),
-        on([fact], check_column_present, f"{fact} has duration_minutes", "duration_minutes"),
+        *_session_checks(star, tally),
     ]
 
 
 def quality_report(
-    star: Mapping[str, DataFrame], extra_checks: ExtraChecks | None = None
+    star: Mapping[str, DataFrame],
+    extra_checks: ExtraChecks | None = None,
+    tally: DataFrame | None = None,
 ) -> DataFrame:
     """Run the standard checks, then the caller's own."""
     own = extra_checks(star) if extra_checks else ()
-    return run_checks([*standard_checks(star), *own])
+    return run_checks([*standard_checks(star, tally), *own])
 
 
 def write_quality_report(report: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ from starmart.functions.dates import DateRange
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import build, dimensions, facts, quality, receipts, reports
+from starmart.plans.warehouse.tally import stored_tally
 from starmart.runtime.workspace import fresh_folder, materialize
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import (
@@ -19,7 +20,6 @@ from starmart.sources.layouts import (
     STATUSES,
     SUBSCRIPTIONS,
 )
-from starmart.sources.publishing import publish_csv
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,6 +69,12 @@ def _payments(extracts: Extracts, year: int | None, frequencies: DataFrame | Non
     return facts.fact_payments(facts.fact_subscription(subscriptions, plans), plans, frequencies)
 
 
+def _year_of_payments(extracts: Extracts, year: int) -> DataFrame | None:
+    if PLANS not in extracts or SUBSCRIPTIONS not in extracts:
+        return None
+    return _payments(extracts, year, extracts.optional(FREQUENCIES))
+
+
 def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Every subscription row with its plan's cost and billing frequency."""
     extracts = Extracts.from_parquet(spark, folder)
@@ -124,7 +130,8 @@ def quality_report(
     extra_checks: quality.ExtraChecks | None = None,
 ) -> DataFrame:
     """Check the star, write the outcome as CSV and return it."""
-    star = build.build_star(Extracts.from_parquet(spark, folder))
+    extracts = Extracts.from_parquet(spark, folder)
+    star = build.build_star(extracts) if extra_checks else build.outline_star(extracts)
     report = materialize(quality.quality_report(star, extra_checks))
     quality.write_quality_report(report, output or fresh_folder(spark, "quality"))
     return report
@@ -135,14 +142,20 @@ def insights(
 ) -> DataFrame:
     """Write the year's reports and forecasts as CSV, and return all their rows as one table."""
     extracts = Extracts.from_parquet(spark, folder).open([SESSIONS, SUBSCRIPTIONS, *CODE_LISTS])
-    star = build.session_tables(extracts, Extracts.session_dates)
-    star |= build.subscription_tables(extracts)
-    output = output or fresh_folder(spark, "reports")
-    written = publish_csv(spark, reports.insights(spark, star, year), output)
+    star, tally = build.build_facts(extracts), None
+    if SESSIONS in extracts:
+        sessions = extracts.session_dates(DateRange.year(year))
+        of_year = facts.fact_play_session(sessions, star.get("dim_channel"))
+        tally = stored_tally({"fact_play_session": of_year})
+    found = reports.insights(spark, star, year, tally, _year_of_payments(extracts, year))
+    written = build.publish_reports(spark, found, year, output or fresh_folder(spark, "reports"))
     return reports.stack_reports(spark, written)
 
 
 def run_summary(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """One row of headline figures: checks passed and run, the year's sessions and revenue."""
-    star = build.build_star(Extracts.from_parquet(spark, folder))
-    return reports.headline_figures(quality.quality_report(star), star, year)
+    extracts = Extracts.from_parquet(spark, folder)
+    star = build.outline_star(extracts)
+    tally = stored_tally(star)
+    checks = quality.quality_report(star, tally=tally)
+    return reports.headline_figures(checks, year, tally, _year_of_payments(extracts, year))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import named
 from starmart.operators.cleaning import text_columns
+from starmart.operators.columns import present
 from starmart.plans.warehouse.quality import QUALITY_REPORT
 from starmart.sources.publishing import Published
 
@@ -25,6 +26,7 @@ CONTROL_COLUMNS = {
 }
 # Billions of dense keys add up to more than 64 bits hold.
 _SUMMED_AS = {"boolean": "int", "bigint": "decimal(20,0)"}
+_TOTALS = "output string, row_count bigint, control_total double"
 
 
 def _stack(spark: SparkSession, parts: Iterable[DataFrame], schema: str) -> DataFrame:
@@ -37,6 +39,10 @@ def _grand_total(per_row: Iterable[Column]) -> Column:
     return F.coalesce(F.sum(sum(per_row, F.lit(0).cast("bigint"))), F.lit(0))
 
 
+def _null_cells(table: DataFrame) -> Column:
+    return _grand_total(named(column).isNull().cast("int") for column in table.columns)
+
+
 def row_counts(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of every table."""
     counts = (table.agg(F.lit(name), F.count("*")) for name, table in tables.items())
@@ -69,7 +75,7 @@ def copy_totals(spark: SparkSession, published: Mapping[str, Published]) -> Data
             F.lit(name),
             F.lit(file_format),
             F.count("*"),
-            _grand_total(named(column).isNull().cast("int") for column in copy.columns),
+            _null_cells(copy),
             _grand_total(F.zeroifnull(F.length(named(column))) for column in text_columns(copy)),
         )
 
@@ -84,20 +90,36 @@ def copy_totals(spark: SparkSession, published: Mapping[str, Published]) -> Data
     )
 
 
+def _control_total(name: str, output: DataFrame) -> Column:
+    column = CONTROL_COLUMNS.get(name, output.columns[-1])
+    amounts = [
+        named(column).cast(_SUMMED_AS.get(kind, kind))
+        for found, kind in output.dtypes
+        if found == column
+    ]
+    return _grand_total(amounts).cast("double")
+
+
 def control_totals(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of each output and the sum of its control column, 0 if it has none."""
+    totals = (
+        output.agg(F.lit(name), F.count("*"), _control_total(name, output))
+        for name, output in outputs.items()
+    )
+    return _stack(spark, totals, _TOTALS)
+
+
+def detailed_totals(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
+    """`control_totals`, with each output's null cells and distinct user or plan ids.
+
+    Those show whether the ids, times and markers of another system's export were understood.
+    """
 
     def totals(name: str, output: DataFrame) -> DataFrame:
-        column = CONTROL_COLUMNS.get(name, output.columns[-1])
-        amounts = [
-            named(column).cast(_SUMMED_AS.get(kind, kind))
-            for found, kind in output.dtypes
-            if found == column
-        ]
-        return output.agg(F.lit(name), F.count("*"), _grand_total(amounts).cast("double"))
+        ids = present(output, ("user_id", "plan_id", "plan_id_x"))
+        distinct_ids = F.count_distinct(ids[0]) if ids else F.lit(0)
+        control = _control_total(name, output)
+        return output.agg(F.lit(name), F.count("*"), control, _null_cells(output), distinct_ids)
 
-    return _stack(
-        spark,
-        map(totals, outputs, outputs.values()),
-        "output string, row_count bigint, control_total double",
-    )
+    schema = f"{_TOTALS}, null_cells bigint, text_ids bigint"
+    return _stack(spark, map(totals, outputs, outputs.values()), schema)

@@ -18,21 +18,27 @@ from starmart.operators.cleaning import classify_plans
 from starmart.operators.joins import left_enrich
 from starmart.operators.ordering import largest_first, sort_by_measure, sort_chronological
 from starmart.operators.trends import MIN_POINTS, forecast_next_year
+from starmart.plans.warehouse.tally import START_KEY, stored_tally
 from starmart.runtime.parallel import run_together
 from starmart.runtime.workspace import materialize
 
 
-def _session_tally(session_fact: DataFrame, year: int, *by: str) -> DataFrame:
+def _per_month(tally: DataFrame, year: int, *by: str) -> DataFrame:
     """Goes by the date key: Parquet can skip rows by an integer, but not by a wall clock."""
-    start = F.col("start_datetime_date_key")
+    start = F.col(START_KEY)
     return (
-        session_fact.where(start.between(year * 10_000 + 101, year * 10_000 + 1231))
+        tally.where(start.between(year * 10_000 + 101, year * 10_000 + 1231))
         .groupBy(F.floor(start % 10_000 / 100).alias("month"), *by)
-        .agg(F.count("play_session_key").alias("sessions"))
+        .agg(F.sum("sessions").alias("sessions"))
         .withColumn("month", F.format_string(f"{year}-%02d", "month"))
     )
 
 
+def _session_tally(session_fact: DataFrame, year: int, *by: str) -> DataFrame:
+    counted = F.col("play_session_key").isNotNull().cast("int")
+    return _per_month(session_fact.withColumn("sessions", counted), year, *by)
+
+
 def _per_channel_name(tally: DataFrame, dim_channel: DataFrame, year: int) -> DataFrame:
     measure = f"sessions_{year}"
     named = left_enrich(tally, dim_channel, "channel_key")
@@ -100,47 +106,71 @@ def _filled(star: Mapping[str, DataFrame], *names: str) -> bool:
     return all(name in star and not star[name].isEmpty() for name in names)
 
 
-def _session_reports(star: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
+def _session_reports(
+    star: Mapping[str, DataFrame], year: int, tally: DataFrame | None
+) -> dict[str, DataFrame]:
     if not _filled(star, "dim_channel", "fact_play_session"):
         return {}
-    tally = materialize(_session_tally(star["fact_play_session"], year, "channel_key"))
-    monthly = tally.groupBy("month").agg(F.sum("sessions").alias("sessions"))
+    tally = stored_tally(star) if tally is None else tally
+    if START_KEY not in tally.columns:
+        return {}
+    by_channel = _per_month(tally, year, "channel_key")
     return {
-        f"sessions_by_channel_{year}": _per_channel_name(tally, star["dim_channel"], year),
-        **_trend_reports(monthly, "sessions", year),
+        f"sessions_by_channel_{year}": _per_channel_name(by_channel, star["dim_channel"], year),
+        **_trend_reports(_per_month(tally, year), "sessions", year),
     }
 
 
-def _payment_reports(star: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
+def _payment_reports(
+    star: Mapping[str, DataFrame], year: int, payments: DataFrame | None
+) -> dict[str, DataFrame]:
     if not _filled(star, "dim_plan", "fact_payments"):
         return {}
-    monthly = materialize(revenue_per_month(star["fact_payments"], year))
+    payments = star["fact_payments"] if payments is None else payments
     return {
-        f"plan_mix_and_revenue_{year}": plan_mix(star["fact_payments"], year),
-        **_trend_reports(monthly, "revenue", year),
+        f"plan_mix_and_revenue_{year}": plan_mix(payments, year),
+        **_trend_reports(materialize(revenue_per_month(payments, year)), "revenue", year),
     }
 
 
-def insights(spark: SparkSession, star: Mapping[str, DataFrame], year: int) -> dict[str, DataFrame]:
-    """Whichever of the six reports the star supports, by name. The session fact is read once.
+def report_names(year: int) -> list[str]:
+    """The names of all six reports of a year."""
+    series = (f"monthly_{value}" for value in ("sessions", "revenue"))
+    trends = (f"{name}_{when}" for name in series for when in (year, f"forecast_{year + 1}"))
+    return [f"sessions_by_channel_{year}", f"plan_mix_and_revenue_{year}", *trends]
+
+
+def insights(
+    spark: SparkSession,
+    star: Mapping[str, DataFrame],
+    year: int,
+    tally: DataFrame | None = None,
+    payments: DataFrame | None = None,
+) -> dict[str, DataFrame]:
+    """Whichever of the six reports the star supports, by name.
 
     Reports need rows in their fact and its dimension. A series with fewer than two months has
-    neither a monthly report nor a forecast.
+    neither a monthly report nor a forecast. The figures come from a stored session `tally` and
+    from `payments` where those are given; they need to cover only the year.
     """
-    sessions, payments = run_together(
-        spark, partial(_session_reports, star, year), partial(_payment_reports, star, year)
+    of_sessions, of_payments = run_together(
+        spark,
+        partial(_session_reports, star, year, tally),
+        partial(_payment_reports, star, year, payments),
     )
-    return sessions | payments
+    return of_sessions | of_payments
 
 
-def headline_figures(checks: DataFrame, star: Mapping[str, DataFrame], year: int) -> DataFrame:
-    """One row: checks passed and run, and the year's sessions and revenue if their facts exist."""
+def headline_figures(
+    checks: DataFrame, year: int, tally: DataFrame | None, payments: DataFrame | None
+) -> DataFrame:
+    """One row: checks passed and run, and the year's sessions and revenue where they are known."""
     parts = [quality_summary(checks)]
-    if "fact_play_session" in star:
+    if tally is not None and START_KEY in tally.columns:
         total = F.zeroifnull(F.sum("sessions")).alias(f"sessions_{year}")
-        parts.append(_session_tally(star["fact_play_session"], year).agg(total))
-    if "fact_payments" in star:
-        parts.append(gross_revenue(revenue_per_month(star["fact_payments"], year)))
+        parts.append(_per_month(tally, year).agg(total))
+    if payments is not None:
+        parts.append(gross_revenue(revenue_per_month(payments, year)))
     figures = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return figures.agg(*(F.max(name).alias(name) for name in figures.columns))
 

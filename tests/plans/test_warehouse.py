@@ -44,6 +44,12 @@ SESSION_OUTPUTS = {
     "monthly_sessions_2023",
     "monthly_sessions_forecast_2024",
 }
+REVENUE_REPORTS = {"monthly_revenue_2023", "monthly_revenue_forecast_2024"}
+SUBSCRIPTION_OUTPUTS = REVENUE_REPORTS | {
+    "fact_subscription",
+    "fact_payments",
+    "plan_mix_and_revenue_2023",
+}
 
 
 @pytest.fixture
@@ -116,6 +122,28 @@ def test_without_sessions_the_rest_is_still_built(spark, deliver, out):
     assert not SESSION_OUTPUTS & {path.stem for path in out.iterdir()}
 
 
+@pytest.mark.parametrize(
+    ("changed", "gone"),
+    [
+        ({SESSIONS: None}, SESSION_OUTPUTS),
+        ({"user_plan": "user_registration_id,plan_id,start_date\n"}, SUBSCRIPTION_OUTPUTS),
+        ({"user_plan": "user_registration_id,plan_id,start_date\n1,1,2023-05-01"}, REVENUE_REPORTS),
+    ],
+)
+def test_a_rerun_with_less_input_leaves_no_stale_output(spark, deliver, out, changed, gone):
+    first = build_warehouse_from_csv(spark, deliver(DELIVERY), str(out), 2023)
+    (out / "notes.txt").write_text("not an output")
+    smaller = out.parent / "smaller"
+    smaller.mkdir()
+    for name, text in (DELIVERY | changed).items():
+        if text is not None:
+            (smaller / f"{name}.csv").write_text(text)
+
+    build_warehouse_from_csv(spark, str(smaller), str(out), 2023)
+    assert {path.stem for path in out.glob("[a-z]*")} == first.outputs.keys() - gone | {"notes"}
+    assert {path.stem for path in out.glob("_retired/*/*")} == gone
+
+
 def test_without_any_extract_only_the_failed_calendar_check_is_written(spark, deliver, out):
     warehouse = build_warehouse_from_csv(spark, deliver([]), str(out))
     assert list(warehouse.outputs) == ["data_quality_checks"]
@@ -137,6 +165,13 @@ def test_the_command_line_runs_a_query_for_a_year(spark, odd, out):
         main(["run", "dim_date", odd, "--year", "2023"])
 
 
+@pytest.mark.parametrize("query", [queries.publish_tables, queries.insights])
+def test_publishing_nothing_retires_what_was_published_before(spark, odd, empty, out, query):
+    for folder in (odd, empty):
+        query(spark, folder, output=str(out))
+    assert not list(out.glob("[a-z]*")) and list(out.glob("_retired/*/*"))
+
+
 def test_a_caller_can_add_checks(spark, empty, out):
     own = Check("scores are small", spark.range(5), F.max("id") < 3)
     report = queries.quality_report(spark, empty, str(out), lambda _: [own])

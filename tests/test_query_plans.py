@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.catalog import QUERIES
 from starmart.operators import skew
-from starmart.operators.joins import rows_with_key
+from starmart.operators.joins import left_enrich, rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
 from starmart.plans.intake.screening import flag_user
 from starmart.sources.extracts import Extracts
@@ -32,6 +32,31 @@ def test_a_yearly_report_reads_only_its_year_and_columns(spark, odd, name, extra
     assert f"ReadSchema: struct<{other}:bigint,{start}:string>" in scan
 
 
+@pytest.fixture
+def computed(spark, monkeypatch):
+    """Every table that a query writes down on its way, as a checkpoint or as files."""
+    tables, kind = [], type(spark.range(0))
+    checkpoint, writer = kind.checkpoint, kind.write.fget
+    monkeypatch.setattr(kind, "checkpoint", lambda table: tables.append(table) or checkpoint(table))
+    monkeypatch.setattr(kind, "write", property(lambda t: tables.append(t) or writer(t)))
+    return tables
+
+
+def test_the_years_reports_push_the_year_to_every_large_scan(spark, odd, computed):
+    QUERIES["insights"](spark, odd)
+    for extract, start in ((SESSIONS, "start_datetime"), (SUBSCRIPTIONS, "start_date")):
+        scans = [scan for table in computed for scan in scans_of(table, extract)]
+        assert scans and all(f"GreaterThanOrEqual({start},2024-01-01)" in scan for scan in scans)
+
+
+@pytest.mark.parametrize("name", ["quality_report", "run_summary"])
+def test_the_checks_scan_sessions_once_and_build_no_user_dimension(spark, odd, computed, name):
+    computed.append(QUERIES[name](spark, odd))
+    unexecuted = [table.select("*") for table in computed]
+    assert sum(len(scans_of(table, SESSIONS)) for table in unexecuted) == 1
+    assert not any("rangepartitioning(line_no" in physical_plan(table) for table in unexecuted)
+
+
 @pytest.mark.parametrize("name", ["fact_play_session", "fact_subscription", "fact_payments"])
 def test_facts_are_built_without_a_shuffle(spark, odd, name):
     with settings(spark, AS_IF_LARGE):
@@ -92,6 +117,16 @@ def test_a_lookup_splits_a_key_that_holds_a_third_of_the_rows(spark, lines, key,
         assert "skew=true" in physical_plan(found)
 
 
+def test_null_keys_that_can_match_nothing_stay_spread_out(spark, lines):
+    user = F.when(F.col("id") % 3 != 0, F.col("id")).alias("user_id")
+    with settings(spark, AS_IF_LARGE | {"spark.sql.adaptive.enabled": "false"}):
+        rows = spark.range(60_000, numPartitions=16).select(user)
+        joined = left_enrich(rows, lines, "user_id", nulls_match=False)
+        found = joined.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert (len(found), found.line_no.count()) == (60_000, 20_000)
+    assert found.task.value_counts().max() < 60_000 / 8
+
+
 def test_screening_spreads_a_hot_user_when_many_users_are_unknown(spark, lines, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     user = F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("user_id")

@@ -5,17 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DateRange, month_start, shift_month
+from starmart.functions.dates import month_start
 from starmart.plans.conformed import play_days
 from starmart.plans.models.snapshots import score_last_cutoff
 
 RECENT_MONTHS = 3
-TRAINING_CUTOFFS = 12
-
-
-def session_range(as_of: date) -> DateRange:
-    """The starts that the model reads: from the oldest snapshot's past to the month it predicts."""
-    return DateRange(shift_month(as_of, -TRAINING_CUTOFFS - RECENT_MONTHS), shift_month(as_of, 1))
 
 
 def _snapshots(sessions: DataFrame, as_of: date) -> DataFrame:
@@ -29,7 +23,7 @@ def _snapshots(sessions: DataFrame, as_of: date) -> DataFrame:
         .repartition("user_id")
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(RECENT_MONTHS))))
         .withColumn("cutoff", F.add_months(month_start("day"), F.col("ahead")))
-        .where(F.col("cutoff").between(shift_month(as_of, -TRAINING_CUTOFFS), as_of))
+        .where(F.col("cutoff") <= F.lit(as_of))
         .groupBy("user_id", "cutoff")
         .agg(
             F.min(ago).alias("days_idle"),
@@ -56,7 +50,10 @@ def _features() -> list[Column]:
 
 
 def player_lapse(sessions: DataFrame, as_of: date) -> DataFrame:
-    """For each player of the three months before a month, the chance of no session in it."""
+    """For each player of the three months before a month, the chance of no session in it.
+
+    The model learns from every earlier month that has players.
+    """
     return score_last_cutoff(_snapshots(sessions, as_of), _features(), as_of).select(
         "user_id",
         "days_idle",

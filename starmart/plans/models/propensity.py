@@ -5,24 +5,22 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import DateRange, shift_month
+from starmart.functions.dates import month_start, months_apart, shift_month
 from starmart.plans.conformed import first_subscriptions, play_days
 from starmart.plans.models.snapshots import score_last_cutoff
 
 HORIZON_MONTHS = 2
-TRAINING_CUTOFFS = 10
 PLAY_LOOKBACK_DAYS = 90
 
 
-def _cutoffs(as_of: date) -> list[date]:
-    """The cutoffs whose horizon has passed by `as_of`, oldest first, and `as_of` itself."""
-    months_back = range(HORIZON_MONTHS, HORIZON_MONTHS + TRAINING_CUTOFFS)
-    return [*(shift_month(as_of, -months) for months in reversed(months_back)), as_of]
-
-
-def session_range(as_of: date) -> DateRange:
-    """The session starts that the model reads."""
-    return DateRange(_cutoffs(as_of)[0], as_of).reaching_back(PLAY_LOOKBACK_DAYS)
+def _cutoffs(after: str, last: Column, as_of: date) -> Column:
+    """The firsts of months after a day, up to `last`, that are `as_of` or have a known outcome."""
+    months = F.sequence(F.lit(0), F.greatest(months_apart(after, last), F.lit(0)))
+    firsts = F.transform(months, lambda ahead: F.add_months(month_start(after), ahead))
+    last_known = F.lit(shift_month(as_of, -HORIZON_MONTHS))
+    return F.filter(
+        firsts, lambda day: (day > F.col(after)) & ((day <= last_known) | (day == F.lit(as_of)))
+    )
 
 
 def _snapshots(
@@ -30,12 +28,12 @@ def _snapshots(
 ) -> DataFrame:
     """Every user who was registered and had not paid at each cutoff, with their recent play."""
     cutoff, first, ago = F.col("cutoff"), F.col("first_subscription"), F.datediff("cutoff", "day")
-    each_cutoff = F.explode(F.array(*map(F.lit, _cutoffs(as_of))))
+    after_play = _cutoffs("day", F.date_add("day", PLAY_LOOKBACK_DAYS), as_of)
+    while_unpaid = _cutoffs("registered", F.least(first, F.lit(as_of)), as_of)
     play = (
         play_days(sessions)
         .repartition("user_id")
-        .withColumn("cutoff", each_cutoff)
-        .where(ago.between(1, PLAY_LOOKBACK_DAYS))
+        .withColumn("cutoff", F.explode(after_play))
         .groupBy("user_id", "cutoff")
         .agg(F.min(ago).alias("days_idle"), F.count("*").alias("play_days"))
     )
@@ -44,8 +42,7 @@ def _snapshots(
         .groupBy("user_id")
         .agg(F.min("registration_date").alias("registered"))
         .join(first_subscriptions(registrations, subscriptions), "user_id", "left")
-        .withColumn("cutoff", each_cutoff)
-        .where((F.col("registered") < cutoff) & (first.isNull() | (first >= cutoff)))
+        .withColumn("cutoff", F.explode(while_unpaid))
         .withColumn("days_registered", F.datediff(cutoff, "registered"))
         .withColumn("outcome", (first < F.add_months(cutoff, HORIZON_MONTHS)).eqNullSafe(True))
         .join(play, ["user_id", "cutoff"], "left")
@@ -67,7 +64,10 @@ def _features() -> list[Column]:
 def subscription_propensity(
     registrations: DataFrame, subscriptions: DataFrame, sessions: DataFrame, as_of: date
 ) -> DataFrame:
-    """For each registered user yet to pay, the chance of a first subscription within two months."""
+    """For each registered user yet to pay, the chance of a first subscription within two months.
+
+    The model learns from every earlier month whose outcome is known.
+    """
     snapshots = _snapshots(registrations, subscriptions, sessions, as_of)
     return score_last_cutoff(snapshots, _features(), as_of).select(
         "user_id", "days_registered", "probability", F.col("outcome").alias("subscribed")

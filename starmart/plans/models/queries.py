@@ -14,7 +14,7 @@ from starmart.sources.layouts import ACCOUNTS, REGISTRATIONS
 def player_lapse_model(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """For each player of the last quarter, the chance of not coming back in January."""
     as_of = date(year + 1, 1, 1)
-    sessions = Extracts.from_parquet(spark, folder).session_dates(lapse.session_range(as_of))
+    sessions = Extracts.from_parquet(spark, folder).session_dates()
     return lapse.player_lapse(sessions, as_of)
 
 
@@ -23,7 +23,7 @@ def subscription_propensity(
 ) -> DataFrame:
     """For each registered user who has never paid, the chance of subscribing by February's end."""
     extracts, as_of = Extracts.from_parquet(spark, folder), date(year + 1, 1, 1)
-    sessions = extracts.session_dates(propensity.session_range(as_of))
+    sessions = extracts.session_dates()
     return propensity.subscription_propensity(
         extracts.cleaned(REGISTRATIONS), extracts.subscriptions(), sessions, as_of
     )

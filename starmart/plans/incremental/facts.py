@@ -1,9 +1,9 @@
 """Stored facts with one row per session or subscription period, where corrections win."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_label
@@ -12,7 +12,7 @@ from starmart.plans.conformed import PERIOD_PRECEDENCE
 from starmart.runtime.parallel import run_together
 from starmart.sources.extracts import clean_sessions, clean_subscriptions
 from starmart.sources.formats import QUARANTINE, write_parquet
-from starmart.sources.stored_table import StoredTable
+from starmart.sources.stored_table import Bounds, StoredTable, same_key
 
 
 class StoredFact(ABC):
@@ -26,9 +26,21 @@ class StoredFact(ABC):
     precedence: Sequence[str]
     start: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        """`enrich` adds columns that follow from a row's own, such as dimension keys."""
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/table", month_label(self.start))
+        self._enrich = enrich
+        bounds = Bounds.of(self.ordered_by())
+        self.table = StoredTable(spark, f"{folder}/table", month_label(self.start), bounds)
+
+    @abstractmethod
+    def ordered_by(self) -> Column:
+        """The part of the key by which a delivery skips the files that it cannot change."""
 
     @abstractmethod
     def prepare(self, landed: DataFrame) -> DataFrame:
@@ -39,11 +51,11 @@ class StoredFact(ABC):
         keyless = F.greatest(F.lit(False), *map(F.isnull, self.key))
         rows = self.prepare(landed.withColumn("_landed", F.struct("*")))
         changes = self._latest(rows.where(~keyless).drop("_landed"))
-        # If the start is no part of the key, a correction can move a row to another month.
-        displaced = None if self.start in self.key else self._earlier_versions
+        if self._enrich is not None:
+            changes = self._enrich(changes)
         run_together(
             landed.sparkSession,
-            lambda: self.table.merge(changes, self._combine, displaced=displaced),
+            lambda: self.table.merge(changes, same_key(*self.key), self._combine),
             lambda: write_parquet(
                 rows.where(keyless).select("_landed.*"),
                 f"{self.folder}/{QUARANTINE}/delivery={delivery}",
@@ -57,9 +69,6 @@ class StoredFact(ABC):
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, self.key, self.precedence)
 
-    def _earlier_versions(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        return stored.join(changes, list(self.key), "left_semi")
-
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self._latest(stored.unionByName(changes, allowMissingColumns=True))
 
@@ -80,6 +89,9 @@ class SessionFact(StoredFact):
     )
     start = "start_datetime"
 
+    def ordered_by(self) -> Column:
+        return F.col("play_session_key")
+
     def prepare(self, landed: DataFrame) -> DataFrame:
         sessions = clean_sessions(landed).drop("start_instant", "elapsed")
         return sessions.withColumnRenamed("play_session_id", "play_session_key")
@@ -92,6 +104,9 @@ class SubscriptionFact(StoredFact):
     precedence = PERIOD_PRECEDENCE
     start = "start_date"
 
+    def ordered_by(self) -> Column:
+        return F.unix_date("start_date")
+
     def prepare(self, landed: DataFrame) -> DataFrame:
         periods = clean_subscriptions(landed)
         return periods.withColumnRenamed("user_registration_id", "user_registration_key")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.versions import LINE_NO, distinct_rows
 from starmart.plans.warehouse.dimensions import PROFILE_COLUMNS
-from starmart.sources.stored_table import StoredTable
+from starmart.runtime.workspace import materialize
+from starmart.sources.stored_table import FILE_ROWS, Bounds, StoredTable, same_key
 
 
 def _one_row_per_user(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -16,39 +17,42 @@ def _one_row_per_user(first: DataFrame, second: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(*(F.max(name).alias(name) for name in kept))
 
 
-def _same_users(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.join(changes, "user_id", "left_semi")
-
-
 class UserDimension:
     """One row per user with an account: a lasting key and the latest profile.
 
-    A profile that arrives before its account waits in the table without a key. Deliveries are
-    applied in order; applying one again finds no new user and no newer profile.
+    The table is divided into blocks of keys. A profile that arrives before its account waits in it
+    without a key. Deliveries are applied in order; applying one again finds nothing to change.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.table = StoredTable(spark, folder, F.col("first_delivery"))
+    def __init__(self, spark: SparkSession, folder: str, block_keys: int = FILE_ROWS):
+        block = F.floor(F.col("user_key") / block_keys)
+        self.table = StoredTable(spark, folder, block, Bounds.of(F.col("user_id")))
 
     def apply(self, accounts: DataFrame, registrations: DataFrame, delivery: int) -> None:
         """Merge the cleaned account and registration lines of one delivery."""
         newcomers = self._key_newcomers(accounts).withColumn("first_delivery", F.lit(delivery))
         profile = F.struct("received_at", LINE_NO, *PROFILE_COLUMNS).alias("profile")
         changes = _one_row_per_user(newcomers, registrations.select("user_id", profile))
-        self.table.merge(changes, _one_row_per_user, displaced=_same_users)
+        self.table.merge(changes, same_key("user_id"), _one_row_per_user)
 
-    def read(self) -> DataFrame:
-        """The current dimension."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The dimension, now or as of a version of its table."""
         profile = (f"profile.{name}" for name in PROFILE_COLUMNS)
-        keyed = self.table.read().where(F.col("user_key").isNotNull())
+        keyed = self.table.read(version=version).where(F.col("user_key").isNotNull())
         return keyed.select("user_key", "user_id", "first_delivery", *profile)
 
+    def key_blocks(self, version: int | None = None) -> set[str]:
+        """The table's partitions that hold users with a key; none while the dimension is empty."""
+        return self.table.partitions(version) - {"none"}
+
     def _key_newcomers(self, accounts: DataFrame) -> DataFrame:
         users = distinct_rows(accounts.where(F.col("user_id").isNotNull()), ["user_id"])
         last_key = F.lit(0)
-        if self.table.exists():
-            known = self.read()
+        if blocks := self.key_blocks():
+            users = materialize(users)
+            unkeyed = users.select("user_id", F.lit(None).cast("bigint").alias("user_key"))
+            known = self.table.rows_met(unkeyed, same_key("user_id")).dropna(subset="user_key")
             users = users.join(known, "user_id", "left_anti")
-            last_key = F.coalesce(known.agg(F.max("user_key")).scalar(), last_key)
+            last_key = self.table.read([max(blocks, key=int)]).agg(F.max("user_key")).scalar()
         numbered = assign_surrogate_keys(users, "user_key", [LINE_NO])
         return numbered.select("user_id", (F.col("user_key") + last_key).alias("user_key"))

@@ -1,155 +1,240 @@
-"""A Parquet table that is kept between runs and changed a few partitions at a time."""
+"""A Parquet table that is kept between runs and changed a few files at a time."""
 
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.text import named
 from starmart.runtime import filesystem
 from starmart.runtime.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_PART = "part"
+FILE_ROWS = 1_000_000
 _BROADCAST_ROWS = 1_000_000
+_PART = "part"
+
+# A step on stored rows and changes.
+Step = Callable[[DataFrame, DataFrame], DataFrame]
+
+
+class Bounds(NamedTuple):
+    """Integers or texts, such that a change can meet a stored row only where theirs overlap."""
+
+    low: Column
+    high: Column
+
+    @classmethod
+    def of(cls, key: Column) -> "Bounds":
+        """The bounds of rows that meet only when a key is equal."""
+        return cls(key, key)
+
+
+def same_key(*key: str) -> Step:
+    """The step that finds the stored rows with the key of a change. Null is a value."""
+
+    def meets(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        wanted = changes.select(F.struct(*key).alias("_wanted"))
+        return stored.join(wanted, F.struct(*key) == F.col("_wanted"), "left_semi")
+
+    return meets
 
 
 @dataclass(frozen=True)
 class _Version:
-    """Which folder holds each partition. Version 0 is the table before anything is stored."""
+    """Each file's partition and bounds, by path. Version 0 is before anything is stored."""
 
     number: int = 0
     batch: int | None = None
-    partitions: dict[str, str] = field(default_factory=dict)
+    files: dict[str, list] = field(default_factory=dict)
     schema: dict | None = None
 
 
+def _path_in_table() -> Column:
+    return F.substring_index("_metadata.file_path", "/", -4)
+
+
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
+
+
 class StoredTable:
-    """Rows in a folder, divided by `partition`: a plain label with few values, such as a month.
+    """Distinct rows in a folder, divided by `partition`: a label with few values, such as a month.
 
     Spark cannot safely overwrite what it is reading, and a stop in the middle of an overwrite
-    loses rows. So changed partitions go to a new folder under `data/`, and only then a numbered
-    file under `versions/` says which folder holds each partition. A stop before that leaves the
-    previous version whole. There must be one writer at a time. Nothing is ever deleted; see
-    `unused_folders`.
+    loses rows. So new files go to a new folder under `data/`, and only then a numbered file under
+    `versions/` lists the files that count. A stop before that leaves the previous version whole.
+    There must be one writer at a time. Nothing is ever deleted; see `unused_files`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        partition: Column | None = None,
+        bounds: Bounds | None = None,
+    ):
         self.spark = spark
         self.folder = folder
         label = F.lit("all") if partition is None else partition.cast("string")
         self._label = F.coalesce(label, F.lit("none")).alias(_PART)
+        self._bounds = bounds or Bounds.of(self._label)
         names = filesystem.list_names(spark, f"{folder}/versions")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._last_seen = self._load(max(numbers)) if numbers else _Version()
+        self._last_seen = self._load(max(numbers, default=0))
+
+    @property
+    def version(self) -> int:
+        """The number of the current version."""
+        return self._current().number
 
     def exists(self) -> bool:
         """Whether any version has been stored."""
-        return self._current().number > 0
+        return self.version > 0
 
     def has_batch(self, batch: int) -> bool:
         """Whether this or a later numbered batch has been stored."""
         stored = self._current().batch
         return stored is not None and stored >= batch
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or of some."""
-        version = self._current()
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been stored in {self.folder}")
-        paths = [
-            f"{self.folder}/{path}"
-            for label, path in version.partitions.items()
-            if partitions is None or label in partitions
+    def partitions(self, version: int | None = None) -> set[str]:
+        """The labels that have rows, now or as of an earlier version; null is `none`."""
+        return {label for label, _, _ in self._as_of(version).files.values()}
+
+    def read(
+        self, partitions: Collection[str] | None = None, version: int | None = None
+    ) -> DataFrame:
+        """The rows of all partitions or of some, now or as of an earlier version."""
+        listed = self._as_of(version)
+        files = listed.files
+        wanted = [path for path in files if partitions is None or files[path][0] in partitions]
+        return self._read(wanted, listed.schema)
+
+    def rewritten_since(self, version: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that have left the table since a version, and of the new files."""
+        then, now = self._load(version).files.keys(), self._current()
+        gone, new = then - now.files.keys(), now.files.keys() - then
+        return self._read(gone, now.schema), self._read(new, now.schema)
+
+    def rows_met(self, changes: DataFrame, meets: Step) -> DataFrame:
+        """The stored rows that `meets` finds for materialized changes, each with its `_file`.
+
+        Only files within the bounds of the changes are opened. Few changes are taken to the stored
+        rows, which then need no shuffle.
+        """
+        low, high = self._bounds
+        reach = changes.groupBy(self._label).agg(F.min(low), F.max(high), F.count("*")).collect()
+        current = self._current()
+        in_reach = [
+            path
+            for path, (_, first, last) in current.files.items()
+            if any(start <= last and first <= end for _, start, end, _ in reach)
         ]
-        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
+        stored = self._read(in_reach, current.schema).withColumn("_file", _path_in_table())
+        return meets(stored, _broadcast_if_few(changes, sum(row[-1] for row in reach)))
 
-    def replace(
-        self, rows: DataFrame, partitions: Collection[str] | None = None, batch: int | None = None
-    ) -> None:
-        """Make `rows` the content of the whole table, or of the named partitions."""
-        previous = self._current()
-        number = previous.number + 1
-        data = f"data/{number:08d}-{uuid.uuid4().hex}"
-        # Rebalancing merges small partitions into few files and splits large ones over many tasks.
-        labelled = rows.select("*", self._label).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(f"{self.folder}/{data}")
-
-        kept = {
-            label: path
-            for label, path in previous.partitions.items()
-            if partitions is not None and label not in partitions
-        }
-        written = self._partitions_in(data)
-        if strays := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows belong to partitions that are not being replaced: {strays}")
-        batch = previous.batch if batch is None else batch
-        version = _Version(number, batch, kept | written, rows.schema.jsonValue())
-        filesystem.create_text(self.spark, self._version_file(number), json.dumps(asdict(version)))
-        log.info("Version %d of %s rewrote %s", number, self.folder, sorted(written))
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Make `rows` the content of the table. `replace(read())` packs many small files anew."""
+        self._commit({}, self._gathered(rows), batch)
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows that the table does not have yet."""
+        self._commit(self._current().files, self._gathered(rows), batch)
 
     def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        *,
-        displaced: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-        batch: int | None = None,
+        self, changes: DataFrame, meets: Step, combine: Step, batch: int | None = None
     ) -> None:
-        """Rewrite only the partitions that changes fall into or take rows from.
+        """Replace the stored rows that `meets` finds by `combine` of those and the changes.
 
-        Both functions get stored rows and the changes. `combine` gives the new content of the
-        partitions. `displaced` gives the stored rows that the changes replace, and is needed only
-        if those can lie in other partitions. The first changes are stored as they are.
+        Only files with a row that really changes are rewritten, and their other rows are copied
+        without a shuffle. Changes that alter nothing write no data. The first are stored as given.
         """
         if not self.exists():
-            self.replace(changes, batch=batch)
+            self.append(changes, batch)
             return
         changes = materialize(changes)
-        arriving = self._rows_per_partition(changes)
-        if not arriving:
+        met = materialize(self.rows_met(changes, meets))
+        merged = combine(met.drop("_file"), changes)
+        both = merged.unionByName(met, allowMissingColumns=True)
+        row = F.struct(*map(named, merged.columns))
+        # A row on just one side is new, or else has to leave its file.
+        sides = both.groupBy(row.alias("_row")).agg(F.max("_file").alias("_file"), F.count("*"))
+        differing = materialize(sides.toDF("_row", "_file", "_sides").where(F.col("_sides") == 1))
+
+        current, counts = self._current(), dict(differing.groupBy("_file").count().collect())
+        if not counts:
+            if batch is not None:
+                self._record(current.files, current.schema, batch)
             return
-        touched, others = set(arriving), self._current().partitions.keys() - arriving.keys()
-        if displaced is not None and others:
-            # Few changes are taken to the stored rows, which then need no shuffle.
-            probe = F.broadcast(changes) if sum(arriving.values()) <= _BROADCAST_ROWS else changes
-            touched.update(self._rows_per_partition(displaced(self.read(others), probe)))
-        self.replace(combine(self.read(touched), changes), touched, batch)
-
-    def unused_folders(self) -> list[str]:
-        """Superseded and abandoned partition folders, for a retention job to remove."""
-        in_use = set(self._current().partitions.values())
-        return [
-            f"{self.folder}/{path}"
-            for name in filesystem.list_names(self.spark, f"{self.folder}/data")
-            for path in self._partitions_in(f"data/{name}").values()
-            if path not in in_use
-        ]
+        leaving = {unquote(path): count for path, count in counts.items() if path is not None}
+        removed = differing.where(F.col("_file").isNotNull()).select("_row")
+        copied = self._read(leaving, merged.schema.jsonValue()).join(
+            _broadcast_if_few(removed, sum(leaving.values())), row == F.col("_row"), "left_anti"
+        )
+        added = self._gathered(differing.where(F.col("_file").isNull()).select("_row.*"))
+        untouched = {path: entry for path, entry in current.files.items() if path not in leaving}
+        self._commit(untouched, added.union(copied.select("*", self._label)), batch)
+
+    def unused_files(self) -> list[str]:
+        """Superseded and abandoned data files, for a retention job to remove."""
+        paths = ["data"]
+        for _ in ("write", "partition", "file"):
+            listings = ((p, filesystem.list_names(self.spark, f"{self.folder}/{p}")) for p in paths)
+            paths = [f"{p}/{name}" for p, names in listings for name in names if name != "_SUCCESS"]
+        in_use = self._current().files
+        return [f"{self.folder}/{path}" for path in paths if path not in in_use]
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing merges small partitions into few files and splits large ones over tasks."""
+        return rows.select("*", self._label).hint("rebalance", _PART)
+
+    def _commit(self, kept: dict[str, list], labelled: DataFrame, batch: int | None) -> None:
+        data = f"data/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        low, high = self._bounds
+        writer = labelled.sortWithinPartitions(_PART, low).write.partitionBy(_PART)
+        writer.option("maxRecordsPerFile", FILE_ROWS).parquet(f"{self.folder}/{data}")
+
+        schema = labelled.drop(_PART).schema.jsonValue()
+        per_file = self._read([data], schema).groupBy(_path_in_table())
+        entries = per_file.agg(F.first(self._label), F.min(low), F.max(high)).collect()
+        self._record(kept | {unquote(path): entry for path, *entry in entries}, schema, batch)
+        log.info("Version %d of %s has %d new files", self.version, self.folder, len(entries))
+
+    def _record(self, files: dict[str, list], schema: dict | None, batch: int | None) -> None:
+        previous = self._current()
+        batch = previous.batch if batch is None else batch
+        version = _Version(previous.number + 1, batch, files, schema)
+        text = json.dumps(asdict(version))
+        filesystem.create_text(self.spark, self._version_file(version.number), text)
+
+    def _read(self, paths: Iterable[str], schema: dict | None) -> DataFrame:
+        if schema is None:
+            raise FileNotFoundError(f"no table has been stored in {self.folder}")
+        reader = self.spark.read.schema(StructType.fromJson(schema))
+        locations = (f"{self.folder}/{path}" for path in paths)
+        return reader.parquet(*locations, recursiveFileLookup=True)
 
     def _version_file(self, number: int) -> str:
         return f"{self.folder}/versions/{number:08d}.json"
 
     def _load(self, number: int) -> _Version:
+        if number == 0:
+            return _Version()
         return _Version(**json.loads(filesystem.read_text(self.spark, self._version_file(number))))
 
+    def _as_of(self, version: int | None) -> _Version:
+        return self._current() if version is None else self._load(version)
+
     def _current(self) -> _Version:
         """Looks only past the last version seen, so a long history slows nothing down."""
         while filesystem.exists(self.spark, self._version_file(self._last_seen.number + 1)):
             self._last_seen = self._load(self._last_seen.number + 1)
         return self._last_seen
-
-    def _rows_per_partition(self, rows: DataFrame) -> dict[str, int]:
-        return dict(rows.groupBy(self._label).count().collect())
-
-    def _partitions_in(self, data: str) -> dict[str, str]:
-        prefix = f"{_PART}="
-        return {
-            name.removeprefix(prefix): f"{data}/{name}"
-            for name in filesystem.list_names(self.spark, f"{self.folder}/{data}")
-            if name.startswith(prefix)
-        }

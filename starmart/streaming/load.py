@@ -10,6 +10,7 @@ from starmart.runtime.parallel import run_together
 from starmart.runtime.workspace import materialize
 from starmart.sources.extracts import clean_sessions
 from starmart.sources.formats import write_parquet
+from starmart.sources.stored_table import same_key
 from starmart.streaming.sessions import is_late
 from starmart.streaming.sinks import TableSink
 
@@ -65,4 +66,4 @@ class StoredLoad(TableSink):
             lambda: materialize(hourly_load(sessions)),
             lambda: write_parquet(set_aside, f"{self.folder}/set_aside/batch={batch}"),
         )
-        self.table.merge(windows, _add_windows, batch=batch)
+        self.table.merge(windows, same_key("window_start"), _add_windows, batch)

@@ -106,5 +106,5 @@ def stream_signup_conversions(
 ) -> DataFrame:
     """Append each subscription that starts within a week of registering, whichever lands first."""
     registrations = clean(REGISTRATIONS, stream_extract(spark, folder, REGISTRATIONS))
-    matches = subscriptions.signup_conversions(registrations, _subscriptions(spark, folder))
-    return AppendedRows(matches, output or fresh_folder(spark, "conversions")).catch_up()
+    starts, output = _subscriptions(spark, folder), output or fresh_folder(spark, "conversions")
+    return subscriptions.StoredConversions(registrations, starts, output).catch_up()

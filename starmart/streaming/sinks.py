@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from starmart.runtime import filesystem
 from starmart.sources.formats import write_parquet
-from starmart.sources.stored_table import StoredTable
+from starmart.sources.stored_table import Bounds, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _STATE_ON_DISK = {
@@ -43,6 +43,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
+def read_batches(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows under a folder's `batch=<number>` subfolders; none before the first batch."""
+    if not filesystem.exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(folder).drop("batch")
+
+
 class Sink(ABC):
     """A stream and the folder in which its result is kept."""
 
@@ -95,10 +102,7 @@ class AppendedBatches(Sink):
         write_parquet(rows, f"{self.folder}/rows/batch={batch}")
 
     def read(self) -> DataFrame:
-        spark, path = self.stream.sparkSession, f"{self.folder}/rows"
-        if not filesystem.exists(spark, path):
-            return spark.createDataFrame([], self.stream.schema)
-        return spark.read.schema(self.stream.schema).parquet(path).drop("batch")
+        return read_batches(self.stream.sparkSession, f"{self.folder}/rows", self.stream.schema)
 
 
 class TableSink(Sink):
@@ -107,12 +111,17 @@ class TableSink(Sink):
     output_mode = "append"
 
     def __init__(
-        self, stream: DataFrame, folder: str, schema: StructType, partition: Column | None = None
+        self,
+        stream: DataFrame,
+        folder: str,
+        schema: StructType,
+        partition: Column | None = None,
+        bounds: Bounds | None = None,
     ):
-        """`schema` is that of the stored rows, and `partition` divides them."""
+        """`schema` is that of the stored rows, and `partition` and `bounds` are the table's."""
         super().__init__(stream, folder)
         self.schema = schema
-        self.table = StoredTable(stream.sparkSession, f"{folder}/table", partition)
+        self.table = StoredTable(stream.sparkSession, f"{folder}/table", partition, bounds)
 
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -8,12 +8,20 @@ from starmart.functions.dates import month_label
 from starmart.functions.numbers import MONEY_TOTAL, sum_money
 from starmart.operators.columns import evaluate_once
 from starmart.plans.conformed import PERIOD_KEY, with_plan_types
+from starmart.runtime.workspace import materialize
+from starmart.sources.formats import write_parquet
+from starmart.sources.stored_table import Bounds, same_key
 from starmart.streaming.repeats import first_arrivals
-from starmart.streaming.sinks import TableSink
+from starmart.streaming.sinks import TableSink, read_batches
 
 CONVERSION_DAYS = 7
 
 _REVENUE = f"month string, plan_type string, periods bigint, revenue {MONEY_TOTAL}"
+_REGISTRATION = "user_registration_id"
+_CONVERSIONS = (
+    f"{_REGISTRATION} bigint, registration_date date, plan_id bigint, start_date date,"
+    " days_to_start int"
+)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:
@@ -21,6 +29,10 @@ def _add_up(parts: DataFrame) -> DataFrame:
     return parts.groupBy("month", "plan_type").agg(*totals)
 
 
+def _add_both(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return _add_up(stored.unionByName(arrived))
+
+
 class StoredRevenue(TableSink):
     """Periods and their revenue proxy by start month and plan type.
 
@@ -44,38 +56,79 @@ class StoredRevenue(TableSink):
             F.lit(1).alias("periods"),
             F.col("cost_amount").alias("revenue"),
         )
-        self.table.merge(_add_up(charges), lambda old, new: _add_up(old.union(new)), batch=batch)
+        self.table.merge(_add_up(charges), same_key("month", "plan_type"), _add_both, batch)
+
+
+def signup_events(registrations: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Registrations and subscription starts, batch or streaming, as one table of dated events."""
+    signups = evaluate_once(registrations, "registration_date").select(
+        _REGISTRATION, F.col("registration_date").alias("day"), F.lit(True).alias("is_signup")
+    )
+    starts = subscriptions.select(
+        _REGISTRATION, F.col("start_date").alias("day"), F.lit(False).alias("is_signup"), "plan_id"
+    )
+    events = signups.unionByName(starts, allowMissingColumns=True)
+    return events.dropna(subset=[_REGISTRATION, "day"])
 
 
-def signup_conversions(
-    registrations: DataFrame, subscriptions: DataFrame, within_days: int = CONVERSION_DAYS
-) -> DataFrame:
-    """Each distinct subscription that starts on, or within some days after, a registration date.
+def new_conversions(events: DataFrame, within_days: int = CONVERSION_DAYS) -> DataFrame:
+    """Each start on, or within some days after, a sign-up, where at least one of the two `is_new`.
 
-    Both sides drop their repeats first, so each match is made once. They join on a block of days
-    as well as on the id, so a registration with many dates meets only those that are near.
+    The events are distinct. They join on a block of days as well as on the id, so a registration
+    with many dates meets only those that are near.
     """
-    key = "user_registration_id"
 
     def block(day: Column | str) -> Column:
         return F.floor(F.unix_date(day) / (within_days + 1))
 
-    last_day = F.date_add("registration_date", within_days)
-    signups = (
-        evaluate_once(registrations.select(key, "registration_date"), "registration_date")
-        .dropna()
-        .dropDuplicates()
-        .withColumn("block", F.explode(F.sequence(block("registration_date"), block(last_day))))
+    signups = events.where("is_signup").select(
+        _REGISTRATION,
+        F.col("day").alias("registration_date"),
+        F.col("is_new").alias("is_new_signup"),
+        F.explode(F.sequence(block("day"), block(F.date_add("day", within_days)))).alias("block"),
     )
-    starts = (
-        subscriptions.select(*PERIOD_KEY)
-        .dropna(subset=[key, "start_date"])
-        .dropDuplicates()
-        .withColumn("block", block("start_date"))
-    )
-    wait = F.datediff("start_date", "registration_date")
+    starts = events.where(~F.col("is_signup")).withColumn("block", block("day"))
+    wait = F.datediff("day", "registration_date")
     return (
-        signups.join(starts, [key, "block"])
-        .where(wait.between(0, within_days))
-        .select(key, "registration_date", "plan_id", "start_date", wait.alias("days_to_start"))
+        signups.join(starts, [_REGISTRATION, "block"])
+        .where(wait.between(0, within_days) & (F.col("is_new") | F.col("is_new_signup")))
+        .withColumns({"start_date": F.col("day"), "days_to_start": wait})
+        .select(_REGISTRATION, "registration_date", "plan_id", "start_date", "days_to_start")
     )
+
+
+class StoredConversions(TableSink):
+    """The conversions of two cleaned streams, appended as `rows/batch=<number>`, each once.
+
+    The table holds the distinct events so far. A batch is made distinct as a plain table, which
+    merges copies before the shuffle, so a flood of one row overloads no task. Its matches are
+    written before its events are recorded, and a repeated batch overwrites its own folder.
+    """
+
+    def __init__(
+        self,
+        registrations: DataFrame,
+        subscriptions: DataFrame,
+        folder: str,
+        within_days: int = CONVERSION_DAYS,
+    ):
+        events, day = signup_events(registrations, subscriptions), F.unix_date("day")
+        in_reach = Bounds(day, day + within_days)
+        super().__init__(events, folder, events.schema, F.year("day"), in_reach)
+        self.within_days = within_days
+
+    def store(self, rows: DataFrame, batch: int) -> None:
+        arrived = materialize(rows.distinct())
+        events = arrived.withColumn("is_new", F.lit(True))
+        if self.table.exists():
+            known = self.table.rows_met(arrived, same_key(_REGISTRATION))
+            both = events.union(known.select(*arrived.columns, F.lit(False)))
+            is_new = F.bool_and("is_new").alias("is_new")
+            events = materialize(both.groupBy(*arrived.columns).agg(is_new))
+        matches = new_conversions(events, self.within_days)
+        write_parquet(matches, f"{self.folder}/rows/batch={batch}")
+        self.table.append(events.where("is_new").drop("is_new"), batch)
+
+    def read(self) -> DataFrame:
+        schema = StructType.fromDDL(_CONVERSIONS)
+        return read_batches(self.stream.sparkSession, f"{self.folder}/rows", schema)

@@ -7,6 +7,7 @@ from starmart.functions.dates import month_label
 from starmart.functions.times import minutes_interval
 from starmart.operators.intervals import merge_spans
 from starmart.plans.conformed import player_sessions
+from starmart.sources.stored_table import Bounds
 from starmart.streaming.sinks import TableSink
 
 IDLE_MINUTES = 30
@@ -31,10 +32,16 @@ def _join_visits(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return _merge_visits(stored.unionByName(arrived))
 
 
+def _days_in_reach() -> Bounds:
+    """The first and last day on which a visit can be joined by another."""
+    idle = minutes_interval(IDLE_MINUTES)
+    return Bounds(F.unix_date(F.to_date("start")), F.unix_date(F.to_date(F.col("end") + idle)))
+
+
 def _within_reach(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored visits that lie near or between a player's new ones."""
+    """The stored visits that lie near or between a player's new ones of one month."""
     idle = minutes_interval(IDLE_MINUTES)
-    reach = arrived.groupBy(F.col("user_id").alias("player")).agg(
+    reach = arrived.groupBy(F.col("user_id").alias("player"), month_label("start")).agg(
         (F.min("start") - idle).alias("earliest"), (F.max("end") + idle).alias("latest")
     )
     near = (F.col("end") >= F.col("earliest")) & (F.col("start") <= F.col("latest"))
@@ -46,15 +53,15 @@ class StoredVisits(TableSink):
 
     A row of any age can extend or join visits. `session_window` would therefore have to keep every
     visit in its state, with all of a shared account's rows in one task. Here the table is the
-    state, and a batch rewrites only the months that it reaches.
+    state, and a batch opens only the files with days that it reaches.
     """
 
     def __init__(self, sessions: DataFrame, folder: str):
         spans = session_spans(sessions)
-        super().__init__(spans, folder, spans.schema, month_label("start"))
+        super().__init__(spans, folder, spans.schema, month_label("start"), _days_in_reach())
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.table.merge(_merge_visits(rows), _join_visits, displaced=_within_reach, batch=batch)
+        self.table.merge(_merge_visits(rows), _within_reach, _join_visits, batch)
 
     def read(self) -> DataFrame:
         return super().read().withColumnsRenamed({"start": "visit_start", "end": "visit_end"})

@@ -94,3 +94,15 @@ def test_a_backfill_touches_no_stored_file_and_adds_no_row_twice(spark, odd, tmp
     assert_same_table(table.select(*sessions.columns), sessions)
     months = select(odd, "SELECT DISTINCT month FROM sessions WHERE received_at >= '2025-01-01'")
     assert len(list(tmp_path.glob("month=*/delivery=2"))) == len(months)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.fact_play_session_upsert, queries.fact_subscription_upsert, queries.dim_user_upsert],
+)
+def test_repeated_deliveries_rewrite_no_table_data(spark, odd, tmp_path, query):
+    data_files = []
+    for _ in range(2):
+        query(spark, odd, str(tmp_path), cutoffs=[queries.YEAR_CLOSE])
+        data_files.append(set(tmp_path.rglob("data/**/*.parquet")))
+    assert data_files[0] and data_files[0] == data_files[1]

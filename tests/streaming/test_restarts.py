@@ -3,12 +3,14 @@
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart.catalog import QUERIES
 from starmart.plain_sql import plain_sql
 from starmart.sources.extracts import clean_sessions
 from starmart.sources.layouts import REGISTRATIONS, SESSIONS, SUBSCRIPTIONS
+from starmart.sources.stored_table import StoredTable
 from starmart.streaming import queries
 from starmart.streaming.sources import stream_extract
 from starmart.streaming.visits import StoredVisits
@@ -88,3 +90,29 @@ def test_a_late_session_joins_two_visits_across_a_month_end_in_a_running_stream(
         running.stop()
     visit = (1, datetime(2024, 1, 31, 23, 30), datetime(2024, 2, 1, 0, 30), 3)
     assert sorted_rows(visits.read()) == [visit]
+
+
+def test_a_batch_of_visits_opens_no_month_that_it_cannot_reach(spark, tmp_path):
+    def arrive(part: str, *starts: str) -> None:
+        sessions = [{"user_id": 1, "start_datetime": start} for start in starts]
+        folder = write_landing(tmp_path / "in", {SESSIONS: sessions}, part)
+        queries.stream_play_visits(spark, folder, f"{tmp_path}/out")
+
+    arrive("first", "2024-01-15", "2024-03-15", "2024-05-15")
+    (march,) = tmp_path.glob("out/table/data/*/part=2024-03/*.parquet")
+    stored = march.read_bytes()
+    march.write_text("deliberately unreadable, so that opening it would fail the batch")
+    arrive("second", "2024-01-15 00:10:00", "2024-05-15 00:30:00")
+    march.write_bytes(stored)
+    visits = StoredTable(spark, f"{tmp_path}/out/table").read()
+    assert [row[-1] for row in sorted_rows(visits)] == [2, 1, 2]
+
+
+def test_the_live_fact_accepts_the_same_headers_as_the_batch_fact(spark, tmp_path):
+    folder = write_landing(tmp_path, odd_extracts(seed=4))
+    path = tmp_path / f"{SESSIONS}.parquet" / "part-0.parquet"
+    names = {"status_code": "play_session_status_code", "user_id": "User Id"}
+    pq.write_table(pq.read_table(path).rename_columns(names), path)
+    live = queries.stream_fact_play_session(spark, folder)
+    assert_same_table(live, QUERIES["fact_play_session"](spark, folder))
+    assert not live.dropna(subset="status_key").isEmpty()

@@ -45,6 +45,13 @@ class Lexicon(NamedTuple):
     likely_stems: frozenset[str]
 
 
+# What is noted of each word: which parts of the lexicon it hits, and how it is written.
+_TRAITS = (*Lexicon._fields, "second_person", "disguised", "capitals", "exclaimed", "punctuated")
+_SHARES = (*_TRAITS, "sure_hits", "hits", "hits_near_second_person", "disguised_hits")
+_COUNTS = ("distinct_sure_hits", "distinct_hits", "words")
+FEATURES = (*_SHARES, *_COUNTS)
+
+
 def _read_token(token: str) -> tuple[str, bool]:
     """The plain word behind a token, and whether it was disguised, like `1d10t` or `stuuupid`."""
     word = token.strip(punctuation).lower()
@@ -75,7 +82,7 @@ def terms(text: str) -> Column:
 
 
 def _token_traits(lexicon: Lexicon) -> Callable[[str], bytes]:
-    """A function from a token to its traits, one byte each, the lexicon hits first."""
+    """A function from a token to its `_TRAITS`, one byte each."""
 
     @lru_cache(_CACHED_TOKENS)
     def traits(token: str) -> bytes:
@@ -93,30 +100,29 @@ def _token_traits(lexicon: Lexicon) -> Callable[[str], bytes]:
     return traits
 
 
-def _text_features(raw: bytes, traits: Callable[[str], bytes]) -> np.ndarray:
+def _text_features(raw: bytes, traits: Callable[[str], bytes]) -> list[float]:
     tokens = raw.decode(errors="replace").split()
-    table = np.frombuffer(b"".join(map(traits, tokens)), bool).reshape(-1, len(traits("a")))
-    by_trait = np.ascontiguousarray(table.T)
-    *hits, addresses, disguised = by_trait[: len(Lexicon._fields) + 2]
-    hit_places, address_places = np.flatnonzero(np.any(hits, axis=0)), np.flatnonzero(addresses)
-    sure_places = np.flatnonzero(hits[0] | hits[2])
-    is_aimed = address_places.searchsorted(hit_places - NEARBY_WORDS) < address_places.searchsorted(
-        hit_places + NEARBY_WORDS, side="right"
-    )
+    table = np.frombuffer(b"".join(map(traits, tokens)), bool).reshape(-1, len(_TRAITS))
+    marks = dict(zip(_TRAITS, np.ascontiguousarray(table.T)))
+    marks["sure_hits"] = marks["sure_words"] | marks["sure_stems"]
+    marks["hits"] = marks["sure_hits"] | marks["likely_words"] | marks["likely_stems"]
+    marks["disguised_hits"] = marks["hits"] & marks["disguised"]
+
+    hits, addresses = np.flatnonzero(marks["hits"]), np.flatnonzero(marks["second_person"])
+    first, last = addresses.searchsorted([hits - NEARBY_WORDS, hits + NEARBY_WORDS + 1])
+    marks["hits_near_second_person"] = first < last
+
+    def distinct(mark: str) -> int:
+        return len({tokens[place] for place in np.flatnonzero(marks[mark])})
 
-    sorts_of_hit = len(sure_places), len(hit_places), is_aimed.sum(), disguised[hit_places].sum()
-    counts = [*by_trait.sum(axis=1), *sorts_of_hit]
-    variety = [len({tokens[place] for place in places}) for places in (sure_places, hit_places)]
-    return np.concatenate([np.array(counts) / max(len(tokens), 1), variety, [len(tokens)]])
+    shares = [np.count_nonzero(marks[name]) / max(len(tokens), 1) for name in _SHARES]
+    return [*shares, distinct("sure_hits"), distinct("hits"), len(tokens)]
 
 
 def features(text: str, lexicons: Sequence[Lexicon], choice: Column) -> Column:
-    """A text column's features, each row by the lexicon whose number is its `choice`.
+    """A text column's `FEATURES`, each row by the lexicon whose number is its `choice`.
 
-    They are the shares of its words that hit each part of the lexicon, are in the second person,
-    disguised, in capitals, exclaimed or punctuated; the shares of sure hits, all hits, hits near a
-    second person and disguised hits; and its numbers of distinct sure hits, distinct hits and
-    words.
+    All but the three counts at the end are shares of the text's words.
     """
 
     @F.arrow_udf("array<double>")

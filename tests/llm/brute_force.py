@@ -29,7 +29,7 @@ def simhash(text):
 
 def jaccard(first, second):
     first, second = set(shingles(first, 5)), set(shingles(second, 5))
-    return len(first & second) / len(first | second)
+    return len(first & second) / len(first | second) if first or second else 1.0
 
 
 def components(fingerprints, max_distance=4):

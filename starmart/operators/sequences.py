@@ -45,6 +45,27 @@ def with_previous(
     return blocks.withColumn("previous", previous).drop("_block", *local)
 
 
+def carry_forward(
+    table: DataFrame, key: Sequence[str], block: Column, order: Sequence[str], value: str
+) -> DataFrame:
+    """Fill each null `value` with the last one on the key's earlier rows, if there is any.
+
+    `block` is as in `with_previous`.
+    """
+    in_block = Window.partitionBy(*key, "_block").orderBy(*order)
+    earlier_heads = _before(_among_heads(key).orderBy("_block"))
+    local = {
+        "_head": F.row_number().over(in_block) == 1,
+        "_inner_last": F.last(value, ignorenulls=True).over(in_block),
+        "_block_last": F.last(value, ignorenulls=True).over(_whole(in_block)),
+    }
+    carried = F.when(F.col("_head"), F.last("_block_last", ignorenulls=True).over(earlier_heads))
+    from_head = F.first("_carried", ignorenulls=True).over(_whole(in_block))
+    blocks = table.withColumn("_block", block).withColumns(local).withColumn("_carried", carried)
+    filled = blocks.withColumn(value, F.coalesce("_inner_last", from_head))
+    return filled.drop("_block", "_carried", *local)
+
+
 def collapse_runs(table: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """One row per run of equal values, with its `version`, `valid_from` and `valid_to`.
 

@@ -2,17 +2,21 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.incremental import backfill
 from starmart.plans.incremental.deliveries import arrival_windows
 from starmart.plans.incremental.facts import SessionFact, StoredFact, SubscriptionFact
 from starmart.plans.incremental.users import UserDimension
+from starmart.plans.incremental.warehouse import StoredWarehouse
+from starmart.plans.warehouse.receipts import control_totals
 from starmart.runtime.workspace import fresh_folder
 from starmart.sources.extracts import Extracts
-from starmart.sources.layouts import ACCOUNTS, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS
+from starmart.sources.layouts import ACCOUNTS, CODE_LISTS, REGISTRATIONS, SESSIONS, SUBSCRIPTIONS
 
 YEAR_CLOSE = date(ANALYSIS_YEAR + 1, 1, 1)
 CUTOFFS = (date(ANALYSIS_YEAR, 10, 1), YEAR_CLOSE)
@@ -63,3 +67,23 @@ def late_session_backfill(
     backfill.add_delivery(sessions.where(on_time), output, first)
     table = backfill.add_delivery(sessions.where(late), output, second)
     return backfill.restated_months(table, second)
+
+
+def warehouse_refresh(
+    spark: SparkSession,
+    folder: str,
+    year: int = ANALYSIS_YEAR,
+    output: str | None = None,
+    cutoffs: Sequence[date] = CUTOFFS,
+) -> DataFrame:
+    """Bring a stored warehouse up to date delivery by delivery; total its outputs after each."""
+    arriving = (SESSIONS, SUBSCRIPTIONS, ACCOUNTS, REGISTRATIONS)
+    landed = Extracts.from_parquet(spark, folder).open([*arriving, *CODE_LISTS])
+    stored = StoredWarehouse(spark, output or fresh_folder(spark, "stored-warehouse"))
+    totals = []
+    for delivery, arrived in arrival_windows(cutoffs):
+        tables = {name: landed.raw(name) for name in CODE_LISTS}
+        tables |= {name: landed.raw(name).where(arrived) for name in arriving}
+        outputs = stored.refresh(Extracts.from_tables(spark, tables), delivery, year).outputs
+        totals.append(control_totals(spark, outputs).select(F.lit(delivery).alias("delivery"), "*"))
+    return reduce(DataFrame.union, totals)

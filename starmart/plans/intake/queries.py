@@ -114,3 +114,8 @@ def session_files_scan(spark: SparkSession, folder: str, output: str | None = No
     """The sessions in all delivered files as one typed table; the unreadable go to quarantine."""
     output = output or fresh_folder(spark, "session-files")
     return session_files.load_session_files(_session_files(spark, folder), f"{output}/records")
+
+
+def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """The type that fits each column of the delivered files, per file and over all files."""
+    return session_files.column_types(_session_files(spark, folder))

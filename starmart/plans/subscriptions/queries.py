@@ -31,6 +31,14 @@ def recurring_revenue(spark: SparkSession, folder: str, year: int = ANALYSIS_YEA
     )
 
 
+def deferred_revenue(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
+    """Each charge spread over the days it pays for: revenue earned, and billed but still owed."""
+    extracts = Extracts.from_parquet(spark, folder)
+    return revenue.deferred_revenue(
+        extracts.subscriptions(), extracts.cleaned(PLANS), extracts.cleaned(FREQUENCIES), year
+    )
+
+
 def recurring_revenue_bridge(
     spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR
 ) -> DataFrame:

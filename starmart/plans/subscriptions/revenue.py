@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import (
@@ -13,7 +13,7 @@ from starmart.functions.dates import (
     months_from,
     shift_month,
 )
-from starmart.functions.numbers import MONEY_TOTAL, sum_money
+from starmart.functions.numbers import MONEY_TOTAL, snap_to_zero, sum_money
 from starmart.functions.plan_types import ANNUAL, MONTHLY
 from starmart.operators.calendars import filter_year
 from starmart.plans.conformed import (
@@ -28,6 +28,12 @@ from starmart.plans.conformed import (
 EXPIRY_NOTICE_MONTHS = 3
 
 
+def _alike_periods(subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """The number of current `periods` per plan and dates, with the plan's terms and type."""
+    alike = current_periods(subscriptions).groupBy("plan_id", "start_date", "end_date")
+    return with_plan_types(alike.agg(F.count("*").alias("periods")), plans, frequencies)
+
+
 def recurring_revenue(
     subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame, year: int
 ) -> DataFrame:
@@ -37,18 +43,13 @@ def recurring_revenue(
     month, while that is before their end. Periods with the same plan and dates are charged alike,
     so they are counted before they are laid over the twelve months.
     """
-    alike = (
-        current_periods(subscriptions)
-        .groupBy("plan_id", "start_date", "end_date")
-        .agg(F.count("*").alias("periods"))
-    )
     age, kind, periods = F.col("age"), F.col("plan_type"), F.col("periods")
     due = (kind == MONTHLY) | ((kind == ANNUAL) & (age % 12 == 0))
     first = age == 0
     renewal = (age > 0) & due & covers(F.add_months("start_date", age))
     amount = periods.cast("decimal(19,0)") * F.col("cost_amount")
     return (
-        with_plan_types(alike, plans, frequencies)
+        _alike_periods(subscriptions, plans, frequencies)
         .withColumn("month", F.explode(months_from(date(year, 1, 1), 12)))
         .withColumn("age", months_apart("start_date", "month"))
         .where(first | renewal)
@@ -63,6 +64,52 @@ def recurring_revenue(
     )
 
 
+def deferred_revenue(
+    subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame, year: int
+) -> DataFrame:
+    """Per month and plan type: what was billed and earned, and the balance not yet earned.
+
+    The charges are those of `recurring_revenue`. Each is earned in equal daily parts up to the next
+    renewal date, charged or not, or on its own date if its plan never renews. Renewals of over a
+    year before cannot reach the year, so no period has more than 25 charges here, however old.
+    """
+    kind, age, month = F.col("plan_type"), F.col("age"), F.col("month")
+    term = F.when(kind == MONTHLY, 1).when(kind == ANNUAL, 12)
+    last_age = months_apart("start_date", F.lit(date(year, 12, 1)))
+    ages = F.array_union(F.lit([0]), F.sequence(F.greatest(last_age - 23, F.lit(0)), last_age))
+    charged_on = F.add_months("start_date", age)
+    paid_until = F.coalesce(F.add_months("start_date", age + term), F.date_add(charged_on, 1))
+    charges = (
+        _alike_periods(subscriptions, plans, frequencies)
+        .where(last_age >= 0)
+        .withColumn("age", F.explode(ages))
+        .where((age == 0) | ((age % term == 0) & covers(charged_on)))
+        .groupBy(kind, charged_on.alias("due"), paid_until.alias("until"))
+        .agg(sum_money(F.col("periods").cast("decimal(19,0)") * F.col("cost_amount")).alias("sum"))
+    )
+
+    def earned(first: Column, until: Column) -> Column:
+        days = F.datediff(F.least("until", until), F.greatest("due", first))
+        return F.col("sum").cast("double") * F.greatest(days, F.lit(0)) / F.datediff("until", "due")
+
+    def deferred(day: Column) -> Column:
+        owed = F.when(F.col("due") < day, earned(day, F.col("until"))).otherwise(0.0)
+        return snap_to_zero(F.sum(owed))
+
+    next_month = F.add_months(month, 1)
+    return (
+        charges.withColumn("month", F.explode(months_from(date(year, 1, 1), 12)))
+        .groupBy(month, kind)
+        .agg(
+            deferred(month).alias("deferred_start"),
+            sum_money(F.when(month_start("due") == month, F.col("sum"))).alias("billed"),
+            snap_to_zero(F.sum(earned(month, next_month))).alias("earned"),
+            deferred(next_month).alias("deferred_end"),
+        )
+        .withColumn("month", month_label(month))
+    )
+
+
 def recurring_revenue_bridge(
     subscriptions: DataFrame, plans: DataFrame, frequencies: DataFrame, year: int
 ) -> DataFrame:

@@ -1,15 +1,17 @@
 """Profiles and user keys, from cleaned extracts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import hour_number
 from starmart.functions.text import ascii_lower, local_part
 from starmart.operators.joins import left_enrich, suffix_clashes
-from starmart.operators.sequences import collapse_runs
+from starmart.operators.sequences import carry_forward, collapse_runs
 from starmart.operators.skew import per_key, salted_lookup, tiled_left_join
 from starmart.operators.versions import LINE_NO, latest_versions
 from starmart.plans.conformed import registration_owners, with_plan_terms
 from starmart.plans.warehouse.dimensions import PROFILE_COLUMNS
+from starmart.runtime.workspace import stage_as_table
 
 
 def email_exposure(registrations: DataFrame) -> DataFrame:
@@ -49,6 +51,50 @@ def profile_history(registrations: DataFrame) -> DataFrame:
     return history.withColumn("is_current", F.col("valid_to").isNull())
 
 
+def sessions_with_profile_version(sessions: DataFrame, history: DataFrame) -> DataFrame:
+    """Each session row with the row of `profile_history` that was valid at its start instant.
+
+    A user's distinct starts and versions are put on one time line, along which each version is
+    carried forward. Sessions are thus never paired with all versions of their user.
+    """
+    starts = sessions.withColumnRenamed("play_session_id", "play_session_key")
+    columns = ["play_session_key", "user_id", "received_at", "start_instant"]
+    starts, history = stage_as_table(starts[columns], "starts"), stage_as_table(history, "history")
+
+    profile = F.struct("version", "username", "email_masked")
+    versions = history.select("user_id", F.col("valid_from").alias("at"), profile.alias("profile"))
+    # A version 0 from the beginning of time tells an early start from a user without a profile.
+    openers = versions.where(F.col("profile.version") == 1).select(
+        "user_id",
+        F.expr("TIMESTAMP_NTZ '1600-01-01'"),
+        F.col("profile").withField("version", F.lit(0)),
+    )
+    moments = starts.select("user_id", F.col("start_instant").alias("at")).dropna().distinct()
+    line = versions.union(openers).unionByName(moments, allowMissingColumns=True)
+
+    def moment(instant: str) -> Column:
+        return F.concat_ws("@", "user_id", instant)
+
+    def resolve(events: DataFrame) -> DataFrame:
+        events = events.withColumn("is_start", F.col("profile").isNull())
+        order = ["at", "is_start"]
+        filled = carry_forward(events, ["user_id"], hour_number("at"), order, "profile")
+        found = filled.where(F.col("is_start") & F.col("profile").isNotNull())
+        return found.select(moment("at").alias("moment"), "profile")
+
+    keyed = starts.withColumn("moment", moment("start_instant"))
+    linked = salted_lookup(keyed, per_key(line, "user_id", resolve), "moment")
+    version = F.col("profile.version")
+    state = (
+        F.when(F.col("start_instant").isNull(), "no start")
+        .when(version.isNull(), "no profile")
+        .when(version == 0, "before profile")
+        .otherwise("matched")
+    )
+    valid = linked.withColumn("valid", F.when(version > 0, F.col("profile")))
+    return valid.select(*columns, "valid.*", state.alias("link_state"))
+
+
 def key_changes(old_dim_user: DataFrame, new_dim_user: DataFrame) -> DataFrame:
     """Each profile's key before and after a rebuild, and what kind of change that is."""
     profile = F.struct("user_id", *PROFILE_COLUMNS).alias("profile")

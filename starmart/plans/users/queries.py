@@ -5,8 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import DateRange
 from starmart.plans import ANALYSIS_YEAR
-from starmart.plans.users import linking, profiles, sampling, totals
+from starmart.plans.users import erasure, linking, profiles, sampling, totals
 from starmart.plans.warehouse.dimensions import dim_user
 from starmart.runtime.parallel import run_together
 from starmart.runtime.workspace import fresh_folder
@@ -32,6 +33,12 @@ def dim_user_history(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.profile_history(Extracts.from_parquet(spark, folder).cleaned(REGISTRATIONS))
 
 
+def sessions_with_profile_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Every session row with the version of its player's profile that was valid at its start."""
+    sessions = Extracts.from_parquet(spark, folder).sessions()
+    return profiles.sessions_with_profile_version(sessions, dim_user_history(spark, folder))
+
+
 def dim_user_rebuild_diff(spark: SparkSession, folder: str, year: int = ANALYSIS_YEAR) -> DataFrame:
     """Map the user keys of a build at the end of the year to those of a build from all lines."""
     extracts = Extracts.from_parquet(spark, folder)
@@ -93,3 +100,17 @@ def user_sample_extract(
     extracts = Extracts.from_parquet(spark, folder)
     output = output or fresh_folder(spark, "user-sample")
     return sampling.rows_per_user(sampling.write_user_sample(extracts, output, share, seed))
+
+
+def dormant_user_erasure(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cutoff: date = date(ANALYSIS_YEAR, 1, 1),
+) -> DataFrame:
+    """Erase, in a stored copy, the personal data of users idle since a cutoff; audit each line."""
+    extracts = Extracts.from_parquet(spark, folder)
+    kept = erasure.PersonalExtracts(spark, output or fresh_folder(spark, "personal-extracts"))
+    kept.store(extracts)
+    sessions = extracts.session_dates(DateRange(cutoff, date.max))
+    return kept.audit(kept.erase_dormant(extracts.subscriptions(), sessions, cutoff))

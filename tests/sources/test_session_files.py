@@ -4,11 +4,17 @@ import csv
 import io
 import random
 import re
+from collections import defaultdict
 from datetime import datetime
 
 import pytest
 
-from starmart.plans.intake.queries import session_files_header_audit, session_files_scan
+from starmart.functions.text import MISSING_MARKERS
+from starmart.plans.intake.queries import (
+    infer_column_types,
+    session_files_header_audit,
+    session_files_scan,
+)
 from starmart.sources import session_files
 from starmart.sources.layouts import SESSION_CONTENT, SESSION_FILES, SESSIONS
 from tests.support.compare import in_order, rows, sorted_rows
@@ -101,3 +107,30 @@ def test_very_long_fields_and_stray_quotes_do_not_derail_a_file(spark):
     text = f'note,user_id\n{note},1\n5" disk,2\n"never closed,3\n'
     files = landed(spark, SESSION_FILES, [{"file_name": "a.csv", "csv_text": text}])
     assert rows(session_files.parse_records(files).select("user_id")) == [(1,), (2,), (3,)]
+
+
+def narrowest_type(values: list[str]) -> str | None:
+    def all_are(pattern: str) -> bool:
+        return all(re.fullmatch(f"(?ai) *(?:{pattern}) *", value) for value in values)
+
+    if not values:
+        return None
+    if all_are(r"[+-]?\d+") and all(-(2**63) <= int(value) < 2**63 for value in values):
+        return "bigint"
+    if all_are(r"[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?"):
+        return "double"
+    return "boolean" if all_are("true|false") else "string"
+
+
+def test_column_types_are_inferred_per_file_and_over_all_files(spark, folder):
+    described, everywhere = [], defaultdict(list)
+    for name, header, records in parsed_files(folder):
+        kept = [record + [""] * len(header) for record in records if len(record) <= len(header)]
+        for place, column in enumerate(header if len(set(header)) == len(header) else []):
+            values = [record[place] for record in kept if record[place] not in MISSING_MARKERS]
+            counts = len(values), len(kept) - len(values)
+            described.append((name, column, *counts, narrowest_type(values)))
+            everywhere[column] += values
+    common = {column: narrowest_type(values) for column, values in everywhere.items()}
+    expected = in_order((*row, common[row[1]]) for row in described)
+    assert sorted_rows(infer_column_types(spark, folder)) == expected

@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,11 +20,6 @@ def utf8_of(column: str) -> Column:
     return text_of(column).cast("binary")
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and leave every other character as it is."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
-
-
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once, even where the body uses it inside a loop."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,8 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions.text import named
-from starmart.llm.expressions import lower_ascii, utf8_of
+from starmart.functions.text import ascii_lower, named
+from starmart.llm.expressions import utf8_of
 from starmart.operators.skew import salted_lookup
 from starmart.runtime.filesystem import temporary_folder
 from starmart.runtime.sizing import broadcast_if_small
@@ -38,7 +38,7 @@ _PASSAGE_COLUMNS = ("origin", "query", "start", "end", "exact")
 
 def words_of(text: Column) -> Column:
     """A text's words as the index holds them."""
-    return F.regexp_extract_all(lower_ascii(text), F.lit(WORD), 0)
+    return F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0)
 
 
 def _index_segment(segment: int, documents: pa.RecordBatch) -> pa.Table:

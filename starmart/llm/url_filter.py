@@ -13,7 +13,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import bind, lower_ascii, text_of, unpack, unused_name
+from starmart.functions.text import ascii_lower
+from starmart.llm.expressions import bind, text_of, unpack, unused_name
 from starmart.operators.skew import salted_lookup
 from starmart.runtime.workspace import stage_as_table
 
@@ -41,7 +42,7 @@ class Rule:
 
 def host_of(url: Column) -> Column:
     """What follows the first `://` up to `/`, `?` or `#`, with A to Z lower-cased; else empty."""
-    return lower_ascii(F.regexp_extract(url, _HOST_PATH_QUERY, 1))
+    return ascii_lower(F.regexp_extract(url, _HOST_PATH_QUERY, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -49,24 +50,31 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_PATH_QUERY, 2)
 
 
+def _path_steps(path: Column) -> Column:
+    """The steps that lead where a path does, without any that stay in place or go back up."""
+
+    def walk(steps: Column, step: Column) -> Column:
+        up = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
+        return F.when(step == "..", up).otherwise(F.array_append(steps, step))
+
+    def resolve(steps: Column) -> Column:
+        walked = F.aggregate(steps, F.array().cast("array<string>"), walk)
+        return F.when(F.array_contains(steps, ".."), walked).otherwise(steps)
+
+    return bind(F.filter(F.split(path, "/"), lambda step: ~step.isin("", ".")), resolve)
+
+
 def canonical_url(url: Column) -> Column:
     """One spelling for all the ways to write an address; null for a URL without a host.
 
     It has no scheme, user, default port, `www.`, fragment or tracking parameters. The path is
     decoded, without empty, `.` and `..` steps, and the remaining parameters are sorted.
     """
-
-    def walk(steps: Column, step: Column) -> Column:
-        up = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
-        down = F.array_append(steps, step)
-        return F.when(step == "..", up).when(step.isin("", "."), steps).otherwise(down)
-
     url = F.trim(url)
     host = F.regexp_replace(host_of(url), r"^(.*@)?(www\.)?|\.?(:(80|443)?)?$", "")
     # Only in a form does a plus sign stand for a space.
     decoded = F.try_url_decode(F.replace(path_of(url), F.lit("+"), F.lit("%2B")))
-    steps = F.split(F.coalesce(decoded, path_of(url)), "/")
-    path = F.aggregate(steps, F.array().cast("array<string>"), walk)
+    path = _path_steps(F.coalesce(decoded, path_of(url)))
     parameters = F.filter(
         F.split(F.regexp_extract(url, _HOST_PATH_QUERY, 3), "&"),
         lambda parameter: (parameter != "") & ~parameter.rlike(TRACKING_PARAMETER),

@@ -118,7 +118,8 @@ def run_checks(checks: Sequence[Check | None]) -> DataFrame:
     if not by_table:
         raise ValueError("there are no checks to run")
     report = reduce(DataFrame.union, map(_outcomes, by_table, by_table.values()))
-    return report.where("applies").drop("applies").orderBy("position")
+    # One row per check is left here, which one task sorts without a further shuffle.
+    return report.where("applies").drop("applies").coalesce(1).orderBy("position")
 
 
 def quality_summary(report: DataFrame) -> DataFrame:

@@ -173,7 +173,7 @@ class StoredWarehouse:
             *(F.sum(count).alias(count) for count in counts)
         )
         path = f"{self._own_folder(delivery)}/state/session_tally"
-        return write_parquet(totals.where(F.col("rows") > 0), path)
+        return write_parquet(totals.where(F.col("rows") > 0), path).coalesce(1)
 
     def _update_signup_days(self, extracts: Extracts, delivery: int) -> DataFrame:
         """The registration dates of all lines so far, which the user dimension does not keep."""

@@ -102,17 +102,17 @@ def _trend_reports(monthly: DataFrame, value: str, year: int) -> dict[str, DataF
     }
 
 
-def _filled(star: Mapping[str, DataFrame], *names: str) -> bool:
-    return all(name in star and not star[name].isEmpty() for name in names)
+def _can_report(star: Mapping[str, DataFrame], dim: str, fact: str) -> bool:
+    return fact in star and dim in star and not star[dim].isEmpty()
 
 
 def _session_reports(
     star: Mapping[str, DataFrame], year: int, tally: DataFrame | None
 ) -> dict[str, DataFrame]:
-    if not _filled(star, "dim_channel", "fact_play_session"):
+    if not _can_report(star, "dim_channel", "fact_play_session"):
         return {}
     tally = stored_tally(star) if tally is None else tally
-    if START_KEY not in tally.columns:
+    if START_KEY not in tally.columns or (tally.isEmpty() and star["fact_play_session"].isEmpty()):
         return {}
     by_channel = _per_month(tally, year, "channel_key")
     return {
@@ -124,12 +124,15 @@ def _session_reports(
 def _payment_reports(
     star: Mapping[str, DataFrame], year: int, payments: DataFrame | None
 ) -> dict[str, DataFrame]:
-    if not _filled(star, "dim_plan", "fact_payments"):
+    if not _can_report(star, "dim_plan", "fact_payments"):
         return {}
     payments = star["fact_payments"] if payments is None else payments
+    twelve_months = materialize(revenue_per_month(payments, year)).coalesce(1)
+    if twelve_months.isEmpty() and star["fact_payments"].isEmpty():
+        return {}
     return {
         f"plan_mix_and_revenue_{year}": plan_mix(payments, year),
-        **_trend_reports(materialize(revenue_per_month(payments, year)), "revenue", year),
+        **_trend_reports(twelve_months, "revenue", year),
     }
 
 

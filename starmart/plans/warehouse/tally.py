@@ -22,6 +22,9 @@ def tally_sessions(session_fact: DataFrame, *by: str) -> DataFrame:
 
 
 def stored_tally(star: Mapping[str, DataFrame]) -> DataFrame | None:
-    """A star's sessions per start date and channel, computed once; None if it has no sessions."""
+    """A star's sessions per start date and channel, computed once; None if it has no sessions.
+
+    The calendar and the channel list bound it, so it is read as one partition and never shuffled.
+    """
     fact = star.get("fact_play_session")
-    return None if fact is None else materialize(tally_sessions(fact, "channel_key"))
+    return None if fact is None else materialize(tally_sessions(fact, "channel_key")).coalesce(1)

@@ -25,7 +25,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 
 def holds_any(spark: SparkSession, path: str, uris: Iterable[str]) -> bool:
-    """Whether any of the files, given as `DataFrame.inputFiles` does, is at or under a path."""
+    """Whether a path holds all or part of any of the files and folders, given as URIs."""
 
     def as_prefix(uri: str) -> str:
         parts = urlsplit(uri)
@@ -33,7 +33,7 @@ def holds_any(spark: SparkSession, path: str, uris: Iterable[str]) -> bool:
 
     system, located = _resolve(spark, path)
     folder = as_prefix(system.makeQualified(located).toUri().toString())
-    return any(as_prefix(uri).startswith(folder) for uri in uris)
+    return any(uri.startswith(folder) or folder.startswith(uri) for uri in map(as_prefix, uris))
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

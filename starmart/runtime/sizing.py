@@ -1,32 +1,18 @@
 """Size checks for tables that are tiny in practice but are never assumed to be."""
 
-import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime.filesystem import unpacked_size
+from starmart.runtime.lineage import stored_bytes
 
 SMALL_FILE_COUNT = 32
 SMALL_BYTES = 1 << 20
 # What a row takes in memory at the least, however well it compresses.
 LEAST_ROW_BYTES = 16
 
-_ROW_MAKING_STEP = re.compile(r"^[ :+-]*(Generate|Expand|Join Cross|\w*(Arrow|Pandas))\b", re.M)
-
-
-def _stored_bytes(table: DataFrame) -> int | None:
-    """The size of the files that a table reads; None if it also has rows from elsewhere."""
-    plan = table._jdf.queryExecution().analyzed()
-    leaves = plan.collectLeaves()
-    sources = [leaves.apply(place) for place in range(leaves.size())]
-    if any(source.nodeName() != "LogicalRelation" for source in sources):
-        return None
-    if _ROW_MAKING_STEP.search(plan.treeString()):
-        return None
-    return sum(source.relation().sizeInBytes() for source in sources)
-
 
 def is_small(table: DataFrame, limit: int | None = None) -> bool:
     """Whether the files behind a table unpack to at most `limit` bytes, by default a mebibyte.
@@ -35,7 +21,7 @@ def is_small(table: DataFrame, limit: int | None = None) -> bool:
     small if it has any source but files, makes rows of its own, or reads files of unknown content.
     """
     limit = SMALL_BYTES if limit is None else limit
-    stored = _stored_bytes(table)
+    stored = stored_bytes(table)
     if stored is None or stored > limit:
         return False
     files = table.inputFiles()

@@ -12,7 +12,7 @@ from starmart.functions.csv_text import count_fields, ends_in_quotes, split_fiel
 from starmart.operators.columns import SchemaError, normalize_names
 from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.versions import LINE_NO
-from starmart.runtime.sizing import is_small
+from starmart.runtime.sizing import is_small, unsplit_if_small
 from starmart.runtime.workspace import stage_as_table
 
 _SPLIT = ["file", "block"]
@@ -123,7 +123,7 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
 def _headers(records: DataFrame) -> list[Row]:
     """Per spelling of the header: its `names`, where it stands, and the worst file that has it."""
-    per_file = records.where(_record() != "").groupBy("file")
+    per_file = unsplit_if_small(records).where(_record() != "").groupBy("file")
     first = F.min(F.struct("block", "serial", _record().alias("text")))
     files = per_file.agg(
         first.alias("header"),

@@ -8,6 +8,7 @@ from starmart.functions.text import named
 from starmart.operators.keys import number_in_file_order
 from starmart.operators.versions import LINE_NO
 from starmart.runtime import filesystem
+from starmart.runtime.lineage import input_paths
 from starmart.runtime.sizing import is_small
 
 ACCEPTED = "accepted"
@@ -30,7 +31,7 @@ def number_lines(scan: DataFrame) -> DataFrame:
 def _replacing(table: DataFrame, path: str) -> DataFrameWriter:
     """A writer that overwrites. Spark would empty the folder first even if it holds the input."""
     spark = table.sparkSession
-    if filesystem.exists(spark, path) and filesystem.holds_any(spark, path, table.inputFiles()):
+    if filesystem.exists(spark, path) and filesystem.holds_any(spark, path, input_paths(table)):
         raise ValueError(f"{path} holds the input of the table that would replace it")
     return table.write.mode("overwrite").option("partitionOverwriteMode", "static")
 

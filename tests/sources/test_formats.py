@@ -5,7 +5,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from starmart.sources.formats import write_screened
+from starmart.sources.formats import write_parquet, write_screened
 from starmart.sources.publishing import publish_csv, publish_tables, replacing_outputs
 from tests.support.compare import assert_same_table, sorted_rows
 from tests.support.frames import frame
@@ -63,6 +63,14 @@ def test_a_write_error_stops_publishing(spark, tmp_path):
         publish_tables(spark, {"table": spark.range(1)}, str(not_a_folder))
 
 
+@pytest.mark.parametrize("target", ["", "/table", "/table/part=0"])
+def test_a_write_never_replaces_its_own_input(spark, tmp_path, target):
+    table = write_parquet(spark.range(3).withColumn("part", F.lit(0)), f"{tmp_path}/table", "part")
+    with pytest.raises(ValueError, match="holds the input"):
+        write_parquet(table, f"{tmp_path}{target}")
+    assert table.count() == 3
+
+
 def test_screening_puts_each_row_in_exactly_one_folder(spark, tmp_path):
     table = frame(spark, "id int, ok boolean", [(1, True), (2, False), (3, None)])
     write_screened(table, F.col("ok"), str(tmp_path))

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from starmart.functions.text import named
 from starmart.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from starmart.llm.expressions import text_of, unused_name
-from starmart.llm.toxicity_features import STEM_MARK, Lexicon, features, terms
+from starmart.llm.toxicity_features import ALL_WORDS, STEM_MARK, Lexicon, features, term_uses
 from starmart.runtime.workspace import stage_as_table
 
 FOLDS = 4
 TREES, TREE_DEPTH = 20, 3
-# What a term needs for each part of the lexicon: the share of its texts that are toxic, and the
-# log-likelihood ratio of that share against the share among all texts.
+# What a term needs for each part of the lexicon: the share of its uses that are in toxic texts,
+# and the log-likelihood ratio of that share against the share among all words.
 SURE, LIKELY = (0.9, 10.0), (0.7, 6.0)
 
 
@@ -44,7 +44,7 @@ def _training_texts(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataF
 
 
 def _choose_lexicon(vocabulary: list[str], counts: np.ndarray, totals: np.ndarray) -> Lexicon:
-    """A lexicon from the numbers of clean and toxic texts, per term and in all."""
+    """A lexicon from the uses in clean and in toxic texts, per term and of all words."""
     clean, toxic = counts.T
     share, usual = toxic / np.maximum(clean + toxic, 1), (totals[1] + 1) / (totals.sum() + 2)
     evidence = toxic * np.log(np.maximum(share, 1e-9) / usual)
@@ -60,19 +60,19 @@ def _choose_lexicon(vocabulary: list[str], counts: np.ndarray, totals: np.ndarra
 
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> tuple[Lexicon, list[Lexicon]]:
     """The lexicon of all training texts, and for each fold that of the other folds."""
-    fold, label = F.col("fold"), F.col("label")
-    in_cell = [(fold == number) & side for number in range(FOLDS) for side in (~label, label)]
-    cells = F.array(*map(F.count_if, in_cell)).alias("cells")
-    uses = sample.select("fold", "label", F.explode(terms("text")).alias("term"))
+    uses = term_uses(sample, cell=2 * F.col("fold") + F.col("label").cast("int"))
+    in_cell = (F.col("uses") * (F.col("cell") == cell).cast("int") for cell in range(2 * FOLDS))
     tallies = uses.groupBy("term").agg(
-        cells, F.count_if(label).alias("toxic"), F.count("*").alias("all")
+        F.array(*map(F.sum, in_cell)).alias("cells"),
+        F.sum(F.col("uses") * (F.col("cell") % 2)).alias("toxic"),
+        F.sum("uses").alias("all"),
     )
-    telling = tallies.where((F.col("toxic") > 1) & (2 * F.col("toxic") >= F.col("all")))
-    rows = telling.orderBy(F.desc("toxic"), "term").limit(max_terms).collect()
+    is_telling = (F.col("toxic") > 1) & (2 * F.col("toxic") >= F.col("all"))
+    kept = tallies.where(is_telling | (F.col("term") == ALL_WORDS))
+    cells = dict(kept.orderBy(F.desc("toxic"), "term").limit(max_terms)["term", "cells"].collect())
 
-    vocabulary = [row["term"] for row in rows]
-    counts = np.array([row["cells"] for row in rows]).reshape(-1, FOLDS, 2)
-    totals = np.array(sample.agg(cells).first()[0]).reshape(FOLDS, 2)
+    totals = np.reshape(cells.pop(ALL_WORDS, [0] * 2 * FOLDS), (FOLDS, 2))
+    vocabulary, counts = list(cells), np.reshape(list(cells.values()), (-1, FOLDS, 2))
 
     def without(fold: int | None) -> Lexicon:
         used = np.arange(FOLDS) != fold

@@ -1,14 +1,16 @@
 """The dense features by which a text's toxicity is scored."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 from string import punctuation
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import utf8_of
@@ -29,11 +31,13 @@ LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 NEARBY_WORDS = 3
 STEM_LENGTHS = (4, 5, 6)
 STEM_MARK = "~"
+ALL_WORDS = ""
 
 _INNER_SYMBOL = re.compile(r"[^\W\d_][\d@$!*._]+[^\W\d_]")
 _STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
 _SEPARATORS = re.compile(r"[*._]")
 _CACHED_TOKENS = 1 << 18
+_TEXTS_AT_ONCE = 1000
 
 
 class Lexicon(NamedTuple):
@@ -66,25 +70,34 @@ def _stems(word: str) -> list[str]:
     return [word[:length] + STEM_MARK for length in STEM_LENGTHS if len(word) >= length]
 
 
-def terms(text: str) -> Column:
-    """The distinct words and stems of a text column, from which a lexicon is chosen."""
+def _term_uses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS_AT_ONCE):
+            uses: dict[int, Counter] = defaultdict(Counter)
+            for row in batch[start : start + _TEXTS_AT_ONCE].to_pylist():
+                tokens = set(row["text"].decode(errors="replace").split())
+                words = {_read_token(token)[0] for token in tokens} - {ALL_WORDS}
+                uses[row["cell"]].update(chain(words, *map(_stems, words)))
+                uses[row["cell"]][ALL_WORDS] += len(words)
+            for cell, counts in uses.items():
+                columns = [list(counts), pa.repeat(cell, len(counts)), list(counts.values())]
+                yield pa.record_batch(columns, ["term", "cell", "uses"])
 
-    def of_text(raw: bytes) -> list[str]:
-        words = {_read_token(token)[0] for token in set(raw.decode(errors="replace").split())}
-        return list(words.union(*map(_stems, words)) - {""})
 
-    @F.arrow_udf("array<string>")
-    def distinct_terms(texts: pa.Array) -> pa.Array:
-        lists = (of_text(text.as_py()) for text in texts)
-        return pa.concat_arrays([pa.array([found], pa.list_(pa.string())) for found in lists])
+def term_uses(texts: DataFrame, cell: Column) -> DataFrame:
+    """Partial counts of the `uses` of each `term`, a word or a stem, in each `cell` of the texts.
 
-    return distinct_terms(utf8_of(text))
+    A text uses a word once, and a stem once for each distinct word that has it. A family of rare
+    words thus stands out after a few texts. The term `ALL_WORDS` counts the uses of any word.
+    """
+    rows = texts.select(utf8_of("text").alias("text"), cell.alias("cell"))
+    return rows.mapInArrow(_term_uses, "term string, cell bigint, uses bigint")
 
 
-def _token_traits(lexicon: Lexicon) -> Callable[[str], bytes]:
+def _token_traits(lexicon: Lexicon, cached_tokens: int) -> Callable[[str], bytes]:
     """A function from a token to its `_TRAITS`, one byte each."""
 
-    @lru_cache(_CACHED_TOKENS)
+    @lru_cache(cached_tokens)
     def traits(token: str) -> bytes:
         word, disguised = _read_token(token)
         stems = _stems(word)
@@ -127,7 +140,7 @@ def features(text: str, lexicons: Sequence[Lexicon], choice: Column) -> Column:
 
     @F.arrow_udf("array<double>")
     def dense_features(texts: pa.Array, choices: pa.Array) -> pa.Array:
-        readers = [_token_traits(lexicon) for lexicon in lexicons]
+        readers = [_token_traits(lexicon, _CACHED_TOKENS // len(lexicons)) for lexicon in lexicons]
         rows = [_text_features(t.as_py(), readers[c.as_py()]) for t, c in zip(texts, choices)]
         return pa.array(rows, pa.list_(pa.float64()))
 

@@ -59,3 +59,15 @@ def test_features_are_shares_of_a_texts_words(spark):
         "distinct_hits": 2,
         "words": 10,
     }
+
+
+def test_a_family_of_insults_is_learned_from_few_texts_that_share_no_word(spark):
+    def family(seed: int) -> str:
+        return " ".join(f"vrakk{prose(100 * seed + n, 3).replace(' ', '')}" for n in range(5))
+
+    texts = [f"{prose(n, 50)} {family(n) if n % 8 == 0 else ''}" for n in range(120)]
+    labels = frame(spark, "doc_id bigint, toxic boolean", [(n, n % 8 == 0) for n in range(80)])
+    table = documents(spark, texts)
+    scored = score_toxicity(table.where("doc_id >= 80"), fit_toxicity(table, labels))
+    flagged = sorted_rows(scored.where("toxicity >= 0.7").select("doc_id"))
+    assert flagged == [(key,) for key in range(80, 120, 8)]

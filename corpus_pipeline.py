@@ -1,9 +1,14 @@
 """From raw documents to a sharded training set, in five stages.
 
 Each stage takes the session, what the stage before it kept, and the corpus folder. All but the last
-return the columns they were given, extra ones included. An empty table passes through every stage.
+return the columns they were given, extra ones included, whatever their names. Texts count whole,
+however long. Repeated rows stay or go together, except that near-dedup keeps one of them. An empty
+table passes through every stage.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +16,9 @@ from starmart.llm.corpus import MIXTURE, SHARDS, mixture_levels, read_table
 from starmart.llm.decontamination import decontaminate
 from starmart.llm.language import fit_language_model, identify_language
 from starmart.llm.mixing import mix_to_weights
-from starmart.llm.sharding import assign_shards
+from starmart.llm.sharding import assign_shards, write_shards
 from starmart.llm.simhash import keep_one_per_group, near_duplicate_groups
+from starmart.runtime.session import build_session
 from starmart.runtime.workspace import stage_as_table
 
 # The share of the cleaned tokens that the training set takes.
@@ -70,9 +76,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written, and read by the next."""
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = stage_as_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to a folder's documents. Each result is written, and read by the next."""
+    return _apply(spark, sf_dir, STAGES)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into a new folder of shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options, spark = parser.parse_args(arguments), build_session()
+    mixed = _apply(spark, options.corpus, STAGES[:-1])
+    write_shards(cut_into_shards(spark, mixed, options.corpus), options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -88,7 +88,8 @@ def decontaminate(
 ) -> DataFrame:
     """The documents, with all their columns, in which no window of a benchmark item occurs.
 
-    Each row is judged by its own text, also where ids repeat or are null.
+    Each row is judged by its own whole text, also where ids repeat or are null. Null and empty
+    texts stay, repeated rows stay or go together, and an empty table gives no rows.
     """
     version = F.struct(named(doc_id).alias("id"), F.xxhash64(text_of(text)).alias("text_hash"))
     texts = documents.select(version.alias("doc_id"), named(text).alias("text"))

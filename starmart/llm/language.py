@@ -144,6 +144,7 @@ def identify_language(
     then below one half. Null and empty texts, texts without a letter, and all texts under a model
     without languages are `und`, have score 0 and are rejected. Ties go to the first language by
     name. Long texts count whole, repeated rows get equal results, and no rows give none.
+    Input columns of the added names are replaced, and all others stay.
     """
     name = unused_name(documents, "measured")
     measured = F.col(name)

@@ -108,6 +108,6 @@ def fingerprint_documents(
 
     Equal texts, and so repeated rows, get equal fingerprints. Null, empty and blank texts share
     one that is unlike any other. A text shorter than a shingle is one shingle. An empty table gives
-    no rows.
+    no rows. An input column of the added name is replaced, and all others stay.
     """
     return documents.withColumn(into, scheme.fingerprint(text))

@@ -134,6 +134,7 @@ def mix_to_weights(
     empty text, costs nothing and is taken where the order reaches it, unless its leaf has no tokens
     at all. Documents are never cut, however long. Rows with equal identity are taken or left
     together. An empty table gives no rows, and more than `max_leaves` leaves are an error.
+    Input columns of the added names are replaced, and all others stay.
     """
     steps = (named(level) if isinstance(level, str) else level for level in levels)
     path = F.array(*(step.cast("string") for step in steps))

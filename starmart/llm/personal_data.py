@@ -196,6 +196,7 @@ def redact_personal_data(
     have probability 1; of the others, one that lies inside another selected span is left out. Null
     and empty texts have no spans and stay as they are, and long ones are searched whole. Each row
     is judged alone, so repeated rows get equal results. An empty table gives no rows.
+    Input columns of the added names are replaced, and all others stay.
     """
     thresholds = constant(dict(model.thresholds), "map<string,double>")
 

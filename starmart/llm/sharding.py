@@ -33,6 +33,7 @@ def assign_shards(
     `size` defaults to `record_size`, so null and empty texts take a header; a size that is null or
     below 1 counts as 1. Null keys come first. Tied and repeated rows each get a slot, smaller rows
     first, and may fall into different shards. An empty table gives no rows.
+    Input columns of the added names are replaced, and all others stay.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

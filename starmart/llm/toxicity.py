@@ -116,6 +116,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
 
     It depends on the whole text and on nothing else, so repeated rows score alike. Null and empty
     texts are scored as texts without words. An empty table gives no rows. Nothing is shuffled.
+    Input columns of the added names are replaced, and all others stay.
     """
     name = unused_name(documents, "features")
     described = documents.withColumn(name, features(text, [model.lexicon], F.lit(0)))

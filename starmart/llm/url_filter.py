@@ -148,6 +148,7 @@ def judge_urls(
     The longest rule that fits gives the verdict. Without one, `rule` is null and a URL is blocked
     if its canonical form is listed. A null or empty URL, or one without `://`, has an empty host
     and path and is allowed. URLs count whole, repeated rows repeat, and no pages give no rows.
+    Input columns of the added names are replaced, and all others stay.
     """
     address, possible = unused_name(pages, "address"), unused_name(pages, "possible")
     addressed = pages.withColumn(address, canonical_url(text_of(url)))

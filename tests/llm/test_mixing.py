@@ -65,7 +65,8 @@ def test_each_leaf_takes_whole_epochs_and_then_a_seeded_prefix(corpus):
 
 def test_the_selection_follows_the_seed_and_not_the_partitioning(corpus):
     def chosen(table, seed: int):
-        return sorted_rows(mix_to_weights(table, HALVES, budget_share=0.5, seed=seed)["doc_id",])
+        mixed = mix_to_weights(table, HALVES, budget_share=0.5, seed=seed)
+        return sorted_rows(mixed.select("doc_id"))
 
     assert chosen(corpus, 1) == chosen(corpus.repartition(5), 1) != chosen(corpus, 2)
 

@@ -55,3 +55,10 @@ def test_a_whole_run_fills_every_shard_that_it_can(spark, request, folder, shard
     sharded = corpus_pipeline.run(spark, request.getfixturevalue(folder))
     assert sharded.columns[-3:] == ["size", "shard", "slot"]
     assert sharded.select("shard").distinct().count() == shards
+
+
+def test_the_command_line_writes_one_folder_per_shard(spark, awkward_corpus, tmp_path):
+    corpus_pipeline.main([awkward_corpus, f"{tmp_path}/shards"])
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert written.count() == written.select("doc_id").distinct().count() > 20
+    assert (tmp_path / "shards" / "shard=0").is_dir()

@@ -37,7 +37,7 @@ def test_the_mixture_spends_each_budget_to_within_one_document(spark, corpus):
     uses, leaves = Counter(), defaultdict(list)
     for doc_id, *leaf, epoch, tokens, budget in rows(queries.training_mixture(spark, corpus)):
         uses[doc_id] = max(uses[doc_id], epoch + 1)
-        leaves[*leaf, budget].append(tokens)
+        leaves[(*leaf, budget)].append(tokens)
     assert max(uses.values(), default=0) <= 4
     words = sum(len((text or "").encode().split()) for _, text in texts_of(corpus))
     assert sum(budget for *_, budget in leaves) == words

@@ -1,4 +1,4 @@
-"""The command line: build the warehouse, run one query, or list the queries."""
+"""The command line: build or refresh the warehouse, run one query, or list the queries."""
 
 import argparse
 import inspect
@@ -8,6 +8,7 @@ from dataclasses import fields
 
 from starmart.catalog import QUERIES
 from starmart.plans import ANALYSIS_YEAR
+from starmart.plans.incremental.warehouse import StoredWarehouse
 from starmart.plans.warehouse.build import build_warehouse
 from starmart.plans.warehouse.receipts import control_totals
 from starmart.plans.warehouse.reports import headline_figures
@@ -31,6 +32,14 @@ def _build(options: argparse.Namespace) -> None:
         headline_figures(warehouse.checks, options.year, tally, payments).show()
 
 
+def _refresh(options: argparse.Namespace) -> None:
+    spark = build_session()
+    extracts = _READERS[options.format](spark, options.input)
+    stored = StoredWarehouse(spark, options.output)
+    warehouse = stored.refresh(extracts, options.delivery, options.year)
+    warehouse.checks.show(truncate=False)
+
+
 def _run(options: argparse.Namespace) -> None:
     query = QUERIES[options.query]
     chosen = {name: getattr(options, name) for name in ("year", "output", "share", "seed")}
@@ -78,6 +87,14 @@ def _parser() -> argparse.ArgumentParser:
     _add_conventions(build)
     build.set_defaults(command=_build)
 
+    refresh = commands.add_parser("refresh", help="apply one delivery to a stored warehouse")
+    refresh.add_argument("input", help="folder of the delivery's extracts and the code lists")
+    refresh.add_argument("output", help="folder of the stored warehouse")
+    refresh.add_argument("delivery", type=int, help="the delivery's number, counted from 1")
+    refresh.add_argument("--format", choices=_READERS, default="csv", help="of the extracts")
+    refresh.add_argument("--year", type=int, default=ANALYSIS_YEAR, help="year to report on")
+    refresh.set_defaults(command=_refresh)
+
     run = commands.add_parser("run", help="run one query")
     run.add_argument("query", choices=QUERIES, metavar="query", help="see the list command")
     run.add_argument("input", help="folder of Parquet extracts")

@@ -27,7 +27,7 @@ Step = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Bounds(NamedTuple):
-    """Integers or texts, such that a change can meet a stored row only where theirs overlap."""
+    """Integers or texts, never null: a change can meet a stored row only where theirs overlap."""
 
     low: Column
     high: Column

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.cli import main
 from starmart.plans.incremental import queries, warehouse
 from starmart.plans.incremental.warehouse import StoredWarehouse
 from starmart.plans.warehouse.build import build_warehouse
@@ -67,3 +68,9 @@ def test_a_correction_shows_everywhere_at_once_even_after_a_stop(spark, tmp_path
     stored.refresh(first, 1)
     assert seen() == ([(20240501,)], [(2,)], [("B", 1)]) and set(tmp_path.rglob("*")) == files
     assert spark.read.parquet(f"{tmp_path}/fact_play_session/quarantine").count() == 1
+
+
+def test_the_command_line_applies_a_delivery(spark, empty, tmp_path, capsys):
+    main(["refresh", empty, str(tmp_path), "1", "--format", "parquet"])
+    assert "dim_date not empty" in capsys.readouterr().out
+    assert StoredWarehouse(spark, str(tmp_path)).last_delivery() == 1

@@ -43,13 +43,16 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def group_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
     """Add to stored rows of `doc_id` and `fingerprint` the lowest id in reach: `component_id`."""
-    nodes = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
-    nodes = stage_as_table(nodes, "distinct-fingerprints")
-    merged = connected_components(near_links(nodes, ring))
-    groups = salted_lookup(nodes, merged, "node").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return salted_lookup(fingerprints, groups, "fingerprint")
+    is_copied = (F.count("*") > 1).alias("is_copied")
+    nodes = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), is_copied)
+    nodes = stage_as_table(nodes.dropna(), "distinct-fingerprints")
+    merged = salted_lookup(nodes, connected_components(near_links(nodes, ring)), "node")
+
+    # Most documents are a group of their own, and need no row in the lookup.
+    shared = merged.where(F.col("is_copied") | F.col("component").isNotNull())
+    groups = shared.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    grouped = salted_lookup(fingerprints, stage_as_table(groups, "groups"), "fingerprint")
+    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
 def near_duplicate_groups(

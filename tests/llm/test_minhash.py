@@ -18,8 +18,8 @@ def likenesses(spark, scheme: MinHash, pairs) -> np.ndarray:
 @pytest.mark.parametrize("scheme", [MinHash(), MinHash(bins=1024, bits=1), MinHash(bits=16)])
 @pytest.mark.parametrize("words", [12, 1500])
 def test_likeness_is_an_unbiased_estimate_for_short_and_long_texts(spark, scheme, words):
-    shared = [prose(seed, words) for seed in range(150)]
-    added = [prose(1000 + seed, words // (1 + seed % 3)) for seed in range(150)]
+    shared = [prose(seed, words) for seed in range(600)]
+    added = [prose(1000 + seed, words // (1 + seed % 3)) for seed in range(600)]
     pairs = [(text, f"{text} {more}") for text, more in zip(shared, added)]
     errors = likenesses(spark, scheme, pairs) - [brute_force.jaccard(*pair) for pair in pairs]
     assert abs(errors.mean()) < 0.012 and errors.std() < 0.045

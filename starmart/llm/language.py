@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
+from starmart.llm.batches import use_small_batches
 from starmart.llm.characters import count_grams, cross_entropies
 from starmart.llm.expressions import constant, text_of, unused_name
 from starmart.llm.kneser_ney import KneserNey
@@ -119,6 +120,7 @@ def fit_language_model(
     as scored by models that have not seen those, so that at most `false_rejections` of a language's
     texts exceed its limit. A language without such a text gets no limit.
     """
+    use_small_batches(labelled)
     rows = labelled.where(named(lang).isNotNull()).select(
         named(lang).cast("string").alias("lang"),
         text_of(text).alias("text"),
@@ -146,6 +148,7 @@ def identify_language(
     name. Long texts count whole, repeated rows get equal results, and no rows give none.
     Input columns of the added names are replaced, and all others stay.
     """
+    use_small_batches(documents)
     name = unused_name(documents, "measured")
     measured = F.col(name)
     entropies = measured["entropies"]

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.batches import use_small_batches
 from starmart.llm.expressions import utf8_of
 from starmart.llm.shingles import shingle_hashes
 
@@ -56,7 +57,7 @@ def _pack(minima: np.ndarray, bits: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class MinHash:
-    """A fingerprint format. The default takes 128 bytes and estimates to within about 0.035."""
+    """A fingerprint format. The default takes 128 bytes and has a standard error of 0.04."""
 
     bins: int = 256
     bits: int = 4
@@ -110,4 +111,5 @@ def fingerprint_documents(
     one that is unlike any other. A text shorter than a shingle is one shingle. An empty table gives
     no rows. An input column of the added name is replaced, and all others stay.
     """
+    use_small_batches(documents)
     return documents.withColumn(into, scheme.fingerprint(text))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import ascii_lower, named
+from starmart.llm.batches import use_small_batches
 from starmart.llm.expressions import utf8_of
 from starmart.operators.skew import salted_lookup
 from starmart.runtime.filesystem import temporary_folder
@@ -71,7 +72,8 @@ def _index_partition(
     segments = count(TaskContext.get().partitionId() << 32)
     for batch in filter(len, batches):
         ends = pc.binary_length(batch["text"]).to_numpy().cumsum(dtype=np.int64)
-        cuts = np.flatnonzero(np.diff(ends // segment_bytes)) + 1
+        parts = max(round(ends[-1] / segment_bytes), 1)
+        cuts = np.flatnonzero(np.diff(ends * parts // (ends[-1] + 1))) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield from _index_segment(next(segments), batch[start:end]).to_batches()
 
@@ -159,6 +161,7 @@ class PositionalIndex:
         Null and empty texts are documents without words, and a text is never split. Repeated rows
         and null ids are documents of their own. Other columns are ignored.
         """
+        use_small_batches(documents)
         spark = documents.sparkSession
         folder = folder or f"{temporary_folder(spark, shared_folder(spark), 'index')}/postings"
         texts = documents.select(named(doc_id).alias("doc_id"), utf8_of(text).alias("text"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
+from starmart.llm.batches import use_small_batches
 from starmart.llm.expressions import unused_name, utf8_of
 from starmart.llm.pigeonring import Ring, near_links
 from starmart.llm.shingles import shingle_hashes
@@ -71,6 +72,7 @@ def near_duplicate_groups(
     fingerprint. Groups are named by id, so different texts under one id can share a group. Other
     columns are ignored, and an empty table gives no rows.
     """
+    use_small_batches(documents)
     hashed = documents.select(
         named(doc_id).alias("doc_id"), simhash(text, shingle_words).alias("fingerprint")
     )

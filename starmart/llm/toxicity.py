@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
+from starmart.llm.batches import use_small_batches
 from starmart.llm.boosting import CalibratedTrees, fit_calibrated_trees
 from starmart.llm.expressions import text_of, unused_name
 from starmart.llm.toxicity_features import ALL_WORDS, STEM_MARK, Lexicon, features, term_uses
@@ -96,6 +97,7 @@ def fit_toxicity(
     Null ids and null labels are ignored. Copies of a text count once, and it is toxic if any of its
     labels says so. Unless both labels occur, every text gets the share of toxic ones as its score.
     """
+    use_small_batches(documents)
     sample = _training_texts(
         documents.select(named(doc_id).alias("doc_id"), text_of(text).alias("text")),
         labels.select(named(doc_id).alias("doc_id"), named(label).cast("boolean").alias("label")),
@@ -118,6 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
     texts are scored as texts without words. An empty table gives no rows. Nothing is shuffled.
     Input columns of the added names are replaced, and all others stay.
     """
+    use_small_batches(documents)
     name = unused_name(documents, "features")
     described = documents.withColumn(name, features(text, [model.lexicon], F.lit(0)))
     return described.withColumn("toxicity", model.trees.probability(F.col(name))).drop(name)

@@ -1,19 +1,28 @@
 """Interpolated Kneser-Ney character models, kept as sorted arrays of n-gram hashes.
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
-Modeling" (1998). An n-gram is a row of code points, the predicted one last.
+Modeling" (1998). Its counts, totals and discounts are computed on the cluster from every n-gram.
+Only then is a model cut to size: an n-gram that stays keeps its exact share, and the share of one
+that goes is passed on to the next lower order.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmart.runtime.workspace import stage_as_table
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _USUAL_DISCOUNT = 0.75
+_BANDS_PER_DOUBLING = 64
 
 
 def hash_rows(grams: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each n-gram."""
+    """A 64-bit hash of each n-gram, given as a row of code points with the predicted one last."""
     hashes = np.zeros(len(grams), np.uint64)
     for column in grams.T:
         hashes += column
@@ -30,6 +39,8 @@ class HashArray:
 
     def lookup(self, grams: np.ndarray, missing: float) -> np.ndarray:
         """The number of each n-gram, or `missing`."""
+        if not len(self.hashes):
+            return np.full(len(grams), missing)
         wanted = hash_rows(grams)
         places = np.minimum(self.hashes.searchsorted(wanted), len(self.hashes) - 1)
         return np.where(self.hashes[places] == wanted, self.values[places], missing)
@@ -42,28 +53,6 @@ class KneserNey:
     levels: tuple[tuple[HashArray, HashArray], ...]
     alphabet_size: int
 
-    @classmethod
-    def estimate(cls, grams: np.ndarray, counts: np.ndarray, alphabet_size: int) -> "KneserNey":
-        """A model from distinct n-grams of the highest order and their counts.
-
-        A lower order counts the distinct characters that an n-gram follows, not its occurrences.
-        """
-        levels = []
-        while grams.size:
-            once, twice = np.count_nonzero(counts == 1), np.count_nonzero(counts == 2)
-            discount = once / (once + 2 * twice) if once and twice else _USUAL_DISCOUNT
-            contexts, context_of = np.unique(hash_rows(grams[:, :-1]), return_inverse=True)
-            totals = np.bincount(context_of, counts)
-            hashes, by_hash = np.unique(hash_rows(grams), return_index=True)
-            shares = HashArray(hashes, ((counts - discount) / totals[context_of])[by_hash])
-            passed_on = HashArray(contexts, discount * np.bincount(context_of) / totals)
-            levels.append((shares, passed_on))
-
-            endings = hash_rows(grams[:, 1:])
-            _, distinct, counts = np.unique(endings, return_index=True, return_counts=True)
-            grams = grams[distinct, 1:]
-        return cls(tuple(reversed(levels)), alphabet_size)
-
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise, in bits, of each n-gram's last character after the others."""
         probability = np.full(len(grams), 1 / self.alphabet_size)
@@ -72,3 +61,82 @@ class KneserNey:
             probability *= passed_on.lookup(ending[:, :-1], missing=1)
             probability += shares.lookup(ending, missing=0)
         return -np.log2(probability)
+
+
+def _gram_statistics(counts: DataFrame, order: int) -> DataFrame:
+    """Per `lang` and `gram` of every `length`: its `uses`, its `count` and its context's `total`.
+
+    Below the highest order, the count is of the distinct characters that an n-gram follows.
+    """
+    length = F.col("length")
+    endings = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
+    extended = F.when(length < order, F.right("gram", length + 1))
+    tallied = endings.groupBy("lang", "length", F.right("gram", length).alias("ending")).agg(
+        F.sum("count").alias("uses"), F.count_distinct(extended).alias("follows")
+    )
+    count = F.when(length < order, F.col("follows")).otherwise(F.col("uses"))
+    # A context has at most one row per character.
+    context = Window.partitionBy("lang", F.left("ending", length - 1))
+    return tallied.select(
+        "lang",
+        "length",
+        F.col("ending").alias("gram"),
+        "uses",
+        count.alias("count"),
+        F.sum(count).over(context).alias("total"),
+    )
+
+
+def _most_used(statistics: DataFrame, allowed: int) -> DataFrame:
+    """At most `allowed` n-grams of each language and length, with the `discount` of them all."""
+    # A fraction from the hash breaks the ties among the many rare n-grams.
+    jittered = F.col("uses") + F.pmod(F.xxhash64("gram"), F.lit(1024)) / 1024
+    banded = statistics.withColumn("band", F.floor(F.log2(jittered) * _BANDS_PER_DOUBLING))
+    bands = banded.groupBy("lang", "length", "band").agg(
+        F.count("*").alias("grams"),
+        F.count_if(F.col("count") == 1).alias("once"),
+        F.count_if(F.col("count") == 2).alias("twice"),
+    )
+    level = Window.partitionBy("lang", "length")
+    once, twice = F.sum("once").over(level), F.sum("twice").over(level)
+    discount = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
+    from_top = F.sum("grams").over(level.orderBy(F.desc("band")))
+    bands = bands.withColumns({"discount": discount.otherwise(_USUAL_DISCOUNT), "rank": from_top})
+    # Each kept band stands for at least one of the allowed n-grams.
+    kept = F.broadcast(bands.where(F.col("rank") <= allowed))
+    chosen = banded.join(kept, ["lang", "length", "band"])
+    return chosen.select("lang", "length", "gram", "count", "total", "discount")
+
+
+def _hashed_level(statistics: pa.Table, length: int) -> tuple[HashArray, HashArray]:
+    """One entry of `KneserNey.levels`, from the kept n-grams of one language."""
+    rows = statistics.filter(pc.equal(statistics["length"], length))
+    grams = np.array(rows["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
+    counts, totals, discounts = (rows[name].to_numpy() for name in ("count", "total", "discount"))
+    hashes, by_hash = np.unique(hash_rows(grams), return_index=True)
+    shares = HashArray(hashes, ((counts - discounts) / totals)[by_hash])
+    contexts, first, context_of = np.unique(
+        hash_rows(grams[:, :-1]), return_index=True, return_inverse=True
+    )
+    unspent = totals[first] - np.bincount(context_of, counts) + np.bincount(context_of, discounts)
+    return shares, HashArray(contexts, unspent / totals[first])
+
+
+def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, KneserNey]:
+    """The model of each `lang`, by name, from the `count` of each `gram` of `order` characters.
+
+    Together the models hold at most `max_grams` n-grams of each length, in equal parts. They share
+    an alphabet: every counted character, and one more that stands for all others.
+    """
+    statistics = _gram_statistics(counts.where(F.col("count") > 0), order)
+    statistics = stage_as_table(statistics, "n-gram-statistics")
+    single = statistics.where(F.col("length") == 1)
+    languages, characters = single.agg(F.count_distinct("lang"), F.count_distinct("gram")).first()
+    kept = _most_used(statistics, max_grams // max(languages, 1)).toArrow()
+
+    def model(lang: str) -> KneserNey:
+        own = kept.filter(pc.equal(kept["lang"], lang))
+        levels = tuple(_hashed_level(own, length) for length in range(1, order + 1))
+        return KneserNey(levels, characters + 1)
+
+    return {lang: model(lang) for lang in sorted(kept["lang"].unique().to_pylist())}

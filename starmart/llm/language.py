@@ -1,28 +1,26 @@
 """Language identification by the character model under which a text has the least cross-entropy.
 
-The n-grams of all labelled texts are counted on the cluster. Only a bounded table of the most
-frequent ones becomes the models, and applying those needs no shuffle.
+The n-grams of all labelled texts are counted and smoothed on the cluster. The models store a
+bounded table of the most frequent ones, and applying them needs no shuffle.
 """
 
 from dataclasses import dataclass, replace
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
 from starmart.llm.batches import use_small_batches
 from starmart.llm.characters import count_grams, cross_entropies
 from starmart.llm.expressions import constant, text_of, unused_name
-from starmart.llm.kneser_ney import KneserNey
+from starmart.llm.kneser_ney import KneserNey, estimate_models
+from starmart.runtime.parallel import run_together
 from starmart.runtime.workspace import stage_as_table
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 10
 TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128)
-LEVELS_PER_DOUBLING = 64
 STEPS_PER_BIT = 32
 LEAST_MARGIN_BITS = 1.0
 
@@ -42,27 +40,18 @@ class LanguageModel:
         return cross_entropies(text, self.models, self.order)
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> pa.Table:
-    """At most `max_grams` rows of the counts: the commonest of each language, in equal parts."""
-    # A fraction from the hash breaks the ties among the many rare n-grams.
-    jittered = F.col("count") + F.pmod(F.xxhash64("gram"), F.lit(1024)) / 1024
-    counts = counts.withColumn("level", F.floor(F.log2(jittered) * LEVELS_PER_DOUBLING))
-    allowed = max_grams // max(counts.select("lang").distinct().count(), 1)
-    from_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("level")))
-    levels = counts.groupBy("lang", "level").count().withColumn("grams", from_top)
-    # Each kept level stands for at least one of the `max_grams` rows.
-    kept = F.broadcast(levels.where(F.col("grams") <= allowed).select("lang", "level"))
-    return counts.join(kept, ["lang", "level"], "semi").toArrow()
-
-
-def _estimate(counts: pa.Table, column: str, order: int) -> LanguageModel:
-    """Uncalibrated models from one column of counts."""
-    languages = tuple(sorted(counts["lang"].unique().to_pylist()))
-    grams = np.array(counts["gram"].to_pylist(), f"U{order}").view(np.uint32).reshape(-1, order)
-    seen, alphabet_size = counts[column].to_numpy(), len(np.unique(grams)) + 1
-    chosen = (pc.equal(counts["lang"], lang).to_numpy() & (seen > 0) for lang in languages)
-    models = tuple(KneserNey.estimate(grams[rows], seen[rows], alphabet_size) for rows in chosen)
-    return LanguageModel(order, languages, models, (None,) * len(languages))
+def _estimate(counts: DataFrame, order: int, max_grams: int) -> tuple[LanguageModel, LanguageModel]:
+    """Uncalibrated models of all texts, and models that are blind to the calibrating texts."""
+    fit_counts = counts.withColumn("count", F.col("fit_count"))
+    models, blind = run_together(
+        counts.sparkSession,
+        lambda: estimate_models(counts, order, max_grams),
+        lambda: estimate_models(fit_counts, order, max_grams),
+    )
+    whole = LanguageModel(order, tuple(models), tuple(models.values()), (None,) * len(models))
+    # A language whose texts all calibrate finds every character equally likely.
+    stand_ins = tuple(blind.get(lang, replace(model, levels=())) for lang, model in models.items())
+    return whole, replace(whole, models=stand_ins)
 
 
 def _confidence(measured: Column, temperature: float | Column, rivals: Column) -> Column:
@@ -116,9 +105,10 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole text that has a language and a letter. Repeated rows count again.
 
-    The models keep at most `max_grams` n-grams in all. They are calibrated on a tenth of the texts,
-    as scored by models that have not seen those, so that at most `false_rejections` of a language's
-    texts exceed its limit. A language without such a text gets no limit.
+    Every n-gram enters the smoothing; the models then store at most `max_grams` of each length.
+    They are calibrated on a tenth of the texts, as scored by models that have not seen those, so
+    that at most `false_rejections` of a language's texts exceed its limit. A language without such
+    a text gets no limit.
     """
     use_small_batches(labelled)
     rows = labelled.where(named(lang).isNotNull()).select(
@@ -126,8 +116,8 @@ def fit_language_model(
         text_of(text).alias("text"),
         (F.pmod(F.xxhash64(text_of(text)), F.lit(CALIBRATION_FOLDS)) == 0).alias("calibrates"),
     )
-    counts = _most_frequent(stage_as_table(count_grams(rows, order), "n-grams"), max_grams)
-    model, blind = _estimate(counts, "count", order), _estimate(counts, "fit_count", order)
+    counts = stage_as_table(count_grams(rows, order), "n-grams")
+    model, blind = _estimate(counts, order, max_grams)
 
     truth = F.array_position(constant(model.languages, "array<string>"), F.col("lang")) - 1
     measured = blind.measure("text").alias("measured")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import characters
-from starmart.llm.kneser_ney import KneserNey
+from starmart.llm.kneser_ney import KneserNey, estimate_models
 from starmart.llm.language import fit_language_model, identify_language
 from tests.llm.corpora import (
     SYLLABLES,
@@ -26,12 +26,22 @@ def trigrams(text: str) -> list[str]:
     return [plain[start : start + 3] for start in range(len(plain) - 2)]
 
 
+COUNTS = Counter(trigrams(prose(0, 30)))
+CONTEXTS = ["th", " e", "qh", "qq"]
+
+
 def as_rows(grams) -> np.ndarray:
     return np.array([list(map(ord, gram)) for gram in grams], np.uint32)
 
 
-def estimated(counts: Counter, alphabet_size: int) -> KneserNey:
-    return KneserNey.estimate(as_rows(counts), np.array(list(counts.values())), alphabet_size)
+def estimated(spark, counts: Counter, max_grams: int = 10_000) -> KneserNey:
+    table = frame(spark, "gram string, count bigint", counts.items())
+    return estimate_models(table.selectExpr("'en' lang", "*"), 3, max_grams)["en"]
+
+
+def continuations(context: str) -> list[str]:
+    """The context followed by each counted character, and by one that was never seen."""
+    return [context + character for character in sorted({gram[-1] for gram in COUNTS} | {"q"})]
 
 
 def textbook_probability(counts: Counter, gram: str, alphabet_size: int) -> float:
@@ -57,13 +67,27 @@ def model(labelled):
     return fit_language_model(labelled)
 
 
-@pytest.mark.parametrize("context", ["th", " e", "qh", "qq"])
-def test_smoothing_follows_the_textbook_and_adds_up_to_one(context):
-    counts = Counter(trigrams(prose(0, 30)))
-    grams = [context + character for character in sorted({gram[-1] for gram in counts} | {"q"})]
-    found = 2 ** -estimated(counts, len(grams)).bits(as_rows(grams))
+@pytest.fixture(scope="module")
+def unpruned(spark):
+    return estimated(spark, COUNTS)
+
+
+@pytest.mark.parametrize("context", CONTEXTS)
+def test_smoothing_follows_the_textbook_and_adds_up_to_one(unpruned, context):
+    grams = continuations(context)
+    found = 2 ** -unpruned.bits(as_rows(grams))
     assert found.sum() == pytest.approx(1)
-    assert found == pytest.approx([textbook_probability(counts, g, len(grams)) for g in grams])
+    assert found == pytest.approx([textbook_probability(COUNTS, g, len(grams)) for g in grams])
+
+
+@pytest.mark.parametrize("max_grams", [1, 20])
+def test_a_pruned_model_keeps_the_shares_that_all_n_grams_give(spark, unpruned, max_grams):
+    pruned = estimated(spark, COUNTS, max_grams)
+    for (kept, _), (whole, _) in zip(pruned.levels, unpruned.levels, strict=True):
+        assert len(kept.hashes) <= max_grams
+        assert set(zip(kept.hashes, kept.values)) <= set(zip(whole.hashes, whole.values))
+    for context in CONTEXTS:
+        assert sum(2 ** -pruned.bits(as_rows(continuations(context)))) == pytest.approx(1)
 
 
 def test_texts_are_counted_and_scored_whole_across_chunks(spark, monkeypatch):
@@ -74,7 +98,7 @@ def test_texts_are_counted_and_scored_whole_across_chunks(spark, monkeypatch):
     counts = Counter(gram for text in texts for gram in trigrams(text))
     assert dict(rows(counted.select("gram", "count"))) == counts
 
-    model = estimated(counts, 30)
+    model = estimated(spark, counts)
     measured = table.select(characters.cross_entropies("text", [model], 3).alias("m")).select("m.*")
     for text, (length, (entropy,)) in zip(texts, rows(measured), strict=True):
         assert length == len(trigrams(text))

@@ -17,7 +17,7 @@ from starmart.llm.decontamination import decontaminate
 from starmart.llm.language import fit_language_model, identify_language
 from starmart.llm.mixing import mix_to_weights
 from starmart.llm.sharding import assign_shards, write_shards
-from starmart.llm.simhash import keep_one_per_group, near_duplicate_groups
+from starmart.llm.simhash import keep_one_per_group
 from starmart.runtime.session import build_session
 from starmart.runtime.workspace import stage_as_table
 
@@ -40,11 +40,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates, once. Rows without an id go.
+    """Keep one row, that with the lowest id, of each group of near duplicates.
 
-    Null and empty texts are one group.
+    Null and empty texts are one group. A text like no other stays, also with a null or repeated id.
     """
-    return keep_one_per_group(docs, near_duplicate_groups(docs))
+    return keep_one_per_group(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

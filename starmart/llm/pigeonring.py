@@ -99,8 +99,8 @@ def _spanning_links(ring: Ring, rows: pa.Table) -> pa.RecordBatch:
         _unite(roots, near, near + gap)
         gap += 1
     linked = np.flatnonzero(roots != np.arange(len(rows)))
-    nodes = rows["node"].combine_chunks()
-    return pa.record_batch({"node": nodes.take(linked), "other": nodes.take(roots[linked])})
+    nodes = fingerprints.view(np.int64)
+    return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
 
 
 def _link_partition(ring: Ring, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +124,7 @@ def _rebucket(rows: DataFrame, masks: Column) -> DataFrame:
     """Put each row into one sub-bucket per mask, with the rows that agree on the mask's bits."""
     kept_bits = F.col("fingerprint").bitwiseAND(F.col("mask"))
     return rows.withColumn("mask", F.explode(masks)).select(
-        "node", "fingerprint", F.xxhash64("bucket", "mask", kept_bits).alias("bucket")
+        "fingerprint", F.xxhash64("bucket", "mask", kept_bits).alias("bucket")
     )
 
 
@@ -162,15 +162,14 @@ def _bounded_buckets(rows: DataFrame, ring: Ring, bucket_rows: int) -> Iterator[
 
 
 def near_links(nodes: DataFrame, ring: Ring = Ring(), bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Edges `(node, other)` that connect exactly what chains of near fingerprints connect.
+    """Edges `(node, other)` between fingerprints, connecting what chains of near ones connect.
 
-    `nodes` has one row per distinct `fingerprint`, with a `node` to name it. A bucket gives fewer
-    edges than it has rows, never all its pairs, and no bucket exceeds `bucket_rows`.
+    `nodes` has one row per distinct `fingerprint`. A bucket gives fewer edges than it has rows,
+    never all its pairs, and no bucket exceeds `bucket_rows`.
     """
     if bucket_rows < 1 << ring.max_distance:
         raise ValueError("bucket_rows must be at least 2 ** max_distance")
     keyed = _rebucket(nodes.withColumn("bucket", F.lit(0)), _mask_array(ring.key_masks()))
     buckets = reduce(DataFrame.unionByName, _bounded_buckets(keyed, ring, bucket_rows))
-    edges = nodes.select("node", F.col("node").alias("other")).schema
     together = buckets.repartition("bucket").sortWithinPartitions("bucket")
-    return together.mapInArrow(partial(_link_partition, ring), edges)
+    return together.mapInArrow(partial(_link_partition, ring), "node bigint, other bigint")

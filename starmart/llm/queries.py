@@ -40,7 +40,7 @@ def secret_report(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash, and the lowest id in its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, folder, "documents"))
-    return groups.withColumn("fingerprint", hex_digits(F.col("fingerprint")))
+    return groups.withColumn("fingerprint", hex_digits(F.col("fingerprint"))).drop("leads")
 
 
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:

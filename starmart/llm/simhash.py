@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import named
 from starmart.llm.batches import use_small_batches
-from starmart.llm.expressions import unused_name, utf8_of
+from starmart.llm.expressions import utf8_of
 from starmart.llm.pigeonring import Ring, near_links
 from starmart.llm.shingles import shingle_hashes
 from starmart.operators.components import connected_components
@@ -42,18 +42,29 @@ def simhash(text: str, shingle_words: int = SHINGLE_WORDS) -> Column:
     return majority(utf8_of(text))
 
 
-def group_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
-    """Add to stored rows of `doc_id` and `fingerprint` the lowest id in reach: `component_id`."""
+def _shared_fingerprints(fingerprints: DataFrame, ring: Ring) -> DataFrame:
+    """Each `fingerprint` in a group of several rows, with its lowest `doc_id` and its `group`."""
     is_copied = (F.count("*") > 1).alias("is_copied")
-    nodes = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), is_copied)
-    nodes = stage_as_table(nodes.dropna(), "distinct-fingerprints")
-    merged = salted_lookup(nodes, connected_components(near_links(nodes, ring)), "node")
+    nodes = fingerprints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), is_copied)
+    nodes = stage_as_table(nodes, "distinct-fingerprints")
+    members = connected_components(near_links(nodes, ring)).toDF("fingerprint", "root")
+    roots = members.select("root").distinct().withColumn("fingerprint", F.col("root"))
+    linked = nodes.join(members.unionByName(roots), "fingerprint", "left")
+    shared = linked.where(F.col("is_copied") | F.col("root").isNotNull())
+    return shared.select("fingerprint", "doc_id", F.coalesce("root", "fingerprint").alias("group"))
+
 
+def group_fingerprints(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame:
+    """Add `component_id` and `leads` to stored rows of `doc_id` and `fingerprint`."""
     # Most documents are a group of their own, and need no row in the lookup.
-    shared = merged.where(F.col("is_copied") | F.col("component").isNotNull())
-    groups = shared.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    grouped = salted_lookup(fingerprints, stage_as_table(groups, "groups"), "fingerprint")
-    return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    shared = stage_as_table(_shared_fingerprints(fingerprints, ring), "shared-fingerprints")
+    standing = F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "fingerprint")
+    leaders = shared.groupBy("group").agg(F.min(standing).alias("leader"))
+    led = salted_lookup(shared, leaders, "group").select("fingerprint", "leader")
+    grouped = salted_lookup(fingerprints, stage_as_table(led, "groups"), "fingerprint")
+    leader = F.coalesce("leader", standing)
+    verdict = {"component_id": leader["doc_id"], "leads": leader == standing}
+    return grouped.withColumns(verdict).drop("leader")
 
 
 def near_duplicate_groups(
@@ -64,13 +75,13 @@ def near_duplicate_groups(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Per row: `doc_id`, `fingerprint` and `component_id`, the lowest id that links lead to.
+    """Per row: `doc_id`, `fingerprint`, `component_id` and whether it `leads` its group.
 
-    Fingerprints link when at most `ring.max_distance` bits differ. Null, empty and blank texts have
-    the fingerprint 0 and link like any other; long texts count whole. Repeated rows repeat in the
-    result. A row without an id links nothing, and has a group only if a row with an id has its
-    fingerprint. Groups are named by id, so different texts under one id can share a group. Other
-    columns are ignored, and an empty table gives no rows.
+    Fingerprints link when at most `ring.max_distance` bits differ, and only links make a group.
+    Its `component_id` is its lowest id, or null if no member has one. Of the rows with that id,
+    those with the lowest fingerprint lead. Null, empty and blank texts have the fingerprint 0 and
+    link like any other; long texts count whole. Repeated rows repeat in the result. Other columns
+    are ignored, and an empty table gives no rows.
     """
     use_small_batches(documents)
     hashed = documents.select(
@@ -80,25 +91,38 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(
-    documents: DataFrame, groups: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    ring: Ring = Ring(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """The documents that name a group of `near_duplicate_groups`, with all their columns.
+    """Exactly one row of each group of `near_duplicate_groups`, with all its columns.
 
-    Of rows that share such an id, the one with the least text stays. Rows without an id go.
+    Of the rows that lead a group, the one with the least text stays. So repeated rows stay once,
+    null and empty texts are one group, and a text that is like no other stays even if its id is
+    null or repeated. An empty table gives no rows.
     """
-    leads = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    ids = groups.groupBy("doc_id").agg(leads.alias("leads"), F.count("*").alias("rows"))
+    packed = documents.select(
+        named(doc_id).alias("doc_id"), named(text).alias("text"), F.struct("*").alias("row")
+    )
+    groups = near_duplicate_groups(packed, shingle_words=shingle_words, ring=ring)
+    has_id, leads = F.col("doc_id").isNotNull(), F.col("leads")
+    is_unique = (has_id & (F.count("*") == 1)).alias("is_unique")
+    ids = groups.groupBy("doc_id").agg(F.bool_or(leads).alias("leads"), is_unique)
     # Only the exceptions are joined to the texts, which need no shuffle while those are few.
-    exceptions = stage_as_table(ids.where(~F.col("leads") | (F.col("rows") > 1)), "copies")
-    key = unused_name(documents, "excepted")
-    exceptions = exceptions.withColumnRenamed("doc_id", key)
-    is_excepted = named(doc_id) == F.col(key)
-
-    identified = documents.where(named(doc_id).isNotNull())
-    single = identified.join(exceptions.select(key), is_excepted, "anti")
-    repeated = exceptions.where("leads").select(key)
-    if repeated.isEmpty():
-        return single
-    first = F.min_by(F.struct(*map(named, documents.columns)), F.struct(named(text))).alias(key)
-    chosen = identified.join(repeated, is_excepted, "semi").groupBy(named(doc_id)).agg(first)
-    return single.union(chosen.select(f"{key}.*"))
+    exceptions = stage_as_table(ids.where(~(leads & F.col("is_unique"))), "copies")
+    settled = packed.where(has_id).join(exceptions, "doc_id", "anti").select("row.*")
+    ambiguous = exceptions.where(leads)
+    if ambiguous.isEmpty():
+        return settled
+
+    # A null or repeated id does not tell which of its rows lead, so these are hashed again.
+    repeated = packed.where(has_id).join(ambiguous, "doc_id", "semi")
+    unsettled = repeated.unionByName(packed.where(~has_id))
+    hashed = unsettled.withColumn("fingerprint", simhash("text", shingle_words))
+    version = F.struct("doc_id", "fingerprint").alias("version")
+    firsts = hashed.groupBy(version).agg(F.min_by("row", F.struct("text")).alias("row"))
+    chosen = firsts.join(groups.where(leads).select(version).distinct(), "version", "semi")
+    return settled.union(chosen.select("row.*"))

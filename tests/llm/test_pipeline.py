@@ -1,5 +1,7 @@
 """The stages of the corpus pipeline, on made-up documents with planted cases."""
 
+from collections import Counter
+
 import pytest
 
 import corpus_pipeline
@@ -45,7 +47,7 @@ def test_awkward_rows_and_extra_columns_pass_through_every_stage(spark, awkward_
     kept, sharded = ids_after_each_stage(spark, awkward_corpus)
     assert not {100, 101, 102, 103} & set(kept["language_id"])
     assert kept["language_id"].count(0) == 2 and None in kept["language_id"]
-    assert len(kept["near_dedup"]) == len(set(kept["near_dedup"]) - {None, 110})
+    assert Counter(kept["language_id"]) == Counter([*kept["near_dedup"], 0, 1, 110])
     assert set(kept["near_dedup"]) - set(kept["decontamination"]) == {9, 12}
     assert keeps_clashing_columns(sharded)
 
@@ -60,5 +62,5 @@ def test_a_whole_run_fills_every_shard_that_it_can(spark, request, folder, shard
 def test_the_command_line_writes_one_folder_per_shard(spark, awkward_corpus, tmp_path):
     corpus_pipeline.main([awkward_corpus, f"{tmp_path}/shards"])
     written = spark.read.parquet(f"{tmp_path}/shards")
-    assert written.count() == written.select("doc_id").distinct().count() > 20
+    assert written.count() == written.select("text").distinct().count() > 20
     assert (tmp_path / "shards" / "shard=0").is_dir()

@@ -27,9 +27,9 @@ def test_the_secret_report_has_every_valid_match(spark, corpus):
 
 def test_near_duplicates_are_those_of_comparing_all_pairs(spark, corpus):
     hashed = [(key, brute_force.simhash(text)) for key, text in texts_of(corpus)]
-    groups = brute_force.components({row: row[1] for row in hashed if row[0] is not None})
-    by_fingerprint = {bits: lowest for (_, bits), (lowest, _) in groups.items()}
-    expected = [(key, f"{bits:016x}", by_fingerprint.get(bits)) for key, bits in hashed]
+    groups = brute_force.components({(key is None, key, bits): bits for key, bits in hashed})
+    by_fingerprint = {bits: lowest for (*_, bits), (_, lowest, _) in groups.items()}
+    expected = [(key, f"{bits:016x}", by_fingerprint[bits]) for key, bits in hashed]
     assert sorted_rows(queries.near_duplicates(spark, corpus)) == in_order(expected)
 
 

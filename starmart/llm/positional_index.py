@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from starmart.functions.text import ascii_lower, named
 from starmart.llm.batches import use_small_batches
 from starmart.llm.expressions import utf8_of
-from starmart.operators.skew import salted_lookup
+from starmart.operators.skew import BROADCAST_BYTES, salted_lookup, tiled_left_join
 from starmart.runtime.filesystem import temporary_folder
-from starmart.runtime.sizing import broadcast_if_small
+from starmart.runtime.sizing import broadcast_if_small, is_small
 from starmart.runtime.workspace import shared_folder, stage_as_table
 
 # A word is a run of digits, ASCII letters and non-ASCII characters; as a pattern, and as a byte
@@ -34,6 +34,7 @@ DOCUMENT_START = "^"
 
 SEGMENT_BYTES = 8 << 20
 BLOCK_PHRASES = 200_000
+_SEARCH_UNIT = ("segment", "block")
 _PASSAGE_COLUMNS = ("origin", "query", "start", "end", "exact")
 
 
@@ -201,19 +202,30 @@ class PositionalIndex:
         terms = stage_as_table(phrases.select(asked, "block").distinct(), "terms")
 
         lists = self.postings().join(broadcast_if_small(terms), "term")
-        sizes = stage_as_table(lists.select("term", "segment", "frequency").distinct(), "sizes")
-        probes = _route_by_rarest_term(phrases, sizes)
-        unit = ("segment", "block")
-        both = lists.drop("frequency").groupBy(*unit).cogroup(probes.groupBy(*unit))
+        probes = _route_by_rarest_term(phrases, stage_as_table(lists.drop("positions"), "sizes"))
+        both = lists.drop("frequency").groupBy(*_SEARCH_UNIT).cogroup(probes.groupBy(*_SEARCH_UNIT))
         layout = ", ".join(f"{name} bigint" for name in (*_PASSAGE_COLUMNS, "segment"))
         passages = both.applyInArrow(lambda left, right: _search_segment(slop, left, right), layout)
         return passages.withColumn("exact", F.col("exact") == 1)
 
 
 def _route_by_rarest_term(phrases: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Pair each phrase with just those segments that hold its rarest word in the whole corpus."""
-    totals = sizes.groupBy("term").agg(F.sum("frequency").alias("total"))
+    """Pair each phrase with just those segments that hold its rarest word in the whole corpus.
+
+    The pairs can far outnumber both. Phrases that are few enough to broadcast are paired in the
+    task that searches, so that no pair is shuffled. Otherwise a word that is the rarest of many
+    phrases, or is in many segments, is paired in tiles.
+    """
+    totals = sizes.groupBy("block", "term").agg(F.sum("frequency").alias("total"))
     uses = phrases.withColumn("term", F.explode(F.array_distinct("words")))
-    rarest = F.min_by("term", F.struct(F.coalesce("total", F.lit(0)), "term")).alias("term")
-    anchored = salted_lookup(uses, totals, "term").groupBy("block", "query", "words").agg(rarest)
-    return anchored.join(sizes, "term").select("segment", "block", "query", "words")
+    counted = salted_lookup(uses, totals.drop("block").distinct(), "term")
+    anchor = F.struct("block", "term")
+    rarest = F.min_by(anchor, F.struct(F.coalesce("total", F.lit(0)), "term")).alias("anchor")
+    anchored = stage_as_table(counted.groupBy("query", "words").agg(rarest), "anchored-phrases")
+
+    holders = sizes.select(*_SEARCH_UNIT, anchor.alias("anchor"))
+    if is_small(anchored, BROADCAST_BYTES):
+        pairs = holders.repartition(*_SEARCH_UNIT).join(F.broadcast(anchored), "anchor")
+    else:
+        pairs = tiled_left_join(anchored, holders, "anchor", ("words", "segment")).dropna()
+    return pairs.select(*_SEARCH_UNIT, "query", "words")

@@ -1,8 +1,10 @@
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.llm import positional_index
 from starmart.llm.decontamination import benchmark_passages, contamination, decontaminate
 from starmart.llm.positional_index import DOCUMENT_START, PositionalIndex
 from tests.llm import brute_force
@@ -57,6 +59,23 @@ def test_a_search_finds_the_documents_that_scanning_finds(spark, index, texts, s
     assert sorted_rows(found.groupBy("doc_id", "query").agg(F.bool_or("exact"))) == expected
 
 
+def test_few_phrases_meet_their_segments_without_a_shuffle_of_the_pairs(spark, index, capsys):
+    index.search(frame(spark, "query bigint, words array<string>", [(0, ["a", "b"])])).explain()
+    steps = capsys.readouterr().out.splitlines()
+    search = next(n for n, step in enumerate(steps) if "FlatMapCoGroupsInArrow" in step)
+    pairing = next(n for n, step in enumerate(steps) if "BroadcastHashJoin [anchor" in step)
+    of_pairs = [step for step in steps[search + 1 : pairing] if step.lstrip().startswith("+-")]
+    assert of_pairs and not any("Exchange" in step for step in of_pairs)
+
+
+def test_many_phrases_with_one_rarest_word_find_the_same_in_tiles(spark, index, monkeypatch):
+    phrases = [(query, ["7", *words]) for query, words in enumerate(product("abc", repeat=7))]
+    asked = frame(spark, "query bigint, words array<string>", [*phrases, (-1, ["absent"])])
+    broadcast = sorted_rows(index.search(asked))
+    monkeypatch.setattr(positional_index, "BROADCAST_BYTES", 0)
+    assert broadcast and sorted_rows(index.search(asked)) == broadcast
+
+
 def test_hit_words_and_items_are_those_of_sliding_every_window(spark, index, texts):
     draw = random.Random(1)
     items = [(f"item{n % 9}", f"b 7 {babble(draw, 9)}") for n in range(12)] + [(None, "7 7 7")]

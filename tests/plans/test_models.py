@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.plans.forecasting.queries import robust_session_trend, seasonal_sessions_forecast
 from starmart.plans.models import queries
 from starmart.plans.models.snapshots import fit_probability
-from starmart.sources.layouts import SESSIONS, SUBSCRIPTIONS
+from starmart.sources.layouts import REGISTRATIONS, SESSIONS, SUBSCRIPTIONS
 from tests.support.compare import assert_same_rows, in_order, rows, sorted_rows
 from tests.support.frames import frame
 from tests.support.landing import select, write_landing
@@ -115,6 +115,22 @@ def test_without_a_past_to_learn_from_the_chance_is_even(spark, tmp_path):
     assert sorted_rows(queries.player_lapse_model(spark, folder)) == [(1, 2, 0.5, True)]
 
 
+def test_both_models_learn_from_months_that_are_years_past(spark, tmp_path):
+    days = {1: "2024-12-30", 2: "2021-03-10"}
+    extracts = {
+        SESSIONS: [{"user_id": user, "start_datetime": day} for user, day in days.items()],
+        REGISTRATIONS: [
+            {"user_registration_id": user, "user_id": user, "registration_date": day}
+            for user, day in days.items()
+        ],
+        SUBSCRIPTIONS: [{"user_registration_id": 2, "plan_id": 1, "start_date": "2021-04-15"}],
+    }
+    folder = write_landing(tmp_path, extracts)
+    # User 2 stayed away at three cutoffs of three, and subscribed at one of one.
+    assert sorted_rows(queries.player_lapse_model(spark, folder)) == [(1, 2, 4 / 5, True)]
+    assert sorted_rows(queries.subscription_propensity(spark, folder)) == [(1, 2, 2 / 3, False)]
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import left_enrich
 from starmart.operators.skew import salted_lookup
-from starmart.runtime.workspace import stage_as_table
+from starmart.runtime.workspace import TableSeries, stage_as_table
 
 
 def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
@@ -41,13 +41,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` of a two-column edge list to `component`, the lowest node it is connected to.
 
     Those lowest nodes themselves have no row. Passes repeat until every component is a star, and
-    each is written to the shared folder, so a lost executor costs at most one.
+    each replaces the last in the shared folder, so a lost executor costs at most one.
     """
-    ends = edges.columns
+    ends, passes = edges.columns, TableSeries()
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = stage_as_table(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
+    edges = passes.stage(edges.where(F.col("high") != F.col("low")).distinct(), "edges")
     while not _are_stars(edges):
-        edges = stage_as_table(_small_star(_large_star(edges)).distinct(), "edges")
+        edges = passes.stage(_small_star(_large_star(edges)).distinct(), "edges")
     return edges.toDF("node", "component")
 
 

@@ -6,6 +6,9 @@ from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
+# What a value takes in a row, beside the bytes of a string.
+VALUE_BYTES = 8
+
 
 def _resolve(spark: SparkSession, path: str):
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -50,8 +53,23 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(located).getLength()
 
 
+def _decoded_bytes(chunk) -> int:
+    """An upper bound on the bytes of a Parquet column chunk once every repeat is spelled out."""
+    values, kind = chunk.getValueCount(), chunk.getPrimitiveType()
+    if kind.getPrimitiveTypeName().name() != "BINARY":
+        return values * (VALUE_BYTES + kind.getTypeLength())
+    statistics = chunk.getSizeStatistics()
+    recorded = statistics and statistics.getUnencodedByteArrayDataBytes().orElse(None)
+    # Older writers do not record the strings' length, but none is longer than its whole chunk.
+    return values * VALUE_BYTES + (recorded or values * chunk.getTotalUncompressedSize())
+
+
+def _items(java_list) -> list:
+    return [java_list.get(place) for place in range(java_list.size())]
+
+
 def unpacked_size(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """Upper bounds on the rows and uncompressed bytes of a Parquet or plain CSV file, else None."""
+    """Upper bounds on the rows and decoded bytes of a Parquet or plain CSV file, else None."""
     if path.endswith(".csv"):
         size = total_bytes(spark, path)
         return size // len("x\n"), size
@@ -59,18 +77,28 @@ def unpacked_size(spark: SparkSession, path: str) -> tuple[int, int] | None:
         return None
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     footer = reader.readFooter(spark._jsc.hadoopConfiguration(), _resolve(spark, path)[1])
-    groups = footer.getBlocks()
-    groups = [groups.get(place) for place in range(groups.size())]
-    return sum(g.getRowCount() for g in groups), sum(g.getTotalByteSize() for g in groups)
+    groups = _items(footer.getBlocks())
+    chunks = (chunk for group in groups for chunk in _items(group.getColumns()))
+    return sum(group.getRowCount() for group in groups), sum(map(_decoded_bytes, chunks))
+
+
+class TemporaryFolder:
+    """A new folder with a unique name. It alone is removed, at the latest with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self.path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Free the folder's space now."""
+        self._system.delete(self._made, True)
 
 
 def temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a new folder with a unique name. It alone is removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-    system, located = _resolve(spark, path)
-    system.mkdirs(located)
-    system.deleteOnExit(located)
-    return path
+    """The path of a `TemporaryFolder` that lasts as long as the application."""
+    return TemporaryFolder(spark, parent, label).path
 
 
 def move(spark: SparkSession, path: str, target: str) -> None:

@@ -35,6 +35,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def stage_as_table(rows: DataFrame, label: str) -> DataFrame:
     """Compute the rows once and keep them as Parquet until the application ends.
 
@@ -42,6 +47,21 @@ def stage_as_table(rows: DataFrame, label: str) -> DataFrame:
     small, without first shuffling the other side of the join, and shuffles it otherwise.
     """
     spark = rows.sparkSession
-    folder = filesystem.temporary_folder(spark, shared_folder(spark), label)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, filesystem.temporary_folder(spark, shared_folder(spark), label))
+
+
+class TableSeries:
+    """Staged tables that each replace the one before, so that at most two take space at a time."""
+
+    def __init__(self) -> None:
+        self._latest: filesystem.TemporaryFolder | None = None
+
+    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+        """Like `stage_as_table`. Once the rows are written, the series' previous table is gone."""
+        spark = rows.sparkSession
+        folder = filesystem.TemporaryFolder(spark, shared_folder(spark), label)
+        staged = _write_and_read(rows, folder.path)
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return staged

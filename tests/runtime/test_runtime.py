@@ -1,10 +1,17 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starmart.runtime import filesystem, sizing
 from starmart.runtime.parallel import map_together, run_together
-from starmart.runtime.workspace import fresh_folder, materialize, shared_folder, stage_as_table
+from starmart.runtime.workspace import (
+    TableSeries,
+    fresh_folder,
+    materialize,
+    shared_folder,
+    stage_as_table,
+)
 
 
 def test_working_folders_are_new_and_inside_the_configured_one(spark):
@@ -45,6 +52,18 @@ def test_intermediate_results_are_kept_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_series_frees_its_previous_table_only_once_the_next_is_written(spark):
+    series, source = TableSeries(), stage_as_table(spark.range(3), "step")
+    first = series.stage(source, "step")
+    with pytest.raises(PySparkException, match="stopped"):
+        series.stage(first.selectExpr("bigint(raise_error('stopped')) AS id"), "step")
+    first_files = first.inputFiles()
+
+    second = series.stage(first.where("id > 0"), "step")
+    assert first_files and not any(filesystem.exists(spark, path) for path in first_files)
+    assert (source.count(), second.count()) == (3, 2)
+
+
 def test_only_tables_with_small_files_count_as_small(spark, tmp_path, monkeypatch):
     folder = str(tmp_path / "code list 100%")
     spark.range(100).write.parquet(folder)
@@ -80,3 +99,17 @@ def test_few_stored_bytes_do_not_make_many_rows_small(spark, tmp_path):
     assert sizing.is_small(few) and not sizing.is_small(many)
     assert not sizing.is_small(few.union(spark.range(10**10)))
     assert not sizing.is_small(few.selectExpr("explode(sequence(1, 10000000))"))
+
+
+@pytest.mark.parametrize("records_sizes", [True, False])
+@pytest.mark.parametrize(
+    "value", ["repeat('x', 2000)", "array_repeat(0, 500)", "array_repeat(repeat('x', 100), 20)"]
+)
+def test_a_long_value_counts_in_every_row_that_repeats_it(spark, tmp_path, value, records_sizes):
+    def stored(count: int):
+        writer = spark.range(count, numPartitions=1).selectExpr(f"{value} AS value").write
+        writer.option("parquet.size.statistics.enabled", records_sizes)
+        writer.parquet(f"{tmp_path}/{count}")
+        return spark.read.parquet(f"{tmp_path}/{count}")
+
+    assert sizing.is_small(stored(10)) and not sizing.is_small(stored(1000))

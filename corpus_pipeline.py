@@ -19,7 +19,7 @@ from starmart.llm.mixing import mix_to_weights
 from starmart.llm.sharding import assign_shards, write_shards
 from starmart.llm.simhash import keep_one_per_group
 from starmart.runtime.session import build_session
-from starmart.runtime.workspace import stage_as_table
+from starmart.runtime.workspace import TableSeries
 
 # The share of the cleaned tokens that the training set takes.
 TOKEN_SHARE = 0.8
@@ -77,14 +77,17 @@ STAGES = [
 
 
 def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
+    docs, results = read_table(spark, sf_dir, "documents"), TableSeries()
     for name, stage in stages:
-        docs = stage_as_table(stage(spark, docs, sf_dir), name)
+        docs = results.stage(stage(spark, docs, sf_dir), name)
     return docs
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents. Each result is written, and read by the next."""
+    """Apply the stages to a folder's documents. Each result is written, and read by the next.
+
+    A stage's result is removed once the next is complete, so copies of the corpus do not add up.
+    """
     return _apply(spark, sf_dir, STAGES)
 
 

@@ -6,7 +6,8 @@ import pytest
 
 import corpus_pipeline
 from starmart.llm.corpus import SHARDS, read_table
-from starmart.runtime.workspace import stage_as_table
+from starmart.runtime.filesystem import list_names
+from starmart.runtime.workspace import shared_folder, stage_as_table
 from tests.llm.corpora import keeps_clashing_columns, prose, write_corpus
 from tests.support.compare import rows
 
@@ -59,6 +60,15 @@ def test_a_whole_run_fills_every_shard_that_it_can(spark, request, folder, shard
     assert sharded.select("shard").distinct().count() == shards
 
 
+def test_a_run_keeps_only_the_result_of_its_last_stage(spark, awkward_corpus, monkeypatch):
+    stages = [(f"copy{number}", lambda spark, docs, folder: docs) for number in range(3)]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    result = corpus_pipeline.run(spark, awkward_corpus)
+    labels = {name.partition("-")[0] for name in list_names(spark, shared_folder(spark))}
+    assert labels & set(dict(stages)) == {"copy2"}
+    assert result.count() == read_table(spark, awkward_corpus, "documents").count()
+
+
 def test_the_command_line_writes_one_folder_per_shard(spark, awkward_corpus, tmp_path):
     corpus_pipeline.main([awkward_corpus, f"{tmp_path}/shards"])
     written = spark.read.parquet(f"{tmp_path}/shards")

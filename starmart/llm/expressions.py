@@ -25,6 +25,23 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by steps that double their reach."""
+
+    def step(so_far: Column, power: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(
+            so_far,
+            lambda value, i: F.when(i < reach, value).otherwise(combine(value, so_far[i - reach])),
+        )
+
+    def scan(items: Column) -> Column:
+        last_power = F.log2(F.greatest(F.size(items), F.lit(1))).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), last_power), items, step)
+
+    return bind(values, scan)
+
+
 def constant(value: object, data_type: DataType | str) -> Column:
     """A nested constant of any length, handed to Spark in one piece."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

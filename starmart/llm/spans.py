@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import bind
+from starmart.llm.expressions import bind, running
 
 CONTEXT_CHARS = 32
 ANY_DIGIT = tuple("0123456789")
@@ -30,26 +30,9 @@ class Format(NamedTuple):
     needs_one_of: Sequence[str] = ("",)
 
 
-def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, by steps that double their reach."""
-
-    def step(so_far: Column, power: Column) -> Column:
-        reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            so_far,
-            lambda value, i: F.when(i < reach, value).otherwise(combine(value, so_far[i - reach])),
-        )
-
-    def scan(items: Column) -> Column:
-        last_power = F.log2(F.greatest(F.size(items), F.lit(1))).cast("int")
-        return F.aggregate(F.sequence(F.lit(0), last_power), items, step)
-
-    return bind(values, scan)
-
-
 def _reach_before(spans: Column) -> Column:
     """For each span, and once more after the last, the highest end among the spans before it."""
-    return _running(F.array_prepend(spans["end"], 0), F.greatest)
+    return running(F.array_prepend(spans["end"], 0), F.greatest)
 
 
 def find_matches(text: Column, formats: Mapping[str, Format]) -> Column:
@@ -69,7 +52,7 @@ def find_matches(text: Column, formats: Mapping[str, Format]) -> Column:
         found = hits["found"]
         strides = F.transform(found, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(
-            _running(strides, operator.add),
+            running(strides, operator.add),
             lambda end, i: F.struct(
                 hits["kind"].alias("kind"),
                 (end - F.length(found[i])).alias("start"),

@@ -7,14 +7,14 @@ shuffled, to an exact join that removes the false positives.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import add, and_
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import ascii_lower
-from starmart.llm.expressions import bind, text_of, unpack, unused_name
+from starmart.llm.expressions import bind, running, text_of, unpack, unused_name
 from starmart.operators.skew import salted_lookup
 from starmart.runtime.workspace import stage_as_table
 
@@ -50,16 +50,27 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, _HOST_PATH_QUERY, 2)
 
 
+def _without_detours(steps: Column) -> Column:
+    """The steps that no later `..` undoes.
+
+    Counted from the end, with `..` as minus one, those are the steps that reach a new high.
+    """
+
+    def at_new_highs(depths: Column) -> Column:
+        return bind(
+            running(F.array_prepend(depths, 0), F.greatest),
+            lambda before: F.filter(F.reverse(steps), lambda _, i: depths[i] > before[i]),
+        )
+
+    moves = F.transform(F.reverse(steps), lambda step: F.when(step == "..", -1).otherwise(1))
+    return F.reverse(bind(running(moves, add), at_new_highs))
+
+
 def _path_steps(path: Column) -> Column:
     """The steps that lead where a path does, without any that stay in place or go back up."""
 
-    def walk(steps: Column, step: Column) -> Column:
-        up = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
-        return F.when(step == "..", up).otherwise(F.array_append(steps, step))
-
     def resolve(steps: Column) -> Column:
-        walked = F.aggregate(steps, F.array().cast("array<string>"), walk)
-        return F.when(F.array_contains(steps, ".."), walked).otherwise(steps)
+        return F.when(F.array_contains(steps, ".."), _without_detours(steps)).otherwise(steps)
 
     return bind(F.filter(F.split(path, "/"), lambda step: ~step.isin("", ".")), resolve)
 

@@ -1,5 +1,8 @@
 """URL rules and block lists. All addresses are made up for the tests."""
 
+import posixpath
+from itertools import product
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +35,16 @@ def test_spellings_of_one_address_share_a_canonical_form(spark):
     assert evaluate(spark, canonical_url, expected) == expected
 
 
+def test_paths_of_any_length_resolve_as_in_a_file_system(spark):
+    paths = ["/".join(steps) for steps in product(["a", "b", ".", ".."], repeat=5)]
+    paths.append("a/" * 100_000 + "../" * 99_999 + "b")
+    expected = {
+        f"http://a.example/{path}": "a.example" + posixpath.normpath(f"/{path}").rstrip("/")
+        for path in paths
+    }
+    assert evaluate(spark, canonical_url, expected) == expected
+
+
 def test_the_longest_rule_wins_and_the_list_decides_the_rest(spark):
     rules = [Rule("allow", "org"), Rule("block", "a.org", "/es/"), Rule("allow", "a.org", "/es/")]
     expected = {

@@ -33,9 +33,11 @@ def _beside_row(docs: DataFrame, *columns: str) -> DataFrame:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what reads like none of the documents' languages, and null, empty and letterless texts.
 
+    Each document is judged by models that have not counted its text, so a `lang` does not save it.
     A document without a `lang` teaches the models nothing, but is judged like any other.
     """
-    identified = identify_language(_beside_row(docs, "text"), fit_language_model(docs))
+    model = fit_language_model(docs)
+    identified = identify_language(_beside_row(docs, "text"), model, counted=True)
     return identified.where(~F.col("rejected")).select("row.*")
 
 

@@ -6,16 +6,17 @@ Letters are lower-cased, combining marks are kept, and every run of anything els
 import unicodedata
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import utf8_of
-from starmart.llm.kneser_ney import KneserNey, hash_rows
+from starmart.llm.kneser_ney import hash_rows
 
 _SPACE = ord(" ")
 _LETTERS_END = 0x40000
@@ -80,54 +81,66 @@ def _count_partition(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         groups = defaultdict(list)
-        for lang, calibrates, text in zip(*(column.to_pylist() for column in batch.columns)):
-            groups[lang, calibrates].append(text)
-        for (lang, calibrates), texts in groups.items():
+        for lang, fold, text in zip(*(column.to_pylist() for column in batch.columns)):
+            groups[lang, fold].append(text)
+        for (lang, fold), texts in groups.items():
             for chunk in _chunks(texts, folding, order):
                 grams = chunk.distinct_grams
                 yield pa.record_batch(
                     {
                         "lang": pa.repeat(lang, len(grams)),
-                        "calibrates": pa.repeat(calibrates, len(grams)),
+                        "fold": pa.repeat(fold, len(grams)),
                         "gram": pa.array(grams.view(f"U{order}").ravel(), pa.string()),
                         "count": np.bincount(chunk.gram_numbers),
                     }
                 )
 
 
-def count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """Per `lang` and `gram`: its `count` in all rows, and its `fit_count` in those not calibrating.
+def count_grams(labelled: DataFrame, order: int, fold: Column | int = 0) -> DataFrame:
+    """The `count` of each `gram` in the `text` of each `lang` and `fold`.
 
-    `labelled` has `lang`, `text` and a boolean `calibrates`. Tasks count before they shuffle.
+    Tasks count before they shuffle.
     """
-    texts = labelled.select("lang", "calibrates", utf8_of("text").alias("text"))
+    texts = labelled.select("lang", F.lit(fold).alias("fold"), utf8_of("text").alias("text"))
     partial_counts = texts.mapInArrow(
         partial(_count_partition, _folding(), order),
-        "lang string, calibrates boolean, gram string, count bigint",
-    )
-    for_fit = F.when(F.col("calibrates"), 0).otherwise(F.col("count"))
-    return partial_counts.groupBy("lang", "gram").agg(
-        F.sum("count").alias("count"), F.sum(for_fit).alias("fit_count")
+        "lang string, fold bigint, gram string, count bigint",
     )
+    return partial_counts.groupBy("lang", "fold", "gram").agg(F.sum("count").alias("count"))
+
+
+def _chunks_by_panel(
+    texts: pa.Array, panels: pa.Array, folding: np.ndarray, order: int
+) -> Iterator[tuple[int, _Chunk]]:
+    """Like `_chunks`, with all texts of a chunk going to the same panel."""
+    numbers = panels.to_numpy()
+    for number in np.unique(numbers).tolist():
+        places = np.flatnonzero(numbers == number)
+        for chunk in _chunks((texts[place].as_py() for place in places), folding, order):
+            yield number, replace(chunk, owners=places[chunk.owners])
 
 
-def cross_entropies(text: str, models: Sequence[KneserNey], order: int) -> Column:
+def cross_entropies(
+    text: str, panels: Sequence[Broadcast], order: int, panel: Column | int = 0
+) -> Column:
     """A struct of a text's `length` in characters and its `entropies`, in bits per character.
 
-    There is one entropy per model. A text without a letter has length 0.
+    Each of the `panels` holds one `KneserNey` per language, and `panel` picks the one for a row.
+    There is one entropy per language. A text without a letter has length 0.
     """
     folding = _folding()
 
     @F.arrow_udf("struct<length:bigint,entropies:array<double>>")
-    def measure(texts: pa.Array) -> pa.Array:
-        lengths, bits = np.zeros(len(texts), np.int64), np.zeros((len(models), len(texts)))
-        for chunk in _chunks((text.as_py() for text in texts), folding, order):
+    def measure(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        languages = len(panels[0].value)
+        lengths, bits = np.zeros(len(texts), np.int64), np.zeros((languages, len(texts)))
+        for number, chunk in _chunks_by_panel(texts, numbers, folding, order):
             np.add.at(lengths, chunk.owners, np.diff(chunk.starts, append=len(chunk.gram_numbers)))
-            for model, totals in zip(models, bits):
+            for model, totals in zip(panels[number].value, bits):
                 surprise = model.bits(chunk.distinct_grams)[chunk.gram_numbers]
                 np.add.at(totals, chunk.owners, np.add.reduceat(surprise, chunk.starts))
-        bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(models)
+        bounds = np.arange(len(texts) + 1, dtype=np.int32) * languages
         entropies = pa.ListArray.from_arrays(bounds, (bits / np.maximum(lengths, 1)).T.ravel())
         return pa.StructArray.from_arrays([lengths, entropies], ["length", "entropies"])
 
-    return measure(utf8_of(text))
+    return measure(utf8_of(text), F.lit(panel))

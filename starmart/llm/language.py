@@ -4,9 +4,11 @@ The n-grams of all labelled texts are counted and smoothed on the cluster. The m
 bounded table of the most frequent ones, and applying them needs no shuffle.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,43 +17,81 @@ from starmart.llm.batches import use_small_batches
 from starmart.llm.characters import count_grams, cross_entropies
 from starmart.llm.expressions import constant, text_of, unused_name
 from starmart.llm.kneser_ney import KneserNey, estimate_models
-from starmart.runtime.parallel import run_together
+from starmart.runtime.parallel import map_together
 from starmart.runtime.workspace import stage_as_table
 
 UNDETERMINED = "und"
-CALIBRATION_FOLDS = 10
+FOLDS = 5
 TEMPERATURES = (1, 2, 4, 8, 16, 32, 64, 128)
 STEPS_PER_BIT = 32
 LEAST_MARGIN_BITS = 1.0
+# In distances from the lower quartile to the median; six make four standard deviations.
+MARGIN_SPREADS = 6
+# What a whole text may cost beyond its limit: about one unfamiliar word, which a short text has no
+# room to make up for.
+SPARE_BITS = 32
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Per language, a character model and the cross-entropy above which a text is not in it."""
+    """Per language, character models and the cross-entropy above which a text is not in it.
+
+    A panel is one model per language. Panel i is blind to the texts of fold i, and the last one has
+    counted all texts.
+    """
 
     order: int
     languages: tuple[str, ...]
-    models: tuple[KneserNey, ...]
+    panels: tuple[Broadcast, ...]
     limits: tuple[float | None, ...]
     temperature: float = 1
 
-    def measure(self, text: str) -> Column:
-        """The result of `characters.cross_entropies` for a text column."""
-        return cross_entropies(text, self.models, self.order)
+    @property
+    def models(self) -> tuple[KneserNey, ...]:
+        """The models of all texts."""
+        return self.panels[FOLDS].value
+
+    def measure(self, rows: DataFrame, text: str, panel: Column, name: str) -> DataFrame:
+        """Add, as `name`, the result of `characters.cross_entropies` for a text column."""
+        return rows.withColumn(name, cross_entropies(text, self.panels, self.order, panel))
 
 
-def _estimate(counts: DataFrame, order: int, max_grams: int) -> tuple[LanguageModel, LanguageModel]:
-    """Uncalibrated models of all texts, and models that are blind to the calibrating texts."""
-    fit_counts = counts.withColumn("count", F.col("fit_count"))
-    models, blind = run_together(
-        counts.sparkSession,
-        lambda: estimate_models(counts, order, max_grams),
-        lambda: estimate_models(fit_counts, order, max_grams),
+def _fold(text: str) -> Column:
+    """All copies of a text are in one fold, so that none can vouch for another."""
+    return F.pmod(F.xxhash64(text_of(text)), F.lit(FOLDS))
+
+
+def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
+    """All panels, uncalibrated."""
+    spark = counts.sparkSession
+    estimates = map_together(
+        spark,
+        lambda fold: estimate_models(counts.where(F.col("fold") != fold), order, max_grams),
+        range(FOLDS + 1),
+    )
+    # A language whose texts are all in the missing fold finds every character equally likely.
+    blank = {lang: replace(model, levels=()) for lang, model in estimates[FOLDS].items()}
+    panels = (tuple((blank | models).values()) for models in estimates.values())
+    shared = tuple(map(spark.sparkContext.broadcast, panels))
+    return LanguageModel(order, tuple(blank), shared, (None,) * len(blank))
+
+
+def _trials(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each distinct text's `truth`, and how the panel that is blind to it has `measured` it.
+
+    A text is no trial if that panel has seen nothing of its language.
+    """
+    truth = F.array_position(constant(model.languages, "array<string>"), F.col("lang")) - 1
+    trials = model.measure(rows, "text", _fold("text"), "measured").select(
+        truth.cast("int").alias("truth"),
+        _fold("text").cast("int").alias("fold"),
+        F.xxhash64("text").alias("hash"),
+        "measured",
     )
-    whole = LanguageModel(order, tuple(models), tuple(models.values()), (None,) * len(models))
-    # A language whose texts all calibrate finds every character equally likely.
-    stand_ins = tuple(blind.get(lang, replace(model, levels=())) for lang, model in models.items())
-    return whole, replace(whole, models=stand_ins)
+    taught = [[bool(one.levels) for one in panel.value] for panel in model.panels]
+    is_taught = F.get(F.get(constant(taught, "array<array<boolean>>"), "fold"), "truth")
+    trials = stage_as_table(trials.dropDuplicates(["truth", "hash"]), "calibration")
+    return trials.where((F.col("measured.length") > 0) & is_taught)
 
 
 def _confidence(measured: Column, temperature: float | Column, rivals: Column) -> Column:
@@ -72,26 +112,48 @@ def _fit_temperature(trials: DataFrame) -> float:
     return min(((error, tried) for tried, error in errors), default=(0, 1))[1]
 
 
+def _character_entropies(counts: DataFrame) -> dict[str, float]:
+    """Per language, the least bits that its characters cost when they come in random order."""
+    uses = counts.groupBy("lang", F.right("gram", F.lit(1))).agg(F.sum("count").alias("uses"))
+    entropy = F.log2(F.sum("uses")) - F.sum(F.col("uses") * F.log2("uses")) / F.sum("uses")
+    return dict(uses.groupBy("lang").agg(entropy).collect())
+
+
 def _fit_limits(
-    trials: DataFrame, languages: int, false_rejections: float
+    trials: DataFrame, model: LanguageModel, shuffled: dict[str, float]
 ) -> tuple[float | None, ...]:
-    """Per language, the middle between its own worst held-out texts and a typical foreign one."""
+    """Per language, the median of its own texts plus a margin.
+
+    The margin covers their spread, or half the way to the median foreign text. Median and spread
+    are read off the better half of the texts, which junk does not reach while it is a minority.
+    Beyond the least margin, a limit stops at the cost of `shuffled` characters, and none allows
+    more than guessing each character would cost.
+    """
     entropies = trials.select("truth", F.posexplode("measured.entropies").alias("model", "entropy"))
     is_own, step = F.col("truth") == F.col("model"), F.ceil(F.col("entropy") * STEPS_PER_BIT)
     histogram = sorted(entropies.groupBy("model", is_own, step).count().collect())
 
-    def quantile(model: int, own: bool, share: float) -> float | None:
-        bars = [row[2:] for row in histogram if row[:2] == (model, own)]
+    def quantile(language: int, own: bool, share: float) -> float | None:
+        bars = [row[2:] for row in histogram if row[:2] == (language, own)]
         if not bars:
             return None
         steps, texts = np.array(bars).T
         return steps[texts.cumsum().searchsorted(share * texts.sum())].item() / STEPS_PER_BIT
 
-    def limit(model: int) -> float | None:
-        own, foreign = quantile(model, True, 1 - false_rejections), quantile(model, False, 0.5)
-        return own and own + max(((foreign or own) - own) / 2, LEAST_MARGIN_BITS)
+    def limit(language: int) -> float | None:
+        own, foreign = quantile(language, True, 0.5), quantile(language, False, 0.5)
+        if own is None:
+            return None
+        spread = own - quantile(language, True, 0.25)
+        margin = max(MARGIN_SPREADS * spread, ((foreign or own) - own) / 2)
+        reach = min(own + margin, shuffled[model.languages[language]])
+        guessing = math.log2(model.models[language].alphabet_size)
+        return min(max(reach, own + LEAST_MARGIN_BITS), guessing)
 
-    return tuple(map(limit, range(languages)))
+    limits = list(map(limit, range(len(model.languages))))
+    # Without a limit, a stray label would take in whatever fits no other language.
+    strictest = min((found for found in limits if found is not None), default=None)
+    return tuple(strictest if found is None else found for found in limits)
 
 
 def fit_language_model(
@@ -99,44 +161,44 @@ def fit_language_model(
     *,
     order: int = 4,
     max_grams: int = 1_000_000,
-    false_rejections: float = 0.001,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
     """Learn from every whole text that has a language and a letter. Repeated rows count again.
 
-    Every n-gram enters the smoothing; the models then store at most `max_grams` of each length.
-    They are calibrated on a tenth of the texts, as scored by models that have not seen those, so
-    that at most `false_rejections` of a language's texts exceed its limit. A language without such
-    a text gets no limit.
+    Every n-gram enters the smoothing; a panel then stores at most `max_grams` of each length.
+    Limits and confidence are calibrated on all distinct texts, each scored by models that have not
+    counted it. A language whose texts are all in one fold takes the strictest limit of the others,
+    if any has one.
     """
     use_small_batches(labelled)
     rows = labelled.where(named(lang).isNotNull()).select(
-        named(lang).cast("string").alias("lang"),
-        text_of(text).alias("text"),
-        (F.pmod(F.xxhash64(text_of(text)), F.lit(CALIBRATION_FOLDS)) == 0).alias("calibrates"),
+        named(lang).cast("string").alias("lang"), text_of(text).alias("text")
     )
-    counts = stage_as_table(count_grams(rows, order), "n-grams")
-    model, blind = _estimate(counts, order, max_grams)
-
-    truth = F.array_position(constant(model.languages, "array<string>"), F.col("lang")) - 1
-    measured = blind.measure("text").alias("measured")
-    trials = rows.where("calibrates").select(truth.alias("truth"), measured)
-    trials = stage_as_table(trials, "calibration").where("measured.length > 0 AND truth >= 0")
-    limits = _fit_limits(trials, len(model.languages), false_rejections)
+    counts = stage_as_table(count_grams(rows, order, _fold("text")), "n-grams")
+    model = _estimate(counts, order, max_grams)
+    trials = _trials(rows, model)
+    limits = _fit_limits(trials, model, _character_entropies(counts))
     return replace(model, limits=limits, temperature=_fit_temperature(trials))
 
 
 def identify_language(
-    documents: DataFrame, model: LanguageModel, *, text: str = "text"
+    documents: DataFrame,
+    model: LanguageModel,
+    *,
+    text: str = "text",
+    counted: Column | bool = False,
 ) -> DataFrame:
     """Add `lang_pred`, its `score` from 0 to 1, its `cross_entropy` and whether it is `rejected`.
 
-    A text is rejected if even its best language fits worse than that language's limit; its score is
-    then below one half. Null and empty texts, texts without a letter, and all texts under a model
-    without languages are `und`, have score 0 and are rejected. Ties go to the first language by
-    name. Long texts count whole, repeated rows get equal results, and no rows give none.
-    Input columns of the added names are replaced, and all others stay.
+    `counted` marks the rows that the model may have been fitted on. They are judged by the models
+    that are blind to their text, and the others by the models of all texts.
+
+    A text is rejected if even its best language fits worse than that language's limit, by more than
+    `SPARE_BITS` in all; its score is then below one half. Null and empty texts, texts without a
+    letter, and all texts under a model without languages are `und`, have score 0 and are rejected.
+    Ties go to the first language by name. Long texts count whole, repeated rows get equal results,
+    and no rows give none. Input columns of the added names are replaced, and all others stay.
     """
     use_small_batches(documents)
     name = unused_name(documents, "measured")
@@ -146,6 +208,7 @@ def identify_language(
     best = (F.array_position(entropies, entropy) - 1).cast("int")
     language = F.get(constant(model.languages, "array<string>"), best)
     limit = F.get(constant(model.limits, "array<double>"), best)
+    limit += F.try_divide(F.lit(SPARE_BITS), measured["length"])
     # "None of these languages" competes as a model whose cross-entropy is always the limit.
     rivals = F.array_compact(F.array_append(entropies, limit))
     confidence = _confidence(measured, model.temperature, rivals)
@@ -155,4 +218,5 @@ def identify_language(
         "cross_entropy": entropy,
         "rejected": entropy.isNull() | (entropy > limit).eqNullSafe(True),
     }
-    return documents.withColumn(name, model.measure(text)).withColumns(verdict).drop(name)
+    panel = F.when(F.lit(counted), _fold(text)).otherwise(FOLDS)
+    return model.measure(documents, text, panel, name).withColumns(verdict).drop(name)

@@ -81,9 +81,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's language, by models that have not seen the held-out quarter."""
+    """Each document's language, by models that have seen neither it nor the held-out quarter."""
     documents, held_out = read_table(spark, folder, "documents"), _in_fold(2, 4)
-    identified = identify_language(documents, fit_language_model(documents.where(~held_out)))
+    model = fit_language_model(documents.where(~held_out))
+    identified = identify_language(documents, model, counted=~held_out)
     return identified.select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected"
     )

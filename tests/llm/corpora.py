@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -41,6 +42,12 @@ def prose(seed: int, words: int, lang: str = "en") -> str:
     return " ".join(spelled)
 
 
+def gibberish(seed: int, words: int) -> str:
+    draw = random.Random(seed)
+    spelled = ("".join(draw.choices(ascii_lowercase, k=draw.randint(2, 9))) for _ in range(words))
+    return " ".join(spelled)
+
+
 def documents(spark, texts):
     """Texts with their places as ids."""
     return frame(spark, "doc_id bigint, text string", list(enumerate(texts)))

@@ -11,6 +11,7 @@ from starmart.llm.language import fit_language_model, identify_language
 from tests.llm.corpora import (
     SYLLABLES,
     documents,
+    gibberish,
     keeps_clashing_columns,
     prose,
     with_clashing_columns,
@@ -94,12 +95,13 @@ def test_texts_are_counted_and_scored_whole_across_chunks(spark, monkeypatch):
     monkeypatch.setattr(characters, "_CHUNK_CHARS", 50)
     texts = ["Éa, 12 b😀!", prose(1, 200), "x", prose(2, 9)]
     table = documents(spark, texts).coalesce(1)
-    counted = characters.count_grams(table.selectExpr("*", "'en' lang", "false calibrates"), 3)
+    counted = characters.count_grams(table.selectExpr("*", "'en' lang"), 3)
     counts = Counter(gram for text in texts for gram in trigrams(text))
     assert dict(rows(counted.select("gram", "count"))) == counts
 
     model = estimated(spark, counts)
-    measured = table.select(characters.cross_entropies("text", [model], 3).alias("m")).select("m.*")
+    panel = spark.sparkContext.broadcast([model])
+    measured = table.select(characters.cross_entropies("text", [panel], 3).alias("m")).select("m.*")
     for text, (length, (entropy,)) in zip(texts, rows(measured), strict=True):
         assert length == len(trigrams(text))
         assert math.isclose(entropy, model.bits(as_rows(trigrams(text))).mean())
@@ -120,6 +122,16 @@ def test_known_languages_are_accepted_and_others_rejected(spark, model):
     assert model.languages == ("de", "en", "fr") and keeps_clashing_columns(table)
 
 
+def test_junk_neither_lifts_the_limits_nor_vouches_for_its_copies(spark, labelled, model):
+    # Made-up junk: a tenth of one language's distinct texts, and one of them in most of its rows.
+    junk = [gibberish(seed, 40) for seed in range(12)]
+    added = frame(spark, LABELLED, [(text, "en") for text in junk + junk[:1] * 200])
+    soiled = fit_language_model(labelled.union(added))
+    assert soiled.limits == pytest.approx(model.limits, abs=0.5)
+    found = identify_language(documents(spark, junk), soiled, counted=True)
+    assert all(rejected and score < 0.5 for rejected, score in rows(found["rejected", "score"]))
+
+
 def test_the_models_stay_within_their_bound(spark, labelled):
     small = fit_language_model(labelled, max_grams=600)
     assert 400 < sum(len(model.levels[-1][0].hashes) for model in small.models) <= 600

@@ -8,7 +8,7 @@ import corpus_pipeline
 from starmart.llm.corpus import SHARDS, read_table
 from starmart.runtime.filesystem import list_names
 from starmart.runtime.workspace import shared_folder, stage_as_table
-from tests.llm.corpora import keeps_clashing_columns, prose, write_corpus
+from tests.llm.corpora import gibberish, keeps_clashing_columns, prose, write_corpus
 from tests.support.compare import rows
 
 
@@ -44,6 +44,20 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert corpus_pipeline.TOKEN_SHARE <= words / (300 * 80 + 4000) < 1
 
 
+def test_labelled_gibberish_goes_and_short_clean_texts_stay(spark, tmp_path):
+    languages = ["en", "de", "fr"]
+    clean = [(prose(n, 80, lang), lang) for n, lang in enumerate(languages * 80)]
+    short = [(prose(500 + n, 1 + n % 4, lang), lang) for n, lang in enumerate(languages * 12)]
+    # Made-up junk: under real labels, under none, under a label of its own, and in many copies.
+    junk = [(gibberish(n, 150), lang) for n, lang in enumerate([*languages * 10, None, "xx"])]
+    texts = clean + short + junk + junk[:1] * 20
+    folder = write_corpus(tmp_path, documents=[(n, *text) for n, text in enumerate(texts)])
+
+    docs = read_table(spark, folder, "documents")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, folder)
+    assert sorted(key for (key,) in rows(kept.select("doc_id"))) == list(range(len(clean + short)))
+
+
 def test_awkward_rows_and_extra_columns_pass_through_every_stage(spark, awkward_corpus):
     kept, sharded = ids_after_each_stage(spark, awkward_corpus)
     assert not {100, 101, 102, 103} & set(kept["language_id"])

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import utf8_of
-from starmart.llm.kneser_ney import hash_rows
+from starmart.llm.kneser_ney import hash_rows, is_stored
 
 _SPACE = ord(" ")
 _LETTERS_END = 0x40000
@@ -126,7 +126,8 @@ def cross_entropies(
     """A struct of a text's `length` in characters and its `entropies`, in bits per character.
 
     Each of the `panels` holds one `KneserNey` per language, and `panel` picks the one for a row.
-    There is one entropy per language. A text without a letter has length 0.
+    There is one entropy per language. A text without a letter has length 0. The bits of
+    `unstored_grams` are left for the caller to add.
     """
     folding = _folding()
 
@@ -136,11 +137,40 @@ def cross_entropies(
         lengths, bits = np.zeros(len(texts), np.int64), np.zeros((languages, len(texts)))
         for number, chunk in _chunks_by_panel(texts, numbers, folding, order):
             np.add.at(lengths, chunk.owners, np.diff(chunk.starts, append=len(chunk.gram_numbers)))
-            for model, totals in zip(panels[number].value, bits):
-                surprise = model.bits(chunk.distinct_grams)[chunk.gram_numbers]
+            models = panels[number].value
+            stored = is_stored(models, chunk.distinct_grams)
+            for model, totals in zip(models, bits):
+                surprise = (model.bits(chunk.distinct_grams) * stored)[chunk.gram_numbers]
                 np.add.at(totals, chunk.owners, np.add.reduceat(surprise, chunk.starts))
         bounds = np.arange(len(texts) + 1, dtype=np.int32) * languages
         entropies = pa.ListArray.from_arrays(bounds, (bits / np.maximum(lengths, 1)).T.ravel())
         return pa.StructArray.from_arrays([lengths, entropies], ["length", "entropies"])
 
     return measure(utf8_of(text), F.lit(panel))
+
+
+def unstored_grams(texts: DataFrame, panels: Sequence[Broadcast], order: int) -> DataFrame:
+    """Per `key` and `panel`, partial `count`s of each `gram` of `text` that the panel lacks."""
+    folding = _folding()
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, chunk in _chunks_by_panel(batch["text"], batch["panel"], folding, order):
+                grams, numbers = chunk.distinct_grams, chunk.gram_numbers
+                lacking = ~is_stored(panels[number].value, grams)[numbers]
+                owners = np.repeat(chunk.owners, np.diff(chunk.starts, append=len(numbers)))
+                pairs = (owners * len(grams) + numbers)[lacking]
+                pairs, counts = np.unique(pairs, return_counts=True)
+                spelled = pa.array(grams.view(f"U{order}").ravel(), pa.string())
+                yield pa.record_batch(
+                    {
+                        "key": batch["key"].take(pairs // len(grams)),
+                        "panel": pa.repeat(number, len(pairs)),
+                        "gram": spelled.take(pairs % len(grams)),
+                        "count": counts,
+                    }
+                )
+
+    return texts.select("key", "panel", utf8_of("text").alias("text")).mapInArrow(
+        find, "key binary, panel bigint, gram string, count bigint"
+    )

@@ -2,10 +2,11 @@
 
 The smoothing is that of Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language
 Modeling" (1998). Its counts, totals and discounts are computed on the cluster from every n-gram.
-Only then is a model cut to size: an n-gram that stays keeps its exact share, and the share of one
-that goes is passed on to the next lower order.
+The most used contexts are stored in memory, each with all its n-grams in all languages. An n-gram
+that needs another context is scored by a join, so the size of that store changes no result.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.expressions import constant
 from starmart.runtime.workspace import stage_as_table
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -48,10 +50,14 @@ class HashArray:
 
 @dataclass(frozen=True)
 class KneserNey:
-    """From single characters up: each n-gram's discounted share, and what its context passes on."""
+    """From single characters up: each n-gram's discounted share, and what its context passes on.
+
+    Of the n-grams with one of the `cut_lengths`, only some are stored; see `is_stored`.
+    """
 
     levels: tuple[tuple[HashArray, HashArray], ...]
     alphabet_size: int
+    cut_lengths: tuple[int, ...] = ()
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprise, in bits, of each n-gram's last character after the others."""
@@ -63,8 +69,20 @@ class KneserNey:
         return -np.log2(probability)
 
 
+def is_stored(models: Sequence[KneserNey], grams: np.ndarray) -> np.ndarray:
+    """Whether models that were estimated together hold all it takes to score each n-gram."""
+    stored = np.ones(len(grams), bool)
+    taught = [model for model in models if model.levels]
+    for length in {length for model in taught for length in model.cut_lengths}:
+        contexts, held = grams[:, -length:-1], np.zeros(len(grams), bool)
+        for model in taught:
+            held |= model.levels[length - 1][1].lookup(contexts, missing=0) > 0
+        stored &= held
+    return stored
+
+
 def _gram_statistics(counts: DataFrame, order: int) -> DataFrame:
-    """Per `lang` and `gram` of every `length`: its `uses`, its `count` and its context's `total`.
+    """Per `lang` and `gram`: `length`, `uses`, `count`, and its context's `total` and `kinds`.
 
     Below the highest order, the count is of the distinct characters that an n-gram follows.
     """
@@ -84,59 +102,113 @@ def _gram_statistics(counts: DataFrame, order: int) -> DataFrame:
         "uses",
         count.alias("count"),
         F.sum(count).over(context).alias("total"),
+        F.count("*").over(context).alias("kinds"),
     )
 
 
-def _most_used(statistics: DataFrame, allowed: int) -> DataFrame:
-    """At most `allowed` n-grams of each language and length, with the `discount` of them all."""
-    # A fraction from the hash breaks the ties among the many rare n-grams.
-    jittered = F.col("uses") + F.pmod(F.xxhash64("gram"), F.lit(1024)) / 1024
-    banded = statistics.withColumn("band", F.floor(F.log2(jittered) * _BANDS_PER_DOUBLING))
-    bands = banded.groupBy("lang", "length", "band").agg(
-        F.count("*").alias("grams"),
-        F.count_if(F.col("count") == 1).alias("once"),
-        F.count_if(F.col("count") == 2).alias("twice"),
-    )
-    level = Window.partitionBy("lang", "length")
-    once, twice = F.sum("once").over(level), F.sum("twice").over(level)
+def smooth(counts: DataFrame, order: int) -> DataFrame:
+    """Per `lang` and `gram` of every `length`: its `share`, and what its `context` has `passed_on`.
+
+    `counts` has the `count` of each `gram` of `order` characters in each `lang`.
+    """
+    statistics = _gram_statistics(counts.where(F.col("count") > 0), order)
+    statistics = stage_as_table(statistics, "n-gram-statistics")
+    once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discount = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
-    from_top = F.sum("grams").over(level.orderBy(F.desc("band")))
-    bands = bands.withColumns({"discount": discount.otherwise(_USUAL_DISCOUNT), "rank": from_top})
+    discounts = statistics.groupBy("lang", "length").agg(
+        discount.otherwise(_USUAL_DISCOUNT).alias("discount")
+    )
+    return statistics.join(F.broadcast(discounts), ["lang", "length"]).select(
+        "lang",
+        "length",
+        "gram",
+        "uses",
+        F.left("gram", F.col("length") - 1).alias("context"),
+        ((F.col("count") - F.col("discount")) / F.col("total")).alias("share"),
+        (F.col("discount") * F.col("kinds") / F.col("total")).alias("passed_on"),
+    )
+
+
+def _most_used(smoothed: DataFrame, allowed: int) -> DataFrame:
+    """All n-grams of the most used contexts, at most `allowed` of each length."""
+    contexts = smoothed.groupBy("length", "context").agg(
+        F.sum("uses").alias("uses"), F.count("*").alias("grams")
+    )
+    # A fraction from the hash breaks the ties among the many rare contexts.
+    jittered = F.col("uses") + F.pmod(F.xxhash64("context"), F.lit(1024)) / 1024
+    banded = contexts.withColumn("band", F.floor(F.log2(jittered) * _BANDS_PER_DOUBLING))
+    bands = banded.groupBy("length", "band").agg(F.sum("grams").alias("grams"))
+    from_top = F.sum("grams").over(Window.partitionBy("length").orderBy(F.desc("band")))
     # Each kept band stands for at least one of the allowed n-grams.
-    kept = F.broadcast(bands.where(F.col("rank") <= allowed))
-    chosen = banded.join(kept, ["lang", "length", "band"])
-    return chosen.select("lang", "length", "gram", "count", "total", "discount")
+    kept = F.broadcast(bands.withColumn("rank", from_top).where(F.col("rank") <= allowed))
+    chosen = banded.join(kept, ["length", "band"], "left_semi")
+    return smoothed.join(chosen, ["length", "context"], "left_semi")
 
 
-def _hashed_level(statistics: pa.Table, length: int) -> tuple[HashArray, HashArray]:
+def _hashed_level(smoothed: pa.Table, length: int) -> tuple[HashArray, HashArray]:
     """One entry of `KneserNey.levels`, from the kept n-grams of one language."""
-    rows = statistics.filter(pc.equal(statistics["length"], length))
+    rows = smoothed.filter(pc.equal(smoothed["length"], length))
     grams = np.array(rows["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
-    counts, totals, discounts = (rows[name].to_numpy() for name in ("count", "total", "discount"))
-    hashes, by_hash = np.unique(hash_rows(grams), return_index=True)
-    shares = HashArray(hashes, ((counts - discounts) / totals)[by_hash])
-    contexts, first, context_of = np.unique(
-        hash_rows(grams[:, :-1]), return_index=True, return_inverse=True
-    )
-    unspent = totals[first] - np.bincount(context_of, counts) + np.bincount(context_of, discounts)
-    return shares, HashArray(contexts, unspent / totals[first])
+
+    def by_hash(keys: np.ndarray, column: str) -> HashArray:
+        hashes, first = np.unique(hash_rows(keys), return_index=True)
+        return HashArray(hashes, rows[column].to_numpy()[first])
+
+    return by_hash(grams, "share"), by_hash(grams[:, :-1], "passed_on")
 
 
-def estimate_models(counts: DataFrame, order: int, max_grams: int) -> dict[str, KneserNey]:
-    """The model of each `lang`, by name, from the `count` of each `gram` of `order` characters.
+def estimate_models(smoothed: DataFrame, order: int, max_grams: int) -> dict[str, KneserNey]:
+    """The model of each `lang`, by name, from the result of `smooth`.
 
-    Together the models hold at most `max_grams` n-grams of each length, in equal parts. They share
-    an alphabet: every counted character, and one more that stands for all others.
+    Together the models store at most `max_grams` n-grams of each length, whichever languages those
+    are of. They share an alphabet: every counted character, and one more for all others.
     """
-    statistics = _gram_statistics(counts.where(F.col("count") > 0), order)
-    statistics = stage_as_table(statistics, "n-gram-statistics")
-    single = statistics.where(F.col("length") == 1)
-    languages, characters = single.agg(F.count_distinct("lang"), F.count_distinct("gram")).first()
-    kept = _most_used(statistics, max_grams // max(languages, 1)).toArrow()
+    sizes = smoothed.groupBy("length").agg(F.count("*"), F.collect_set("lang")).collect()
+    languages = sorted({lang for _, _, found in sizes for lang in found})
+    cut_lengths = tuple(sorted(length for length, grams, _ in sizes if grams > max_grams))
+    (characters,) = smoothed.where(F.col("length") == 1).agg(F.count_distinct("gram")).first()
+    kept = _most_used(smoothed, max_grams) if cut_lengths else smoothed
+    kept = kept.select("lang", "length", "gram", "share", "passed_on").toArrow()
 
     def model(lang: str) -> KneserNey:
         own = kept.filter(pc.equal(kept["lang"], lang))
         levels = tuple(_hashed_level(own, length) for length in range(1, order + 1))
-        return KneserNey(levels, characters + 1)
+        return KneserNey(levels, characters + 1, cut_lengths)
+
+    return {lang: model(lang) for lang in languages}
 
-    return {lang: model(lang) for lang in sorted(kept["lang"].unique().to_pylist())}
+
+def joined_bits(
+    grams: DataFrame, smoothed: DataFrame, alphabet_sizes: Sequence[dict[str, int]], order: int
+) -> DataFrame:
+    """The surprise, in `bits`, of each distinct `panel` and `gram` under each `lang`.
+
+    `smoothed` holds a result of `smooth` per `panel`, and `alphabet_sizes` has an entry for each.
+    Every distinct ending is worked out once, from the next shorter one, so no join key has more
+    rows than there are characters.
+    """
+    sizes = F.get(constant(alphabet_sizes, "array<map<string,int>>"), F.col("panel").cast("int"))
+
+    def endings(length: int) -> DataFrame:
+        distinct = grams.select("panel", F.right("gram", F.lit(length)).alias("gram")).distinct()
+        return distinct.select("*", F.explode(sizes).alias("lang", "alphabet_size"))
+
+    model, lower = ["panel", "lang"], None
+    for length in range(1, order + 1):
+        level = smoothed.where(F.col("length") == length)
+        contexts = level.select(*model, "context", "passed_on").distinct()
+        found = (
+            endings(length)
+            .withColumn("context", F.left("gram", F.lit(length - 1)))
+            .withColumn("shorter", F.right("gram", F.lit(length - 1)))
+            .join(level.select(*model, "gram", "share"), [*model, "gram"], "left")
+            .join(contexts, [*model, "context"], "left")
+        )
+        if lower is None:
+            found = found.withColumn("lower", 1 / F.col("alphabet_size"))
+        else:
+            found = found.join(lower, [*model, "shorter"])
+        found = found.fillna({"share": 0.0, "passed_on": 1.0})
+        probability = F.col("lower") * F.col("passed_on") + F.col("share")
+        lower = found.select(*model, F.col("gram").alias("shorter"), probability.alias("lower"))
+    return lower.select(*model, F.col("shorter").alias("gram"), (-F.log2("lower")).alias("bits"))

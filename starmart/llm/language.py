@@ -1,11 +1,13 @@
 """Language identification by the character model under which a text has the least cross-entropy.
 
 The n-grams of all labelled texts are counted and smoothed on the cluster. The models store a
-bounded table of the most frequent ones, and applying them needs no shuffle.
+bounded table of the most frequent ones. While all fit, applying the models needs no shuffle; beyond
+that, the others are scored by a join.
 """
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
@@ -14,9 +16,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import named
 from starmart.llm.batches import use_small_batches
-from starmart.llm.characters import count_grams, cross_entropies
+from starmart.llm.characters import count_grams, cross_entropies, unstored_grams
 from starmart.llm.expressions import constant, text_of, unused_name
-from starmart.llm.kneser_ney import KneserNey, estimate_models
+from starmart.llm.kneser_ney import KneserNey, estimate_models, joined_bits, smooth
 from starmart.runtime.parallel import map_together
 from starmart.runtime.workspace import stage_as_table
 
@@ -37,12 +39,13 @@ class LanguageModel:
     """Per language, character models and the cross-entropy above which a text is not in it.
 
     A panel is one model per language. Panel i is blind to the texts of fold i, and the last one has
-    counted all texts.
+    counted all texts. `smoothed` has every n-gram of every `panel`, stored or not.
     """
 
     order: int
     languages: tuple[str, ...]
     panels: tuple[Broadcast, ...]
+    smoothed: DataFrame
     limits: tuple[float | None, ...]
     temperature: float = 1
 
@@ -52,8 +55,38 @@ class LanguageModel:
         return self.panels[FOLDS].value
 
     def measure(self, rows: DataFrame, text: str, panel: Column, name: str) -> DataFrame:
-        """Add, as `name`, the result of `characters.cross_entropies` for a text column."""
-        return rows.withColumn(name, cross_entropies(text, self.panels, self.order, panel))
+        """Add, as `name`, a struct of a text's `length` and its `entropies` under a panel."""
+        measured = rows.withColumn(name, cross_entropies(text, self.panels, self.order, panel))
+        if not any(model.cut_lengths for model in self.models):
+            return measured
+        rest, own = unused_name(measured, "rest"), F.col(name)
+        texts = rows.select(panel.alias("panel"), text_of(text).alias("text")).distinct()
+        unstored = self._unstored_bits(texts).select(F.struct("key", "bits").alias(rest))
+        joined = measured.join(unstored, _key(text, panel) == F.col(rest)["key"], "left")
+        entropies = F.zip_with(
+            own["entropies"],
+            constant(self.languages, "array<string>"),
+            lambda part, lang: F.coalesce(part + F.col(rest)["bits"][lang] / own["length"], part),
+        )
+        return joined.withColumn(name, own.withField("entropies", entropies)).drop(rest)
+
+    def _unstored_bits(self, texts: DataFrame) -> DataFrame:
+        """Per `key` of a `text` and `panel`, the `bits` of its unstored n-grams by language."""
+        keyed = texts.withColumn("key", _key("text", F.col("panel")))
+        grams = stage_as_table(unstored_grams(keyed, self.panels, self.order), "rare-n-grams")
+        sizes = [
+            {lang: model.alphabet_size for lang, model in zip(self.languages, panel.value)}
+            for panel in self.panels
+        ]
+        scored = grams.join(joined_bits(grams, self.smoothed, sizes, self.order), ["panel", "gram"])
+        bits = F.sum(F.col("count") * F.col("bits")).alias("bits")
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("bits")
+        totals = scored.groupBy("key", "lang").agg(bits).groupBy("key").agg(by_language)
+        return stage_as_table(totals, "rare-bits")
+
+
+def _key(text: str, panel: Column) -> Column:
+    return F.unhex(F.sha2(F.concat_ws(" ", panel.cast("string"), text_of(text)), 256))
 
 
 def _fold(text: str) -> Column:
@@ -64,16 +97,19 @@ def _fold(text: str) -> Column:
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
     """All panels, uncalibrated."""
     spark = counts.sparkSession
-    estimates = map_together(
-        spark,
-        lambda fold: estimate_models(counts.where(F.col("fold") != fold), order, max_grams),
-        range(FOLDS + 1),
-    )
+
+    def without(fold: int) -> tuple[DataFrame, dict[str, KneserNey]]:
+        smoothed = smooth(counts.where(F.col("fold") != fold), order)
+        models = estimate_models(smoothed, order, max_grams)
+        return smoothed.withColumn("panel", F.lit(fold)), models
+
+    tables, estimates = zip(*map_together(spark, without, range(FOLDS + 1)).values())
     # A language whose texts are all in the missing fold finds every character equally likely.
     blank = {lang: replace(model, levels=()) for lang, model in estimates[FOLDS].items()}
-    panels = (tuple((blank | models).values()) for models in estimates.values())
+    panels = (tuple((blank | models).values()) for models in estimates)
     shared = tuple(map(spark.sparkContext.broadcast, panels))
-    return LanguageModel(order, tuple(blank), shared, (None,) * len(blank))
+    smoothed = reduce(DataFrame.union, tables)
+    return LanguageModel(order, tuple(blank), shared, smoothed, (None,) * len(blank))
 
 
 def _trials(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,7 +202,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from every whole text that has a language and a letter. Repeated rows count again.
 
-    Every n-gram enters the smoothing; a panel then stores at most `max_grams` of each length.
+    A panel keeps at most `max_grams` n-grams of each length in memory, which changes no result.
     Limits and confidence are calibrated on all distinct texts, each scored by models that have not
     counted it. A language whose texts are all in one fold takes the strictest limit of the others,
     if any has one.

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starmart.llm import characters
-from starmart.llm.kneser_ney import KneserNey, estimate_models
+from starmart.llm.kneser_ney import KneserNey, estimate_models, smooth
 from starmart.llm.language import fit_language_model, identify_language
 from tests.llm.corpora import (
     SYLLABLES,
@@ -37,7 +37,7 @@ def as_rows(grams) -> np.ndarray:
 
 def estimated(spark, counts: Counter, max_grams: int = 10_000) -> KneserNey:
     table = frame(spark, "gram string, count bigint", counts.items())
-    return estimate_models(table.selectExpr("'en' lang", "*"), 3, max_grams)["en"]
+    return estimate_models(smooth(table.selectExpr("'en' lang", "*"), 3), 3, max_grams)["en"]
 
 
 def continuations(context: str) -> list[str]:
@@ -139,6 +139,26 @@ def test_the_models_stay_within_their_bound(spark, labelled):
     assert rows(found.select("lang_pred")) == [("fr",)]
 
 
+def test_the_bound_changes_no_result(spark, labelled, model):
+    small = fit_language_model(labelled, max_grams=200)
+    assert (small.limits, small.temperature) == (pytest.approx(model.limits), model.temperature)
+    # Made-up texts, clean and junk. Each is judged once by a blind panel and once by the whole.
+    texts = [*(prose(7, 30, lang) for lang in SYLLABLES), gibberish(0, 20), "é名", "12", None]
+    table = with_clashing_columns(documents(spark, texts * 3))
+    found, expected = (
+        sorted_rows(identify_language(table, fitted, counted=table.doc_id < len(texts)))
+        for fitted in (small, model)
+    )
+    assert found == [pytest.approx(row) for row in expected]
+
+
+def test_a_stray_label_takes_only_the_room_that_it_needs(spark):
+    counts = [("xx", "abc", 1), *(("en", *entry) for entry in COUNTS.items())]
+    table = frame(spark, "lang string, gram string, count bigint", counts)
+    models = estimate_models(smooth(table, 3), 3, max_grams=len(counts))
+    assert len(models["en"].levels[-1][0].hashes) == len(COUNTS)
+
+
 def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     twins = fit_language_model(frame(spark, LABELLED, [("same text", "b"), ("same text", "a")]))
     untrained = fit_language_model(frame(spark, LABELLED, []))

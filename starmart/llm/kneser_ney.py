@@ -6,21 +6,22 @@ The most used contexts are stored in memory, each with all its n-grams in all la
 that needs another context is scored by a join, so the size of that store changes no result.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import constant
-from starmart.runtime.workspace import stage_as_table
+from starmart.runtime.workspace import TableSeries
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _USUAL_DISCOUNT = 0.75
 _BANDS_PER_DOUBLING = 64
+_ENTRY = np.dtype([("hash", "<u8"), ("value", "<f8")])
 
 
 def hash_rows(grams: np.ndarray) -> np.ndarray:
@@ -81,22 +82,22 @@ def is_stored(models: Sequence[KneserNey], grams: np.ndarray) -> np.ndarray:
     return stored
 
 
-def _gram_statistics(counts: DataFrame, order: int) -> DataFrame:
-    """Per `lang` and `gram`: `length`, `uses`, `count`, and its context's `total` and `kinds`.
+def _gram_statistics(counts: DataFrame, order: int, model: Sequence[str]) -> DataFrame:
+    """Per `model` and `gram`: `length`, `uses`, `count`, and its context's `total` and `kinds`.
 
     Below the highest order, the count is of the distinct characters that an n-gram follows.
     """
     length = F.col("length")
     endings = counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
     extended = F.when(length < order, F.right("gram", length + 1))
-    tallied = endings.groupBy("lang", "length", F.right("gram", length).alias("ending")).agg(
+    tallied = endings.groupBy(*model, "length", F.right("gram", length).alias("ending")).agg(
         F.sum("count").alias("uses"), F.count_distinct(extended).alias("follows")
     )
     count = F.when(length < order, F.col("follows")).otherwise(F.col("uses"))
     # A context has at most one row per character.
-    context = Window.partitionBy("lang", F.left("ending", length - 1))
+    context = Window.partitionBy(*model, F.left("ending", length - 1))
     return tallied.select(
-        "lang",
+        *model,
         "length",
         F.col("ending").alias("gram"),
         "uses",
@@ -106,20 +107,22 @@ def _gram_statistics(counts: DataFrame, order: int) -> DataFrame:
     )
 
 
-def smooth(counts: DataFrame, order: int) -> DataFrame:
+def smooth(counts: DataFrame, order: int, by: Sequence[str] = ()) -> DataFrame:
     """Per `lang` and `gram` of every `length`: its `share`, and what its `context` has `passed_on`.
 
-    `counts` has the `count` of each `gram` of `order` characters in each `lang`.
+    `counts` has the `count` of each `gram` of `order` characters in each `lang`. Rows that differ
+    in the `by` columns are smoothed apart, in the same job.
     """
-    statistics = _gram_statistics(counts.where(F.col("count") > 0), order)
-    statistics = stage_as_table(statistics, "n-gram-statistics")
+    model, tables = [*by, "lang"], TableSeries()
+    statistics = _gram_statistics(counts.where(F.col("count") > 0), order, model)
+    statistics = tables.stage(statistics, "n-gram-statistics")
     once, twice = F.count_if(F.col("count") == 1), F.count_if(F.col("count") == 2)
     discount = F.when(F.least(once, twice) > 0, once / (once + 2 * twice))
-    discounts = statistics.groupBy("lang", "length").agg(
+    discounts = statistics.groupBy(*model, "length").agg(
         discount.otherwise(_USUAL_DISCOUNT).alias("discount")
     )
-    return statistics.join(F.broadcast(discounts), ["lang", "length"]).select(
-        "lang",
+    smoothed = statistics.join(F.broadcast(discounts), [*model, "length"]).select(
+        *model,
         "length",
         "gram",
         "uses",
@@ -127,6 +130,7 @@ def smooth(counts: DataFrame, order: int) -> DataFrame:
         ((F.col("count") - F.col("discount")) / F.col("total")).alias("share"),
         (F.col("discount") * F.col("kinds") / F.col("total")).alias("passed_on"),
     )
+    return tables.stage(smoothed, "smoothed-n-grams")
 
 
 def _most_used(smoothed: DataFrame, allowed: int) -> DataFrame:
@@ -145,16 +149,43 @@ def _most_used(smoothed: DataFrame, allowed: int) -> DataFrame:
     return smoothed.join(chosen, ["length", "context"], "left_semi")
 
 
-def _hashed_level(smoothed: pa.Table, length: int) -> tuple[HashArray, HashArray]:
-    """One entry of `KneserNey.levels`, from the kept n-grams of one language."""
-    rows = smoothed.filter(pc.equal(smoothed["length"], length))
-    grams = np.array(rows["gram"].to_pylist(), f"U{length}").view(np.uint32).reshape(-1, length)
-
-    def by_hash(keys: np.ndarray, column: str) -> HashArray:
-        hashes, first = np.unique(hash_rows(keys), return_index=True)
-        return HashArray(hashes, rows[column].to_numpy()[first])
-
-    return by_hash(grams, "share"), by_hash(grams[:, :-1], "passed_on")
+def _pack(grams: np.ndarray, values: np.ndarray) -> bytes:
+    """The hash and the number of each distinct n-gram."""
+    hashes, first = np.unique(hash_rows(grams), return_index=True)
+    return np.rec.fromarrays([hashes, values[first]], _ENTRY).tobytes()
+
+
+def _unpack(pieces: Iterable[bytes]) -> HashArray:
+    """Merge results of `_pack`, which may have n-grams in common."""
+    entries = np.frombuffer(b"".join(pieces), _ENTRY)
+    hashes, first = np.unique(entries["hash"], return_index=True)
+    return HashArray(hashes, entries["value"][first])
+
+
+def _pack_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        levels = defaultdict(list)
+        for place, level in enumerate(zip(batch["lang"].to_pylist(), batch["length"].to_pylist())):
+            levels[level].append(place)
+        for (lang, length), places in levels.items():
+            rows = batch.take(places)
+            spelled = np.array(rows["gram"].to_pylist(), f"U{length}")
+            grams = spelled.view(np.uint32).reshape(-1, length)
+            yield pa.record_batch(
+                {
+                    "lang": [lang],
+                    "length": [length],
+                    "shares": [_pack(grams, rows["share"].to_numpy())],
+                    "passed_on": [_pack(grams[:, :-1], rows["passed_on"].to_numpy())],
+                }
+            )
+
+
+def _packed(smoothed: DataFrame) -> DataFrame:
+    """Pieces of the `KneserNey.levels` of each `lang` and `length`, hashed where the rows are."""
+    return smoothed.select("lang", "length", "gram", "share", "passed_on").mapInArrow(
+        _pack_partition, "lang string, length bigint, shares binary, passed_on binary"
+    )
 
 
 def estimate_models(smoothed: DataFrame, order: int, max_grams: int) -> dict[str, KneserNey]:
@@ -163,16 +194,23 @@ def estimate_models(smoothed: DataFrame, order: int, max_grams: int) -> dict[str
     Together the models store at most `max_grams` n-grams of each length, whichever languages those
     are of. They share an alphabet: every counted character, and one more for all others.
     """
-    sizes = smoothed.groupBy("length").agg(F.count("*"), F.collect_set("lang")).collect()
-    languages = sorted({lang for _, _, found in sizes for lang in found})
-    cut_lengths = tuple(sorted(length for length, grams, _ in sizes if grams > max_grams))
-    (characters,) = smoothed.where(F.col("length") == 1).agg(F.count_distinct("gram")).first()
-    kept = _most_used(smoothed, max_grams) if cut_lengths else smoothed
-    kept = kept.select("lang", "length", "gram", "share", "passed_on").toArrow()
+    alphabet = F.collect_set(F.when(F.col("length") == 1, F.col("gram")))
+    by_length = smoothed.groupBy("length")
+    sizes = by_length.agg(F.count("*"), F.collect_set("lang"), F.size(alphabet)).collect()
+    languages = sorted({lang for _, _, found, _ in sizes for lang in found})
+    cut_lengths = tuple(sorted(length for length, grams, _, _ in sizes if grams > max_grams))
+    characters = sum(found for *_, found in sizes)
+
+    pieces = defaultdict(list)
+    for piece in _packed(_most_used(smoothed, max_grams) if cut_lengths else smoothed).collect():
+        pieces[piece["lang"], piece["length"]].append(piece)
+
+    def level(lang: str, length: int) -> tuple[HashArray, HashArray]:
+        own = pieces.pop((lang, length), [])
+        return _unpack(one["shares"] for one in own), _unpack(one["passed_on"] for one in own)
 
     def model(lang: str) -> KneserNey:
-        own = kept.filter(pc.equal(kept["lang"], lang))
-        levels = tuple(_hashed_level(own, length) for length in range(1, order + 1))
+        levels = tuple(level(lang, length) for length in range(1, order + 1))
         return KneserNey(levels, characters + 1, cut_lengths)
 
     return {lang: model(lang) for lang in languages}

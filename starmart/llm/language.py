@@ -7,11 +7,10 @@ that, the others are scored by a join.
 
 import math
 from dataclasses import dataclass, replace
-from functools import reduce
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.text import named
@@ -19,7 +18,7 @@ from starmart.llm.batches import use_small_batches
 from starmart.llm.characters import count_grams, cross_entropies, unstored_grams
 from starmart.llm.expressions import constant, text_of, unused_name
 from starmart.llm.kneser_ney import KneserNey, estimate_models, joined_bits, smooth
-from starmart.runtime.parallel import map_together
+from starmart.runtime.session import shuffle_partitions
 from starmart.runtime.workspace import stage_as_table
 
 UNDETERMINED = "und"
@@ -34,6 +33,28 @@ MARGIN_SPREADS = 6
 SPARE_BITS = 32
 
 
+@dataclass(frozen=True)
+class Panel:
+    """One model per language, `shared` with the tasks, and what plans need to know of them.
+
+    Reading a broadcast's value keeps it in memory for good, so plans use only the other fields.
+    """
+
+    shared: Broadcast
+    alphabet_sizes: dict[str, int]
+    taught: list[bool]
+    is_cut: bool
+
+    @classmethod
+    def of(cls, spark: SparkSession, models: dict[str, KneserNey]) -> "Panel":
+        return cls(
+            spark.sparkContext.broadcast(tuple(models.values())),
+            {lang: model.alphabet_size for lang, model in models.items()},
+            [bool(model.levels) for model in models.values()],
+            any(model.cut_lengths for model in models.values()),
+        )
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Per language, character models and the cross-entropy above which a text is not in it.
@@ -44,20 +65,24 @@ class LanguageModel:
 
     order: int
     languages: tuple[str, ...]
-    panels: tuple[Broadcast, ...]
+    panels: tuple[Panel, ...]
     smoothed: DataFrame
     limits: tuple[float | None, ...]
     temperature: float = 1
 
     @property
     def models(self) -> tuple[KneserNey, ...]:
-        """The models of all texts."""
-        return self.panels[FOLDS].value
+        """The models of all texts, loaded for inspection."""
+        return self.panels[FOLDS].shared.value
+
+    @property
+    def _shared(self) -> list[Broadcast]:
+        return [panel.shared for panel in self.panels]
 
     def measure(self, rows: DataFrame, text: str, panel: Column, name: str) -> DataFrame:
         """Add, as `name`, a struct of a text's `length` and its `entropies` under a panel."""
-        measured = rows.withColumn(name, cross_entropies(text, self.panels, self.order, panel))
-        if not any(model.cut_lengths for model in self.models):
+        measured = rows.withColumn(name, cross_entropies(text, self._shared, self.order, panel))
+        if not self.panels[FOLDS].is_cut:
             return measured
         rest, own = unused_name(measured, "rest"), F.col(name)
         texts = rows.select(panel.alias("panel"), text_of(text).alias("text")).distinct()
@@ -73,11 +98,8 @@ class LanguageModel:
     def _unstored_bits(self, texts: DataFrame) -> DataFrame:
         """Per `key` of a `text` and `panel`, the `bits` of its unstored n-grams by language."""
         keyed = texts.withColumn("key", _key("text", F.col("panel")))
-        grams = stage_as_table(unstored_grams(keyed, self.panels, self.order), "rare-n-grams")
-        sizes = [
-            {lang: model.alphabet_size for lang, model in zip(self.languages, panel.value)}
-            for panel in self.panels
-        ]
+        grams = stage_as_table(unstored_grams(keyed, self._shared, self.order), "rare-n-grams")
+        sizes = [panel.alphabet_sizes for panel in self.panels]
         scored = grams.join(joined_bits(grams, self.smoothed, sizes, self.order), ["panel", "gram"])
         bits = F.sum(F.col("count") * F.col("bits")).alias("bits")
         by_language = F.map_from_entries(F.collect_list(F.struct("lang", "bits"))).alias("bits")
@@ -95,21 +117,25 @@ def _fold(text: str) -> Column:
 
 
 def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModel:
-    """All panels, uncalibrated."""
+    """All panels, uncalibrated. They are smoothed together, but only one is in memory at a time."""
     spark = counts.sparkSession
+    # With the folds of an n-gram in one task, its copies are summed before they are shuffled.
+    copies = (
+        counts.repartition(shuffle_partitions(spark), "lang", "gram")
+        .withColumn("panel", F.explode(F.sequence(F.lit(0), F.lit(FOLDS))))
+        .where(F.col("fold") != F.col("panel"))
+    )
+    smoothed = smooth(copies, order, by=["panel"])
 
-    def without(fold: int) -> tuple[DataFrame, dict[str, KneserNey]]:
-        smoothed = smooth(counts.where(F.col("fold") != fold), order)
-        models = estimate_models(smoothed, order, max_grams)
-        return smoothed.withColumn("panel", F.lit(fold)), models
+    def panel(number: int, fallbacks: dict[str, KneserNey]) -> Panel:
+        models = estimate_models(smoothed.where(F.col("panel") == number), order, max_grams)
+        return Panel.of(spark, fallbacks | models)
 
-    tables, estimates = zip(*map_together(spark, without, range(FOLDS + 1)).values())
+    whole = panel(FOLDS, {})
     # A language whose texts are all in the missing fold finds every character equally likely.
-    blank = {lang: replace(model, levels=()) for lang, model in estimates[FOLDS].items()}
-    panels = (tuple((blank | models).values()) for models in estimates)
-    shared = tuple(map(spark.sparkContext.broadcast, panels))
-    smoothed = reduce(DataFrame.union, tables)
-    return LanguageModel(order, tuple(blank), shared, smoothed, (None,) * len(blank))
+    blank = {lang: KneserNey((), size) for lang, size in whole.alphabet_sizes.items()}
+    panels = (*(panel(fold, blank) for fold in range(FOLDS)), whole)
+    return LanguageModel(order, tuple(blank), panels, smoothed, (None,) * len(blank))
 
 
 def _trials(rows: DataFrame, model: LanguageModel) -> DataFrame:
@@ -124,7 +150,7 @@ def _trials(rows: DataFrame, model: LanguageModel) -> DataFrame:
         F.xxhash64("text").alias("hash"),
         "measured",
     )
-    taught = [[bool(one.levels) for one in panel.value] for panel in model.panels]
+    taught = [panel.taught for panel in model.panels]
     is_taught = F.get(F.get(constant(taught, "array<array<boolean>>"), "fold"), "truth")
     trials = stage_as_table(trials.dropDuplicates(["truth", "hash"]), "calibration")
     return trials.where((F.col("measured.length") > 0) & is_taught)
@@ -182,8 +208,9 @@ def _fit_limits(
             return None
         spread = own - quantile(language, True, 0.25)
         margin = max(MARGIN_SPREADS * spread, ((foreign or own) - own) / 2)
-        reach = min(own + margin, shuffled[model.languages[language]])
-        guessing = math.log2(model.models[language].alphabet_size)
+        name = model.languages[language]
+        reach = min(own + margin, shuffled[name])
+        guessing = math.log2(model.panels[FOLDS].alphabet_sizes[name])
         return min(max(reach, own + LEAST_MARGIN_BITS), guessing)
 
     limits = list(map(limit, range(len(model.languages))))

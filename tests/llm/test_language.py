@@ -1,11 +1,13 @@
 import math
 import re
+import weakref
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import Broadcast
 
-from starmart.llm import characters
+from starmart.llm import characters, language
 from starmart.llm.kneser_ney import KneserNey, estimate_models, smooth
 from starmart.llm.language import fit_language_model, identify_language
 from tests.llm.corpora import (
@@ -17,7 +19,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tests.support.compare import rows, sorted_rows
-from tests.support.frames import frame
+from tests.support.frames import frame, settings
 
 LABELLED = "text string, lang string"
 
@@ -152,6 +154,29 @@ def test_the_bound_changes_no_result(spark, labelled, model):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_only_one_panel_at_a_time_is_in_the_callers_memory(spark, labelled, model, monkeypatch):
+    def watched(*arguments):
+        models = estimate_models(*arguments)
+        made.append(weakref.ref(models["en"]))
+        held.append(sum(reference() is not None for reference in made))
+        return models
+
+    made, held = [], []
+    monkeypatch.setattr(language, "estimate_models", watched)
+    monkeypatch.setattr(Broadcast, "value", property(lambda _: pytest.fail("a panel was loaded")))
+    fitted = fit_language_model(labelled)
+    found = identify_language(documents(spark, [prose(999, 30, "fr")]), fitted)
+    assert rows(found.select("lang_pred")) == [("fr",)]
+    assert held == [1] * (language.FOLDS + 1) and fitted.limits == pytest.approx(model.limits)
+
+
+def test_a_context_that_spans_batches_is_stored_once(spark, unpruned):
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
+        pieced = estimated(spark, COUNTS)
+    for found, whole in zip(sum(pieced.levels, ()), sum(unpruned.levels, ()), strict=True):
+        assert list(zip(found.hashes, found.values)) == list(zip(whole.hashes, whole.values))
+
+
 def test_a_stray_label_takes_only_the_room_that_it_needs(spark):
     counts = [("xx", "abc", 1), *(("en", *entry) for entry in COUNTS.items())]
     table = frame(spark, "lang string, gram string, count bigint", counts)

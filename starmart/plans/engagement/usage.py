@@ -1,6 +1,6 @@
 """Usage by time and channel, from cleaned sessions."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange, month_label, month_start
@@ -24,26 +24,38 @@ def session_cube(sessions: DataFrame, channels: DataFrame, statuses: DataFrame)
     """Sessions, exact players and minutes by month, channel and status, with every subtotal.
 
     `level` adds 4, 2 and 1 where month, channel and status are totalled over. Rows are reduced to
-    one per cell and player and then kept together by player. Their eight copies, one per level,
-    are counted where they are made; `cube` would shuffle them all for the distinct count.
+    one per cell and player, and then to one list per player, which the number of cells bounds. At
+    each level a player counts in the first of their cells that falls into a group. So players are
+    simply summed, and no task has to remember whom it has seen in each group of all eight levels.
     """
     level_bits = {"month": 4, "channel_name": 2, "status_name": 1}
-    totalled = {
-        name: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(name))
-        for name, bit in level_bits.items()
-    }
+
+    def at_level(cell: Column) -> Column:
+        kept = (
+            F.when(F.col("level").bitwiseAND(bit) == 0, cell[name]).alias(name)
+            for name, bit in level_bits.items()
+        )
+        measures = (cell[name].alias(name) for name in ("sessions", "minutes"))
+        return F.struct(F.struct(*kept).alias("group"), *measures)
+
+    def mark_first(cell: Column, place: Column) -> Column:
+        before = F.get("cells", place - 1)
+        return cell.withField("is_first", ~cell["group"].eqNullSafe(before["group"]))
+
     named = with_status_names(with_channel_names(counted_sessions(sessions), channels), statuses)
     return (
         named.withColumn("month", month_start("start_datetime"))
         .groupBy(*level_bits, "user_id")
         .agg(F.count("*").alias("sessions"), sum_played_minutes().alias("minutes"))
-        .repartition("user_id")
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct(*level_bits, "sessions", "minutes")).alias("cells"))
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(level_bits.values())))))
-        .withColumns(totalled)
-        .groupBy("level", *level_bits)
+        .withColumn("cells", F.sort_array(F.transform("cells", at_level)))
+        .select("level", "user_id", F.inline(F.transform("cells", mark_first)))
+        .groupBy("level", *(F.col("group")[name].alias(name) for name in level_bits))
         .agg(
             F.sum("sessions").alias("sessions"),
-            F.count_distinct("user_id").alias("players"),
+            F.count(F.when(F.col("is_first"), F.col("user_id"))).alias("players"),
             F.sum("minutes").alias("minutes"),
         )
         .withColumn("month", month_label("month"))

@@ -88,6 +88,12 @@ def test_profile_history_shuffles_ordinary_users_once(spark, odd):
     assert physical_plan(QUERIES["dim_user_history"](spark, odd)).count("Exchange") == 1
 
 
+def test_the_cube_does_not_hold_every_player_once_per_level(spark, odd):
+    plan = physical_plan(QUERIES["session_cube"](spark, odd))
+    by_level = [keys for keys in re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan) if "level" in keys]
+    assert by_level and not any("user_id" in keys for keys in by_level)
+
+
 def test_a_leaderboard_is_cut_to_its_places_before_the_shuffle(spark, odd):
     plan = physical_plan(QUERIES["monthly_leaderboard"](spark, odd))
     assert re.search("WindowGroupLimit .*Partial", plan)

@@ -3,16 +3,18 @@
 Spark's own reader either splits a file and breaks records with quoted line breaks, or gives each
 file to one task and guesses a single line ending for it. Here files are read as lines, in splits.
 Where a record spans lines, each split learns from those before it whether it begins inside quotes.
+That takes a stored copy of the lines. Files with one record per line are read where they lie.
 """
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import count_fields, ends_in_quotes, split_fields, unquote
-from starmart.operators.columns import SchemaError, normalize_names
-from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.columns import SchemaError, normalize_names, present
+from starmart.operators.keys import assign_surrogate_keys, number_in_file_order
 from starmart.operators.versions import LINE_NO
-from starmart.runtime.sizing import is_small, unsplit_if_small
+from starmart.runtime.lineage import stored_bytes
+from starmart.runtime.sizing import SMALL_BYTES, is_small, unsplit_if_small
 from starmart.runtime.workspace import stage_as_table
 
 _SPLIT = ["file", "block"]
@@ -121,6 +123,37 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     return whole.union(joined.select("file", "at.*", "text"))
 
 
+def _field_texts(record: Column) -> Column:
+    return F.transform(split_fields(record), unquote)
+
+
+def _normalized(names: list[str]) -> list[str]:
+    return list(normalize_names(name or f"unnamed_{i}" for i, name in enumerate(names)))
+
+
+def _plain_header(lines: DataFrame) -> Row | None:
+    """The header's `text` and `names`, if the records are just the other lines that are not empty.
+
+    For that, every file must begin with this text and not repeat it, and every line must be a whole
+    record that fits under it.
+    """
+    filled = lines.withColumn("record", _record()).where(F.col("record") != "")
+    record = F.col("record")
+    header = filled.select(record.alias("text"), _field_texts(record).alias("names")).first()
+    if header is None:
+        return None
+    is_header = record == header["text"]
+    fits = (count_fields(record) <= len(header["names"])).eqNullSafe(True)
+    splits = filled.groupBy(*_SPLIT).agg(
+        F.min_by(is_header, "serial").alias("has_header_first"),
+        F.count_if(is_header).alias("headers"),
+        F.bool_and(fits).alias("fits"),
+    )
+    is_plain = F.min_by("has_header_first", "block") & (F.sum("headers") == 1) & F.bool_and("fits")
+    files = splits.groupBy("file").agg(is_plain.alias("is_plain"))
+    return header if files.where(~F.col("is_plain")).isEmpty() else None
+
+
 def _headers(records: DataFrame) -> list[Row]:
     """Per spelling of the header: its `names`, where it stands, and the worst file that has it."""
     per_file = unsplit_if_small(records).where(_record() != "").groupBy("file")
@@ -130,7 +163,7 @@ def _headers(records: DataFrame) -> list[Row]:
         F.max("width").alias("width"),
         F.bool_or(F.col("width").isNull()).alias("is_broken"),
     )
-    names = F.transform(split_fields(F.col("header.text")), unquote).alias("names")
+    names = _field_texts(F.col("header.text")).alias("names")
     spellings = files.groupBy(names).agg(
         F.concat_ws(",", F.collect_list("header.serial")).alias("serials"),
         F.max(F.struct("width", "file")).alias("widest"),
@@ -151,12 +184,45 @@ def _column_names(headers: list[Row], path: str) -> list[str]:
                 f"{widest['file']} has a record of {widest['width']} fields"
                 f" under a header of {len(names)}"
             )
-        layouts.add(tuple(normalize_names(n or f"unnamed_{i}" for i, n in enumerate(names))))
+        layouts.add(tuple(_normalized(names)))
     if len(layouts) > 1:
         raise SchemaError(f"the files of {path} differ in their header")
     return list(layouts.pop()) if layouts else []
 
 
+def _as_table(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Records as columns of these names, after their `line_no` if they have one."""
+    numbers = present(rows, [LINE_NO])
+    texts = (unquote(F.get("fields", place)) for place in range(len(names)))
+    table = rows.withColumn("fields", split_fields(_record()))
+    return table.select(*numbers, *(F.nullif(t, F.lit("")) for t in texts)).toDF(*numbers, *names)
+
+
+def _read_in_place(scan: DataFrame, header: Row, numbered: bool) -> DataFrame:
+    """The table of files with a `_plain_header`. Splits are in order, so nothing is sorted."""
+    names = _normalized(header["names"])
+    rows = scan.where(~_record().isin("", header["text"]))
+    if numbered and LINE_NO not in names:
+        rows = number_in_file_order(rows, LINE_NO)
+    return _as_table(rows, names)
+
+
+def _read_from_copy(lines: DataFrame, path: str, numbered: bool) -> DataFrame:
+    """The table of any files, or the error that they hold."""
+    records = _store(lines)
+    headers = _headers(records)
+    if any(header["broken_file"] for header in headers):
+        records = _store(_join_lines(records))
+        headers = _headers(records)
+    names = _column_names(headers, path)
+
+    header_serials = ",".join(["-1", *(header["serials"] for header in headers)])
+    rows = records.where(f"serial NOT IN ({header_serials})").where(_record() != "")
+    if numbered and LINE_NO not in names:
+        rows = assign_surrogate_keys(rows, LINE_NO, _PLACE, small=is_small(records))
+    return _as_table(rows, names)
+
+
 def read_csv(spark: SparkSession, path: str, *, numbered: bool = False) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of them, as text columns with normalized header names.
 
@@ -165,26 +231,16 @@ def read_csv(spark: SparkSession, path: str, *, numbered: bool = False) -> DataF
     files with different headers are errors, which are raised here and not in a later job.
 
     With `numbered`, a table without `line_no` gets it first: each record's place in the files,
-    taken in order of name.
+    taken in order of name. The files must stay as they are while the table is in use.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    scan = spark.read.schema("text string").text(path, lineSep="\n")
+    lines = scan.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
-        F.col("value").alias("text"),
+        "text",
     )
-    records = _store(lines)
-    headers = _headers(records)
-    if any(header["broken_file"] for header in headers):
-        records = _store(_join_lines(records))
-        headers = _headers(records)
-    names = _column_names(headers, path)
-
-    header_serials = ",".join(["-1", *(header["serials"] for header in headers)])
-    rows = records.where(f"serial NOT IN ({header_serials})").where(_record() != "")
-    numbers = [LINE_NO] if numbered and LINE_NO not in names else []
-    if numbers:
-        rows = assign_surrogate_keys(rows, LINE_NO, _PLACE, small=is_small(records))
-    texts = (unquote(F.get("fields", place)) for place in range(len(names)))
-    table = rows.withColumn("fields", split_fields(_record()))
-    return table.select(*numbers, *(F.nullif(t, F.lit("")) for t in texts)).toDF(*numbers, *names)
+    # A small copy costs next to nothing, and its row count can prove a table fit for a broadcast.
+    if (stored_bytes(scan) or 0) > SMALL_BYTES and (header := _plain_header(lines)):
+        return _read_in_place(scan, header, numbered)
+    return _read_from_copy(lines, path, numbered)

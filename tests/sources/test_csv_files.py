@@ -8,11 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import SchemaError
+from starmart.runtime import workspace
 from starmart.sources import csv_files
 from starmart.sources.csv_files import MalformedCsvError, read_csv
 from tests.support.compare import rows, sorted_rows
 from tests.support.frames import settings
 
+LONG_TEXT = "x" * 1000
+LARGE_FILLER = f"more,{LONG_TEXT}\n" * 1200
+
 
 def csv_file(tmp_path, text: str, name: str = "table.csv") -> str:
     (tmp_path / name).write_bytes(text.encode())
@@ -116,3 +120,38 @@ def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(
         table = read_csv(spark, path, numbered=True)
     assert sorted_rows(table) == [(place, *record) for place, record in enumerate(records, start=1)]
     assert reading_tasks[0] >= len(text.getvalue()) / split_bytes
+
+
+@pytest.mark.parametrize(("numbered", "copies"), [(False, 0), (True, 1)])
+def test_large_files_are_copied_only_to_number_their_lines(
+    spark, tmp_path, monkeypatch, numbered, copies
+):
+    places, delivery, shared = range(1, 1201), tmp_path / "delivery", tmp_path / "shared"
+    delivery.mkdir()
+    for part, own in enumerate([places[:700], places[700:], []]):
+        records = "".join(f'{place},"{LONG_TEXT}, ""b"""\r\n\n' for place in own)
+        csv_file(delivery, f"\nplace,note\r\n{records}", f"part-{part}.csv")
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(shared))
+    with splits_of(spark, 200_000):
+        table = read_csv(spark, str(delivery), numbered=numbered)
+    expected = [(*[place] * numbered, str(place), f'{LONG_TEXT}, "b"') for place in places]
+    assert sorted(rows(table)) == sorted(expected)
+    assert len(list(shared.glob("*"))) == copies
+
+
+@pytest.mark.parametrize(
+    ("record", "fields"), [("a,b", ("a", "b")), ('1,"x\ny"', ("1", "x\ny")), ("1", ("1", None))]
+)
+def test_a_large_file_keeps_its_awkward_records(spark, tmp_path, record, fields):
+    path = csv_file(tmp_path, f"\ufeffa,b\n{LARGE_FILLER}{record}\n")
+    assert rows(read_csv(spark, path, numbered=True).where("a != 'more'")) == [(1201, *fields)]
+
+
+@pytest.mark.parametrize(
+    ("text", "error"), [("a,b\n1,2,3\n", MalformedCsvError), ("b,a\na,b\n", SchemaError)]
+)
+def test_a_bad_file_beside_a_large_one_is_an_error(spark, tmp_path, text, error):
+    csv_file(tmp_path, f"a,b\n{LARGE_FILLER}", "first.csv")
+    csv_file(tmp_path, text, "second.csv")
+    with pytest.raises(error):
+        read_csv(spark, str(tmp_path))

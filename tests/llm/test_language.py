@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark import Broadcast
 
+from corpus_pipeline import keep_known_languages
 from starmart.llm import characters, language
 from starmart.llm.kneser_ney import KneserNey, estimate_models, smooth
 from starmart.llm.language import fit_language_model, identify_language
@@ -170,6 +171,12 @@ def test_only_one_panel_at_a_time_is_in_the_callers_memory(spark, labelled, mode
     assert held == [1] * (language.FOLDS + 1) and fitted.limits == pytest.approx(model.limits)
 
 
+def test_the_pipeline_filters_languages_without_loading_a_panel(spark, labelled, monkeypatch):
+    monkeypatch.setattr(Broadcast, "value", property(lambda _: pytest.fail("a panel was loaded")))
+    kept = keep_known_languages(spark, labelled.dropna(), "")
+    assert sorted_rows(kept.select("lang").distinct()) == [("de",), ("en",), ("fr",)]
+
+
 def test_a_context_that_spans_batches_is_stored_once(spark, unpruned):
     with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "200"}):
         pieced = estimated(spark, COUNTS)

Drop repeated passes from warehouse_from_foreign_export

Symptom: A warehouse build scanned the session fact for its tally and again for the calendar, and recounted numbered rows for readers that never use the numbers.
Evidence: On 0.10 GB, warehouse_from_foreign_export read 25,414,650 rows in 112 file scans and 196 stages; the calendar alone read 2,909,227.
Fix: One count of sessions by day and channel now feeds both the calendar and the tally. Row numbers come from a left join, which Spark drops when they are not used.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1855 -> 1249 s, shuffle 1.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 11.85 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 203 -> 202 MB; at 6 GB of input CPU 8032 -> 4856 s, shuffle 6.88 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 71.81 -> 71.79 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1723 -> 1184 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 11.79 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 203 -> 202 MB.

@@ -23,7 +23,8 @@ def _number_across_parts(rows: DataFrame, key: str, part: Sequence[str]) -> Data
         .select(*part, (rows_so_far - F.col("_last_serial")).alias("_shift"))
     )
     # `shifts` has one row per shuffle partition or file split, however many rows those hold.
-    numbered = staged.join(F.broadcast(shifts), list(part))
+    # Every row has a match. Spark drops a left join, and the count with it, if the key is not used.
+    numbered = staged.join(F.broadcast(shifts), list(part), "left")
     columns = [named(name) for name in rows.columns if name not in part]
     return numbered.select((F.col("_serial") + F.col("_shift")).alias(key), *columns)
 

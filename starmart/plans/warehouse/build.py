@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.ordering import sort_chronological
 from starmart.plans import ANALYSIS_YEAR
 from starmart.plans.warehouse import dimensions, facts, quality, reports
-from starmart.plans.warehouse.tally import stored_tally
+from starmart.plans.warehouse.tally import session_days, stored_tally
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together, run_together
 from starmart.runtime.workspace import materialize
@@ -154,12 +154,18 @@ def _store_subjects(extracts: Extracts, folder: str) -> Tables:
     return _by_subject(extracts, _SUBJECTS, partial(store_tables, extracts.spark, folder=folder))
 
 
-def _publish_rest(extracts: Extracts, stored: Tables, folder: str) -> dict[str, Published]:
-    """Add the calendar and the CSV copies, and return both copies of each table with rows."""
+def _publish_rest(
+    extracts: Extracts, stored: Tables, folder: str, days: DataFrame | None = None
+) -> dict[str, Published]:
+    """Add the calendar and the CSV copies, and return both copies of each table with rows.
+
+    Given the `session_days`, the calendar reads those in place of the session fact.
+    """
     spark = extracts.spark
+    dated = stored if days is None else stored | {"fact_play_session": days}
 
     def publish_calendar() -> dict[str, Published]:
-        dates = materialize(sort_chronological(_calendar(extracts, stored), "full_date"))
+        dates = materialize(sort_chronological(_calendar(extracts, dated), "full_date"))
         return publish_tables(spark, {"dim_date": dates}, folder)
 
     copy_stored = partial(add_csv_copies, spark, stored, folder)
@@ -208,10 +214,11 @@ def _write_warehouse(
 ) -> Warehouse:
     spark = extracts.spark
     stored = _store_subjects(extracts, folder)
-    tally = stored_tally(stored)
+    days = session_days(stored)
+    tally = stored_tally(stored, days)
 
     def publish_and_check() -> tuple[Tables, DataFrame | None]:
-        published = _publish_rest(extracts, stored, folder)
+        published = _publish_rest(extracts, stored, folder, days)
         tables = {name: copies.parquet for name, copies in published.items()}
         if not validate:
             return tables, None

@@ -1,4 +1,4 @@
-"""The session fact reduced, in one scan, to all that its checks and reports need."""
+"""The session fact reduced, in one scan, to all that the calendar, checks and reports need."""
 
 from collections.abc import Mapping
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import present
+from starmart.plans.warehouse.dimensions import CALENDAR_COLUMNS
 from starmart.runtime.workspace import materialize
 
 START_KEY = "start_datetime_date_key"
@@ -21,10 +22,29 @@ def tally_sessions(session_fact: DataFrame, *by: str) -> DataFrame:
     return counts.where(F.col("rows") > 0)
 
 
-def stored_tally(star: Mapping[str, DataFrame]) -> DataFrame | None:
+def session_days(star: Mapping[str, DataFrame]) -> DataFrame | None:
+    """A star's sessions per channel and all their dates, computed once; None if it has no sessions.
+
+    It has the same days as the fact, so it serves both the calendar and `stored_tally`.
+    """
+    fact = star.get("fact_play_session")
+    if fact is None:
+        return None
+    days = {name: F.to_date(name) for name in present(fact, CALENDAR_COLUMNS)}
+    return materialize(tally_sessions(fact.withColumns(days), *days, "channel_key"))
+
+
+def stored_tally(star: Mapping[str, DataFrame], days: DataFrame | None = None) -> DataFrame | None:
     """A star's sessions per start date and channel, computed once; None if it has no sessions.
 
     The calendar and the channel list bound it, so it is read as one partition and never shuffled.
+    Given the star's `session_days`, it adds those up and does not read the fact.
     """
-    fact = star.get("fact_play_session")
-    return None if fact is None else materialize(tally_sessions(fact, "channel_key")).coalesce(1)
+    if "fact_play_session" not in star:
+        return None
+    if days is None:
+        counts = tally_sessions(star["fact_play_session"], "channel_key")
+    else:
+        groups = days.groupBy(*present(days, [START_KEY, "channel_key"]))
+        counts = groups.agg(F.sum("rows").alias("rows"), F.sum("sessions").alias("sessions"))
+    return materialize(counts).coalesce(1)

@@ -6,6 +6,7 @@ from starmart.operators.keys import assign_surrogate_keys
 from starmart.operators.versions import distinct_rows, latest_versions
 from tests.support.compare import sorted_rows
 from tests.support.frames import frame, settings
+from tests.support.plans import physical_plan
 
 
 @pytest.mark.parametrize("small", [True, False])
@@ -31,6 +32,12 @@ def test_keys_are_dense_however_the_rows_are_split(spark, ranges):
         assert sorted_rows(keyed) == [(key, *row) for key, row in enumerate(expected, start=1)]
 
 
+def test_rows_are_counted_only_for_a_reader_that_uses_their_keys(spark):
+    keyed = assign_surrogate_keys(frame(spark, "a int", [(7,), (None,), (3,)]), "key", ["a"])
+    assert physical_plan(keyed.select("a")).count("FileScan") == 1
+    assert keyed.count() == 3 and sorted_rows(keyed) == [(1, 3), (2, 7), (3, None)]
+
+
 def test_the_latest_version_is_taken_whole_with_null_lowest(spark):
     versions = [(1, 1, 9, "early"), (1, 2, None, "open"), (1, 2, 0, None), (2, None, None, "only")]
     table = frame(spark, "id int, received int, closed int, note string", versions)

@@ -12,6 +12,7 @@ from starmart.operators.checks import Check
 from starmart.plans.warehouse import build, dimensions, facts, queries, reports
 from starmart.plans.warehouse.build import build_star, build_warehouse_from_csv
 from starmart.plans.warehouse.receipts import control_totals
+from starmart.sources.conventions import Conventions
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import SESSIONS, STATUSES
 from tests.support.compare import rows, sorted_rows
@@ -144,6 +145,33 @@ def test_a_rerun_with_less_input_leaves_no_stale_output(spark, deliver, out, cha
     assert {path.stem for path in out.glob("_retired/*/*")} == gone
 
 
+@pytest.mark.parametrize(
+    ("columns", "records", "days"),
+    [
+        (
+            "start_datetime,end_datetime,registration_date",
+            [
+                *["1,W,2023-01-31T23:30:00,2023-02-01T00:10:00,"] * 2,
+                ",,2023-03-01,9999-01-01,2020-05-05",
+                "2,X,soon,2023-04-02,",
+                ",,,,",
+            ],
+            [20200505, 20230131, 20230201, 20230301, 20230402],
+        ),
+        ("end_datetime", ["1,W,2023-02-01", "2,W,"], [20230201]),
+        ("total_score", ["1,W,5"], []),
+    ],
+)
+def test_the_calendar_has_every_day_of_odd_sessions(spark, deliver, out, columns, records, days):
+    delivery, header = deliver(["channel_code"]), f"play_session_id,channel_code,{columns}"
+    (out.parent / "in" / f"{SESSIONS}.csv").write_text("\n".join([header, *records]))
+    lenient = Conventions(sessions_need_start=False)
+    tables = build_warehouse_from_csv(spark, delivery, str(out), 2023, conventions=lenient).tables
+    calendar = tables.get("dim_date", dimensions.dim_date(spark, []))
+    assert [key for key, *_ in sorted_rows(calendar)] == days
+    assert tables["fact_play_session"].count() == len(records)
+
+
 def test_without_any_extract_only_the_failed_calendar_check_is_written(spark, deliver, out):
     warehouse = build_warehouse_from_csv(spark, deliver([]), str(out))
     assert list(warehouse.outputs) == ["data_quality_checks"]

@@ -10,6 +10,7 @@ from starmart.operators import skew
 from starmart.operators.joins import left_enrich, rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
 from starmart.plans.intake.screening import flag_user
+from starmart.plans.warehouse.build import build_warehouse
 from starmart.sources.extracts import Extracts
 from starmart.sources.layouts import SESSIONS, SUBSCRIPTIONS
 from starmart.streaming.load import hourly_load
@@ -57,6 +58,15 @@ def test_the_checks_scan_sessions_once_and_build_no_user_dimension(spark, odd, c
     assert not any("rangepartitioning(line_no" in physical_plan(table) for table in unexecuted)
 
 
+def scans_in(tables, name: str) -> int:
+    return sum(len(scans_of(table.select("*"), name)) for table in tables)
+
+
+def test_a_build_scans_its_session_fact_for_one_tally_and_one_copy(spark, odd, computed, tmp_path):
+    build_warehouse(Extracts.from_parquet(spark, odd), str(tmp_path))
+    assert scans_in(computed, "fact_play_session") == 2
+
+
 @pytest.mark.parametrize("name", ["fact_play_session", "fact_subscription", "fact_payments"])
 def test_facts_are_built_without_a_shuffle(spark, odd, name):
     with settings(spark, AS_IF_LARGE):

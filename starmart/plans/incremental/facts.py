@@ -10,6 +10,7 @@ from starmart.functions.dates import month_label
 from starmart.operators.versions import latest_versions
 from starmart.plans.conformed import PERIOD_PRECEDENCE
 from starmart.runtime.parallel import run_together
+from starmart.runtime.workspace import materialize
 from starmart.sources.extracts import clean_sessions, clean_subscriptions
 from starmart.sources.formats import QUARANTINE, write_parquet
 from starmart.sources.stored_table import Bounds, StoredTable, same_key
@@ -47,15 +48,23 @@ class StoredFact(ABC):
         """Turn landed rows into fact rows, passing unknown columns through."""
 
     def apply(self, landed: DataFrame, delivery: int) -> None:
-        """Merge a delivery. Rows without a whole key go to `<folder>/quarantine` as they came."""
+        """Merge a delivery. Rows without a whole key go to `<folder>/quarantine` as they came.
+
+        A merge needs a copy of its rows anyway, so the quarantine is taken from that copy too. The
+        first load needs none, and scans its input for keyless rows instead of copying all of it.
+        """
         keyless = F.greatest(F.lit(False), *map(F.isnull, self.key))
         rows = self.prepare(landed.withColumn("_landed", F.struct("*")))
-        changes = self._latest(rows.where(~keyless).drop("_landed"))
-        if self._enrich is not None:
-            changes = self._enrich(changes)
+        if merging := self.table.exists():
+            rows = materialize(rows.withColumn("_landed", F.when(keyless, F.col("_landed"))))
+            changes = rows.where(~keyless).drop("_landed")
+        else:
+            changes = self._latest(rows.where(~keyless).drop("_landed"))
         run_together(
             landed.sparkSession,
-            lambda: self.table.merge(changes, same_key(*self.key), self._combine),
+            lambda: self.table.merge(
+                changes, self._meets, self._combine, enrich=self._enrich, materialized=merging
+            ),
             lambda: write_parquet(
                 rows.where(keyless).select("_landed.*"),
                 f"{self.folder}/{QUARANTINE}/delivery={delivery}",
@@ -69,6 +78,10 @@ class StoredFact(ABC):
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_versions(rows, self.key, self.precedence)
 
+    def _meets(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """Each key is looked for once, however many versions of it a delivery brings."""
+        return same_key(*self.key)(stored, changes.select(*self.key).distinct())
+
     def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
         return self._latest(stored.unionByName(changes, allowMissingColumns=True))
 

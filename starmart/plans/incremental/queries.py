@@ -84,6 +84,7 @@ def warehouse_refresh(
     for delivery, arrived in arrival_windows(cutoffs):
         tables = {name: landed.raw(name) for name in CODE_LISTS}
         tables |= {name: landed.raw(name).where(arrived) for name in arriving}
-        outputs = stored.refresh(Extracts.from_tables(spark, tables), delivery, year).outputs
-        totals.append(control_totals(spark, outputs).select(F.lit(delivery).alias("delivery"), "*"))
+        refreshed = stored.refresh(Extracts.from_tables(spark, tables), delivery, year)
+        receipt = control_totals(spark, refreshed.outputs, refreshed.tally)
+        totals.append(receipt.select(F.lit(delivery).alias("delivery"), "*"))
     return reduce(DataFrame.union, totals)

@@ -18,9 +18,11 @@ from starmart.plans.incremental.facts import SessionFact, SubscriptionFact
 from starmart.plans.incremental.users import UserDimension
 from starmart.plans.warehouse import dimensions, facts, quality, reports
 from starmart.plans.warehouse.build import Tables, Warehouse
-from starmart.plans.warehouse.tally import tally_sessions
+from starmart.plans.warehouse.tally import START_KEY, tally_sessions
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import run_together
+from starmart.runtime.sizing import unsplit_if_small
+from starmart.runtime.workspace import materialize
 from starmart.sources.extracts import Extracts
 from starmart.sources.formats import read_written_csv, write_parquet
 from starmart.sources.layouts import (
@@ -39,6 +41,7 @@ from starmart.sources.stored_table import StoredTable
 _MERGED = ("fact_play_session", "fact_payments", "dim_user")
 # What the payments fact has beyond the subscription fact. One stored table serves as both.
 _PLAN_TERMS = ("plan_id_y", "payment_frequency_code", "cost_amount", "payment_frequency_desc")
+_TALLY = f"{START_KEY} int, channel_key bigint, rows bigint, sessions bigint"
 
 
 @dataclass(frozen=True)
@@ -54,6 +57,14 @@ def _schemas(tables: Tables) -> dict[str, str]:
     return {name: table.schema.toDDL() for name, table in tables.items()}
 
 
+def _list_dimensions(extracts: Extracts) -> Tables:
+    return {
+        "dim_channel": dimensions.dim_channel(extracts.cleaned(CHANNELS)),
+        "dim_status": dimensions.dim_status(extracts.cleaned(STATUSES)),
+        "dim_plan": dimensions.dim_plan(extracts.cleaned(PLANS), extracts.cleaned(FREQUENCIES)),
+    }
+
+
 class StoredWarehouse:
     """The warehouse in a folder, with one row per session, subscription period and user."""
 
@@ -91,11 +102,16 @@ class StoredWarehouse:
             for name, schema in published.csv_schemas.items()
         }
         tables |= self._merged_tables(published.versions)
-        return Warehouse(tables, written.pop(quality.QUALITY_REPORT), written)
+        tally = None
+        if "fact_play_session" in tables:
+            tally = self.spark.read.schema(_TALLY).parquet(f"{own}/state/session_tally")
+        return Warehouse(tables, written.pop(quality.QUALITY_REPORT), written, tally)
 
     def _publish(self, extracts: Extracts, delivery: int, year: int) -> None:
         own = self._own_folder(delivery)
-        tables = self._merge(extracts, delivery)
+        lists = _list_dimensions(extracts)
+        tables = store_tables(self.spark, lists, own)
+        self._merge(extracts, lists | tables, delivery)
         versions = {name: self._table(name).version for name in _MERGED}
 
         tally, signup_days = run_together(
@@ -104,7 +120,7 @@ class StoredWarehouse:
             partial(self._update_signup_days, extracts, delivery),
         )
         dated = [tally, signup_days, self._table("fact_payments").read()]
-        calendar = dimensions.dim_date(self.spark, dated)
+        calendar = materialize(dimensions.dim_date(self.spark, dated))
         tables |= store_tables(self.spark, {"dim_date": calendar}, own)
 
         # An empty calendar is not stored, but it still has to fail its check.
@@ -118,12 +134,12 @@ class StoredWarehouse:
         publication = _Publication(versions, _schemas(tables), _schemas(written))
         filesystem.create_text(self.spark, self._marker(delivery), json.dumps(asdict(publication)))
 
-    def _merge(self, extracts: Extracts, delivery: int) -> Tables:
-        """Merge the large tables side by side; store and return the dimensions of the lists."""
+    def _merge(self, extracts: Extracts, lists: Tables, delivery: int) -> None:
+        """Merge the large tables side by side, with keys from the dimensions of the lists."""
         frequencies = extracts.cleaned(FREQUENCIES)
-        channels = dimensions.dim_channel(extracts.cleaned(CHANNELS))
-        statuses = dimensions.dim_status(extracts.cleaned(STATUSES))
-        plans = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
+        channels, statuses, plans = (
+            unsplit_if_small(lists[name]) for name in ("dim_channel", "dim_status", "dim_plan")
+        )
 
         def priced(periods: DataFrame) -> DataFrame:
             paid = facts.fact_payments(facts.fact_subscription(periods, plans), plans, frequencies)
@@ -133,16 +149,13 @@ class StoredWarehouse:
         sessions = SessionFact(self.spark, f"{self.folder}/fact_play_session", keyed)
         periods = SubscriptionFact(self.spark, f"{self.folder}/fact_payments", priced)
         users = UserDimension(self.spark, self._table("dim_user").folder)
-        lists = {"dim_channel": channels, "dim_status": statuses, "dim_plan": plans}
         people = extracts.cleaned(ACCOUNTS), extracts.cleaned(REGISTRATIONS)
-        stored_lists, *_ = run_together(
+        run_together(
             self.spark,
-            partial(store_tables, self.spark, lists, self._own_folder(delivery)),
             partial(sessions.apply, extracts.raw(SESSIONS), delivery),
             partial(periods.apply, extracts.raw(SUBSCRIPTIONS), delivery),
             partial(users.apply, *people, delivery),
         )
-        return stored_lists
 
     def _merged_tables(self, versions: dict[str, int]) -> Tables:
         """The facts and the user dimension as of some versions, as far as they have rows."""

@@ -192,11 +192,15 @@ def publish_reports(spark: SparkSession, found: Tables, year: int, folder: str)
 
 @dataclass(frozen=True)
 class Warehouse:
-    """What a run wrote, as reads of the written files."""
+    """What a run wrote, as reads of the written files.
+
+    `tally` has the session fact's rows by start date and channel, as counted in its written files.
+    """
 
     tables: Tables
     checks: DataFrame | None
     reports: Tables
+    tally: DataFrame | None = None
 
     @property
     def outputs(self) -> Tables:

@@ -90,23 +90,33 @@ def copy_totals(spark: SparkSession, published: Mapping[str, Published]) -> Data
     )
 
 
-def _control_total(name: str, output: DataFrame) -> Column:
+def _control_total(name: str, output: DataFrame, weight: str | None = None) -> Column:
     column = CONTROL_COLUMNS.get(name, output.columns[-1])
     amounts = [
         named(column).cast(_SUMMED_AS.get(kind, kind))
         for found, kind in output.dtypes
         if found == column
     ]
+    if weight is not None:
+        amounts = [amount * F.col(weight) for amount in amounts]
     return _grand_total(amounts).cast("double")
 
 
-def control_totals(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of each output and the sum of its control column, 0 if it has none."""
-    totals = (
-        output.agg(F.lit(name), F.count("*"), _control_total(name, output))
-        for name, output in outputs.items()
-    )
-    return _stack(spark, totals, _TOTALS)
+def control_totals(
+    spark: SparkSession, outputs: Mapping[str, DataFrame], tally: DataFrame | None = None
+) -> DataFrame:
+    """The rows of each output and the sum of its control column, 0 if it has none.
+
+    Given the `tally` that was counted in the session fact's files, those are not read again.
+    """
+
+    def totals(name: str, output: DataFrame) -> DataFrame:
+        if name == "fact_play_session" and tally is not None:
+            rows = _grand_total([F.col("rows")])
+            return tally.agg(F.lit(name), rows, _control_total(name, tally, weight="rows"))
+        return output.agg(F.lit(name), F.count("*"), _control_total(name, output))
+
+    return _stack(spark, map(totals, outputs, outputs.values()), _TOTALS)
 
 
 def detailed_totals(spark: SparkSession, outputs: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.functions.text import named
+from starmart.operators.columns import present
 from starmart.runtime import filesystem
 from starmart.runtime.workspace import materialize
 
@@ -66,6 +67,11 @@ def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
     return F.broadcast(rows) if count <= _BROADCAST_ROWS else rows
 
 
+def _in_order_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows with their columns in the stored order, and new columns last."""
+    return rows.select(*map(named, dict.fromkeys([*present(rows, stored.columns), *rows.columns])))
+
+
 class StoredTable:
     """Distinct rows in a folder, divided by `partition`: a label with few values, such as a month.
 
@@ -150,18 +156,32 @@ class StoredTable:
         self._commit(self._current().files, self._gathered(rows), batch)
 
     def merge(
-        self, changes: DataFrame, meets: Step, combine: Step, batch: int | None = None
+        self,
+        changes: DataFrame,
+        meets: Step,
+        combine: Step,
+        batch: int | None = None,
+        *,
+        enrich: Callable[[DataFrame], DataFrame] | None = None,
+        materialized: bool = False,
     ) -> None:
         """Replace the stored rows that `meets` finds by `combine` of those and the changes.
 
         Only files with a row that really changes are rewritten, and their other rows are copied
         without a shuffle. Changes that alter nothing write no data. The first are stored as given.
+        Changes that are `materialized` are not copied again.
+
+        `enrich` adds columns that follow from a row's own. Rows are combined and compared without
+        those, and get them as they enter the table.
         """
+        enrich = enrich or (lambda rows: rows)
         if not self.exists():
-            self.append(changes, batch)
+            self.append(enrich(changes), batch)
             return
-        changes = materialize(changes)
-        met = materialize(self.rows_met(changes, meets))
+        changes = changes if materialized else materialize(changes)
+        stored = self.rows_met(changes, meets)
+        derived = [name for name in enrich(changes).columns if name not in changes.columns]
+        met = materialize(stored.drop(*derived))
         merged = combine(met.drop("_file"), changes)
         both = merged.unionByName(met, allowMissingColumns=True)
         row = F.struct(*map(named, merged.columns))
@@ -176,12 +196,13 @@ class StoredTable:
             return
         leaving = {unquote(path): count for path, count in counts.items() if path is not None}
         removed = differing.where(F.col("_file").isNotNull()).select("_row")
-        copied = self._read(leaving, merged.schema.jsonValue()).join(
+        entering = differing.where(F.col("_file").isNull()).select("_row.*")
+        added = _in_order_of(stored, enrich(entering))
+        copied = self._read(leaving, added.schema.jsonValue()).join(
             _broadcast_if_few(removed, sum(leaving.values())), row == F.col("_row"), "left_anti"
         )
-        added = self._gathered(differing.where(F.col("_file").isNull()).select("_row.*"))
         untouched = {path: entry for path, entry in current.files.items() if path not in leaving}
-        self._commit(untouched, added.union(copied.select("*", self._label)), batch)
+        self._commit(untouched, self._gathered(added).union(copied.select("*", self._label)), batch)
 
     def unused_files(self) -> list[str]:
         """Superseded and abandoned data files, for a retention job to remove."""

@@ -44,6 +44,29 @@ def test_rows_without_a_key_are_quarantined_once_with_their_raw_values(spark, tm
     assert fact.read().count() == 1
 
 
+def test_a_merge_keeps_every_keyless_copy_and_one_version_of_each_key(spark, tmp_path):
+    def delivery(*sessions: tuple):
+        columns = ("play_session_id", "total_score", "start_datetime")
+        return landed(spark, SESSIONS, [dict(zip(columns, row)) for row in sessions])
+
+    fact = SessionFact(spark, str(tmp_path), lambda rows: rows.withColumn("neg", -rows.total_score))
+    fact.apply(delivery((1, 5), (2, 5), (4, None)), 1)
+    columns = fact.read().columns
+    later = delivery((1, 6), (1, 7), (1, 7), (2, 4), (3, 1), (3, 2), *[(None, 9, "soon")] * 2, ())
+    fact.apply(later.withColumn("device.name", F.lit("pad")), 2)
+    fact.apply(delivery(), 3)
+
+    assert fact.read().columns == [*columns, "device.name"]
+    assert sorted_rows(fact.read().select("play_session_key", "neg", "`device.name`")) == [
+        (1, -7, "pad"),
+        (2, -5, None),
+        (3, -2, "pad"),
+        (4, None, None),
+    ]
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert quarantine.count() == 3 and quarantine.where("start_datetime = 'soon'").count() == 2
+
+
 def test_a_correction_can_move_a_session_to_another_month(spark, tmp_path):
     fact = SessionFact(spark, str(tmp_path))
     for day, start in enumerate(["1970-01-01", None, "2024-05-01"], start=1):

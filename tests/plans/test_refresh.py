@@ -70,6 +70,22 @@ def test_a_correction_shows_everywhere_at_once_even_after_a_stop(spark, tmp_path
     assert spark.read.parquet(f"{tmp_path}/fact_play_session/quarantine").count() == 1
 
 
+def test_totals_equal_the_stored_sessions_without_reading_them_again(spark, tmp_path):
+    sent, corrected = datetime(2024, 6, 1), datetime(2024, 6, 2)
+    first = (1, "2024-01-05", "A", sent), (2, None, "B", sent), (3, "2024-01-05", None, sent)
+    second = (1, None, "B", corrected), (4, "soon", "X", corrected), (None, None, "A", corrected)
+    stored = StoredWarehouse(spark, str(tmp_path))
+    stored.refresh(delivery_of(spark, *first), 1)
+    stored.refresh(delivery_of(spark, *second, *second), 2)
+
+    for delivery, expected in ((1, (3, 3)), (2, (4, 4))):
+        seen = stored.read(delivery)
+        fact = {"fact_play_session": seen.tables["fact_play_session"]}
+        totals = control_totals(spark, fact, seen.tally)
+        assert rows(totals) == rows(control_totals(spark, fact)) == [(*fact, *expected)]
+        assert not any("/fact_play_session/" in path for path in totals.inputFiles())
+
+
 def test_the_command_line_applies_a_delivery(spark, empty, tmp_path, capsys):
     main(["refresh", empty, str(tmp_path), "1", "--format", "parquet"])
     assert "dim_date not empty" in capsys.readouterr().out

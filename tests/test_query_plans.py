@@ -9,6 +9,7 @@ from starmart.catalog import QUERIES
 from starmart.operators import skew
 from starmart.operators.joins import left_enrich, rows_with_key
 from starmart.plans.conformed import with_owners, with_payment_methods
+from starmart.plans.incremental.facts import SessionFact, SubscriptionFact
 from starmart.plans.intake.screening import flag_user
 from starmart.plans.warehouse.build import build_warehouse
 from starmart.sources.extracts import Extracts
@@ -67,6 +68,17 @@ def test_a_build_scans_its_session_fact_for_one_tally_and_one_copy(spark, odd, c
     assert scans_in(computed, "fact_play_session") == 2
 
 
+@pytest.mark.parametrize(
+    ("kind", "extract"), [(SessionFact, SESSIONS), (SubscriptionFact, SUBSCRIPTIONS)]
+)
+def test_a_merge_scans_its_delivery_once(spark, odd, computed, tmp_path, kind, extract):
+    fact, delivered = kind(spark, str(tmp_path)), Extracts.from_parquet(spark, odd).raw(extract)
+    fact.apply(delivered.limit(5), 1)
+    computed.clear()
+    fact.apply(delivered, 2)
+    assert scans_in(computed, extract) == 1
+
+
 @pytest.mark.parametrize("name", ["fact_play_session", "fact_subscription", "fact_payments"])
 def test_facts_are_built_without_a_shuffle(spark, odd, name):
     with settings(spark, AS_IF_LARGE):

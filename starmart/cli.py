@@ -12,7 +12,6 @@ from starmart.plans.incremental.warehouse import StoredWarehouse
 from starmart.plans.warehouse.build import build_warehouse
 from starmart.plans.warehouse.receipts import control_totals
 from starmart.plans.warehouse.reports import headline_figures
-from starmart.plans.warehouse.tally import stored_tally
 from starmart.runtime.session import build_session
 from starmart.sources.conventions import Conventions
 from starmart.sources.extracts import Extracts
@@ -25,11 +24,11 @@ def _build(options: argparse.Namespace) -> None:
     conventions = Conventions(**{f.name: getattr(options, f.name) for f in fields(Conventions)})
     extracts = _READERS[options.format](spark, options.input, conventions)
     warehouse = build_warehouse(extracts, options.output, options.year, options.validate)
-    control_totals(spark, warehouse.outputs).show(truncate=False)
+    control_totals(spark, warehouse.outputs, warehouse.tally).show(truncate=False)
     if warehouse.checks is not None:
         warehouse.checks.show(truncate=False)
-        tally, payments = stored_tally(warehouse.tables), warehouse.tables.get("fact_payments")
-        headline_figures(warehouse.checks, options.year, tally, payments).show()
+        payments = warehouse.tables.get("fact_payments")
+        headline_figures(warehouse.checks, options.year, warehouse.tally, payments).show()
 
 
 def _refresh(options: argparse.Namespace) -> None:

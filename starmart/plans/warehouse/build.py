@@ -14,6 +14,7 @@ from starmart.plans.warehouse import dimensions, facts, quality, reports
 from starmart.plans.warehouse.tally import session_days, stored_tally
 from starmart.runtime import filesystem
 from starmart.runtime.parallel import map_together, run_together
+from starmart.runtime.sizing import unsplit_if_small
 from starmart.runtime.workspace import materialize
 from starmart.sources.conventions import USUAL, Conventions
 from starmart.sources.extracts import Extracts
@@ -53,25 +54,37 @@ STAR_TABLES = (
 )
 
 Tables = dict[str, DataFrame]
-# What becomes of built tables: by default nothing, or else they are written and read back.
-Finish = Callable[[Tables], Tables]
+# What becomes of built tables: `_as_built`, or else `store_tables` writes and reads them back.
+Finish = Callable[..., Tables]
 
 
-def session_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
+def _as_built(tables: Tables, source: DataFrame | None = None) -> Tables:
+    return dict(tables)
+
+
+def _for_lookups(built: Tables, finished: Tables) -> Tables:
+    """The finished dimensions, which no fact has to compute again, and any empty ones as built."""
+    return {name: unsplit_if_small(dim) for name, dim in (built | finished).items()}
+
+
+def session_tables(extracts: Extracts, finish: Finish = _as_built) -> Tables:
     """The session fact and its two code dimensions, as far as their extracts are there."""
-    tables = {}
+    built = {}
     if CHANNELS in extracts:
-        tables["dim_channel"] = dimensions.dim_channel(extracts.cleaned(CHANNELS))
+        built["dim_channel"] = dimensions.dim_channel(extracts.cleaned(CHANNELS))
     if STATUSES in extracts:
-        tables["dim_status"] = dimensions.dim_status(extracts.cleaned(STATUSES))
+        built["dim_status"] = dimensions.dim_status(extracts.cleaned(STATUSES))
+    tables = finish(built)
     if SESSIONS in extracts:
-        tables["fact_play_session"] = facts.fact_play_session(
-            extracts.sessions(), tables.get("dim_channel"), tables.get("dim_status")
+        codes = _for_lookups(built, tables)
+        fact = facts.fact_play_session(
+            extracts.sessions(), codes.get("dim_channel"), codes.get("dim_status")
         )
-    return finish(tables)
+        tables |= finish({"fact_play_session": fact}, source=extracts.raw(SESSIONS))
+    return tables
 
 
-def subscription_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
+def subscription_tables(extracts: Extracts, finish: Finish = _as_built) -> Tables:
     """The two subscription facts and the plan dimension, as far as their extracts are there.
 
     The payments are built from the finished subscription fact, so the extract is parsed once.
@@ -79,19 +92,18 @@ def subscription_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
     built, frequencies = {}, extracts.optional(FREQUENCIES)
     if PLANS in extracts:
         built["dim_plan"] = dimensions.dim_plan(extracts.cleaned(PLANS), frequencies)
-    if SUBSCRIPTIONS in extracts:
-        built["fact_subscription"] = facts.fact_subscription(
-            extracts.subscriptions(), built.get("dim_plan")
-        )
     tables = finish(built)
-    if "dim_plan" in built and "fact_subscription" in tables:
-        plans = tables.get("dim_plan", built["dim_plan"])
+    plans = _for_lookups(built, tables).get("dim_plan")
+    if SUBSCRIPTIONS in extracts:
+        fact = facts.fact_subscription(extracts.subscriptions(), plans)
+        tables |= finish({"fact_subscription": fact}, source=extracts.raw(SUBSCRIPTIONS))
+    if plans is not None and "fact_subscription" in tables:
         payments = facts.fact_payments(tables["fact_subscription"], plans, frequencies)
-        tables |= finish({"fact_payments": payments})
+        tables |= finish({"fact_payments": payments}, source=tables["fact_subscription"])
     return tables
 
 
-def user_tables(extracts: Extracts, finish: Finish = dict) -> Tables:
+def user_tables(extracts: Extracts, finish: Finish = _as_built) -> Tables:
     """The user dimension, if both of its extracts are there."""
     if ACCOUNTS not in extracts or REGISTRATIONS not in extracts:
         return {}
@@ -114,7 +126,9 @@ def _calendar(extracts: Extracts, star: Tables) -> DataFrame:
     return dimensions.dim_date(extracts.spark, _dated_tables(extracts, star))
 
 
-def _by_subject(extracts: Extracts, subjects: Sequence[Callable], finish: Finish = dict) -> Tables:
+def _by_subject(
+    extracts: Extracts, subjects: Sequence[Callable], finish: Finish = _as_built
+) -> Tables:
     """Build the subjects side by side."""
     parts = map_together(extracts.spark, lambda subject: subject(extracts, finish), subjects)
     return {name: table for part in parts.values() for name, table in part.items()}
@@ -235,7 +249,7 @@ def _write_warehouse(
         return publish_csv(spark, reports.insights(spark, stored, year, tally), folder)
 
     (tables, checks), written_reports = run_together(spark, publish_and_check, report)
-    return Warehouse(tables, checks, written_reports)
+    return Warehouse(tables, checks, written_reports, tally)
 
 
 def build_warehouse(

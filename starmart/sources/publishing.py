@@ -27,13 +27,20 @@ class Published(NamedTuple):
 
 
 def store_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: str,
+    source: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace `<name>.parquet` for every table that has rows, and return reads of the files."""
+    """Replace `<name>.parquet` for every table that has rows, and return reads of the files.
+
+    A `source` that has rows exactly when the tables do is asked instead, so their joins run once.
+    """
 
     def store(name: str) -> DataFrame | None:
         table = tables[name]
-        return None if table.isEmpty() else write_parquet(table, f"{folder}/{name}.parquet")
+        is_empty = (table if source is None else source).isEmpty()
+        return None if is_empty else write_parquet(table, f"{folder}/{name}.parquet")
 
     stored = map_together(spark, store, tables)
     return {name: table for name, table in stored.items() if table is not None}

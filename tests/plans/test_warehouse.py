@@ -172,6 +172,17 @@ def test_the_calendar_has_every_day_of_odd_sessions(spark, deliver, out, columns
     assert tables["fact_play_session"].count() == len(records)
 
 
+@pytest.mark.parametrize("empty_lists", [[], ["channel_code", "plan"]])
+def test_facts_keep_their_rows_with_absent_or_empty_lists(spark, deliver, out, empty_lists):
+    delivery = deliver([SESSIONS, "user_plan"])
+    for name in empty_lists:
+        (out.parent / "in" / f"{name}.csv").write_text(DELIVERY[name].splitlines()[0])
+    built = build_warehouse_from_csv(spark, delivery, str(out), 2023, validate=False)
+    totals = sorted_rows(control_totals(spark, built.outputs, built.tally))
+    payments = [("fact_payments", 2, 0)] if empty_lists else []
+    assert totals[1:] == [*payments, ("fact_play_session", 3, 0), ("fact_subscription", 2, 0)]
+
+
 def test_without_any_extract_only_the_failed_calendar_check_is_written(spark, deliver, out):
     warehouse = build_warehouse_from_csv(spark, deliver([]), str(out))
     assert list(warehouse.outputs) == ["data_quality_checks"]

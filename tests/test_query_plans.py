@@ -12,9 +12,11 @@ from starmart.plans.conformed import with_owners, with_payment_methods
 from starmart.plans.incremental.facts import SessionFact, SubscriptionFact
 from starmart.plans.intake.screening import flag_user
 from starmart.plans.warehouse.build import build_warehouse
+from starmart.plans.warehouse.receipts import control_totals
 from starmart.sources.extracts import Extracts
-from starmart.sources.layouts import SESSIONS, SUBSCRIPTIONS
+from starmart.sources.layouts import CHANNELS, PLANS, SESSIONS, STATUSES, SUBSCRIPTIONS
 from starmart.streaming.load import hourly_load
+from tests.support.compare import sorted_rows
 from tests.support.frames import settings
 from tests.support.plans import AS_IF_LARGE, physical_plan, scans_of
 
@@ -68,6 +70,20 @@ def test_a_build_scans_its_session_fact_for_one_tally_and_one_copy(spark, odd, c
     assert scans_in(computed, "fact_play_session") == 2
 
 
+def test_a_build_computes_each_table_and_total_once(spark, odd, computed, tmp_path, monkeypatch):
+    probed, kind = [], type(spark.range(0))
+    is_empty = kind.isEmpty
+    monkeypatch.setattr(kind, "isEmpty", lambda table: probed.append(table) or is_empty(table))
+    built = build_warehouse(Extracts.from_parquet(spark, odd), str(tmp_path))
+    assert [scans_in(computed, name) for name in (CHANNELS, STATUSES, PLANS)] == [1, 1, 1]
+    of_facts = [t for t in probed if scans_of(t, SESSIONS) or scans_of(t, SUBSCRIPTIONS)]
+    assert of_facts and not any("Join" in physical_plan(table) for table in of_facts)
+
+    totals = control_totals(spark, built.outputs, built.tally)
+    assert not scans_of(totals, "fact_play_session")
+    assert sorted_rows(totals) == sorted_rows(control_totals(spark, built.outputs))
+
+
 @pytest.mark.parametrize(
     ("kind", "extract"), [(SessionFact, SESSIONS), (SubscriptionFact, SUBSCRIPTIONS)]
 )

Skip time patterns that cannot fit in warehouse_from_foreign_export

Symptom: With declared time formats, every time text was parsed once per pattern, and each miss cost a thrown exception.
Evidence: On 0.10 GB, writing the session fact of warehouse_from_foreign_export took 86 to 113 CPU seconds in four runs, against 38 in a build without declared formats.
Fix: A pattern is tried only on text that has the punctuation it requires; optional and quoted parts require none.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1855 -> 1249 s, shuffle 1.14 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 11.86 -> 11.85 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 203 -> 202 MB; at 6 GB of input CPU 8032 -> 4856 s, shuffle 6.88 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 71.81 -> 71.79 GB, longest task 43 -> 18 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1723 -> 1184 s, shuffle 1.12 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 11.80 -> 11.79 GB, longest task 38 -> 14 s, peak JVM execution memory of a task 203 -> 202 MB.

@@ -4,8 +4,11 @@ Time text is `yyyy-MM-dd`, alone or followed by `T` or a space, `HH:mm:ss`, up t
 an offset. It is read as the wall clock: 23:30 on 31 December stays in December at any offset.
 """
 
+import re
 from collections.abc import Sequence
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,12 +55,24 @@ def parse_wall_clock(text: Column) -> Column:
     return F.regexp_substr(in_range, F.lit(_WALL_CLOCK)).try_cast("timestamp_ntz")
 
 
+def _could_fit(text: Column, form: str) -> Column:
+    """Whether text has the punctuation that a pattern has before any optional or quoted part.
+
+    Spark throws and catches an exception for each text that does not fit, which costs far more.
+    """
+    marks = re.findall("[-/.:,]", re.split(r"[\[']", form)[0])
+    return reduce(and_, map(text.contains, sorted(set(marks))), F.lit(True))
+
+
 def restate_as_time_text(text: Column, formats: Sequence[str]) -> Column:
     """Rewrite a wall clock in one of some Spark patterns as time text; leave other text alone."""
     # Read as UTC, a wall clock is untouched by the session's time zone.
     in_utc = F.concat(F.trim(text), F.lit(" Z"))
-    instant = F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{form} X")) for form in formats))
-    since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    readings = (
+        F.when(_could_fit(text, form), F.try_to_timestamp(in_utc, F.lit(f"{form} X")))
+        for form in formats
+    )
+    since_1970 = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(F.coalesce(*readings))
     return F.coalesce((F.expr("TIMESTAMP_NTZ '1970-01-01'") + since_1970).cast("string"), text)
 
 

@@ -1,10 +1,18 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import DateRange, date_key, hour_number, month_label, shift_month
-from starmart.functions.times import offset_minutes, parse_date, parse_expiry, parse_wall_clock
+from starmart.functions.times import (
+    offset_minutes,
+    parse_date,
+    parse_expiry,
+    parse_wall_clock,
+    restate_as_time_text,
+)
 from tests.support.frames import evaluate, settings
+from tests.support.plans import physical_plan
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Pacific/Apia"])
@@ -84,3 +92,26 @@ def test_ranges_and_months_cross_year_ends():
     assert DateRange.year(2024).reaching_back(1).first == date(2023, 12, 31)
     assert shift_month(date(2024, 12, 31), 3) == date(2025, 3, 1)
     assert shift_month(date(2024, 1, 15), -1) == date(2023, 12, 1)
+
+
+@pytest.mark.parametrize(
+    ("form", "text", "clock"),
+    [
+        ("dd/MM/yyyy HH:mm", " 02/03/2024 10:15 ", "10:15:00"),
+        ("dd.MM.yyyy[ HH:mm]", "02.03.2024", "00:00:00"),
+        ("dd/MM/yyyy 'at:' HH", "02/03/2024 at: 10", "10:00:00"),
+        ("yyyyMMdd", "20240302", "00:00:00"),
+        ("yyyy-dd-MM", "2024-02-03", "00:00:00"),
+    ],
+)
+def test_text_in_a_pattern_is_restated_and_other_text_is_left_alone(spark, form, text, clock):
+    # Corrupted times, made up for the test, and one that is time text already.
+    others = [None, "", "soon", "//.:-", "30/02/2024 10:15", "2024-12-31T23:30:00-06:00"]
+    expected = {text: f"2024-03-02 {clock}"} | dict(zip(others, others))
+    assert evaluate(spark, lambda value: restate_as_time_text(value, [form]), expected) == expected
+
+
+def test_a_pattern_is_tried_only_on_text_with_its_punctuation(spark):
+    restated = restate_as_time_text(F.col("id").cast("string"), ["dd/MM/yyyy HH:mm"])
+    before_parsing, _, _ = physical_plan(spark.range(1).select(restated)).partition("gettimestamp")
+    assert before_parsing.count("Contains(") == 2
